@@ -1,0 +1,75 @@
+"""Small DataFrame helpers that know nothing about the business."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+from functools import reduce
+
+import pyarrow
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_columns(names: Sequence[str]) -> list[str]:
+    """DDL declarations of string columns."""
+    return [f"{quoted(name)} string" for name in names]
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from joins and unions."""
+    return spark.range(0).limit(0).select().to(StructType.fromDDL(schema))
+
+
+def literal_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few Python rows as a table. Through Arrow they join the plan and need no Python worker."""
+    if not rows:
+        return empty_frame(spark, schema)
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(struct.names)}
+    return spark.createDataFrame(pyarrow.table(columns), struct)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for several actions. Their lineage stays, so a lost block is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def distinct_dates(rows: DataFrame, column: str = "execution_date") -> list[date]:
+    """The dates in a column, in order. The calendar bounds the list, whatever the row count."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters read instead of computing it again.
+
+    Spark pushes a filter below ``withColumn`` by copying the column's expression into it, once
+    per use. It cannot push one below the generator that yields the column.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns of the same name, with null equal to null. The keys are the left side's."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def count_side_by_side(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """Count the rows of several tables per key, in one shuffle and one column per table."""
+    tagged = [rows.select(*keys, F.lit(name).alias("_table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, tagged).groupBy(*keys).agg(*counts)

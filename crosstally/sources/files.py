@@ -1,0 +1,59 @@
+"""The few folder operations that Spark's readers and writers do not offer."""
+
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# How Spark names partition folders: the stand-in for null, and the characters it escapes.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_SPECIAL_IN_PATTERNS = re.compile(r"[*?\[\]{}\\]")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, sorted."""
+    file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    file_system, location = _resolve(spark, path)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def literal(path: str) -> str:
+    """``path`` in a form that a reader cannot mistake for a glob pattern."""
+    return _SPECIAL_IN_PATTERNS.sub(r"\\\g<0>", path)
+
+
+def partition_folder(root: str, values: Mapping[str, object]) -> str:
+    """The folder in which Spark keeps the rows with these leading partition values."""
+    return "/".join([root, *(f"{name}={_folder_text(value)}" for name, value in values.items())])
+
+
+def _folder_text(value: object) -> str:
+    if value is None or value == "":
+        return NULL_FOLDER
+    return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,44 @@
+"""Working folders on the cluster's shared storage, which outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crosstally.session import is_local
+from crosstally.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, below the cluster's checkpoint folder.
+
+    Results are read lazily from such folders, so they are left for the storage's retention
+    policy to expire. Those of one application share a parent named after it.
+    """
+    application = f"crosstally-{spark.sparkContext.applicationId}"
+    return f"{_shared_root(spark).rstrip('/')}/{application}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` now and continue from a written copy.
+
+    This cuts the lineage and lets several branches share one computation. Spark also learns the
+    true size of the copy, so it broadcasts it in a join only if it is small.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(files.literal(path))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="crosstally-"))
+    return context.getCheckpointDir()
