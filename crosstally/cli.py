@@ -1,0 +1,231 @@
+"""The command line. A failure is raised, so a scheduler sees a non-zero exit status."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crosstally import schemas
+from crosstally.operators import divergence, envelopes, health, rule_catalog
+from crosstally.operators.alarms import VOLUME_ALARM, Alarm
+from crosstally.plans.alarm import evaluate_alarm
+from crosstally.plans.backfill import run_backfill
+from crosstally.plans.daily import DailyJob
+from crosstally.plans.handler import AlertHandler
+from crosstally.queries import all_queries
+from crosstally.session import build_session
+from crosstally.sources.catalog import SilverTable
+from crosstally.sources.exports import FORMATS, export_report
+from crosstally.sources.outbox import Outbox
+from crosstally.sources.raw import RawFeed
+from crosstally.sources.silver import RunStore, SilverFolders, SilverStore
+from crosstally.streaming import alarms, alerts, reports
+from crosstally.streaming.silver import SilverStream
+
+# Each stream's job, and the schema of its Parquet input; None stands for the raw feed.
+STREAMS = {
+    "silver": (SilverStream, None),
+    "issue-counts": (reports.IssueCountStream, schemas.METRIC_EVENTS),
+    "reconciliation": (reports.ReconciliationStream, schemas.METRIC_EVENTS),
+    "health": (reports.HealthStream, schemas.SILVER),
+    "divergence": (reports.DivergenceStream, schemas.SILVER),
+    "handler": (alerts.HandlerStream, schemas.ALERT_ENVELOPES),
+    "first-deliveries": (alerts.FirstDeliveryStream, schemas.ALERT_ENVELOPES),
+    "alarm-windows": (alarms.AlarmWindowStream, schemas.METRIC_POINTS),
+    "alarm": (alarms.LiveAlarm, schemas.METRIC_POINTS),
+}
+LAYOUTS = {"per-run": RunStore, "shared": SilverStore}
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("crosstally").setLevel(logging.INFO)
+    args.command(build_session(args.job_name), args)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser("crosstally", description="Check and reconcile reported amounts.")
+    parser.add_argument("--job-name", default="crosstally", help="for Spark and for the log")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, *shared: Callable[[ArgumentParser], None]):
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_arguments in shared:
+            add_arguments(subparser)
+        return subparser.add_argument
+
+    option = add("daily", _daily, _job_arguments)
+    option("--date", type=date.fromisoformat, help="default: yesterday in UTC")
+
+    option = add("backfill", _backfill, _job_arguments)
+    option("--first", type=date.fromisoformat, default=date.min, help="default: the earliest day")
+    option("--last", type=date.fromisoformat, default=date.max, help="default: the latest day")
+    option("--progress", help="folder that lets an interrupted backfill resume")
+
+    option = add("register", _register, _silver_arguments)
+    option("--database", required=True)
+    option("--table", default="silver_metrics")
+
+    option = add("health", _health, _silver_arguments, _output_arguments)
+    option("--date", type=date.fromisoformat, help="default: every date")
+    option("--worst-first", action="store_true", help="rank critical systems first")
+
+    option = add("divergence", _divergence, _silver_arguments, _output_arguments)
+    option("--date", type=date.fromisoformat, help="default: every date")
+    option("--tolerance", type=float, default=divergence.TOLERANCE)
+
+    option = add("handle", _handle, _delivery_arguments)
+    option("--environment", default="dev", help="of the alerts from the outbox")
+    option("--chat", nargs="*", default=[], help="environments whose notices go to chat")
+    option("--handled", required=True, help="folder of the handler's tables")
+
+    option = add("alarm", _alarm, _output_arguments)
+    option("--points", required=True, help="Parquet table of metric points")
+    option("--notifications", required=True, help="folder of the entries into alarm")
+    option("--period-seconds", type=int, default=VOLUME_ALARM.period_seconds)
+    option("--threshold", type=float, default=VOLUME_ALARM.threshold)
+    option("--evaluation-periods", type=int, default=VOLUME_ALARM.evaluation_periods)
+
+    option = add("stream", _stream)
+    option("name", choices=STREAMS)
+    option("--input", required=True, help="folder in which new files land")
+    option("--state", required=True, help="folder of the stream's checkpoint and tables")
+    option("--every", help="an interval such as '1 minute'; default: stop when caught up")
+
+    option = add("query", _query, _output_arguments)
+    option("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    option("--data", required=True, help="folder of the input tables")
+    return parser
+
+
+def _job_arguments(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--raw", required=True, help="folder of the event_date=<day> folders")
+    option("--silver", required=True, help="folder of the cleaned rows")
+    option("--alerts", required=True, help="outbox folder")
+    option("--source", default=schemas.ALL_SOURCES, help="one system; default: all")
+    option("--any-spelling", action="store_true", help="match --source in any case and padding")
+    option("--keep-null-ids", action="store_true", help="store every report without an id")
+    option("--extra-fields", nargs="*", default=[], help="further raw keys to keep in silver")
+    option("--rules", help="Parquet table of rules to apply instead of the built-in ones")
+    option("--rule-set", help="apply only this set of --rules")
+
+
+def _silver_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--silver", required=True, help="folder of the cleaned rows")
+    parser.add_argument("--layout", choices=LAYOUTS, default="per-run")
+
+
+def _delivery_arguments(parser: ArgumentParser) -> None:
+    one_of = parser.add_mutually_exclusive_group(required=True)
+    one_of.add_argument("--envelopes", help="Parquet table of delivered envelopes")
+    one_of.add_argument("--alerts", help="outbox of the daily job")
+
+
+def _output_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; default: show its first rows")
+    parser.add_argument("--format", choices=FORMATS, default="parquet")
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Clean, validate and store one raw day, and alert if it has issues."""
+    yesterday = datetime.now(timezone.utc).date() - timedelta(days=1)
+    _job(spark, args).run(args.date or yesterday, args.source)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Do the daily job's work for every raw day in a range."""
+    job = _job(spark, args)
+    days = [day for day in job.feed.days() if args.first <= day <= args.last]
+    run_backfill(job, days, args.source, progress_path=args.progress)
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Expose silver as a table if it is none yet, and make its new partitions visible."""
+    table = SilverTable(_silver(spark, args), args.database, args.table)
+    table.register()
+    table.sync_partitions()
+
+
+def _health(spark: SparkSession, args: Namespace) -> None:
+    """Report each system's volume, amounts and status per day."""
+    figures = health.daily_health(_silver_rows(spark, args))
+    ranked = health.rank_health(figures, worst_first=args.worst_first)
+    _deliver(ranked.orderBy("event_date", "report_rank"), args)
+
+
+def _divergence(spark: SparkSession, args: Namespace) -> None:
+    """Report the pairs of systems whose daily means disagree."""
+    means = divergence.daily_means(_silver_rows(spark, args))
+    ranked = divergence.rank_pairs(divergence.divergent_pairs(means, args.tolerance))
+    _deliver(ranked.orderBy("event_date", "report_rank"), args)
+
+
+def _handle(spark: SparkSession, args: Namespace) -> None:
+    """Turn alerts into audit records, metric points and notices."""
+    if args.envelopes:
+        received = spark.read.schema(schemas.ALERT_ENVELOPES).parquet(args.envelopes)
+    else:
+        messages = Outbox(spark, args.alerts).read()
+        received = envelopes.wrap(messages, args.environment, F.lit(datetime.now(timezone.utc)))
+    outcomes = AlertHandler(spark, args.handled, args.chat).handle(received)
+    outcomes.agg(*(F.sum(name).alias(name) for name in ("processed", "errors"))).show()
+
+
+def _alarm(spark: SparkSession, args: Namespace) -> None:
+    """Give every period of the issue counts a state, and store each entry into alarm."""
+    alarm = Alarm(
+        period_seconds=args.period_seconds,
+        threshold=args.threshold,
+        evaluation_periods=args.evaluation_periods,
+    )
+    points = spark.read.schema(schemas.METRIC_POINTS).parquet(args.points)
+    _deliver(evaluate_alarm(points, args.notifications, alarm), args)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Start a streaming job, or resume it from its checkpoint."""
+    job_class, schema = STREAMS[args.name]
+    if schema:
+        stream = spark.readStream.schema(schema).parquet(args.input)
+    else:
+        stream = RawFeed(spark, args.input).stream_lines()
+    job_class(spark, args.state).start(stream, args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _job(spark: SparkSession, args: Namespace) -> DailyJob:
+    options = {name: vars(args)[name] for name in ("extra_fields", "any_spelling", "keep_null_ids")}
+    if args.rules:
+        catalog = spark.read.schema(schemas.VALIDATION_RULES).parquet(args.rules)
+        options["rules"] = rule_catalog.load_rules(catalog, args.rule_set)
+    return DailyJob.from_paths(spark, args.job_name, args.raw, args.silver, args.alerts, **options)
+
+
+def _silver(spark: SparkSession, args: Namespace) -> SilverFolders:
+    return LAYOUTS[args.layout](spark, args.silver)
+
+
+def _silver_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    store = _silver(spark, args)
+    return store.read_day(args.date) if args.date else store.read()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        export_report(result, args.output, args.format)
+    else:
+        result.show(truncate=False)

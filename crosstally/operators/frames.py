@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -31,8 +32,9 @@ def literal_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> Da
     if not rows:
         return empty_frame(spark, schema)
     struct = StructType.fromDDL(schema)
-    columns = {name: [row[at] for row in rows] for at, name in enumerate(struct.names)}
-    return spark.createDataFrame(pyarrow.table(columns), struct)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 @contextmanager

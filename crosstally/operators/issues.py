@@ -14,17 +14,35 @@ from crosstally.schemas import ALL_SOURCES
 from crosstally.sources.scratch import materialize
 
 
+def totals(cleaned: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """Per group of cleaned rows that count their ``raw_rows``: what was read, kept and flagged.
+
+    ``per_rule`` splits ``issues_count`` up in the order of the rules.
+    """
+    per_rule = F.array(*(F.count_if(breaks(position)) for position in range(len(rules))))
+    return (
+        check(cleaned, rules)
+        .groupBy(*keys)
+        .agg(
+            F.sum("raw_rows").alias("rows_read"),
+            F.count("*").alias("silver_rows"),
+            F.sum(broken_count(rules)).alias("issues_count"),
+            per_rule.cast("array<bigint>").alias("per_rule"),
+        )
+    )
+
+
 def run_counts(reports: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """Per run over raw reports: ``rows_read``, ``silver_rows`` and ``issues_count``."""
     cleaned = cleaning.clean(reports, count_as="raw_rows")
-    return _totals(cleaned, ["execution_date"], rules).drop("per_rule")
+    return totals(cleaned, ["execution_date"], rules).drop("per_rule")
 
 
 def counts_by_rule(reports: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """Per run over raw reports and broken rule: its issues, next to the totals of the run."""
-    totals = _totals(cleaning.clean(reports, count_as="raw_rows"), ["execution_date"], rules)
     return (
-        totals.select("*", F.posexplode_outer("per_rule").alias("position", "issue_count"))
+        totals(cleaning.clean(reports, count_as="raw_rows"), ["execution_date"], rules)
+        .select("*", F.posexplode_outer("per_rule").alias("position", "issue_count"))
         .where("issue_count > 0")
         .select(
             "execution_date",
@@ -62,7 +80,7 @@ def request_outcomes(
     found = F.col("execution_date").isNotNull()
     return (
         requests.join(days, F.col("date_arg") == F.col("execution_date").cast("string"), "left")
-        .join(_totals(cleaned, arguments, rules), arguments, "left")
+        .join(totals(cleaned, arguments, rules), arguments, "left")
         .select(
             "request_id",
             F.when(found, "SUCCEEDED").otherwise("FAILED").alias("run_status"),
@@ -118,17 +136,3 @@ def stratified_sample(issues: DataFrame, size: int = 20, seed: int = 0) -> DataF
     return join_null_safe(drawn.where(F.col("sample_no") <= size), sizes, stratum).select(
         *stratum, "sample_no", *identity, "stratum_issues"
     )
-
-
-def _totals(cleaned: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    per_rule = F.array(*(F.count_if(breaks(position)) for position in range(len(rules))))
-    return (
-        check(cleaned, rules)
-        .groupBy(*keys)
-        .agg(
-            F.sum("raw_rows").alias("rows_read"),
-            F.count("*").alias("silver_rows"),
-            F.sum(broken_count(rules)).alias("issues_count"),
-            per_rule.cast("array<bigint>").alias("per_rule"),
-        )
-    )

@@ -1,6 +1,6 @@
 """What the handler makes of an accepted alert: an audit record, a metric point and a notice."""
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,8 +95,7 @@ def with_chat_payloads(formatted: DataFrame, footer: str = "crosstally") -> Data
     return formatted.withColumn("payload", F.to_json(body))
 
 
-def with_channels(formatted: DataFrame, webhooks: Mapping[str, str]) -> DataFrame:
-    """Add each notice's ``channel``: chat if its environment has a webhook, else the log."""
-    on_chat = [environment for environment, address in webhooks.items() if address]
-    channel = F.when(F.col("environment").isin(on_chat), "chat").otherwise("log")
+def with_channels(formatted: DataFrame, on_chat: Collection[str]) -> DataFrame:
+    """Add each notice's ``channel``: chat for the environments with a webhook, else the log."""
+    channel = F.when(F.col("environment").isin(list(on_chat)), "chat").otherwise("log")
     return formatted.withColumn("channel", channel)

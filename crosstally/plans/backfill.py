@@ -1,23 +1,27 @@
 """The daily job over many days."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass, replace
 from datetime import date
-from typing import TypeVar
+from itertools import batched
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crosstally.operators.frames import literal_frame
 from crosstally.plans.daily import DailyJob, RunReport
 from crosstally.schemas import ALL_SOURCES
-from crosstally.sources import files
+from crosstally.sources import parquet
 from crosstally.sources.outbox import Outbox
 
-# Enough days at once to keep the cluster busy between one day's stages; it also bounds the cache.
-PARALLEL_DAYS = 4
+# The days of one pass share a scan and a shuffle. Their number bounds what is cached at a time,
+# and what a failure costs.
+DAYS_PER_PASS = 31
 
-Result = TypeVar("Result")
+_REPORTS = """
+    execution_date date, source string, rejected_lines bigint, rows_read bigint,
+    silver_rows bigint, issues_by_rule map<string, bigint>
+"""
 
 
 def run_backfill(
@@ -26,44 +30,42 @@ def run_backfill(
     source: str = ALL_SOURCES,
     *,
     progress_path: str | None = None,
-    parallel_days: int = PARALLEL_DAYS,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> list[RunReport]:
-    """Run the job for each day and return the reports of the runs made, in date order.
+    """Run the job for each day, and return the runs' reports in date order.
 
-    Every day commits alone, so a failure costs the days in flight and no more. With a
-    ``progress_path`` each finished day is noted there, and a backfill that is started again with
-    the same path runs only the others.
+    With a ``progress_path``, a run is noted there as soon as its silver rows are stored. A
+    backfill that is started again with the same path only renews the alerts of those runs.
     """
+    days = sorted(set(days))
+    progress = Progress(job.feed.spark, progress_path) if progress_path else None
+    stored = {run.execution_date: run for run in progress.read(source)} if progress else {}
+    for due in batched(days, days_per_pass):
+        if pending := [day for day in due if day not in stored]:
+            reports = job.store_silver(pending, source)
+            if progress:
+                progress.note(reports)
+            stored.update(zip(pending, reports, strict=True))
+        job.store_alerts([stored[day] for day in due], source)
+    return [stored[day] for day in days]
 
-    def marker(day: date) -> str:
-        return f"{files.partition_folder(progress_path, {'source': source})}/{day.isoformat()}"
 
-    def run(day: date) -> RunReport:
-        report = job.run(day, source)
-        if progress_path:
-            files.touch(spark, marker(day))
-        return report
+@dataclass(frozen=True)
+class Progress:
+    """The reports of the runs whose silver rows a backfill has stored: one row per day."""
 
-    spark = job.feed.spark
-    pending = [day for day in days if not (progress_path and files.exists(spark, marker(day)))]
-    return for_each_day(spark, pending, run, parallel_days)
+    spark: SparkSession
+    root: str
 
+    def note(self, reports: Sequence[RunReport]) -> None:
+        """Add some reports as one file, so that either all of them are noted or none."""
+        rows = literal_frame(self.spark, _REPORTS, [astuple(report) for report in reports])
+        rows.coalesce(1).write.mode("append").parquet(self.root)
 
-def for_each_day(
-    spark: SparkSession,
-    days: Sequence[date],
-    work: Callable[[date], Result],
-    parallel_days: int = PARALLEL_DAYS,
-) -> list[Result]:
-    """Submit the Spark jobs of several days side by side; the earliest day's failure is raised."""
-    in_order = sorted(set(days))
-    with ThreadPoolExecutor(parallel_days) as pool:
-        # Each day is wrapped apart, as Spark's job properties must not be shared between threads.
-        runs = [pool.submit(inheritable_thread_target(spark)(work), day) for day in in_order]
-        try:
-            return [run.result() for run in runs]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    def read(self, source: str) -> list[RunReport]:
+        """The reports noted for one source argument."""
+        noted = parquet.read_stored(self.spark, _REPORTS, self.root)
+        return [RunReport(*row) for row in noted.where(F.col("source") == source).collect()]
 
 
 class OutageError(ConnectionError):

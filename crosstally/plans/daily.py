@@ -1,18 +1,18 @@
-"""The daily job: one day's raw folder to quarantine, silver and an alert."""
+"""The daily job: a day's raw folder to quarantine, silver and an alert."""
 
 import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from crosstally.operators import alerts, cleaning, lines
-from crosstally.operators.frames import cached
-from crosstally.operators.rules import BUILT_IN_RULES, Rule, breaks, check
+from crosstally.operators import alerts, cleaning, issues, lines
+from crosstally.operators.frames import cached, literal_frame
+from crosstally.operators.rules import BUILT_IN_RULES, Rule
 from crosstally.schemas import ALL_SOURCES
 from crosstally.session import configure
 from crosstally.sources.outbox import Outbox
@@ -24,20 +24,27 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a finished run read, stored and found. Only broken rules are listed."""
+    """What a run read, stored and found. Only broken rules are listed."""
 
     execution_date: date
     source: str
-    rejected_lines: int
-    rows_read: int
-    silver_rows: int
-    issues_by_rule: Mapping[str, int]
+    rejected_lines: int = 0
+    rows_read: int = 0
+    silver_rows: int = 0
+    issues_by_rule: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def issues_count(self) -> int:
         """The number of pairs of stored row and rule that it breaks."""
         return sum(self.issues_by_rule.values())
 
+    def __str__(self) -> str:
+        return (
+            f"{self.execution_date} ({self.source}): {self.rejected_lines} lines rejected, "
+            f"{self.rows_read} rows read, {self.silver_rows} stored, "
+            f"{self.issues_count} issues {dict(self.issues_by_rule)}"
+        )
+
 
 @dataclass(frozen=True)
 class DailyJob:
@@ -66,7 +73,7 @@ class DailyJob:
         *,
         extra_fields: Sequence[str] = (),
         **options,
-    ) -> "DailyJob":
+    ) -> Self:
         """The job over three folders. ``extra_fields`` are further raw keys to keep in silver."""
         configure(spark)
         silver = RunStore(spark, silver_path, extra_fields)
@@ -78,66 +85,56 @@ class DailyJob:
         The alert is stored last, so a failure, which is raised, never leaves an alert about rows
         that are not in silver.
         """
-        try:
-            report = self._store_silver(day, source, now)
-            self._store_alert(report)
-        except Exception as error:
-            logger.error("%s for %s (%s) failed: %s", self.name, day, source, error)
-            raise
-        logger.log(
-            logging.WARNING if report.issues_count else logging.INFO,
-            "%s for %s (%s): %d lines rejected, %d rows read, %d stored, %d issues %s",
-            self.name,
-            day,
-            source,
-            report.rejected_lines,
-            report.rows_read,
-            report.silver_rows,
-            report.issues_count,
-            report.issues_by_rule,
-        )
-        return report
-
-    def _store_silver(self, day: date, source: str, now: datetime | None) -> RunReport:
-        per_rule = [F.count_if(breaks(at)).alias(f"rule_{at}") for at in range(len(self.rules))]
-        totals = [F.expr("coalesce(sum(raw_rows), 0) AS rows_read"), *per_rule]
-        with ingest(self.feed, day, self.silver.extra_fields) as (reports, rejected_lines):
-            checked = (
-                cleaning.select_source(reports, source, any_spelling=self.any_spelling)
-                .transform(
-                    cleaning.clean, now=now, keep_null_ids=self.keep_null_ids, count_as="raw_rows"
-                )
-                .transform(check, self.rules)
+        reports = self.store_silver([day], source, now)
+        self.store_alerts(reports, source)
+        return reports[0]
+
+    def store_silver(
+        self, days: Sequence[date], source: str = ALL_SOURCES, now: datetime | None = None
+    ) -> list[RunReport]:
+        """The first step, for any number of days in one pass: quarantine, clean, store, count."""
+        with ingest(self.feed, days, self.silver.extra_fields) as (reports, rejected_lines):
+            selected = cleaning.select_source(reports, source, any_spelling=self.any_spelling)
+            cleaned = cleaning.clean(
+                selected, now=now, keep_null_ids=self.keep_null_ids, count_as="raw_rows"
             )
-            counts = self.silver.replace_runs(checked, [day], source, totals)
-
-        issues = Counter()
-        for at, rule in enumerate(self.rules):
-            issues[rule.rule_id] += counts[f"rule_{at}"]
-        broken = {rule_id: count for rule_id, count in issues.items() if count}
+            with cached(cleaned):
+                self.silver.replace_runs(cleaned, days, source)
+                per_day = issues.totals(cleaned, ["execution_date"], self.rules).collect()
+        totals = {row.execution_date: row for row in per_day}
+        return [self._report(day, source, rejected_lines[day], totals.get(day)) for day in days]
+
+    def store_alerts(self, reports: Sequence[RunReport], source: str = ALL_SOURCES) -> None:
+        """The second step: one alert per run with issues, and none left of a run without."""
+        counts = [(report.execution_date, report.issues_count) for report in reports]
+        runs = literal_frame(self.outbox.spark, "execution_date date, issues_count bigint", counts)
+        messages = alerts.with_messages(alerts.build_alerts(runs, source))
+        self.outbox.publish(messages, [report.execution_date for report in reports], source)
+        for report in reports:
+            logger.info("%s finished %s", self.name, report)
+
+    def _report(self, day: date, source: str, rejected_lines: int, totals: Row | None) -> RunReport:
+        if totals is None:
+            return RunReport(day, source, rejected_lines)
+        broken = Counter()
+        for rule, count in zip(self.rules, totals.per_rule, strict=True):
+            if count:
+                broken[rule.rule_id] += count
         return RunReport(
-            day, source, rejected_lines, counts["rows_read"], counts["stored_rows"], broken
-        )
-
-    def _store_alert(self, report: RunReport) -> None:
-        run = self.outbox.spark.range(1, numPartitions=1).select(
-            F.lit(report.execution_date).alias("execution_date"),
-            F.lit(report.issues_count).alias("issues_count"),
+            day, source, rejected_lines, totals.rows_read, totals.silver_rows, dict(broken)
         )
-        messages = alerts.with_messages(alerts.build_alerts(run, report.source))
-        self.outbox.publish(messages, [report.execution_date], report.source)
 
 
 @contextmanager
 def ingest(
-    feed: RawFeed, day: date, extra_fields: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, int]]:
-    """Quarantine a day's malformed lines; yield its raw reports and the number of rejects.
+    feed: RawFeed, days: Sequence[date], extra_fields: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, dict[date, int]]]:
+    """Quarantine these days' malformed lines; yield the raw reports and each day's reject count.
 
     Each line is parsed once: the outcome stays cached until the block ends.
     """
-    with cached(lines.parse_lines(feed.read_lines([day]), extra_fields)) as parsed:
-        rejected_lines = feed.quarantine(lines.rejected_lines(parsed), day)
+    with cached(lines.parse_lines(feed.read_lines(days), extra_fields)) as parsed:
+        rejected_lines = feed.quarantine(lines.rejected_lines(parsed), days)
         yield lines.accepted_reports(parsed), rejected_lines
 
 

@@ -1,7 +1,7 @@
 """The alert handler: envelopes to audit records, metric points, notices and rejects."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstally.operators import envelopes, reactions
 from crosstally.schemas import METRIC_POINTS
+from crosstally.session import side_by_side
 from crosstally.sources.append_once import AppendOnceTable
 from crosstally.sources.scratch import materialize
 
@@ -41,14 +42,14 @@ OUTPUTS = {
 }
 
 
-def outputs_of(records: DataFrame, webhooks: Mapping[str, str]) -> dict[str, DataFrame]:
+def outputs_of(records: DataFrame, on_chat: Collection[str]) -> dict[str, DataFrame]:
     """The rows that parsed records add to each of the handler's tables."""
     alerts = envelopes.accepted(records)
     notices = reactions.with_chat_payloads(reactions.notices(alerts))
     return {
         "audit": reactions.audit_records(alerts),
         "points": reactions.metric_points(alerts),
-        "notices": reactions.with_channels(notices, webhooks),
+        "notices": reactions.with_channels(notices, on_chat),
         "rejects": envelopes.rejected(records),
     }
 
@@ -65,13 +66,13 @@ def traced_alerts(audit: DataFrame, points: DataFrame, notices: DataFrame) -> Da
 class AlertHandler:
     """Keeps its tables below ``root`` and sends nothing.
 
-    ``webhooks`` maps environments to chat addresses. They choose a notice's channel and are not
-    stored, as such an address is a secret.
+    ``on_chat`` names the environments that have a chat webhook. The addresses themselves are
+    secrets, which only the service that sends the notices needs.
     """
 
     spark: SparkSession
     root: str
-    webhooks: Mapping[str, str] = field(default_factory=dict, repr=False)
+    on_chat: Collection[str] = ()
 
     def handle(self, received: DataFrame) -> DataFrame:
         """Store what the envelopes give, and return each one's processed records and errors.
@@ -80,8 +81,8 @@ class AlertHandler:
         interrupted attempt left out.
         """
         records = materialize(envelopes.parse(received), "records")
-        for name, rows in outputs_of(records, self.webhooks).items():
-            self.table(name).append(rows)
+        outputs = outputs_of(records, self.on_chat)
+        side_by_side(self.spark, lambda name: self.table(name).append(outputs[name]), outputs)
         return envelopes.outcomes(received, records)
 
     def table(self, name: str) -> AppendOnceTable:

@@ -2,5 +2,36 @@
 
 A query that stores something does so in a fresh scratch folder and returns what it reads back, so
 it never changes ``data_dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, as an
-independent check.
+independent check: the constant for a query has the query's name in capitals.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crosstally.queries import (
+    alarms,
+    alerts,
+    estimates,
+    ingest,
+    quality,
+    reconciliation,
+    reports,
+    storage,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (ingest, storage, quality, reports, reconciliation, alerts, alarms, streams, estimates)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions that this package's modules define."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in getmembers(topic, isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

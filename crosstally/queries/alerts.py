@@ -1,5 +1,7 @@
 """Raising, handling and looking back on alerts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import alerts, cleaning, envelopes, handler_logs, issues, reactions, rules
@@ -40,9 +42,11 @@ def parse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*RECORD_KEY, "outcome", "missing_keys", *ALERT_FIELDS)
 
 
-def alert_handler(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_handler(
+    spark: SparkSession, data_dir: str, on_chat: Collection[str] = ("prod",)
+) -> DataFrame:
     """Handle all envelopes; return each one's successes and errors next to what was stored."""
-    handler = _scratch_handler(spark)
+    handler = AlertHandler(spark, scratch_folder(spark, "handler"), on_chat)
     outcomes = handler.handle(_envelopes(spark, data_dir))
     stored = count_side_by_side(
         ["envelope_id"],

@@ -1,7 +1,6 @@
 """The daily job and its parts, over the table of raw lines laid out as a feed of files."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +8,13 @@ from pyspark.sql import functions as F
 from crosstally.operators import alerts, cleaning, envelopes, health, issues, lines, rules
 from crosstally.operators.alarms import VOLUME_ALARM
 from crosstally.operators.envelopes import RECORD_KEY
-from crosstally.operators.frames import count_side_by_side, literal_frame
+from crosstally.operators.frames import count_side_by_side, distinct_dates, literal_frame
 from crosstally.plans import backfill
 from crosstally.plans.alarm import evaluate_alarm
 from crosstally.plans.daily import DailyJob, ingest, run_daily
 from crosstally.plans.handler import AlertHandler, traced_alerts
-from crosstally.queries.storage import scratch_table
 from crosstally.schemas import ALL_SOURCES, REPORT_FIELDS
+from crosstally.sources.catalog import scratch_table
 from crosstally.sources.exports import export_report
 from crosstally.sources.outbox import Outbox
 from crosstally.sources.raw import RawFeed
@@ -35,13 +34,8 @@ def scan_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert each day's malformed lines to its quarantine, clean the rest, and list the rejects."""
     feed = _landed_feed(spark, data_dir)
-    cleaned = scratch_folder(spark, "cleaned")
-
-    def divert(day: date) -> None:
-        with ingest(feed, day) as (reports, _):
-            cleaning.clean(reports).write.parquet(f"{cleaned}/{day.isoformat()}")
-
-    backfill.for_each_day(spark, feed.days(), divert)
+    with ingest(feed, feed.days()) as (reports, _):
+        cleaning.clean(reports).write.parquet(scratch_folder(spark, "cleaned"))
     return feed.read_quarantine()
 
 
@@ -172,9 +166,12 @@ def run_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.request_outcomes(requests, read_table(spark, data_dir, "metric_events"))
 
 
-def _landed_feed(spark: SparkSession, data_dir: str) -> RawFeed:
+def _landed_feed(spark: SparkSession, data_dir: str, *, latest_day_only: bool = False) -> RawFeed:
+    raw_lines = read_table(spark, data_dir, "raw_lines")
+    if latest_day_only:
+        raw_lines = raw_lines.where(F.col("execution_date").isin(distinct_dates(raw_lines)[-1:]))
     feed = RawFeed(spark, scratch_folder(spark, "raw"))
-    feed.land(read_table(spark, data_dir, "raw_lines"))
+    feed.land(raw_lines)
     return feed
 
 
@@ -188,7 +185,7 @@ def _scratch_job(feed: RawFeed) -> DailyJob:
 
 
 def _run_latest_day(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    feed = _landed_feed(spark, data_dir)
+    feed = _landed_feed(spark, data_dir, latest_day_only=True)
     silver, outbox = scratch_folder(spark, "silver"), scratch_folder(spark, "outbox")
     if days := feed.days():
         run_daily(spark, "daily", feed.root, silver, outbox, days[-1], source)

@@ -1,9 +1,6 @@
 """Writing, rewriting and reading silver."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +11,7 @@ from crosstally.operators.frames import count_side_by_side, distinct_dates, join
 from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.upsert import MergedSilver
 from crosstally.schemas import REPORT_FIELDS
-from crosstally.sources.catalog import SilverTable
+from crosstally.sources.catalog import scratch_table
 from crosstally.sources.scratch import materialize, scratch_folder
 from crosstally.sources.silver import RunStore, SilverFolders, SilverStore
 from crosstally.sources.tables import read_table
@@ -106,17 +103,6 @@ def incremental_health_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
-@contextmanager
-def scratch_table(store: SilverFolders) -> Iterator[SilverTable]:
-    """Register a store in a new database, and take that out of the catalog again afterwards."""
-    table = SilverTable(store, f"crosstally_{uuid4().hex}")
-    table.register(scratch_folder(store.spark, "database"))
-    try:
-        yield table
-    finally:
-        store.spark.sql(f"DROP DATABASE {table.database} CASCADE")
-
-
 def _partition_sizes(rows: DataFrame, store: SilverFolders, name: str) -> DataFrame:
     """Count now, as the next write changes what the folders hold."""
     return materialize(rows.groupBy(*store.partition_by).agg(F.count("*").alias(name)), name)

@@ -1,9 +1,11 @@
-"""The Spark settings that the library relies on."""
+"""The Spark session: the settings that the library relies on, and submitting jobs to it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results depend on these: days are UTC days, and a repeated JSON key keeps its last value.
@@ -12,6 +14,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_CONCURRENT_JOBS = 8
+
 _settings_lock = RLock()
 
 
@@ -55,6 +59,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+def side_by_side[Item](
+    spark: SparkSession, write: Callable[[Item], None], items: Iterable[Item]
+) -> None:
+    """Submit independent writes together, so that small ones do not leave the cluster idle.
+
+    All of them have ended when this returns or raises the first one's failure.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Each is wrapped apart, as Spark's job properties must not be shared between threads.
+        writes = [pool.submit(inheritable_thread_target(spark)(write), item) for item in items]
+    for finished in writes:
+        finished.result()
+
+
 def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
@@ -62,4 +80,12 @@ def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Listing folders through a Spark job only pays off with more machines to list on.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Without its native library, Hadoop starts a process for each local file that it creates
+        # or renames. These implementations write no checksum files, and so start far fewer.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }

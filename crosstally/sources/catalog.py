@@ -1,12 +1,16 @@
 """Silver folders as a named table that SQL users can query."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from crosstally.operators.frames import quoted
 from crosstally.sources import files
+from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.silver import SilverFolders
 
 
@@ -58,5 +62,16 @@ class SilverTable:
         return self.store.spark.table(self.name)
 
 
+@contextmanager
+def scratch_table(store: SilverFolders) -> Iterator[SilverTable]:
+    """Register a store in a new database, and take that out of the catalog again afterwards."""
+    table = SilverTable(store, f"crosstally_{uuid4().hex}")
+    table.register(scratch_folder(store.spark, "database"))
+    try:
+        yield table
+    finally:
+        store.spark.sql(f"DROP DATABASE {table.database} CASCADE")
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

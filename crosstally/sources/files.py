@@ -1,7 +1,8 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
-    file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of ``paths`` at which there is a file or folder."""
+    return [path for path in paths if exists(spark, path)]
+
+
+def data_files(spark: SparkSession, folders: Sequence[str]) -> set[str]:
+    """The files that a reader would find anywhere below these folders, which need not exist."""
+    if not (present := existing(spark, folders)):
+        return set()
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return {unquote(uri) for uri in listing.load([*map(literal, present)]).inputFiles()}
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:

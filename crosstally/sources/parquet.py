@@ -19,7 +19,7 @@ def read_folders(spark: SparkSession, schema: str, root: str, folders: Sequence[
 
 def read_stored(spark: SparkSession, schema: str, root: str) -> DataFrame:
     """Read a whole table; one that was never written has no rows."""
-    return read_folders(spark, schema, root, [root] if files.exists(spark, root) else [])
+    return read_folders(spark, schema, root, files.existing(spark, [root]))
 
 
 def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -32,7 +32,12 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def overwrite_partitions(rows: DataFrame, root: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions that ``rows`` has rows for, when the write commits."""
-    _overwriting(rows, partition_by, "dynamic").parquet(root)
+    _overwriting(rows, "dynamic").partitionBy(*partition_by).parquet(root)
+
+
+def overwrite_folder(rows: DataFrame, folder: str) -> None:
+    """Make ``rows``, even if there are none, the whole content of one folder."""
+    _overwriting(rows, "static").parquet(folder)
 
 
 def replace_owned(
@@ -45,29 +50,18 @@ def replace_owned(
 
     Each of ``owned`` names a folder by its leading partition values. One dynamic overwrite
     serves them all and leaves the earlier output readable until it commits. It does not touch a
-    partition that the new rows no longer fill, so a folder in which earlier files survive is
-    written once more, as a whole.
+    partition that the new rows no longer fill, so such a partition is then written empty.
     """
     spark = rows.sparkSession
-    folders = {files.partition_folder(root, values): values for values in owned}
-    earlier = {folder: _data_files(spark, folder) for folder in folders}
+    folders = [files.partition_folder(root, values) for values in owned]
+    earlier = files.data_files(spark, folders)
     overwrite_partitions(rows, root, partition_by)
-    for folder, values in folders.items():
-        if earlier[folder] and earlier[folder] & _data_files(spark, folder):
-            own_rows = rows
-            for name, value in values.items():
-                own_rows = own_rows.where(F.col(name) == value).drop(name)
-            _overwriting(own_rows, partition_by[len(values) :], "static").parquet(folder)
+    left_over = earlier and earlier & files.data_files(spark, folders)
+    no_rows = rows.limit(0).drop(*partition_by)
+    for partition in sorted({path.rpartition("/")[0] for path in left_over}):
+        overwrite_folder(no_rows, partition)
 
 
-def _overwriting(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
+def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:
     # The mode is set on the writer, so no session setting can widen what is replaced.
-    writer = rows.write.mode("overwrite").partitionBy(list(partition_by))
-    return writer.options(partitionOverwriteMode=mode, compression="snappy")
-
-
-def _data_files(spark: SparkSession, folder: str) -> set[str]:
-    if not files.exists(spark, folder):
-        return set()
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return set(listing.load(files.literal(folder)).inputFiles())
+    return rows.write.mode("overwrite").options(partitionOverwriteMode=mode, compression="snappy")

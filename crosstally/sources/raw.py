@@ -4,16 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators.frames import empty_frame
-from crosstally.sources import files
+from crosstally.session import side_by_side
+from crosstally.sources import files, parquet
+from crosstally.sources.scratch import materialize
 
 QUARANTINE = "execution_date date, line_text string, reason string"
 
 _LINES = "execution_date date, line_text string"
 _FILE_LINES = "value string, event_date date"
+_DAY = ["execution_date"]
 _DAY_PATTERN = "????-??-??"
 
 
@@ -57,12 +60,20 @@ class RawFeed:
         reader = self.spark.readStream.schema(_FILE_LINES)
         return _from_file_lines(reader.text(self.root, lineSep="\n"))
 
-    def quarantine(self, rejects: DataFrame, day: date) -> int:
-        """Store a day's rejected lines in place of an earlier run's, and return their number."""
-        written = Observation()
-        compact = rejects.hint("rebalance").observe(written, F.count("*").alias("lines"))
-        compact.write.mode("overwrite").parquet(f"{self.root}/_quarantine/{day.isoformat()}")
-        return written.get["lines"]
+    def quarantine(self, rejects: DataFrame, days: Sequence[date]) -> dict[date, int]:
+        """Store these days' rejected lines in place of earlier ones, and count them per day.
+
+        One write cannot fill folders that are named by a bare date. The rejects are therefore
+        gathered by day in a single pass, and only each day's own share is copied.
+        """
+        staged = materialize(parquet.by_folder(rejects, _DAY), "rejects", _DAY)
+        folders = {day: f"{self.root}/_quarantine/{day.isoformat()}" for day in days}
+
+        def store(day: date) -> None:
+            parquet.overwrite_folder(staged.where(F.col("execution_date") == day), folders[day])
+
+        side_by_side(self.spark, store, days)
+        return dict.fromkeys(days, 0) | dict(staged.groupBy(*_DAY).count().collect())
 
     def read_quarantine(self) -> DataFrame:
         """The rejected lines of all days."""

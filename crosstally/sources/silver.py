@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +42,8 @@ class SilverFolders:
         rows = parquet.read_folders(self.spark, self.schema, self.root, folders)
         return rows.where(F.col("event_date") == day)
 
-    def _stored_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return parquet.by_folder(rows.to(StructType.fromDDL(self.schema)), self.partition_by)
 
 
 class SilverStore(SilverFolders):
@@ -55,8 +55,7 @@ class SilverStore(SilverFolders):
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave all other files alone."""
-        gathered = parquet.by_folder(self._stored_columns(rows), self.partition_by)
-        parquet.overwrite_partitions(gathered, self.root, self.partition_by)
+        parquet.overwrite_partitions(self._laid_out(rows), self.root, self.partition_by)
 
 
 class RunStore(SilverFolders):
@@ -69,22 +68,9 @@ class RunStore(SilverFolders):
     partition_by = ("execution_date", *SILVER_PARTITIONS)
 
     def replace_runs(
-        self,
-        rows: DataFrame,
-        days: Sequence[date],
-        source: str = ALL_SOURCES,
-        totals: Sequence[Column] = (),
-    ) -> dict[str, int]:
-        """Make ``rows`` all that is stored for these runs, or for one system within them.
-
-        Returns ``stored_rows`` and the named aggregates in ``totals``. They are observed in the
-        writing stage, where Spark counts a task once even if it had to be repeated.
-        """
+        self, rows: DataFrame, days: Sequence[date], source: str = ALL_SOURCES
+    ) -> None:
+        """Make ``rows`` all that is stored for these runs, or for one system within them."""
         scope = {} if source == ALL_SOURCES else {"source_system": source.strip(" ").lower()}
-        observation = Observation()
-        observed = parquet.by_folder(rows, self.partition_by).observe(
-            observation, F.count("*").alias("stored_rows"), *totals
-        )
         owned = [{"execution_date": day, **scope} for day in days]
-        parquet.replace_owned(self._stored_columns(observed), self.root, self.partition_by, owned)
-        return observation.get
+        parquet.replace_owned(self._laid_out(rows), self.root, self.partition_by, owned)

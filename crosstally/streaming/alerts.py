@@ -1,6 +1,6 @@
 """Streams of alert envelopes."""
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +21,16 @@ FIRST_DELIVERIES = """
 class HandlerStream(StreamJob):
     """The alert handler on envelopes as they arrive. It has no state and sends nothing."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, webhooks: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, on_chat: Collection[str] = ()) -> None:
         super().__init__(spark, root)
-        self.webhooks = webhooks or {}
+        self.on_chat = on_chat
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return envelopes.parse(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as records:
-            for name, rows in outputs_of(records, self.webhooks).items():
+            for name, rows in outputs_of(records, self.on_chat).items():
                 self.table(name).write(rows, batch_id)
 
     def table(self, name: str) -> BatchTable:

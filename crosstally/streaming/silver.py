@@ -1,10 +1,14 @@
 """Keeping silver current as raw lines land."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators import cleaning, lines
 from crosstally.operators.frames import cached, distinct_dates
+from crosstally.sources import files, parquet
 from crosstally.sources.raw import QUARANTINE
 from crosstally.sources.silver import RunStore
 from crosstally.streaming.job import StreamJob
@@ -12,8 +16,9 @@ from crosstally.streaming.tables import BatchTable
 
 _VERSIONS = """
     event_id string, source_system string, metric_value double, event_ts timestamp,
-    execution_date date
+    execution_date date, batch_id bigint
 """
+_PARTITIONS = ("execution_date", "batch_id")
 
 
 class SilverStream(StreamJob):
@@ -22,14 +27,13 @@ class SilverStream(StreamJob):
     A batch's newest versions are stored first, with the raw source that breaks ties. They are
     merged with the earlier ones of the same days, and the winners replace those days in silver.
     Silver is never its own input, so a failure in the middle of a write loses nothing. Other days
-    are not touched, but a touched day is rewritten, so choose a long trigger interval.
+    are not even listed, but a touched day is rewritten, so choose a long trigger interval.
     """
 
     def __init__(self, spark: SparkSession, root: str, silver_path: str | None = None) -> None:
         super().__init__(spark, root)
         self.silver = RunStore(spark, silver_path or f"{root}/silver")
         self.quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE)
-        self.versions = BatchTable(spark, f"{root}/versions", _VERSIONS)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return lines.parse_lines(stream)
@@ -37,17 +41,20 @@ class SilverStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
             self.quarantine.write(lines.rejected_lines(parsed), batch_id)
-            reports = cleaning.cast_types(lines.accepted_reports(parsed))
-            self.versions.write(cleaning.keep_latest(reports), batch_id, ["execution_date"])
+            reports = lines.accepted_reports(parsed)
+            self._add_versions(cleaning.keep_latest(cleaning.cast_types(reports)), batch_id)
             days = distinct_dates(reports)
-        merged = (
-            self.versions.read()
-            .where(F.col("execution_date").isin(days))
-            .transform(cleaning.keep_latest)
-            .transform(cleaning.normalize_sources)
-            .transform(cleaning.add_metadata)
-        )
-        self.silver.replace_runs(merged, days)
+        if days:
+            self.silver.replace_runs(cleaning.clean(self._versions_of(days)), days)
 
     def read(self) -> DataFrame:
         return self.silver.read()
+
+    def _add_versions(self, versions: DataFrame, batch_id: int) -> None:
+        rows = parquet.by_folder(versions.withColumn("batch_id", F.lit(batch_id)), _PARTITIONS)
+        parquet.overwrite_partitions(rows, f"{self.root}/versions", _PARTITIONS)
+
+    def _versions_of(self, days: Sequence[date]) -> DataFrame:
+        root = f"{self.root}/versions"
+        folders = [files.partition_folder(root, {"execution_date": day}) for day in days]
+        return parquet.read_folders(self.spark, _VERSIONS, root, folders).drop("batch_id")

@@ -17,12 +17,10 @@ class BatchTable:
     root: str
     schema: str
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Store the rows of one batch."""
-        writer = rows.write.mode("overwrite").partitionBy(list(partition_by))
-        writer.option("partitionOverwriteMode", "static")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_id))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch, and mark them as complete."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(batch_id), mode="overwrite")
 
     def batch_ids(self) -> list[int]:
         """The batches that were written completely, in order."""

@@ -2,14 +2,25 @@
 
 import math
 from collections.abc import Iterable
+from importlib import import_module
 
 import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
 
+from crosstally.queries import all_queries
 from crosstally.schemas import TABLES
 
 
+def sql_statements() -> dict[str, str]:
+    """The SQL of every query that has one, from the ``*_sql`` module beside the query's own."""
+    statements = {
+        name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+        for name, query in all_queries().items()
+    }
+    return {name: sql for name, sql in statements.items() if sql}
+
+
 def run_sql(data_dir: str, sql: str) -> pyarrow.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
