@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted forms. A plain cast takes more, such as "1d" for one and "10:00" for today at ten.
-AMOUNT_PATTERN = r"^\s*(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\s*$"
+# What may be cast. A cast alone takes more, such as "1d" for one and "10:00" for today at ten.
+AMOUNT_PATTERN = r"^\s*+(?:[0-9.eE+-]++|[+-]?Infinity|NaN)\s*+$"
 INSTANT_PATTERN = (
     r"^\s*\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\s*$"

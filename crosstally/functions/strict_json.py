@@ -42,7 +42,8 @@ def ends_after_object(text: Column) -> Column:
     """
     marker = F.xxhash64(text).cast("string")
     second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "$[1]")
-    return (F.instr(text, "}") == F.length(text)) | second.eqNullSafe(marker)
+    # Not an "or": Spark works out both sides of one in advance if a projection uses it twice.
+    return F.when(F.instr(text, "}") == F.length(text), True).otherwise(second.eqNullSafe(marker))
 
 
 def string_or_null(value: Column) -> Column:

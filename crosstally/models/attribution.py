@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from crosstally.functions.fields import empty_as_null, normal_source, to_amount
 from crosstally.functions.numbers import finite_or_null
 from crosstally.schemas import REPORT_FIELDS
-from crosstally.sources.scratch import materialize
+from crosstally.support.scratch import materialize
+from crosstally.support.sizing import broadcast_if_small
 
 # From the most specific: the traits to match, and the training rows needed to trust the match.
 _BACK_OFF = (
@@ -52,7 +53,7 @@ class SourceModel:
         for level, (traits, support) in enumerate(_BACK_OFF):
             guesses.append(f"_guess_{level}")
             commonest = self._commonest(traits, support).withColumnRenamed("guess", guesses[-1])
-            rows = rows.join(commonest, list(traits), "left")
+            rows = rows.join(broadcast_if_small(commonest), list(traits), "left")
         predicted = F.coalesce(*guesses, self._commonest((), 1).scalar())
         return rows.select(*reports.columns, predicted.alias("predicted_source"))
 

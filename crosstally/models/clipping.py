@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from crosstally.functions.numbers import round_reported
 from crosstally.models.iteration import iterate
 from crosstally.operators.distributions import finite_rows
-from crosstally.operators.frames import join_null_safe
 from crosstally.operators.health import SOURCE_DAY
-from crosstally.sources.scratch import materialize
+from crosstally.support.frames import join_null_safe
+from crosstally.support.scratch import materialize
 
 
 def clipped_means(silver: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:

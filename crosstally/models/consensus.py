@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import is_plausible
 from crosstally.models.iteration import iterate
-from crosstally.operators.frames import cached
-from crosstally.sources.scratch import materialize
+from crosstally.support.frames import cached
+from crosstally.support.scratch import materialize
 
 # Added to a system's mean disagreement, so that perfect agreement gives a finite weight.
 _DISAGREEMENT_FLOOR = 0.01
@@ -74,14 +74,17 @@ def scale_factors(latest: DataFrame, iterations: int = 20) -> DataFrame:
         "coupling",
     )
     new_offset = F.expr("sum(excess + weight * offset) / sum(weight) AS offset")
-
-    def refit(offsets: DataFrame) -> DataFrame:
-        peers = offsets.withColumnRenamed("source_system", "peer")
-        return coupling.join(peers, "peer").groupBy("source_system").agg(new_offset)
-
     systems = coupling.where("peer = source_system")
     unbiased = systems.select("source_system", F.lit(0.0).alias("offset"))
-    return systems.join(iterate(unbiased, refit, iterations), "source_system").select(
+
+    with cached(coupling.repartition("source_system")) as by_system:
+
+        def refit(offsets: DataFrame) -> DataFrame:
+            peers = offsets.withColumnRenamed("source_system", "peer")
+            return by_system.join(peers, "peer").groupBy("source_system").agg(new_offset)
+
+        fitted = iterate(unbiased, refit, iterations)
+    return systems.join(fitted, "source_system").select(
         "source_system", F.col("events").alias("reports"), F.exp("offset").alias("scale_factor")
     )
 

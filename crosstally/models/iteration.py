@@ -1,14 +1,13 @@
 """Refining a table of parameters a fixed number of times."""
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.sources.scratch import materialize
-
-# Parameters up to this size are broadcast to each step; larger ones are joined by shuffle.
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+from crosstally.support.scratch import materialize
+from crosstally.support.sizing import fits_broadcast
 
 _STEPS_PER_WRITE = 5
 
@@ -16,18 +15,15 @@ _STEPS_PER_WRITE = 5
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step``, which joins the parameters to the data and returns new ones, repeatedly.
 
-    A step must not add rows, so the size measured at the start bounds all later ones. Every few
-    steps the parameters are written to shared storage, which keeps the plan short and limits
-    what has to be repeated after the loss of an executor.
+    Small parameters are broadcast, larger ones joined by shuffle. A step must not add rows, so
+    the size that was measured last holds until the next write. Every few steps the parameters
+    are written to shared storage, which keeps the plan short and limits what has to be repeated
+    after the loss of an executor.
     """
     parameters = materialize(start, "parameters")
-    small = _size_in_bytes(parameters) <= BROADCAST_LIMIT_BYTES
-    for done in range(1, times + 1):
-        parameters = step(F.broadcast(parameters) if small else parameters)
-        if done % _STEPS_PER_WRITE == 0 or done == times:
-            parameters = materialize(parameters, "parameters")
+    for steps in batched(range(times), _STEPS_PER_WRITE):
+        small = fits_broadcast(parameters)
+        for _ in steps:
+            parameters = step(F.broadcast(parameters) if small else parameters)
+        parameters = materialize(parameters, "parameters")
     return parameters
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.fields import is_filled
 from crosstally.functions.numbers import is_finite, is_plausible
+from crosstally.support.sizing import broadcast_if_small
 
 
 def fit_limits(silver: DataFrame, sigmas: float = 3.0, min_values: int = 30) -> DataFrame:
@@ -30,7 +31,7 @@ def outside_limits(cleaned: DataFrame, limits: DataFrame) -> DataFrame:
     side = F.when(value < F.col("lower_limit"), "low").when(value > F.col("upper_limit"), "high")
     return (
         cleaned.where(is_finite(value))
-        .join(limits, "source_system")
+        .join(broadcast_if_small(limits), "source_system")
         .select(
             "execution_date",
             "event_id",

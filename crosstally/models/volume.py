@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.fields import is_filled
 from crosstally.operators.health import SOURCE_DAY
-from crosstally.sources.scratch import materialize
+from crosstally.support.scratch import materialize
 
 # A day below half of its weekday's median is an outage if chance would not take it that low.
 _OUTAGE_SHARE = 0.5

@@ -14,6 +14,7 @@ from crosstally.functions.numbers import is_finite
 from crosstally.operators.metrics import dimension, finite_points
 from crosstally.operators.ordered import streak_id
 from crosstally.operators.reactions import ISSUES_METRIC
+from crosstally.support.sizing import broadcast_if_small
 
 NAMESPACE_PERIOD = ["metric_namespace", "period"]
 
@@ -173,7 +174,7 @@ def configured_episodes(points: DataFrame, configs: DataFrame) -> DataFrame:
     return (
         finite_points(points)
         .withColumn("point_source", dimension("SourceSystem"))
-        .join(usable, ["metric_namespace", "metric_name"])
+        .join(broadcast_if_small(usable), ["metric_namespace", "metric_name"])
         .where(source.isNull() | (source == F.col("point_source")))
         .withColumn("period", periods.period_of("point_ts", seconds))
         .groupBy("alarm_name", seconds, "threshold", "evaluation_periods", period)

@@ -1,10 +1,13 @@
 """Outgoing alerts: when a run raises one, what it says and who gets it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.fields import empty_as_null, is_filled
 from crosstally.schemas import ALERT_FIELDS, ALL_SOURCES, CRITICAL, WARNING
+from crosstally.support.sizing import broadcast_if_small
 
 ALERT_EVENT = "INCONSISTENCY_DETECTED"
 
@@ -54,13 +57,17 @@ def alerts_by_source(issues: DataFrame) -> DataFrame:
     )
 
 
-def route(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """One delivery per received alert and subscriber of its environment who wants its severity."""
+def route(alerts: DataFrame, subscribers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One delivery per received alert and subscriber of its environment who wants its severity.
+
+    ``keep`` names further columns of the alerts to pass on.
+    """
+    delivery = ("envelope_id", "record_pos", "subscriber_id", "severity", "endpoint", "channel")
     wanted, protocol = F.col("severity_filter"), F.col("protocol")
     handler_channel = F.when(is_filled("webhook_url"), "chat").otherwise("log")
     return (
-        alerts.join(subscribers, "environment")
+        alerts.join(broadcast_if_small(subscribers), "environment")
         .where(wanted.isNull() | (wanted == F.col("severity")))
         .withColumn("channel", F.when(protocol == "handler", handler_channel).otherwise(protocol))
-        .select("envelope_id", "record_pos", "subscriber_id", "severity", "endpoint", "channel")
+        .select(*delivery, *keep)
     )

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.clock import clock
 from crosstally.functions.fields import normal_source, to_amount, to_instant
-from crosstally.operators.frames import quoted
-from crosstally.schemas import ALL_SOURCES, REPORT_FIELDS
+from crosstally.schemas import ALL_SOURCES
+from crosstally.support.frames import quoted
 
 PIPELINE_VERSION = "1.0.0"
 
+# Sort keys of which the smallest wins. Negation reverses an order, but would leave NaN the highest.
+_NEWEST_FIRST = ("event_ts IS NULL", "-unix_micros(event_ts) AS _negated_time")
+_SOURCE_THEN_LARGEST = (
+    "source_system IS NULL",
+    "source_system",
+    "metric_value IS NULL",
+    "NOT isnan(metric_value)",
+    "-metric_value AS _negated_value",
+)
+
 
 def clean(
     reports: DataFrame,
@@ -97,16 +107,11 @@ def keep_latest(
     columns = reports.columns
     if keys is None:
         keys = [name for name in ("event_id", "execution_date") if name in columns]
-    carried = [quoted(name) for name in columns if name not in keys]
-    others = _sortable_columns(reports, apart_from=(*keys, *REPORT_FIELDS))
-    precedence = F.struct(*_newest_first(), *tie_breaks, *_source_then_value(), *others)
     counts = [F.count("*").alias(count_as)] if count_as else []
-
     merged = reports.where("event_id IS NOT NULL") if keep_null_ids else reports
     winners = (
         merged.groupBy(*keys)
-        .agg(F.min_by(F.struct(*carried), precedence).alias("_winner"), *counts)
-        .select("*", "_winner.*")
+        .agg(*_winning_values(reports, keys, tie_breaks), *counts)
         .select(*map(quoted, columns), *([count_as] if count_as else []))
     )
     if not keep_null_ids:
@@ -115,25 +120,29 @@ def keep_latest(
     return winners.unionByName(singles.withColumn(count_as, F.lit(1)) if count_as else singles)
 
 
-def _newest_first() -> list[Column]:
-    return [F.expr("event_ts IS NULL"), F.expr("-unix_micros(event_ts)")]
-
-
-def _source_then_value() -> list[Column]:
-    # Negating a value reverses its order, except for NaN, which would stay the highest.
-    return [
-        F.expr("source_system IS NULL"),
-        F.expr("source_system"),
-        F.expr("metric_value IS NULL"),
-        F.expr("NOT isnan(metric_value)"),
-        F.expr("-metric_value"),
-    ]
+def _winning_values(
+    reports: DataFrame, keys: Sequence[str], tie_breaks: Sequence[Column]
+) -> list[Column]:
+    """Aggregates that give every column but the keys from a group's winning report.
 
-
-def _sortable_columns(reports: DataFrame, apart_from: Sequence[str]) -> list[Column]:
-    """Further columns as last tie-breaks, so that a repeated task picks the same winner."""
-    return [
-        F.col(quoted(name)).cast("string" if "map<" in kind or "variant" in kind else kind)
-        for name, kind in reports.dtypes
-        if name not in apart_from
-    ]
+    A report is packed into one struct that sorts winners first, and unpacked from the smallest,
+    so each value is shuffled once. All further columns break the last ties, which makes a
+    repeated task pick the same winner.
+    """
+    types = {name: kind for name, kind in reports.dtypes if name not in keys}
+    unsortable = [name for name, kind in types.items() if "map<" in kind or "variant" in kind]
+    further = (
+        F.col(quoted(name)).cast("string" if name in unsortable else kind).alias(name)
+        for name, kind in types.items()
+        if name not in ("event_ts", "source_system", "metric_value")
+    )
+    precedence = F.struct(
+        *map(F.expr, _NEWEST_FIRST), *tie_breaks, *map(F.expr, _SOURCE_THEN_LARGEST), *further
+    )
+    winner = F.min(precedence)
+    restored = {
+        "event_ts": F.timestamp_micros(-winner["_negated_time"]),
+        "metric_value": -winner["_negated_value"],
+        **{name: F.min_by(quoted(name), precedence) for name in unsortable},
+    }
+    return [restored.get(name, winner[name]).alias(name) for name in types]

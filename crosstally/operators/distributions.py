@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import OUTLIER_LIMIT, is_finite
-from crosstally.operators.frames import join_null_safe
 from crosstally.operators.health import SOURCE_DAY, dated_rows
 from crosstally.operators.ordered import look_around, with_even_stretches
 from crosstally.operators.rules import NEGATIVE_VALUE, OUTLIER_VALUE
+from crosstally.support.frames import join_null_safe
 
 
 def finite_rows(silver: DataFrame) -> DataFrame:

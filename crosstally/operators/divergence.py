@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.numbers import OUTLIER_LIMIT, is_finite, percent, round_reported
 from crosstally.operators.health import SOURCE_DAY, dated_rows
 from crosstally.operators.ordered import streak_id
-from crosstally.sources.scratch import materialize
+from crosstally.support.scratch import materialize
 
 # Two means diverge if they are further apart than this, in the amounts' own unit.
 TOLERANCE = 10.0

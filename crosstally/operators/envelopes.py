@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions import strict_json
-from crosstally.operators.frames import count_side_by_side, with_computed_once
 from crosstally.schemas import ALERT_FIELDS
+from crosstally.support.frames import computed_once, count_side_by_side
 
 RECORD_KEY = ("envelope_id", "record_pos")
 ACCEPTED = "accepted"
@@ -48,7 +48,7 @@ def unpack(envelopes: DataFrame) -> DataFrame:
         return strict_json.string_or_null(F.try_variant_get("record", path, "variant"))
 
     return (
-        with_computed_once(envelopes, "body", parsed)
+        computed_once(envelopes.withColumn("body", parsed), "body")
         .select("*", F.posexplode(records).alias("record_pos", "record"))
         .select(
             *RECORD_KEY,
@@ -69,36 +69,33 @@ def read_messages(rows: DataFrame, column: str, also_required: Sequence[str] = (
     """
     text, body = F.col(column), F.col("_body")
     required = sorted([*ALERT_FIELDS, *also_required])
-    parsed = strict_json.parse_object(text, ", ".join(f"{key} variant" for key in required))
-    absent = (F.expr(f"if(_body.{key} IS NULL, '{key}', NULL)") for key in required)
-    missing = F.concat_ws(",", *absent)
+    fields = (f"{key} {'variant' if key == 'issues_count' else 'string'}" for key in required)
+    # Only a message with a null among its values is read again, to tell absent keys from nulls.
+    has_nulls = F.expr(" OR ".join(f"_body.{key} IS NULL" for key in required))
+    missing = F.array_join(F.array_except(F.lit(required), F.json_object_keys(text)), ",")
     outcome = (
         F.when(text.isNull(), "no_message")
         .when(~strict_json.is_object(text, body), "not_object")
-        .when(missing != "", "missing_keys")
+        .when(has_nulls & (missing != ""), "missing_keys")
         .otherwise(ACCEPTED)
     )
-
-    def value_of(key: str) -> Column:
-        if key == "issues_count":
-            return strict_json.integer_or_null(body[key])
-        # A variant sorts keys and trims zeros, so the rare other values are read from the text.
-        as_written = strict_json.parse_object(text, f"{key} string")[key]
-        return F.coalesce(strict_json.string_or_null(body[key]), as_written)
-
+    values = {key: body[key] for key in ALERT_FIELDS}
+    values["issues_count"] = strict_json.integer_or_null(values["issues_count"])
     is_accepted = F.col("outcome") == ACCEPTED
     return (
-        with_computed_once(rows, "_body", parsed)
+        rows.withColumn("_body", strict_json.parse_object(text, ", ".join(fields)))
         .withColumn("outcome", outcome)
+        .transform(computed_once, "_body", "outcome")
         .withColumn("missing_keys", F.when(F.col("outcome") == "missing_keys", missing))
-        .withColumns({key: F.when(is_accepted, value_of(key)) for key in ALERT_FIELDS})
+        .withColumns({key: F.when(is_accepted, value) for key, value in values.items()})
         .drop("_body")
     )
 
 
 def parse(envelopes: DataFrame) -> DataFrame:
-    """Every record of every envelope, with its outcome and, if accepted, its alert."""
-    return read_messages(unpack(envelopes), "message")
+    """Every record of every envelope with its outcome, and its alert or else its ``message``."""
+    records = read_messages(unpack(envelopes), "message")
+    return records.withColumn("message", F.when(F.col("outcome") != ACCEPTED, F.col("message")))
 
 
 def accepted(records: DataFrame) -> DataFrame:

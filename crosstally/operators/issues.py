@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from crosstally.functions.fields import empty_as_null, is_filled
 from crosstally.operators import cleaning
 from crosstally.operators.alerts import alert_severity
-from crosstally.operators.frames import join_null_safe
 from crosstally.operators.rules import BUILT_IN_RULES, Rule, breaks, broken_count, check, rule_label
 from crosstally.schemas import ALL_SOURCES
-from crosstally.sources.scratch import materialize
+from crosstally.support.frames import join_null_safe
+from crosstally.support.scratch import materialize
+from crosstally.support.sizing import broadcast_if_small
 
 
 def totals(cleaned: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
@@ -70,7 +71,7 @@ def request_outcomes(
     cleaned = (
         dated.drop("execution_date")
         .withColumn("source_arg", F.explode(F.array(F.lit(ALL_SOURCES), own_source)))
-        .join(requests, arguments, "semi")
+        .join(broadcast_if_small(requests), arguments, "semi")
         .transform(cleaning.cast_types)
         .transform(cleaning.keep_latest, ["event_id", *arguments], count_as="raw_rows")
         .transform(cleaning.normalize_sources)

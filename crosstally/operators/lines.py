@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions import strict_json
-from crosstally.operators.frames import text_columns, with_computed_once
-from crosstally.schemas import REPORT_FIELDS
+from crosstally.schemas import REPORT_FIELDS, RESERVED_COLUMNS
+from crosstally.support.frames import computed_once, text_columns
 
 # The carriage return is what remains of a Windows line break.
 _BLANK_LINE = r"^[ \t]*\r?\z"
 
+# Every further field becomes a column, so a feed with more of them is refused.
+MAX_EXTRA_FIELDS = 1000
+
 
 def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Parse each line once and skip the blank ones.
@@ -20,14 +23,18 @@ def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
     ``extra_fields`` as text. Any other line keeps its ``line_text`` instead. Split the result with
     :func:`accepted_reports` and :func:`rejected_lines`.
     """
-    text, parsed = F.col("line_text"), F.col("parsed")
+    text, parsed, accepted = F.col("line_text"), F.col("parsed"), F.col("accepted")
     fields = ", ".join(text_columns([*REPORT_FIELDS, *extra_fields]))
     filled = lines.where(text.startswith("{") | ~text.rlike(_BLANK_LINE))
-    accepted = strict_json.is_object(text, parsed)
-    return with_computed_once(filled, "parsed", strict_json.parse_object(text, fields)).select(
-        "execution_date",
-        F.when(accepted, strict_json.declared_fields(parsed)).alias("report"),
-        F.when(~accepted, text).alias("line_text"),
+    return (
+        filled.withColumn("parsed", strict_json.parse_object(text, fields))
+        .withColumn("accepted", strict_json.is_object(text, parsed))
+        .transform(computed_once, "parsed", "accepted")
+        .select(
+            "execution_date",
+            F.when(accepted, strict_json.declared_fields(parsed)).alias("report"),
+            F.when(~accepted, text).alias("line_text"),
+        )
     )
 
 
@@ -66,3 +73,25 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             "first_seen": F.min(day).over(Window.partitionBy("field_name", "json_type")),
         }
     ).withColumn("is_new", (day == F.col("first_seen")) & (day > first_day_of_feed))
+
+
+def extra_field_names(lines: DataFrame) -> list[str]:
+    """The further top-level keys in these lines, for a job that is to keep all of them.
+
+    Spark's column names ignore case. A key that would clash with one of silver's own columns is
+    therefore left out, and of several spellings of one key the commonest is taken.
+    """
+    name = F.col("field_name")
+    commonest = F.min_by(name, F.struct(-F.col("lines"), name))
+    found = (
+        schema_drift(lines)
+        .where(~F.lower(name).isin("", *RESERVED_COLUMNS))
+        .groupBy(name)
+        .agg(F.sum("line_count").alias("lines"))
+        .groupBy(F.lower(name))
+        .agg(commonest.alias("name"))
+        .take(MAX_EXTRA_FIELDS + 1)
+    )
+    if len(found) > MAX_EXTRA_FIELDS:
+        raise ValueError(f"more than {MAX_EXTRA_FIELDS} further fields; name the ones to keep")
+    return sorted(row.name for row in found)

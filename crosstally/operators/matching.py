@@ -13,7 +13,8 @@ from crosstally.functions.numbers import is_finite
 from crosstally.functions.periods import period_of
 from crosstally.operators.cleaning import typed_reports
 from crosstally.operators.ordered import look_around, with_time_stretches
-from crosstally.sources.scratch import materialize
+from crosstally.support.frames import computed_once
+from crosstally.support.scratch import materialize
 
 _MICROS = 1_000_000
 _ORPHAN = ["system", "amount", "at"]
@@ -28,7 +29,7 @@ def match_missing_ids(reports: DataFrame, reach_seconds: int = 3600) -> DataFram
     Ties go to the smallest id, then the smallest source.
     """
     usable = (
-        typed_reports(reports)
+        computed_once(typed_reports(reports), "metric_value", "event_ts")
         .where(is_finite(F.col("metric_value")) & is_filled("source_system"))
         .where("event_ts IS NOT NULL")
         .select(

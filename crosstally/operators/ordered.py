@@ -5,11 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.sources.scratch import materialize
+from crosstally.support.scratch import materialize
+from crosstally.support.sizing import broadcast_if_small
 
 # A time stretch is 2**28 microseconds, about four and a half minutes.
 _STRETCH_BITS = 28
 
+# A group of about this many rows is worth splitting; a sample sees this many rows of such a group.
+CROWD_ROWS = 50_000
+_SAMPLED_PER_CROWD = 25
+
 
 def streak_id(keys: Sequence[str], position: Column) -> Column:
     """A value that is equal on a group's rows as long as their positions rise by exactly 1.
@@ -20,12 +25,33 @@ def streak_id(keys: Sequence[str], position: Column) -> Column:
     return position - F.row_number().over(Window.partitionBy(*keys).orderBy(position))
 
 
-def with_time_stretches(rows: DataFrame, micros: Column) -> DataFrame:
+def crowded_groups(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD_ROWS) -> DataFrame:
+    """The keys of the groups with about ``crowd`` rows or more, judged from a sample.
+
+    Use it only to decide how work is divided. It is written down, so all tasks see the same keys.
+    """
+    share = min(1.0, _SAMPLED_PER_CROWD / crowd)
+    sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return materialize(sampled.where(F.col("count") >= share * crowd).select(*keys), "crowded")
+
+
+def with_time_stretches(
+    rows: DataFrame, micros: Column, only_for: DataFrame | None = None
+) -> DataFrame:
     """Add a ``stretch`` for :func:`look_around` that covers a few minutes of time.
 
     As a group has one row per instant at most, no key is hot enough to overfill a stretch.
+    Given a table of keys in ``only_for``, all other groups stay whole.
     """
-    return rows.withColumn("stretch", F.shiftright(micros, _STRETCH_BITS))
+    stretch = F.shiftright(micros, _STRETCH_BITS)
+    if only_for is None:
+        return rows.withColumn("stretch", stretch)
+    marks = broadcast_if_small(only_for.withColumn("_split", F.lit(True)))
+    return (
+        rows.join(marks, only_for.columns, "left")
+        .withColumn("stretch", F.when(F.col("_split"), stretch))
+        .drop("_split")
+    )
 
 
 def with_even_stretches(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -50,7 +76,8 @@ def look_around(
 
     The result is that of a window over ``keys``, but no task sees a whole group. Windows run
     within each ``stretch``, a column that never falls as ``order`` rises; what a stretch needs
-    from the others is worked out on one summary row per stretch and joined back.
+    from the others is worked out on one summary row per stretch and joined back. A small group
+    may have a null ``stretch`` throughout, and then needs no summary.
 
     ``keys`` are never null and, with ``order``, identify a row. Each mapping goes from the name
     of a new column to its input. The row itself is always left out, and an empty sum is 0.
@@ -71,8 +98,9 @@ def look_around(
     def order_if_set(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col(order))
 
-    staged = rows.withColumns(inputs).repartition(*stretch_keys)
-    summaries = staged.groupBy(*stretch_keys).agg(
+    staged = rows.withColumns(inputs)
+    split = staged.where("stretch IS NOT NULL")
+    summaries = split.groupBy(*stretch_keys).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(F.max_by(name, order_if_set(name)).alias(name) for name in lasts),
         *(F.min_by(name, order_if_set(name)).alias(name) for name in firsts),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.fields import empty_as_null
-from crosstally.operators.frames import join_null_safe
 from crosstally.schemas import SILVER_PARTITIONS
+from crosstally.support.frames import join_null_safe
 
 
 def loss_preview(silver: DataFrame, cleaned: DataFrame) -> DataFrame:

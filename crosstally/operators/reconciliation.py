@@ -13,8 +13,14 @@ from crosstally.functions.fields import is_filled
 from crosstally.functions.numbers import finite_or_null, is_finite
 from crosstally.operators.cleaning import typed_reports
 from crosstally.operators.divergence import PAIR
-from crosstally.operators.ordered import look_around, with_time_stretches
-from crosstally.sources.scratch import materialize
+from crosstally.operators.ordered import (
+    CROWD_ROWS,
+    crowded_groups,
+    look_around,
+    with_time_stretches,
+)
+from crosstally.support.frames import computed_once
+from crosstally.support.scratch import materialize
 
 # The systems that are expected to report the same events.
 CORE_SYSTEMS = ("crm", "erp", "billing")
@@ -161,14 +167,20 @@ def pair_agreement(latest: DataFrame) -> DataFrame:
     )
 
 
-def version_history(reports: DataFrame) -> DataFrame:
-    """Every version of each system's report of an event, and the time span in which it held."""
+def version_history(reports: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
+    """Every version of each system's report of an event, and the time span in which it held.
+
+    A history of ``crowd`` rows or more, such as a placeholder id's, is cut into stretches of time
+    that are processed apart.
+    """
+    identified = identified_reports(reports)
+    crowded = crowded_groups(identified, _EVENT_AND_SYSTEM, crowd)
     versions = (
-        identified_reports(reports)
+        computed_once(identified, "event_ts")
+        .where("event_ts IS NOT NULL")
         .groupBy(*_EVENT_AND_SYSTEM, F.col("event_ts").alias("valid_from"))
         .agg(F.max("metric_value").alias("metric_value"))
-        .where("valid_from IS NOT NULL")
-        .transform(with_time_stretches, F.unix_micros("valid_from"))
+        .transform(with_time_stretches, F.unix_micros("valid_from"), only_for=crowded)
     )
     return look_around(
         versions,

@@ -5,20 +5,23 @@ A condition runs with the job's own rights, so treat the catalog like code.
 
 import logging
 from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.frames import empty_frame
 from crosstally.operators.rules import LENIENT_SQL, Rule, check, rule_label, violations
 from crosstally.session import temporary_settings
+from crosstally.support.frames import literal_frame
 
 logger = logging.getLogger(__name__)
 
 RULE_INPUTS = """
     event_id string, source_system string, metric_value double, event_ts timestamp, event_date date
 """
+_TRIAL_ROW = ("1", "system", 1.0, datetime(2000, 1, 1), date(2000, 1, 1))
 
 # Every rule becomes an expression of one query plan, so a larger catalog is refused.
 MAX_RULES = 10_000
@@ -43,16 +46,19 @@ def load_rules(catalog: DataFrame, rule_set: str | None = None) -> list[Rule]:
 
 
 def condition_errors(spark: SparkSession, conditions: Sequence[str]) -> dict[str, str]:
-    """Why each unusable condition cannot be applied to a cleaned row. No data is read."""
-    no_rows = empty_frame(spark, RULE_INPUTS)
+    """Why each unusable condition cannot be applied to a cleaned row. No data is read.
+
+    Each is tried on one row, as a faulty pattern or date format only shows when it is used.
+    """
+    trial = literal_frame(spark, RULE_INPUTS, [_TRIAL_ROW])
     errors = {}
     with temporary_settings(spark, LENIENT_SQL):
         for condition in set(conditions):
             try:
-                result_types = [kind for _, kind in no_rows.selectExpr(condition).dtypes]
+                result_types = [kind for _, kind in trial.selectExpr(condition).dtypes]
                 # Only a filter refuses aliases, aggregates, windows and generators.
-                no_rows.where(f"({condition}\n)")
-            except AnalysisException as error:
+                trial.where(f"({condition}\n)").isEmpty()
+            except (PySparkException, Py4JJavaError) as error:
                 errors[condition] = str(error).strip().splitlines()[0]
                 continue
             if result_types != ["boolean"]:

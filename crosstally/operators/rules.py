@@ -11,6 +11,7 @@ from crosstally.functions.clock import clock
 from crosstally.functions.numbers import OUTLIER_LIMIT
 from crosstally.schemas import CRITICAL, WARNING
 from crosstally.session import temporary_settings
+from crosstally.support.frames import computed_once
 
 # Under these settings a bad cast or a division by zero gives null instead of failing the job.
 LENIENT_SQL = {"spark.sql.ansi.enabled": "false"}
@@ -69,7 +70,8 @@ def broken_ids(rules: Sequence[Rule] = BUILT_IN_RULES) -> Column:
 def violations(checked: DataFrame) -> DataFrame:
     """One copy of a checked row per rule that it breaks, with that rule's ``position``."""
     return (
-        checked.where(F.array_contains("verdicts", True))
+        computed_once(checked, "verdicts")
+        .where(F.array_contains("verdicts", True))
         .select("*", F.posexplode("verdicts").alias("position", "_broken"))
         .where("_broken")
         .drop("verdicts", "_broken")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators import alarms
 from crosstally.operators.alarms import VOLUME_ALARM, Alarm
 from crosstally.sources.append_once import AppendOnceTable
-from crosstally.sources.scratch import materialize
+from crosstally.support.scratch import materialize
 
 NOTIFICATIONS = "metric_namespace string, period_start timestamp, issues_sum double"
 

@@ -1,18 +1,17 @@
 """The daily job over many days."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.frames import literal_frame
 from crosstally.plans.daily import DailyJob, RunReport
 from crosstally.schemas import ALL_SOURCES
 from crosstally.sources import parquet
-from crosstally.sources.outbox import Outbox
+from crosstally.support.frames import literal_frame
 
 # The days of one pass share a scan and a shuffle. Their number bounds what is cached at a time,
 # and what a failure costs.
@@ -66,22 +65,3 @@ class Progress:
         """The reports noted for one source argument."""
         noted = parquet.read_stored(self.spark, _REPORTS, self.root)
         return [RunReport(*row) for row in noted.where(F.col("source") == source).collect()]
-
-
-class OutageError(ConnectionError):
-    """The failure that a restart drill causes on purpose."""
-
-
-@dataclass(frozen=True)
-class _OutboxWithOutage(Outbox):
-    down_on: Sequence[date]
-
-    def publish(self, messages: DataFrame, days: Sequence[date], source: str = ALL_SOURCES) -> None:
-        if refused := set(days) & set(self.down_on):
-            raise OutageError(f"restart drill: the outbox refuses the alert of {min(refused)}")
-        super().publish(messages, days, source)
-
-
-def with_alert_outage(job: DailyJob, days: Sequence[date]) -> DailyJob:
-    """The job for a restart drill: on these days it fails between silver and the alert."""
-    return replace(job, outbox=_OutboxWithOutage(job.outbox.spark, job.outbox.root, days))

@@ -11,13 +11,13 @@ from typing import Self
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from crosstally.operators import alerts, cleaning, issues, lines
-from crosstally.operators.frames import cached, literal_frame
 from crosstally.operators.rules import BUILT_IN_RULES, Rule
 from crosstally.schemas import ALL_SOURCES
 from crosstally.session import configure
 from crosstally.sources.outbox import Outbox
 from crosstally.sources.raw import RawFeed
-from crosstally.sources.silver import RunStore
+from crosstally.sources.silver import RunStore, SilverFolders
+from crosstally.support.frames import cached, literal_frame
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class DailyJob:
 
     name: str
     feed: RawFeed
-    silver: RunStore
+    silver: SilverFolders
     outbox: Outbox
     rules: Sequence[Rule] = BUILT_IN_RULES
     any_spelling: bool = False
@@ -71,12 +71,16 @@ class DailyJob:
         silver_path: str,
         alert_path: str,
         *,
+        layout: type[SilverFolders] = RunStore,
         extra_fields: Sequence[str] = (),
         **options,
     ) -> Self:
-        """The job over three folders. ``extra_fields`` are further raw keys to keep in silver."""
+        """The job over three folders.
+
+        ``layout`` is the kind of silver store, and ``extra_fields`` are further raw keys to keep.
+        """
         configure(spark)
-        silver = RunStore(spark, silver_path, extra_fields)
+        silver = layout(spark, silver_path, extra_fields)
         return cls(name, RawFeed(spark, raw_path), silver, Outbox(spark, alert_path), **options)
 
     def run(self, day: date, source: str = ALL_SOURCES, now: datetime | None = None) -> RunReport:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crosstally.operators import envelopes, reactions
 from crosstally.schemas import METRIC_POINTS
 from crosstally.session import side_by_side
-from crosstally.sources.append_once import AppendOnceTable
-from crosstally.sources.scratch import materialize
+from crosstally.sources.append_once import AppendOnceTable, gather_days
+from crosstally.support.scratch import materialize
 
 
 class Output(NamedTuple):
@@ -80,9 +80,13 @@ class AlertHandler:
         A bad record does not stop the others. Handling an envelope again adds only what an
         interrupted attempt left out.
         """
-        records = materialize(envelopes.parse(received), "records")
+        records = materialize(gather_days(envelopes.parse(received), "received_at"), "records")
         outputs = outputs_of(records, self.on_chat)
-        side_by_side(self.spark, lambda name: self.table(name).append(outputs[name]), outputs)
+
+        def store(name: str) -> None:
+            self.table(name).append(outputs[name], gathered=True)
+
+        side_by_side(self.spark, store, outputs)
         return envelopes.outcomes(received, records)
 
     def table(self, name: str) -> AppendOnceTable:

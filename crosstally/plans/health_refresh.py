@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.operators.frames import join_null_safe
 from crosstally.operators.health import SOURCE_DAY, daily_totals, health_status, rounded_mean
 from crosstally.sources import parquet
-from crosstally.sources.scratch import materialize
+from crosstally.support.frames import join_null_safe
+from crosstally.support.scratch import materialize
 
 _TOTALS = """
     source_system string, event_date date, record_count bigint, value_count bigint,

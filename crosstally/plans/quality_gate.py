@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.fields import empty_as_null
-from crosstally.operators.frames import count_side_by_side
 from crosstally.operators.rules import (
     BUILT_IN_RULES,
     Rule,
@@ -18,7 +17,9 @@ from crosstally.operators.rules import (
     find_issues,
 )
 from crosstally.schemas import CRITICAL, SILVER
-from crosstally.sources import files, parquet
+from crosstally.sources import parquet
+from crosstally.support import files
+from crosstally.support.frames import count_side_by_side
 
 _ROWS = f"{SILVER}, broken_rule_ids array<string>, critical boolean, execution_date date"
 _PARTITIONS = ("status", "execution_date")

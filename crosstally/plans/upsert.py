@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from crosstally.functions.fields import empty_as_null
 from crosstally.operators.cleaning import keep_latest
-from crosstally.operators.frames import distinct_dates
 from crosstally.schemas import SILVER
 from crosstally.sources import parquet
-from crosstally.sources.scratch import materialize
+from crosstally.support.frames import distinct_dates
+from crosstally.support.scratch import materialize
 
 _ROWS = f"{SILVER}, execution_date date"
 

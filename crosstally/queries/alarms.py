@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import alarms, metrics
 from crosstally.plans.alarm import evaluate_alarm
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.tables import read_table
+from crosstally.support.scratch import scratch_folder
 
 
 def alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:

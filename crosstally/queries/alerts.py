@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import alerts, cleaning, envelopes, handler_logs, issues, reactions, rules
 from crosstally.operators.envelopes import RECORD_KEY
-from crosstally.operators.frames import count_side_by_side, distinct_dates
 from crosstally.operators.metrics import dimension
+from crosstally.plans import routing
 from crosstally.plans.handler import AlertHandler
 from crosstally.schemas import ALERT_FIELDS
-from crosstally.sources.exports import export_report
 from crosstally.sources.outbox import Outbox
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.tables import read_table
+from crosstally.support.frames import count_side_by_side, distinct_dates
+from crosstally.support.scratch import scratch_folder
+from crosstally.support.sizing import spread
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,9 @@ def alert_handler(
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one delivery per alert and subscriber who wants it, with the channel to use."""
     subscribers = read_table(spark, data_dir, "alert_subscribers")
-    deliveries = alerts.route(_accepted(spark, data_dir), subscribers)
-    return export_report(deliveries, scratch_folder(spark, "deliveries"))
+    path = scratch_folder(spark, "deliveries")
+    routing.store_deliveries(_envelopes(spark, data_dir), subscribers, path)
+    return routing.delivery_table(spark, path).read().drop("received_at")
 
 
 def alert_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def chat_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the handler's log: how often each run alerted, and its latest count."""
-    return handler_logs.alert_history(read_table(spark, data_dir, "handler_logs"))
+    return handler_logs.alert_history(spread(read_table(spark, data_dir, "handler_logs")))
 
 
 def handler_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def handler_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_envelopes")
+    return spread(read_table(spark, data_dir, "alert_envelopes"))
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """The daily job and its parts, over the table of raw lines laid out as a feed of files."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators import alerts, cleaning, envelopes, health, issues, lines, rules
 from crosstally.operators.alarms import VOLUME_ALARM
 from crosstally.operators.envelopes import RECORD_KEY
-from crosstally.operators.frames import count_side_by_side, distinct_dates, literal_frame
-from crosstally.plans import backfill
+from crosstally.plans import backfill, drills
 from crosstally.plans.alarm import evaluate_alarm
 from crosstally.plans.daily import DailyJob, ingest, run_daily
 from crosstally.plans.handler import AlertHandler, traced_alerts
@@ -18,11 +15,11 @@ from crosstally.sources.catalog import scratch_table
 from crosstally.sources.exports import export_report
 from crosstally.sources.outbox import Outbox
 from crosstally.sources.raw import RawFeed
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.silver import RunStore
 from crosstally.sources.tables import read_table
-
-logger = logging.getLogger(__name__)
+from crosstally.support.frames import count_side_by_side, distinct_dates, literal_frame
+from crosstally.support.scratch import scratch_folder
+from crosstally.support.sizing import broadcast_if_small, spread
 
 
 def scan_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +38,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types each raw day holds, and which appear for the first time."""
-    return lines.schema_drift(read_table(spark, data_dir, "raw_lines"))
+    return lines.schema_drift(spread(read_table(spark, data_dir, "raw_lines")))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +89,7 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: a backfill fails before its last alert, is started again and finishes."""
     job = _scratch_job(_landed_feed(spark, data_dir))
-    days, progress = job.feed.days(), scratch_folder(spark, "progress")
-    failing_job = backfill.with_alert_outage(job, days[-1:])
-    try:
-        backfill.run_backfill(failing_job, days, progress_path=progress)
-    except backfill.OutageError as outage:
-        logger.warning("starting the backfill again after: %s", outage)
-    backfill.run_backfill(job, days, progress_path=progress)
+    drills.backfill_with_restart(job, job.feed.days(), scratch_folder(spark, "progress"))
 
     per_run = count_side_by_side(
         ["execution_date"],
@@ -189,7 +180,7 @@ def _run_latest_day(spark: SparkSession, data_dir: str, source: str) -> DataFram
     silver, outbox = scratch_folder(spark, "silver"), scratch_folder(spark, "outbox")
     if days := feed.days():
         run_daily(spark, "daily", feed.root, silver, outbox, days[-1], source)
-    stored_alerts = _stored_alerts(Outbox(spark, outbox))
+    stored_alerts = broadcast_if_small(_stored_alerts(Outbox(spark, outbox)))
     return RunStore(spark, silver).read().join(stored_alerts, "execution_date", "left")
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import cleaning, issues, profiling, rule_catalog, rules, sketches
-from crosstally.operators.frames import distinct_dates
 from crosstally.plans.quality_gate import QualityGate
 from crosstally.schemas import REPORT_FIELDS
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.tables import read_table
+from crosstally.support.frames import distinct_dates
+from crosstally.support.scratch import scratch_folder
 
 
 def filter_source(spark: SparkSession, data_dir: str, source: str = "crm") -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import distributions, divergence, health, sketches
 from crosstally.sources import exports
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.tables import read_table
+from crosstally.support.scratch import scratch_folder
 
 
 def health_report(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:

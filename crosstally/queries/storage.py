@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.fields import empty_as_null
 from crosstally.operators import cleaning, overwrites
-from crosstally.operators.frames import count_side_by_side, distinct_dates, join_null_safe
 from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.upsert import MergedSilver
 from crosstally.schemas import REPORT_FIELDS
 from crosstally.sources.catalog import scratch_table
-from crosstally.sources.scratch import materialize, scratch_folder
 from crosstally.sources.silver import RunStore, SilverFolders, SilverStore
 from crosstally.sources.tables import read_table
+from crosstally.support.frames import count_side_by_side, distinct_dates, join_null_safe
+from crosstally.support.scratch import materialize, scratch_folder
 
 
 def scan_silver_day(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 10)) -> DataFrame:

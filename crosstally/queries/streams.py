@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.schemas import REPORT_FIELDS
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.tables import read_table
 from crosstally.streaming.alarms import AlarmWindowStream, LiveAlarm
 from crosstally.streaming.alerts import FirstDeliveryStream, HandlerStream
@@ -16,6 +15,7 @@ from crosstally.streaming.reports import (
     ReconciliationStream,
 )
 from crosstally.streaming.silver import SilverStream
+from crosstally.support.scratch import scratch_folder
 
 
 def stream_alert_handler(spark: SparkSession, data_dir: str) -> DataFrame:

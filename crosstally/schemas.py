@@ -12,6 +12,17 @@ ALERT_FIELDS = ("event", "execution_date", "source_system", "issues_count", "sev
 
 SILVER_PARTITIONS = ("source_system", "event_date")
 
+# The columns that a row has on its way to silver; no further raw field may share their names.
+RESERVED_COLUMNS = (
+    *REPORT_FIELDS,
+    "execution_date",
+    "event_date",
+    "processed_at",
+    "pipeline_version",
+    "raw_rows",
+    "verdicts",
+)
+
 METRIC_EVENTS = """
     event_id string, source_system string, metric_value string, event_ts string,
     execution_date date

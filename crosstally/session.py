@@ -14,6 +14,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Only speed depends on these, so they apply where the session's owner has chosen no value.
+_TUNING = {
+    # Split the partitions of hot join keys even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which a few dozen rules in one stage would make.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Unlike the legacy default, this type has statistics, so filters on times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CONCURRENT_JOBS = 8
 
 _settings_lock = RLock()
@@ -21,13 +32,14 @@ _settings_lock = RLock()
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False)
+    return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was made elsewhere. Calling it again changes nothing."""
-    tuning = left_unset(spark, _single_machine_settings(spark)) if is_local(spark) else {}
-    for key, value in (REQUIRED_SETTINGS | tuning).items():
+    sizing = _single_machine_settings(spark) if is_local(spark) else _cluster_settings(spark)
+    for key, value in (REQUIRED_SETTINGS | left_unset(spark, _TUNING | sizing)).items():
         spark.conf.set(key, value)
     return spark
 
@@ -73,9 +85,19 @@ def side_by_side[Item](
         finished.result()
 
 
+def _cluster_settings(spark: SparkSession) -> dict[str, str]:
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return {}
+    # Adaptive execution merges small partitions but cannot split those of an aggregation.
+    partitions = max(200, 4 * spark.sparkContext.defaultParallelism)
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+
+
 def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
     return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        # Opening a local file is cheap, so the row groups of a small file can be read in parallel.
+        "spark.sql.files.openCostInBytes": "256k",
         # A small shuffle can still feed a thousand folders; keep every core writing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Listing folders through a Spark job only pays off with more machines to list on.

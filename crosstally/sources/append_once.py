@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.sources import files, parquet
-from crosstally.sources.scratch import materialize
+from crosstally.sources import parquet
+from crosstally.support import files
 
 
 @dataclass(frozen=True)
 class AppendOnceTable:
     """Parquet rows in one folder per UTC day of ``time_column``, identified by ``keys``.
 
-    The first key should rise over time, as ids and timestamps do: the search for rows that are
-    already stored then skips the files outside the range of the new rows.
+    The first key should rise over time, as ids and timestamps do. The search for rows that are
+    already stored then skips the files outside the range of the new rows, and mostly finds none.
     """
 
     spark: SparkSession
@@ -24,17 +24,33 @@ class AppendOnceTable:
     keys: Sequence[str]
     time_column: str
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. One writer at a time."""
-        if files.exists(self.spark, self.root):
-            rows = materialize(rows, "offered")
-            first_key = F.col(self.keys[0])
-            lowest, highest = rows.select(F.min(first_key), F.max(first_key)).first()
-            stored = self.read().where(first_key.between(lowest, highest))
-            rows = rows.join(stored, list(self.keys), "anti")
-        by_day = parquet.by_folder(rows.withColumn("day", F.to_date(self.time_column)), ["day"])
-        by_day.write.mode("append").partitionBy("day").parquet(self.root)
+    def append(self, rows: DataFrame, *, gathered: bool = False) -> None:
+        """Add the rows whose key is not stored yet. One writer at a time.
+
+        ``rows`` may be read twice, so store or cache costly ones first. If they derive from the
+        result of :func:`gather_days`, say so with ``gathered`` to save a shuffle.
+        """
+        known = self._stored_in_range_of(rows)
+        if known is not None:
+            rows = rows.join(known, list(self.keys), "anti")
+        if known is not None or not gathered:
+            rows = gather_days(rows, self.time_column)
+        dated = rows.withColumn("day", F.to_date(self.time_column))
+        dated.write.mode("append").partitionBy("day").parquet(self.root)
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return parquet.read_stored(self.spark, f"{self.schema}, day date", self.root).drop("day")
+
+    def _stored_in_range_of(self, rows: DataFrame) -> DataFrame | None:
+        if not files.exists(self.spark, self.root):
+            return None
+        first_key = F.col(self.keys[0])
+        lowest, highest = rows.select(F.min(first_key), F.max(first_key)).first()
+        stored = self.read().where(first_key.between(lowest, highest))
+        return None if stored.isEmpty() else stored
+
+
+def gather_days(rows: DataFrame, time_column: str) -> DataFrame:
+    """Bring each UTC day's rows together, so that its folder gets few, well-sized files."""
+    return parquet.by_folder(rows.withColumn("day", F.to_date(time_column)), ["day"]).drop("day")

@@ -8,10 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from crosstally.operators.frames import quoted
-from crosstally.sources import files
-from crosstally.sources.scratch import scratch_folder
 from crosstally.sources.silver import SilverFolders
+from crosstally.support import files
+from crosstally.support.frames import quoted
+from crosstally.support.scratch import scratch_folder
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from crosstally.sources import files
+from crosstally.support import files
 
 # Options under which a report survives the trip to a file and back unchanged.
 FORMATS = {

@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from crosstally.operators.frames import empty_frame
-from crosstally.sources import files
+from crosstally.support import files
+from crosstally.support.frames import empty_frame
 
 
 def read_folders(spark: SparkSession, schema: str, root: str, folders: Sequence[str]) -> DataFrame:

@@ -7,17 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.frames import empty_frame
 from crosstally.session import side_by_side
-from crosstally.sources import files, parquet
-from crosstally.sources.scratch import materialize
+from crosstally.sources import parquet
+from crosstally.sources.tables import BATCH_BYTES, stream_reader
+from crosstally.support import files
+from crosstally.support.frames import empty_frame
+from crosstally.support.scratch import materialize
 
 QUARANTINE = "execution_date date, line_text string, reason string"
 
 _LINES = "execution_date date, line_text string"
 _FILE_LINES = "value string, event_date date"
 _DAY = ["execution_date"]
-_DAY_PATTERN = "????-??-??"
 
 
 class MissingDayError(FileNotFoundError):
@@ -41,8 +42,7 @@ class RawFeed:
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        folders = files.find(self.spark, self.root, f"event_date={_DAY_PATTERN}")
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        return files.partition_days(self.spark, self.root, "event_date")
 
     def read_lines(self, days: Sequence[date]) -> DataFrame:
         """The lines of these days. No other folder is listed, and a missing one is an error."""
@@ -55,29 +55,31 @@ class RawFeed:
         reader = self.spark.read.schema(_FILE_LINES).option("basePath", self.root)
         return _from_file_lines(reader.text([*map(files.literal, folders)], lineSep="\n"))
 
-    def stream_lines(self) -> DataFrame:
+    def stream_lines(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The lines of all days as a stream that picks up files as they land."""
-        reader = self.spark.readStream.schema(_FILE_LINES)
+        reader = stream_reader(self.spark, _FILE_LINES, batch_bytes)
         return _from_file_lines(reader.text(self.root, lineSep="\n"))
 
     def quarantine(self, rejects: DataFrame, days: Sequence[date]) -> dict[date, int]:
         """Store these days' rejected lines in place of earlier ones, and count them per day.
 
-        One write cannot fill folders that are named by a bare date. The rejects are therefore
-        gathered by day in a single pass, and only each day's own share is copied.
+        One write cannot fill folders that are named by a bare date. The rejects of several days
+        are therefore gathered in a single pass, and only each day's own share is copied.
         """
-        staged = materialize(parquet.by_folder(rejects, _DAY), "rejects", _DAY)
-        folders = {day: f"{self.root}/_quarantine/{day.isoformat()}" for day in days}
+        gathered = parquet.by_folder(rejects, _DAY)
+        if len(days) > 1:
+            gathered = materialize(gathered, "rejects", _DAY)
 
         def store(day: date) -> None:
-            parquet.overwrite_folder(staged.where(F.col("execution_date") == day), folders[day])
+            own = gathered.where(F.col("execution_date") == day)
+            parquet.overwrite_folder(own, f"{self.root}/_quarantine/{day.isoformat()}")
 
         side_by_side(self.spark, store, days)
-        return dict.fromkeys(days, 0) | dict(staged.groupBy(*_DAY).count().collect())
+        return dict.fromkeys(days, 0) | dict(gathered.groupBy(*_DAY).count().collect())
 
     def read_quarantine(self) -> DataFrame:
         """The rejected lines of all days."""
-        folders = files.find(self.spark, self.root, f"_quarantine/{_DAY_PATTERN}")
+        folders = files.find(self.spark, self.root, f"_quarantine/{files.DAY_PATTERN}")
         if not folders:
             return empty_frame(self.spark, QUARANTINE)
         return self.spark.read.schema(QUARANTINE).parquet(*map(files.literal, folders))

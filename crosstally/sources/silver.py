@@ -1,5 +1,6 @@
 """Silver: cleaned rows as Snappy Parquet, partitioned by source system, then event date."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.operators.frames import text_columns
 from crosstally.schemas import ALL_SOURCES, SILVER, SILVER_PARTITIONS
-from crosstally.sources import files, parquet
+from crosstally.sources import parquet
+from crosstally.support import files
+from crosstally.support.frames import text_columns
 
 
 @dataclass(frozen=True)
-class SilverFolders:
+class SilverFolders(ABC):
     """What both silver layouts share. ``extra_fields`` are further raw keys, kept as text."""
 
     spark: SparkSession
@@ -30,6 +32,12 @@ class SilverFolders:
         """The stored columns, as DDL."""
         return ", ".join([self.base_schema, *text_columns(self.extra_fields)])
 
+    @abstractmethod
+    def replace_runs(
+        self, rows: DataFrame, days: Sequence[date], source: str = ALL_SOURCES
+    ) -> None:
+        """Store the rows of these runs, for all systems or one, in place of their earlier rows."""
+
     def read(self) -> DataFrame:
         """All stored rows. An empty source reads back as null."""
         return parquet.read_stored(self.spark, self.schema, self.root)
@@ -57,6 +65,12 @@ class SilverStore(SilverFolders):
         """Replace the partitions that ``rows`` has rows for, and leave all other files alone."""
         parquet.overwrite_partitions(self._laid_out(rows), self.root, self.partition_by)
 
+    def replace_runs(
+        self, rows: DataFrame, days: Sequence[date], source: str = ALL_SOURCES
+    ) -> None:
+        """Replace the partitions of ``rows``, as the folders do not tell which run wrote them."""
+        self.overwrite_partitions(rows)
+
 
 class RunStore(SilverFolders):
     """Silver with one ``execution_date=*`` folder per run, each partitioned by source and date.
@@ -74,3 +88,13 @@ class RunStore(SilverFolders):
         scope = {} if source == ALL_SOURCES else {"source_system": source.strip(" ").lower()}
         owned = [{"execution_date": day, **scope} for day in days]
         parquet.replace_owned(self._laid_out(rows), self.root, self.partition_by, owned)
+
+    def run_days(self) -> list[date]:
+        """The days of the runs that have stored rows, in order."""
+        return files.partition_days(self.spark, self.root, "execution_date")
+
+    def read_runs(self, days: Sequence[date]) -> DataFrame:
+        """The rows that these runs stored; the folders of other runs are not even listed."""
+        folders = [files.partition_folder(self.root, {"execution_date": day}) for day in set(days)]
+        present = files.existing(self.spark, folders)
+        return parquet.read_folders(self.spark, self.schema, self.root, present)

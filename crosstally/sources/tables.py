@@ -1,11 +1,22 @@
-"""The input tables of a data folder."""
+"""Input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from crosstally.schemas import TABLES
 from crosstally.session import configure
 
+BATCH_BYTES = 64 * 1024**3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
     return configure(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_reader(
+    spark: SparkSession, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataStreamReader:
+    """A reader of files as they land, which works off a backlog ``batch_bytes`` at a time."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)

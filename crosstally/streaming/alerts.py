@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from crosstally.operators import envelopes
 from crosstally.operators.envelopes import RECORD_KEY
-from crosstally.operators.frames import cached
 from crosstally.plans.handler import OUTPUTS, outputs_of, traced_alerts
+from crosstally.session import side_by_side
 from crosstally.streaming.job import StreamJob
 from crosstally.streaming.tables import BatchTable
+from crosstally.support.frames import cached
 
 FIRST_DELIVERIES = """
     envelope_id bigint, record_pos int, environment string, message_id string,
@@ -30,8 +31,15 @@ class HandlerStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as records:
-            for name, rows in outputs_of(records, self.on_chat).items():
-                self.table(name).write(rows, batch_id)
+            outputs = outputs_of(records, self.on_chat)
+
+            def write(name: str) -> None:
+                self.table(name).write(outputs[name], batch_id)
+
+            # The first write fills the cache that the others read.
+            first, *others = outputs
+            write(first)
+            side_by_side(batch.sparkSession, write, others)
 
     def table(self, name: str) -> BatchTable:
         """One of ``audit``, ``points``, ``notices`` and ``rejects``."""

@@ -9,10 +9,12 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.sources import files
 from crosstally.sources.raw import RawFeed, as_file_lines
-from crosstally.sources.scratch import scratch_folder
+from crosstally.sources.tables import stream_reader
 from crosstally.streaming.job import StreamJob
+from crosstally.support import files
+from crosstally.support.scratch import scratch_folder
+from crosstally.support.sizing import spread
 
 DELIVERIES = 3
 
@@ -21,8 +23,8 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = D
     """Stream ``rows`` as Parquet files. Rows equal in the number ``arrival`` come together."""
     spark = job.spark
     staged, inbox = scratch_folder(spark, "staged"), scratch_folder(spark, "inbox")
-    _numbered(rows, arrival, deliveries).write.partitionBy("delivery").parquet(staged)
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    spread(_numbered(rows, arrival, deliveries)).write.partitionBy("delivery").parquet(staged)
+    reader = stream_reader(spark, rows.schema).option("recursiveFileLookup", True)
     for _ in _landings(spark, staged, inbox):
         job.catch_up(reader.parquet(inbox))
 

@@ -14,10 +14,10 @@ from crosstally.functions.numbers import finite_or_null
 from crosstally.operators import divergence, health, rules
 from crosstally.operators.alerts import alert_severity
 from crosstally.operators.cleaning import typed_reports
-from crosstally.operators.frames import cached, distinct_dates, quoted
 from crosstally.operators.reconciliation import identified_reports, report_version
 from crosstally.streaming.job import StreamJob
 from crosstally.streaming.tables import KeyedTable
+from crosstally.support.frames import cached, distinct_dates, quoted
 
 # The column that counts the rows breaking each built-in rule.
 RULE_COUNTERS = {

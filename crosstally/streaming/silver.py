@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators import cleaning, lines
-from crosstally.operators.frames import cached, distinct_dates
-from crosstally.sources import files, parquet
+from crosstally.sources import parquet
 from crosstally.sources.raw import QUARANTINE
 from crosstally.sources.silver import RunStore
 from crosstally.streaming.job import StreamJob
 from crosstally.streaming.tables import BatchTable
+from crosstally.support import files
+from crosstally.support.frames import cached, distinct_dates
 
 _VERSIONS = """
     event_id string, source_system string, metric_value double, event_ts timestamp,

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.sources import files, parquet
+from crosstally.sources import parquet
+from crosstally.support import files
 
 
 @dataclass(frozen=True)

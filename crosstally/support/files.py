@@ -2,10 +2,13 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+DAY_PATTERN = "????-??-??"
+
 # How Spark names partition folders: the stand-in for null, and the characters it escapes.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
@@ -24,11 +27,23 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def partition_days(spark: SparkSession, root: str, column: str) -> list[date]:
+    """The days for which ``root`` has a folder ``<column>=<day>``, in order."""
+    folders = find(spark, root, f"{column}={DAY_PATTERN}")
+    return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+
+
 def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Those of ``paths`` at which there is a file or folder."""
     return [path for path in paths if exists(spark, path)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def data_files(spark: SparkSession, folders: Sequence[str]) -> set[str]:
     """The files that a reader would find anywhere below these folders, which need not exist."""
     if not (present := existing(spark, folders)):

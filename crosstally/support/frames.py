@@ -1,4 +1,4 @@
-"""Small DataFrame helpers that know nothing about the business."""
+"""Small DataFrame helpers."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -6,7 +6,7 @@ from datetime import date
 from functools import reduce
 
 import pyarrow
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,13 +52,14 @@ def distinct_dates(rows: DataFrame, column: str = "execution_date") -> list[date
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of computing it again.
+def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
+    """Make later filters and joins read these columns instead of computing them again.
 
     Spark pushes a filter below ``withColumn`` by copying the column's expression into it, once
-    per use. It cannot push one below the generator that yields the column.
+    per use. It cannot push one below a generator that yields the column.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    others = (quoted(name) for name in rows.columns if name not in costly)
+    return rows.select(*others, F.inline(F.array(F.struct(*costly))))
 
 
 def join_null_safe(

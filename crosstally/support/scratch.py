@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.session import is_local
-from crosstally.sources import files
+from crosstally.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

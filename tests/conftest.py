@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from crosstally.session import configure
 
+# The plans are many and the rows few, so quick compilation beats optimal code.
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("tests")
         .config("spark.driver.memory", "4g")
-        # The plans are many and the rows few, so quick compilation beats optimal code.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

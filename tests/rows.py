@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally import schemas
-from crosstally.operators.frames import literal_frame as table
+from crosstally.support.frames import literal_frame as table
 from tests.compare import tuples
 
 NAN, INF = float("nan"), float("inf")

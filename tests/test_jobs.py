@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from crosstally import cli
-from crosstally.plans import backfill
+from crosstally.plans import backfill, drills
 from crosstally.plans.daily import DailyJob, RunReport, run_daily
 from crosstally.plans.handler import AlertHandler
 from crosstally.sources.raw import MissingDayError
@@ -117,8 +117,8 @@ def test_a_backfill_resumes_between_silver_and_the_alert(lake):
     lake.deliver(2, line("a", value=-1))
     lake.deliver(4, line("a", value=-1), line("b", time=None))
     days, progress = lake.job.feed.days(), str(lake.root / "progress")
-    failing = backfill.with_alert_outage(lake.job, [day(4)])
-    with pytest.raises(backfill.OutageError):
+    failing = drills.with_alert_outage(lake.job, [day(4)])
+    with pytest.raises(drills.OutageError):
         backfill.run_backfill(failing, days, progress_path=progress, days_per_pass=2)
     assert lake.rows().count() == 3
     assert_rows(lake.alerts(), [("2025-05-02", "all", 1)])

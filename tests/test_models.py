@@ -9,10 +9,11 @@ from statistics import fmean, stdev
 
 import pytest
 
-from crosstally.models import anomalies, attribution, clipping, consensus, iteration, limits, volume
+from crosstally.models import anomalies, attribution, clipping, consensus, limits, volume
 from crosstally.operators import cleaning
 from crosstally.queries import estimates
 from crosstally.sources.tables import read_table
+from crosstally.support import sizing
 from tests.compare import assert_rows, tuples
 from tests.rows import INF, NAN, at, day, report, reports, silver, stored, table
 
@@ -79,11 +80,11 @@ def mean_per_system(events: dict, measure) -> dict[str, float]:
     return {system: fmean(values) for system, values in measured.items()}
 
 
-@pytest.mark.parametrize("broadcast_limit", [iteration.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize("broadcast_limit", [sizing.BROADCAST_LIMIT_BYTES, 0])
 def test_the_consensus_equals_ten_plain_reweightings(
     shared_events, latest, broadcast_limit, monkeypatch
 ):
-    monkeypatch.setattr(iteration, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     weights, agreed = defaultdict(lambda: 1.0), {}
     for _ in range(10):
         for name, amounts in shared_events.items():

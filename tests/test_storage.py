@@ -11,10 +11,10 @@ from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.quality_gate import QualityGate
 from crosstally.plans.upsert import MergedSilver
 from crosstally.session import temporary_settings
-from crosstally.sources import scratch
 from crosstally.sources.catalog import scratch_table
 from crosstally.sources.exports import export_report
 from crosstally.sources.silver import RunStore, SilverStore
+from crosstally.support import scratch
 from tests.compare import assert_rows
 from tests.rows import INF, NAN, at, day, report, reports, silver, stored, table
 
