@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,30 +28,26 @@ class MergedSilver:
     spark: SparkSession
     root: str
 
+    def start(self, history: DataFrame) -> None:
+        """Fill the empty table with stored silver rows, which lose a tie to every later run."""
+        rows = _as_versions(history).withColumn("home_week", _own_week())
+        self._store(rows, rows.where("event_id IS NOT NULL"))
+
     def merge(self, cleaned: DataFrame) -> None:
         """Insert new ids and update older versions. Order and repetition of merges do not matter.
 
-        Between equal times the later run wins. Rows without an ``execution_date`` column are
-        history, which loses to every run; load it with a single merge.
+        Between equal times the later run wins.
         """
         stored = self._events()
-        own_week = F.trunc(F.coalesce("event_date", "execution_date", "processed_at"), "week")
         placed = materialize(
-            cleaned.to(StructType.fromDDL(_ROWS))
-            .withColumn("source_system", empty_as_null("source_system"))
+            _as_versions(cleaned)
             .join(stored.select("event_id", "home_week"), "event_id", "left")
-            .withColumn("home_week", F.coalesce("home_week", own_week)),
+            .withColumn("home_week", F.coalesce("home_week", _own_week())),
             "placed",
         )
-        without_id = placed.where("event_id IS NULL").drop("home_week")
-        self._overwrite(without_id, "without_id", "execution_date")
-
         incoming = placed.where("event_id IS NOT NULL")
         touched = stored.where(F.col("home_week").isin(distinct_dates(incoming, "home_week")))
-        later_run_first = [F.isnull("execution_date"), -F.unix_date("execution_date")]
-        versions = touched.unionByName(incoming)
-        merged = keep_latest(versions, ["event_id"], tie_breaks=later_run_first)
-        self._overwrite(merged, "events", "home_week")
+        self._store(placed, touched.unionByName(incoming))
 
     def read(self) -> DataFrame:
         """One row per event id."""
@@ -64,6 +60,22 @@ class MergedSilver:
     def _events(self) -> DataFrame:
         return parquet.read_stored(self.spark, f"{_ROWS}, home_week date", f"{self.root}/events")
 
+    def _store(self, offered: DataFrame, versions: DataFrame) -> None:
+        without_id = offered.where("event_id IS NULL").drop("home_week")
+        self._overwrite(without_id, "without_id", "execution_date")
+        later_run_first = [F.isnull("execution_date"), -F.unix_date("execution_date")]
+        winners = keep_latest(versions, ["event_id"], tie_breaks=later_run_first)
+        self._overwrite(winners, "events", "home_week")
+
     def _overwrite(self, rows: DataFrame, table: str, partition: str) -> None:
         gathered = parquet.by_folder(rows, [partition])
         parquet.overwrite_partitions(gathered, f"{self.root}/{table}", [partition])
+
+
+def _as_versions(rows: DataFrame) -> DataFrame:
+    typed = rows.to(StructType.fromDDL(_ROWS))
+    return typed.withColumn("source_system", empty_as_null("source_system"))
+
+
+def _own_week() -> Column:
+    return F.trunc(F.coalesce("event_date", "execution_date", "processed_at"), "week")

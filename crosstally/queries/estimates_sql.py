@@ -1,6 +1,9 @@
-"""The results of those estimates that need no iteration, in DuckDB's SQL."""
+"""The results of the estimates that have one right answer, in DuckDB's SQL.
 
-from crosstally.queries.shared_sql import FROM_EVENTS
+An iteration is written out as one table per step.
+"""
+
+from crosstally.queries.shared_sql import FROM_EVENTS, FROM_SILVER, LATEST, rounded
 
 LEARNED_VALUE_LIMITS = f"""
 WITH {FROM_EVENTS},
@@ -16,3 +19,70 @@ SELECT execution_date, event_id, source_system, metric_value, lower_limit, upper
 FROM cleaned JOIN limits USING (source_system)
 WHERE isfinite(metric_value) AND metric_value NOT BETWEEN lower_limit AND upper_limit
 """
+
+_CLIPPING_PASS = """
+kept_{step} AS MATERIALIZED (
+    SELECT * REPLACE (if(abs(amount - avg(amount) OVER day) > 3 * stddev_samp(amount) OVER day
+                         AND min(amount) OVER day < max(amount) OVER day
+                         AND removed_in IS NULL, {step}, removed_in) AS removed_in)
+    FROM kept_{before} WINDOW day AS (PARTITION BY source_system, event_date, removed_in)
+)"""
+
+_REWEIGHTING = """
+agreed_{step} AS MATERIALIZED (
+    SELECT event_id, count(*) AS systems, sum(weight * amount) / sum(weight) AS consensus_value
+    FROM shared JOIN weights_{before} USING (source_system) GROUP BY ALL
+),
+weights_{step} AS MATERIALIZED (
+    SELECT source_system,
+           1 / (0.01 + avg(abs(amount - consensus_value) / (amount + consensus_value))) AS weight
+    FROM shared JOIN agreed_{step} USING (event_id) GROUP BY ALL
+)"""
+
+_ALTERNATION = """
+levels_{step} AS MATERIALIZED (
+    SELECT event_id, avg(ln(amount) - bias) AS level
+    FROM shared JOIN offsets_{before} USING (source_system) GROUP BY ALL
+),
+offsets_{step} AS MATERIALIZED (
+    SELECT source_system, count(*) AS reports, avg(ln(amount) - level) AS bias
+    FROM shared JOIN levels_{step} USING (event_id) GROUP BY ALL
+)"""
+
+_SHARED = f"""
+{LATEST},
+shared AS MATERIALIZED (
+    SELECT event_id, source_system, metric_value AS amount FROM latest
+    WHERE metric_value > 0 AND metric_value <= 1000000
+    QUALIFY count(*) OVER (PARTITION BY event_id) >= 2
+)"""
+
+
+def _repeated(template: str, times: int) -> str:
+    return ",".join(template.format(step=done + 1, before=done) for done in range(times))
+
+
+CLIPPED_DAILY_MEANS = f"""
+WITH {FROM_SILVER},
+kept_0 AS (
+    SELECT source_system, event_date, metric_value AS amount, NULL::INT AS removed_in
+    FROM dated WHERE isfinite(metric_value)
+), {_repeated(_CLIPPING_PASS, 10)}
+SELECT source_system, event_date, count(*) AS value_count, count(kept) AS kept_count,
+       count(DISTINCT removed_in)::INT AS rounds, {rounded("avg(kept)")} AS clipped_mean,
+       min(kept) AS kept_min, max(kept) AS kept_max
+FROM (SELECT *, if(removed_in IS NULL, amount, NULL) AS kept FROM kept_10)
+GROUP BY source_system, event_date
+"""
+
+CONSENSUS_VALUES = f"""
+WITH {_SHARED}, weights_0 AS (SELECT DISTINCT source_system, 1e0 AS weight FROM shared),
+{_repeated(_REWEIGHTING, 10)}
+FROM agreed_10
+"""
+
+SOURCE_SCALE_FACTORS = f"""
+WITH {_SHARED}, offsets_0 AS (SELECT DISTINCT source_system, 0e0 AS bias FROM shared),
+{_repeated(_ALTERNATION, 20)}
+SELECT source_system, reports, exp(bias) AS scale_factor FROM offsets_20
+"""

@@ -89,7 +89,7 @@ def source_rerun(spark: SparkSession, data_dir: str, source: str = "crm") -> Dat
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all runs into stored silver, so that each event id keeps its newest version."""
     merged = MergedSilver(spark, scratch_folder(spark, "merged"))
-    merged.merge(read_table(spark, data_dir, "silver_metrics"))
+    merged.start(read_table(spark, data_dir, "silver_metrics"))
     merged.merge(cleaning.clean(read_table(spark, data_dir, "metric_events")))
     return merged.read().select(*REPORT_FIELDS, "event_date", "execution_date")
 

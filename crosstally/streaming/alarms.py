@@ -42,6 +42,8 @@ class LiveAlarm(StreamJob):
     state does not grow as the stream runs.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, root: str, alarm: Alarm = VOLUME_ALARM) -> None:
         super().__init__(spark, root)
         self.alarm = alarm

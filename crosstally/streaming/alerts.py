@@ -59,6 +59,7 @@ class FirstDeliveryStream(StreamJob):
 
     output_mode = "update"
     large_state = True
+    needs_order = True
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)

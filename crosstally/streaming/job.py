@@ -27,6 +27,9 @@ class StreamJob(ABC):
     # Whether the state has a key per event or message, and so cannot stay on the executors' heap.
     large_state = False
 
+    # Whether no row may come in an earlier batch than one that arrived before it.
+    needs_order = False
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = root

@@ -4,13 +4,14 @@ The table is cut into deliveries of about equal size, in order of arrival. After
 landed the job is started from its checkpoint, processes it and is stopped again.
 """
 
+import sys
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.sources.raw import RawFeed, as_file_lines
-from crosstally.sources.tables import stream_reader
+from crosstally.sources.tables import BATCH_BYTES, stream_reader
 from crosstally.streaming.job import StreamJob
 from crosstally.support import files
 from crosstally.support.scratch import scratch_folder
@@ -24,7 +25,9 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = D
     spark = job.spark
     staged, inbox = scratch_folder(spark, "staged"), scratch_folder(spark, "inbox")
     spread(_numbered(rows, arrival, deliveries)).write.partitionBy("delivery").parquet(staged)
-    reader = stream_reader(spark, rows.schema).option("recursiveFileLookup", True)
+    # The files of a delivery are in no order, so a job that needs one takes them as one batch.
+    batch_bytes = sys.maxsize if job.needs_order else BATCH_BYTES
+    reader = stream_reader(spark, rows.schema, batch_bytes).option("recursiveFileLookup", True)
     for _ in _landings(spark, staged, inbox):
         job.catch_up(reader.parquet(inbox))
 

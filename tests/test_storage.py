@@ -128,7 +128,8 @@ def test_merging_runs_in_any_order_and_again_gives_the_same_rows(spark, tmp_path
     ]
     for name, merges in {"together": [early.union(late)], "apart": [late, early, late]}.items():
         merged = MergedSilver(spark, str(tmp_path / name))
-        for rows in (silver(spark, *history), *merges):
+        merged.start(silver(spark, *history))
+        for rows in merges:
             merged.merge(rows)
         columns = ["event_id", "source_system", "event_date", "execution_date"]
         assert_rows(merged.read().select(*columns), expected)
