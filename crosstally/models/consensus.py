@@ -7,6 +7,7 @@ from crosstally.functions.numbers import is_plausible
 from crosstally.models.iteration import iterate
 from crosstally.support.frames import cached
 from crosstally.support.scratch import materialize
+from crosstally.support.sizing import broadcast_if_small
 
 # Added to a system's mean disagreement, so that perfect agreement gives a finite weight.
 _DISAGREEMENT_FLOOR = 0.01
@@ -37,7 +38,7 @@ def consensus_values(latest: DataFrame, iterations: int = 10) -> DataFrame:
         mean = F.sum(weight * value) / F.sum(weight)
         within_reports = F.least(F.greatest(mean, F.min(value)), F.max(value))
         settled = (
-            reports.join(weights, "source_system")
+            reports.join(broadcast_if_small(weights), "source_system")
             .groupBy("event_id")
             .agg(F.count("*").alias("systems"), within_reports.alias("consensus_value"))
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.support.scratch import materialize
-from crosstally.support.sizing import fits_broadcast
+from crosstally.support.sizing import fits_broadcast, for_skewed_join
 
 _STEPS_PER_WRITE = 5
 
@@ -22,8 +22,8 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     """
     parameters = materialize(start, "parameters")
     for steps in batched(range(times), _STEPS_PER_WRITE):
-        small = fits_broadcast(parameters)
+        as_lookup = F.broadcast if fits_broadcast(parameters) else for_skewed_join
         for _ in steps:
-            parameters = step(F.broadcast(parameters) if small else parameters)
+            parameters = step(as_lookup(parameters))
         parameters = materialize(parameters, "parameters")
     return parameters

@@ -8,6 +8,8 @@ from crosstally.operators.health import SOURCE_DAY, dated_rows
 from crosstally.operators.ordered import look_around, with_even_stretches
 from crosstally.operators.rules import NEGATIVE_VALUE, OUTLIER_VALUE
 from crosstally.support.frames import join_null_safe
+from crosstally.support.scratch import materialize
+from crosstally.support.sizing import broadcast_if_small
 
 
 def finite_rows(silver: DataFrame) -> DataFrame:
@@ -54,16 +56,17 @@ def weekly_drift(silver: DataFrame) -> DataFrame:
         .agg(F.count_if(~is_previous).alias("current"), F.count_if(is_previous).alias("previous"))
         .transform(with_even_stretches, comparison, "metric_value")
     )
-    sizes = (
+    sizes = materialize(
         steps.groupBy(*comparison)
         .agg(F.sum("current").alias("value_count"), F.sum("previous").alias("previous_count"))
-        .where("value_count > 0 AND previous_count > 0")
+        .where("value_count > 0 AND previous_count > 0"),
+        "week-sizes",
     )
     below = {"current_below": F.col("current"), "previous_below": F.col("previous")}
     distance = F.expr("abs(current_below / value_count - previous_below / previous_count)")
     return (
         look_around(steps, comparison, "metric_value", sum_before=below)
-        .join(sizes, comparison)
+        .join(broadcast_if_small(sizes), comparison)
         .groupBy(*comparison, "value_count", "previous_count")
         .agg(F.max(distance).alias("ks_distance"))
     )

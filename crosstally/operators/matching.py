@@ -15,6 +15,7 @@ from crosstally.operators.cleaning import typed_reports
 from crosstally.operators.ordered import look_around, with_time_stretches
 from crosstally.support.frames import computed_once
 from crosstally.support.scratch import materialize
+from crosstally.support.sizing import broadcast_if_small
 
 _MICROS = 1_000_000
 _ORPHAN = ["system", "amount", "at"]
@@ -43,10 +44,12 @@ def match_missing_ids(reports: DataFrame, reach_seconds: int = 3600) -> DataFram
     orphans = usable.where(~is_filled("event_id")).drop("event_id").distinct()
     orphans = materialize(orphans, "orphans")
     nearby = orphans.selectExpr("amount", "explode(sequence(period - 1, period + 1)) AS period")
-    candidates = usable.where(is_filled("event_id")).join(
-        nearby.distinct(), ["amount", "period"], "semi"
+    candidates = materialize(
+        usable.where(is_filled("event_id"))
+        .join(broadcast_if_small(nearby.distinct()), ["amount", "period"], "semi")
+        .distinct(),
+        "candidates",
     )
-    candidates = materialize(candidates, "candidates")
 
     reach = reach_seconds * _MICROS
     return (

@@ -9,7 +9,10 @@ from crosstally.support.scratch import materialize
 from crosstally.support.sizing import broadcast_if_small
 
 # A time stretch is 2**28 microseconds, about four and a half minutes.
-_STRETCH_BITS = 28
+_TIME_STRETCH_BITS = 28
+
+# An even stretch is 2**14 rows at most.
+_EVEN_STRETCH_BITS = 14
 
 # A group of about this many rows is worth splitting; a sample sees this many rows of such a group.
 CROWD_ROWS = 50_000
@@ -43,7 +46,7 @@ def with_time_stretches(
     As a group has one row per instant at most, no key is hot enough to overfill a stretch.
     Given a table of keys in ``only_for``, all other groups stay whole.
     """
-    stretch = F.shiftright(micros, _STRETCH_BITS)
+    stretch = F.shiftright(micros, _TIME_STRETCH_BITS)
     if only_for is None:
         return rows.withColumn("stretch", stretch)
     marks = broadcast_if_small(only_for.withColumn("_split", F.lit(True)))
@@ -55,12 +58,12 @@ def with_time_stretches(
 
 
 def with_even_stretches(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add a ``stretch`` for :func:`look_around` that fits a task however the values cluster.
+    """Add a ``stretch`` for :func:`look_around` that is short however the values cluster.
 
-    Spark picks the boundaries by sampling, so the rows are written down to fix them.
+    Spark divides a sort among its tasks by sampling, so the rows are written down to fix it.
     """
-    ranged = rows.repartitionByRange(*keys, order).withColumn("stretch", F.spark_partition_id())
-    return materialize(ranged, "stretches")
+    stretch = F.shiftright(F.monotonically_increasing_id(), _EVEN_STRETCH_BITS)
+    return materialize(rows.orderBy(*keys, order).withColumn("stretch", stretch), "stretches")
 
 
 def look_around(

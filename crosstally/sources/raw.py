@@ -65,6 +65,7 @@ class RawFeed:
 
         One write cannot fill folders that are named by a bare date. The rejects of several days
         are therefore gathered in a single pass, and only each day's own share is copied.
+        ``rejects`` is read twice, so it should come from a cache.
         """
         gathered = parquet.by_folder(rejects, _DAY)
         if len(days) > 1:
@@ -75,7 +76,7 @@ class RawFeed:
             parquet.overwrite_folder(own, f"{self.root}/_quarantine/{day.isoformat()}")
 
         side_by_side(self.spark, store, days)
-        return dict.fromkeys(days, 0) | dict(gathered.groupBy(*_DAY).count().collect())
+        return dict.fromkeys(days, 0) | dict(rejects.groupBy(*_DAY).count().collect())
 
     def read_quarantine(self) -> DataFrame:
         """The rejected lines of all days."""

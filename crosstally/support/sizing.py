@@ -1,4 +1,4 @@
-"""Choices that depend on how large a stored table is. They read file sizes, never rows."""
+"""Choices that depend on how large a stored table is, made from the sizes of its files."""
 
 from itertools import accumulate
 from urllib.parse import unquote
@@ -23,9 +23,18 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if its files are small; it may be filtered or aggregated.
 
     The other side of the join is then not shuffled, however hot its keys are. A larger table is
-    joined by shuffle, in which adaptive execution splits the partitions of hot keys.
+    prepared by :func:`for_skewed_join` instead.
     """
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else for_skewed_join(stored)
+
+
+def for_skewed_join(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup table for a shuffle join in which the other side's hot keys are split.
+
+    Adaptive execution splits them only if both sides are shuffled for that very join. A table that
+    was aggregated by the join keys would not be, so it is made to forget its partitioning.
+    """
+    return lookup.hint("rebalance")
 
 
 def spread(stored: DataFrame) -> DataFrame:

@@ -49,9 +49,9 @@ def assert_rows(actual, expected) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(found: pyarrow.Table, data_dir: str, sql: str) -> None:
     """Require the column names, types and rows that the SQL gives."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql)
+    wanted = run_sql(data_dir, sql)
     assert found.column_names == wanted.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in wanted.schema.types]
     assert_rows(found, wanted)

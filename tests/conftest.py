@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crosstally.session import configure
+from tests import event_log
+
+ATTEMPTS_PER_TASK = 2
 
 # The plans are many and the rows few, so quick compilation beats optimal code.
 JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m", "-XX:+UseParallelGC")
@@ -14,7 +17,7 @@ JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m", "-XX
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*,{ATTEMPTS_PER_TASK}]")
         .appName("tests")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
@@ -23,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=event_log.settings(tmp_path_factory.mktemp("events")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )

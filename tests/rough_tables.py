@@ -122,7 +122,7 @@ IDENTITIES = {
     "alert_subscribers": "subscriber_id",
     "alarm_configs": "alarm_name",
 }
-MAY_REPEAT = {*TABLES} - {*IDENTITIES} | {"handler_logs"}
+MAY_REPEAT = {*TABLES}.difference(IDENTITIES).union(["handler_logs"])
 
 
 def write_rough_tables(sample_dir: str, folder: Path, seed: int = 0) -> None:
@@ -139,6 +139,13 @@ def write_rough_tables(sample_dir: str, folder: Path, seed: int = 0) -> None:
         pyarrow.parquet.write_table(rough, folder / f"{name}.parquet")
 
 
+def write_empty_tables(sample_dir: str, folder: Path) -> None:
+    """Write each sample table without its rows."""
+    for name in TABLES:
+        schema = pyarrow.parquet.read_schema(f"{sample_dir}/{name}.parquet")
+        pyarrow.parquet.write_table(schema.empty_table(), folder / f"{name}.parquet")
+
+
 def _roughened(name: str, row: dict, number: int, draw: random.Random) -> dict:
     odd = ODD_VALUES[name].items()
     row = row | {column: draw.choice(values) for column, values in odd if draw.random() < 0.7}

@@ -21,6 +21,7 @@ def test_amounts_are_decimal_or_exponent_text(spark):
     readable = {"12.5": 12.5, " -3 ": -3.0, "\t7\n": 7.0, "+.5": 0.5, "1E3": 1e3, "2.": 2.0}
     special = {"NaN": NAN, "Infinity": INF, "-Infinity": -INF, "1e999": INF}
     unreadable = dict.fromkeys([None, "", "12,50", "n/a", "1d", "0x1p3", "inf", "1e", "1 000"])
+    unreadable |= dict.fromkeys(["-", ".", "1.2.3", "--1", "1-2", "e5", "+NaN"])
     assert_maps(spark, "string", to_amount, readable | special | unreadable)
 
 

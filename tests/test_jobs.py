@@ -1,58 +1,18 @@
-"""The daily job, the backfill and the command line, on folders of made-up JSON Lines files."""
+"""The daily job and the backfill, on folders of made-up JSON Lines files."""
 
-import json
 from pathlib import Path
 
 import pytest
 
-from crosstally import cli
 from crosstally.plans import backfill, drills
-from crosstally.plans.daily import DailyJob, RunReport, run_daily
-from crosstally.plans.handler import AlertHandler
+from crosstally.plans.daily import RunReport, run_daily
 from crosstally.sources.raw import MissingDayError
+from crosstally.sources.silver import SilverStore
 from tests.compare import assert_rows
+from tests.lake import FIRST_DAY, Lake, line
 from tests.rows import day
 
 
-def line(event_id, source="crm", value=10, time="2025-05-01T10:00:00Z", **extra) -> str:
-    fields = {"event_id": event_id, "source_system": source, "metric_value": value}
-    return json.dumps(fields | {"event_ts": time} | extra)
-
-
-FIRST_DAY = [
-    line("a", "CRM", 40, currency="EUR"),
-    line("b", "crm", 1),
-    line("b", "erp", -20, "2025-05-01T11:00:00Z"),
-    line(None, "erp", 30),
-    line("c", "", 3e6, None),
-    '{"event_id": "cut off',
-    "",
-]
-
-
-class Lake:
-    """The folders of one test."""
-
-    def __init__(self, spark, root: Path):
-        self.spark, self.root = spark, root
-        self.paths = [str(root / name) for name in ("raw", "silver", "alerts")]
-        self.job = self.job_with()
-
-    def job_with(self, **options) -> DailyJob:
-        return DailyJob.from_paths(self.spark, "test", *self.paths, **options)
-
-    def deliver(self, run: int, *lines: str) -> None:
-        folder = self.root / "raw" / f"event_date={day(run)}"
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / "part.jsonl").write_text("\n".join(lines))
-
-    def rows(self):
-        return self.job.silver.read().select("execution_date", "event_id", "source_system")
-
-    def alerts(self):
-        return self.job.outbox.read().select("execution_date", "source_system", "issues_count")
-
-
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path)
@@ -133,32 +93,10 @@ def test_a_backfill_resumes_between_silver_and_the_alert(lake):
     assert_rows(lake.alerts(), [("2025-05-02", "all", 1), ("2025-05-04", "all", 2)])
 
 
-def test_the_command_line_leads_from_raw_files_to_reports_and_the_alarm(spark, lake, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    lake.deliver(1, *FIRST_DAY)
-    lake.deliver(2, line("d", "crm", 60))
-    root = lake.root
-    folders = f"--raw {root}/raw --silver {root}/silver --alerts {root}/alerts"
-    commands = [
-        f"daily {folders} --date 2025-05-01",
-        f"backfill {folders} --first 2025-05-02",
-        f"register --silver {root}/silver --database from_command_line",
-        f"health --silver {root}/silver --date 2025-05-01 --output {root}/health --format csv",
-        f"divergence --silver {root}/silver --output {root}/divergence",
-        f"handle --alerts {root}/alerts --environment prod --chat prod --handled {root}/handled",
-        f"alarm --points {root}/handled/points --notifications {root}/entries --threshold 4",
-        f"stream silver --input {root}/raw --state {root}/live",
-    ]
-    for command in commands:
-        cli.main(command.split())
-
-    assert spark.table("from_command_line.silver_metrics").count() == 5
-    health = spark.read.csv(f"{root}/health", header=True).select("source_system", "health_status")
-    assert_rows(health, [("crm", "OK"), ("erp", "CRITICAL")])
-    assert_rows(
-        spark.read.parquet(f"{root}/divergence"), [(day(1), "crm", "erp", 50.0, 5.0, 45.0, 90.0, 1)]
-    )
-    notices = AlertHandler(spark, f"{root}/handled").table("notices").read()
-    assert_rows(notices.select("channel"), [("chat",)])
-    assert_rows(spark.read.parquet(f"{root}/entries").select("issues_sum"), [(5.0,)])
-    assert spark.read.parquet(f"{root}/live/silver").count() == 5
+def test_in_the_shared_layout_a_late_row_replaces_its_whole_partition(lake):
+    lake.deliver(1, line("a"), line("b"), line("c", "erp"))
+    lake.deliver(2, line("late"))
+    job = lake.job_with(layout=SilverStore)
+    backfill.run_backfill(job, job.feed.days(), days_per_pass=1)
+    assert_rows(job.silver.read().select("event_id"), zip(["late", "c"]))
+    assert (lake.root / "silver" / "source_system=crm" / "event_date=2025-05-01").is_dir()

@@ -1,5 +1,7 @@
 """Parsing JSON Lines, and profiling the raw feed. All corrupted lines are made up for the tests."""
 
+import pytest
+
 from crosstally.operators import lines, profiling
 from tests.compare import assert_rows
 from tests.rows import day, raw_lines, report, reports
@@ -33,6 +35,16 @@ def test_extra_fields_are_kept_on_request(spark):
     assert_rows(lines.accepted_reports(parsed), [(day(1), None, None, None, None, "EUR")])
 
 
+def test_further_keys_are_found_unless_they_would_clash_as_columns(spark, monkeypatch):
+    texts = ['{"event_id": 1, "Tax": 1}', '{"tax": 1, "a.b`": {"c": 1}}', '{"tax": null}']
+    clashing = '{"Event_ID": 1, "processed_at": 1, "": 1}'
+    rows = raw_lines(spark, 1, *texts, clashing, '{"cut": 1')
+    assert lines.extra_field_names(rows) == ["a.b`", "tax"]
+    monkeypatch.setattr(lines, "MAX_EXTRA_FIELDS", 1)
+    with pytest.raises(ValueError, match="name the ones to keep"):
+        lines.extra_field_names(rows)
+
+
 def test_schema_drift_marks_a_key_that_is_new_or_changes_its_type(spark):
     first = raw_lines(spark, 1, '{"event_id": "a"}', '{"event_id": 1, "event_id": "b"}', "[1]")
     second = raw_lines(spark, 2, '{"event_id": 2.5, "Geo": {"x": 1}}', '{"event_id": "c"}', "{}x")

@@ -1,13 +1,55 @@
-"""Every ready-made query that SQL can state gives exactly what that SQL gives."""
+"""Every ready-made query on the sample tables, on a rough copy of them and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crosstally.queries import all_queries
+from tests import event_log
 from tests.compare import assert_matches_sql, sql_statements
+from tests.rough_tables import write_empty_tables, write_rough_tables
+
+QUERIES, STATEMENTS = all_queries(), sql_statements()
+VARIANTS = {"rough": write_rough_tables, "empty": write_empty_tables}
+
+
+@pytest.fixture(scope="module", params=["sample", *VARIANTS])
+def tables(request, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    folder = tmp_path_factory.mktemp(request.param)
+    VARIANTS[request.param](data_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def run(request, spark, tables):
+    """The selected queries' results, and what Spark did. To save time, several run at once."""
+    cases = (item for item in request.session.items if item.module is request.module)
+    names = {case.callspec.params.get("name") for case in cases} & {*QUERIES}
 
-STATEMENTS = sql_statements()
+    def result_of(name):
+        return QUERIES[name](spark.newSession(), tables).toArrow()
+
+    with event_log.recorded(spark) as activity, ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(result_of, name) for name in sorted(names)}
+    return results, activity
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_sql(run, tables, name):
+    results, _ = run
+    assert_matches_sql(results[name].result(), tables, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted({*QUERIES} - {*STATEMENTS}))
+def test_query_without_sql_has_rows_unless_its_tables_have_none(request, run, name):
+    results, _ = run
+    is_empty = request.node.callspec.params["tables"] == "empty"
+    assert (results[name].result().num_rows == 0) == is_empty
+
+
+def test_no_query_joins_every_row_to_every_other_or_calls_python(run):
+    _, activity = run
+    unwanted = ("Cartesian", "NestedLoop", "Python", "Pandas")
+    assert not {node for node in activity.nodes if any(word in node for word in unwanted)}

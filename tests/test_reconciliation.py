@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crosstally.operators import matching, ordered, reconciliation
+from crosstally.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.rows import NAN, at, day, report, reports, table
 
@@ -78,11 +79,12 @@ def test_pair_agreement_equals_comparing_every_pair_of_every_event(spark):
     assert_rows(reconciliation.pair_agreement(latest(spark, *rows)), expected)
 
 
-def test_versions_cover_time_without_gaps_and_keep_null_amounts(spark):
+@pytest.mark.parametrize("crowd", [ordered.CROWD_ROWS, 1])
+def test_versions_cover_time_without_gaps_and_keep_null_amounts(spark, crowd):
     versions = [("10:00", "1"), ("10:00", "2"), ("10:01", None), ("2025-05-09 10:00", "2")]
     rows = [report(value=value, time=at(time).isoformat()) for time, value in versions]
     assert_rows(
-        reconciliation.version_history(reports(spark, *rows, *rows, report(time=None))),
+        reconciliation.version_history(reports(spark, *rows, *rows, report(time=None)), crowd),
         [
             ("e1", "crm", 1, at("10:00"), at("10:01"), 2.0, None),
             ("e1", "crm", 2, at("10:01"), at("2025-05-09 10:00"), None, 2.0),
@@ -91,6 +93,13 @@ def test_versions_cover_time_without_gaps_and_keep_null_amounts(spark):
     )
 
 
+def test_a_history_is_the_same_whichever_groups_count_as_crowded(spark, data_dir):
+    rows = read_table(spark, data_dir, "metric_events")
+    crowded = ordered.crowded_groups(rows, ["event_id", "source_system"], 3).count()
+    assert 0 < crowded < rows.select("event_id").distinct().count()
+    assert_rows(reconciliation.version_history(rows, 3), reconciliation.version_history(rows))
+
+
 @pytest.mark.parametrize(("seed", "step_seconds"), [(3, 1200), (4, 47)])
 def test_matching_equals_searching_all_candidates_of_every_orphan(spark, seed, step_seconds):
     draw = random.Random(seed)

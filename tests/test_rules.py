@@ -75,6 +75,8 @@ def test_invalid_catalog_rules_are_reported_and_left_out(spark, caplog):
         "aggregate": "max(metric_value) > 1",
         "unbalanced": "true) OR (true",
         "empty": "",
+        "pattern": "event_id RLIKE '('",
+        "format": "date_format(event_ts, 'nonsense') = ''",
     }
     with caplog.at_level(logging.WARNING, "crosstally"):
         loaded = rule_catalog.load_rules(catalog(spark, valid="metric_value = 0", **invalid))
