@@ -4,6 +4,7 @@ Points are summed per period before anything is ordered. A window then holds one
 breaching period, about 100,000 for a year of five-minute periods, however many points there are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -194,6 +195,31 @@ def configured_episodes(points: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
+def backtest(sums: DataFrame, thresholds: Sequence[float], patience: Sequence[int]) -> DataFrame:
+    """How noisy the alarm would have been, per namespace and combination of settings.
+
+    ``patience`` lists the values of ``evaluation_periods`` to try. The streaks of breaching
+    periods are found once per threshold; a combination that never fires counts 0.
+    """
+    setting = ["metric_namespace", "threshold"]
+    tried = sums.withColumn("threshold", F.explode(F.lit(sorted({*map(float, thresholds)}))))
+    streak = F.when(F.col("breached"), streak_id([*setting, "breached"], F.col("period")))
+    raised = F.greatest(F.col("breaches") - F.col("evaluation_periods") + 1, F.lit(0))
+    return (
+        tried.withColumn("breached", F.col("issues_sum") > F.col("threshold"))
+        .withColumn("streak", streak)
+        .groupBy(*setting, "streak")
+        .agg(F.count_if("breached").alias("breaches"))
+        .withColumn("evaluation_periods", F.explode(F.lit(sorted({*patience}))))
+        .groupBy(*setting, "evaluation_periods")
+        .agg(
+            F.count_if(raised > 0).alias("notifications"),
+            F.sum(raised).alias("periods_in_alarm"),
+            F.max(raised).alias("longest_episode"),
+        )
+    )
+
+
 def _watched(points: DataFrame, alarm: Alarm) -> DataFrame:
     return points.where(alarm.watches()).withColumn("period", alarm.period())
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions import strict_json
+from crosstally.functions.fields import empty_as_null
 from crosstally.schemas import REPORT_FIELDS, RESERVED_COLUMNS
 from crosstally.support.frames import computed_once, text_columns
 
 # The carriage return is what remains of a Windows line break.
 _BLANK_LINE = r"^[ \t]*\r?\z"
 
+_ID_IN_BROKEN_LINE = r'"event_id"\s*:\s*"([^"\\]*)"'
+
 # Every further field becomes a column, so a feed with more of them is refused.
 MAX_EXTRA_FIELDS = 1000
 
@@ -55,6 +58,36 @@ def rejected_lines(parsed_lines: DataFrame) -> DataFrame:
     return rejects.select("execution_date", "line_text", reason.alias("reason"))
 
 
+def quarantine_losses(parsed_lines: DataFrame) -> DataFrame:
+    """Per day and event id that rejected lines still show: did the event reach silver anyway?
+
+    The ``outcome`` is ``covered`` if an accepted line of any day has the id, else ``lost``. Lines
+    that show no whole id are ``unidentified``, under a null id.
+    """
+    event_id, is_reject = F.col("event_id"), F.col("line_text").isNotNull()
+    shown_id = F.regexp_extract("line_text", _ID_IN_BROKEN_LINE, 1)
+    accepted_on = F.when(F.col("accepted_lines") > 0, F.col("execution_date"))
+    first_accepted_on = F.min(accepted_on).over(Window.partitionBy(event_id))
+    outcome = (
+        F.when(event_id.isNull(), "unidentified")
+        .when(F.isnull("first_accepted_on"), "lost")
+        .otherwise("covered")
+    )
+    return (
+        parsed_lines.withColumn("event_id", empty_as_null(F.coalesce("report.event_id", shown_id)))
+        .where(is_reject | event_id.isNotNull())
+        .groupBy("execution_date", event_id)
+        .agg(
+            F.count_if(is_reject).alias("rejected_lines"),
+            F.count_if(~is_reject).alias("accepted_lines"),
+        )
+        .withColumn("first_accepted_on", first_accepted_on)
+        .where("rejected_lines > 0")
+        .withColumn("outcome", outcome)
+        .drop("accepted_lines")
+    )
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Count each day's top-level keys by JSON type, and mark those that are new on that day."""
     text, day = F.col("line_text"), F.col("execution_date")

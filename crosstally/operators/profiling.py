@@ -7,6 +7,21 @@ from crosstally.functions.fields import empty_as_null, normal_source, to_amount,
 from crosstally.functions.numbers import is_finite
 from crosstally.schemas import REPORT_FIELDS
 
+# The usual ways in which a field is unreadable; the first pattern that matches names the fault.
+FAULTS = {
+    "metric_value": {
+        "blank": r"^\s*$",
+        "decimal comma": r"^\s*[+-]?[\d.]+,\d+\s*$",
+        "currency sign": r"\p{Sc}",
+    },
+    "event_ts": {
+        "blank": r"^\s*$",
+        "epoch digits": r"^\s*\d{9,13}\s*$",
+        "year last": r"^\s*\d\d?[./]\d\d?[./]\d{4}",
+        "no such time": r"^\s*\d{4}-\d\d-\d\d",
+    },
+}
+
 
 def feed_profile(reports: DataFrame) -> DataFrame:
     """Per run and system: missing fields, spellings, and texts that typing turns into null."""
@@ -36,6 +51,44 @@ def feed_profile(reports: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_texts(reports: DataFrame) -> DataFrame:
+    """Per system, field and kind of fault: how many texts are unreadable, and an example."""
+    readers = {"metric_value": to_amount, "event_ts": to_instant}
+
+    def finding(field: str) -> Column:
+        text = F.col(field)
+        known = (F.when(text.rlike(pattern), fault) for fault, pattern in FAULTS[field].items())
+        described = F.struct(
+            F.lit(field).alias("field_name"),
+            F.coalesce(*known, F.lit("other")).alias("fault"),
+            text.alias("text"),
+        )
+        return F.when(text.isNotNull() & readers[field](text).isNull(), described)
+
+    return (
+        reports.select(_system(), F.inline(F.array(*map(finding, readers))))
+        .where("field_name IS NOT NULL")
+        .groupBy("source_system", "field_name", "fault")
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
+def source_aliases(reports: DataFrame) -> DataFrame:
+    """The systems that are probably another one, which the reports then split in two.
+
+    Names are alike if they differ only in white space and punctuation that normalization leaves,
+    such as a tab. The one with the most rows is taken to be the ``usual_name``.
+    """
+    letters_and_digits = F.regexp_replace("source_system", r"[^\p{L}\p{N}]", "")
+    alike = Window.partitionBy(letters_and_digits).orderBy(F.desc("row_count"), "source_system")
+    return (
+        reports.groupBy(_system())
+        .agg(F.count("*").alias("row_count"), F.max("execution_date").alias("last_seen"))
+        .withColumn("usual_name", F.first("source_system").over(alike))
+        .where("source_system <> usual_name")
+    )
+
+
 def late_arrivals(reports: DataFrame) -> DataFrame:
     """Per run and system: the rows that are on time, late, dated in the future or undated."""
     lag = F.col("lag")

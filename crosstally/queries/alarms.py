@@ -1,5 +1,7 @@
 """Alarms and dashboards over the metric store's points."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import alarms, metrics
@@ -34,6 +36,16 @@ def alarms_missed_by_late_points(spark: SparkSession, data_dir: str) -> DataFram
     return alarms.missed_by_late_points(_points(spark, data_dir))
 
 
+def alarm_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Sequence[float] = (250, 500, 1000, 2000, 5000),
+    patience: Sequence[int] = (1, 2, 3),
+) -> DataFrame:
+    """How often the alarm would have fired with other thresholds and numbers of periods."""
+    return alarms.backtest(alarms.period_sums(_points(spark, data_dir)), thresholds, patience)
+
+
 def metric_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics of every metric by source and severity."""
     return metrics.hourly_statistics(_points(spark, data_dir))

@@ -83,6 +83,34 @@ SELECT metric_namespace, period_start, count(*) FILTER (late) AS late_points,
 FROM watched GROUP BY metric_namespace, period_start HAVING late_points > 0
 """
 
+ALARM_BACKTEST = f"""
+WITH {POINTS_AND_SUMS},
+tried AS (
+    SELECT *, unnest([1, 2, 3]) AS evaluation_periods,
+           epoch(period_start)::BIGINT // 300 AS number
+    FROM (SELECT *, unnest([250, 500, 1000, 2000, 5000])::DOUBLE AS threshold FROM sums)
+),
+states AS (
+    SELECT *, count(*) FILTER (issues_sum > threshold) OVER (
+        PARTITION BY metric_namespace, threshold, evaluation_periods ORDER BY number
+        RANGE evaluation_periods - 1 PRECEDING) = evaluation_periods AS raised
+    FROM tried
+),
+episodes AS (
+    SELECT metric_namespace, threshold, evaluation_periods, count(*) FILTER (raised) AS periods
+    FROM (
+        SELECT *, number - row_number() OVER (
+            PARTITION BY metric_namespace, threshold, evaluation_periods, raised
+            ORDER BY number) AS episode
+        FROM states
+    ) GROUP BY metric_namespace, threshold, evaluation_periods, episode
+)
+SELECT metric_namespace, threshold, evaluation_periods,
+       count(*) FILTER (periods > 0) AS notifications, sum(periods)::BIGINT AS periods_in_alarm,
+       max(periods) AS longest_episode
+FROM episodes GROUP BY ALL
+"""
+
 METRIC_DASHBOARD = f"""
 WITH {POINTS_AND_SUMS}
 SELECT metric_namespace, metric_name, source_system, severity,

@@ -36,6 +36,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_quarantine()
 
 
+def quarantine_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events in malformed lines, and whether an intact line brought them or they are lost."""
+    raw_lines = spread(read_table(spark, data_dir, "raw_lines"))
+    return lines.quarantine_losses(lines.parse_lines(raw_lines))
+
+
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types each raw day holds, and which appear for the first time."""
     return lines.schema_drift(spread(read_table(spark, data_dir, "raw_lines")))

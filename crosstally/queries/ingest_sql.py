@@ -27,6 +27,21 @@ SELECT *, CASE left(trim(line_text, ' ' || chr(9)), 1)
 FROM rejects
 """
 
+QUARANTINE_LOSSES = rf"""
+WITH {FROM_LINES},
+shown AS (
+    SELECT execution_date,
+           nullif(regexp_extract(line_text, '"event_id"\s*:\s*"([^"\\]*)"', 1), '') AS event_id,
+           count(*) AS rejected_lines
+    FROM rejects GROUP BY ALL
+)
+SELECT *, CASE WHEN event_id IS NULL THEN 'unidentified'
+               WHEN first_accepted_on IS NULL THEN 'lost' ELSE 'covered' END AS outcome
+FROM shown
+LEFT JOIN (SELECT event_id, min(execution_date) AS first_accepted_on FROM reports GROUP BY ALL)
+    USING (event_id)
+"""
+
 RAW_SCHEMA_DRIFT = f"""
 WITH {OBJECTS_AND_REJECTS},
 counts AS (

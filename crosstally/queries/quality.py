@@ -119,6 +119,16 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feed_profile(_reports(spark, data_dir))
 
 
+def unreadable_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each system's amounts and times are unreadable, such as a decimal comma."""
+    return profiling.unreadable_texts(_reports(spark, data_dir))
+
+
+def source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """System names that survive normalization although they probably mean another system."""
+    return profiling.source_aliases(_reports(spark, data_dir))
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run's deduplication drops, and which duplicates it hides or misses."""
     return profiling.duplicate_audit(_reports(spark, data_dir))

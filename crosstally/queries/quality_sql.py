@@ -77,6 +77,41 @@ SELECT execution_date, nullif(source_system, '') AS source_system, count(*) AS r
 FROM typed GROUP BY ALL
 """
 
+UNREADABLE_TEXTS = rf"""
+WITH {FROM_EVENTS},
+findings AS (
+    SELECT source_system, 'metric_value' AS field_name, raw_value AS text,
+           CASE WHEN value_text = '' THEN 'blank'
+                WHEN value_text SIMILAR TO '[+-]?[\d.]+,\d+' THEN 'decimal comma'
+                WHEN regexp_matches(value_text, '\p{{Sc}}') THEN 'currency sign' END AS fault
+    FROM typed WHERE metric_value IS NULL
+    UNION ALL
+    SELECT source_system, 'event_ts', raw_time,
+           CASE WHEN time_text = '' THEN 'blank'
+                WHEN time_text SIMILAR TO '\d{{9,13}}' THEN 'epoch digits'
+                WHEN regexp_matches(time_text, '^\d\d?[./]\d\d?[./]\d{{4}}') THEN 'year last'
+                WHEN regexp_matches(time_text, '^\d{{4}}-\d\d-\d\d') THEN 'no such time' END
+    FROM typed WHERE event_ts IS NULL
+)
+SELECT nullif(source_system, '') AS source_system, field_name, coalesce(fault, 'other') AS fault,
+       count(*) AS row_count, min(text) AS example
+FROM findings WHERE text IS NOT NULL GROUP BY ALL
+"""
+
+SOURCE_ALIASES = rf"""
+WITH {FROM_EVENTS},
+names AS (
+    SELECT source_system, count(*) AS row_count, max(execution_date) AS last_seen,
+           regexp_extract_all(source_system, '[\pL\pN]') AS letters
+    FROM typed WHERE source_system <> '' GROUP BY source_system
+)
+SELECT * EXCLUDE (letters) FROM names JOIN (
+    SELECT letters, first(source_system ORDER BY row_count DESC, source_system) AS usual_name
+    FROM names GROUP BY letters
+) USING (letters)
+WHERE source_system <> usual_name
+"""
+
 DUPLICATE_AUDIT = f"""
 WITH {FROM_EVENTS},
 versions AS (

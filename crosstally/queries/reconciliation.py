@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.operators import matching, reconciliation
+from crosstally.operators import bridge, matching, reconciliation
 from crosstally.sources.tables import read_table
 
 
@@ -31,6 +31,13 @@ def outvoted_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.outvoted_systems(latest_reports(spark, data_dir))
 
 
+def reconciliation_bridge(
+    spark: SparkSession, data_dir: str, system_a: str = "crm", system_b: str = "erp"
+) -> DataFrame:
+    """Each day's gap between two systems' totals, split into missing events, timing and amounts."""
+    return bridge.daily_bridge(latest_reports(spark, data_dir), system_a, system_b)
+
+
 def match_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """An id for each report that lacks one, from another system's equal amount within an hour."""
     return matching.match_missing_ids(_reports(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the reconciliation queries, in DuckDB's SQL."""
 
-from crosstally.queries.shared_sql import FROM_EVENTS, LATEST
+from crosstally.queries.shared_sql import FROM_EVENTS, LATEST, rounded
 
 LATEST_REPORTS = f"WITH {LATEST} FROM latest"
 
@@ -61,6 +61,30 @@ SELECT source_system, count(*) AS decided_events,
 FROM votes JOIN decided USING (event_id) GROUP BY ALL
 """
 
+RECONCILIATION_BRIDGE = f"""
+WITH {LATEST},
+usable AS (
+    SELECT event_id, source_system, event_ts::DATE AS event_date, metric_value
+    FROM latest WHERE isfinite(metric_value) AND event_ts IS NOT NULL
+),
+sides AS (
+    SELECT own.event_date, if(own.source_system = 'crm', own.metric_value, 0) AS a,
+           if(own.source_system = 'erp', own.metric_value, 0) AS b,
+           own.event_date = other.event_date AS same_day
+    FROM usable AS own LEFT JOIN usable AS other
+      ON other.event_id = own.event_id
+     AND other.source_system = if(own.source_system = 'crm', 'erp', 'crm')
+    WHERE own.source_system IN ('crm', 'erp')
+)
+SELECT event_date, {rounded("sum(a)")} AS total_a, {rounded("sum(b)")} AS total_b,
+       {rounded("sum(a - b)")} AS gap,
+       {rounded("sum(if(same_day IS NULL, a, 0))")} AS only_a,
+       {rounded("sum(if(same_day IS NULL, -b, 0))")} AS only_b,
+       {rounded("sum(if(NOT same_day, a - b, 0))")} AS timing,
+       {rounded("sum(if(same_day, a - b, 0))")} AS amounts
+FROM sides GROUP BY event_date
+"""
+
 MATCH_MISSING_IDS = f"""
 WITH {FROM_EVENTS},
 usable AS (

@@ -42,6 +42,7 @@ texts AS (
 ),
 typed AS (
     SELECT execution_date, event_id, source_system AS raw_source,
+           metric_value AS raw_value, event_ts AS raw_time,
            lower(trim(source_system, ' ')) AS source_system, value_text, time_text,
            CASE WHEN regexp_full_match(value_text, '[0-9eE.+-]+|NaN|[+-]?Infinity')
                 THEN TRY_CAST(value_text AS DOUBLE) END AS metric_value,

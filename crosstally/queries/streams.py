@@ -16,19 +16,22 @@ from crosstally.streaming.reports import (
 )
 from crosstally.streaming.silver import SilverStream
 from crosstally.support.scratch import scratch_folder
+from crosstally.support.sizing import spread
 
 
 def stream_alert_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle envelopes as they arrive, storing each alert's outputs exactly once."""
     job = HandlerStream(spark, scratch_folder(spark, "handler"))
-    replay(job, read_table(spark, data_dir, "alert_envelopes"), F.unix_seconds("received_at"))
+    envelopes = spread(read_table(spark, data_dir, "alert_envelopes"))
+    replay(job, envelopes, F.unix_seconds("received_at"))
     return job.read()
 
 
 def stream_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered messages, so that they neither notify twice nor inflate the alarm."""
     job = FirstDeliveryStream(spark, scratch_folder(spark, "first-deliveries"))
-    replay(job, read_table(spark, data_dir, "alert_envelopes"), F.unix_seconds("received_at"))
+    envelopes = spread(read_table(spark, data_dir, "alert_envelopes"))
+    replay(job, envelopes, F.unix_seconds("received_at"))
     return job.read()
 
 

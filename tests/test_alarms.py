@@ -105,3 +105,19 @@ def test_the_first_dimension_of_a_name_counts_even_if_it_is_null(spark):
             (None, None, at("10:00"), 2, 6.0, 2.0, 4.0, 3.0),
         ],
     )
+
+
+def test_a_backtest_counts_episodes_that_end_at_a_low_or_an_empty_period(spark):
+    values = {0: 9.0, 5: 9.0, 10: 3.0, 15: 9.0, 25: 9.0, 30: 2.0, 35: NAN}
+    sums = alarms.period_sums(points(spark, *(point(f"10:{m:02}", v) for m, v in values.items())))
+    assert_rows(
+        alarms.backtest(sums, [2, 3, 9], [1, 2]).drop("metric_namespace"),
+        [
+            (2.0, 1, 2, 5, 4),
+            (2.0, 2, 1, 3, 3),
+            (3.0, 1, 3, 4, 2),
+            (3.0, 2, 1, 1, 1),
+            (9.0, 1, 0, 0, 0),
+            (9.0, 2, 0, 0, 0),
+        ],
+    )

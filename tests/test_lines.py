@@ -74,6 +74,41 @@ def test_the_profile_tells_missing_from_unreadable(spark):
     )
 
 
+def test_a_rejected_event_is_lost_unless_an_intact_line_brings_it(spark):
+    cut = ['{"event_id": "resent", "so', '{"event_id": "gone",', '{"event_id": "go', "text"]
+    first, second = raw_lines(spark, 1, *cut, "{}"), raw_lines(spark, 2, '{"event_id": "resent"}')
+    assert_rows(
+        lines.quarantine_losses(lines.parse_lines(first.union(second))),
+        [
+            (day(1), "resent", 1, day(2), "covered"),
+            (day(1), "gone", 1, None, "lost"),
+            (day(1), None, 2, None, "unidentified"),
+        ],
+    )
+
+
+def test_unreadable_texts_are_sorted_by_their_fault(spark):
+    texts = [("1.200,50", "1746093600"), ("9,5", "01/05/2025"), ("$5", None), ("n/a", "2025-02-30")]
+    rows = reports(spark, report(), *(report(value=value, time=time) for value, time in texts))
+    assert_rows(
+        profiling.unreadable_texts(rows).drop("source_system"),
+        [
+            ("metric_value", "decimal comma", 2, "1.200,50"),
+            ("metric_value", "currency sign", 1, "$5"),
+            ("metric_value", "other", 1, "n/a"),
+            ("event_ts", "epoch digits", 1, "1746093600"),
+            ("event_ts", "year last", 1, "01/05/2025"),
+            ("event_ts", "no such time", 1, "2025-02-30"),
+        ],
+    )
+
+
+def test_an_alias_differs_from_a_commoner_name_only_in_spacing_or_punctuation(spark):
+    names = ["Web_Shop", "web_shop ", "web shop", "\tweb_shop", "web_shop2", "", None]
+    found = profiling.source_aliases(reports(spark, *(report(source=name) for name in names)))
+    assert_rows(found, [(alias, 1, day(1), "web_shop") for alias in ("web shop", "\tweb_shop")])
+
+
 def test_lateness_is_measured_in_utc_days(spark):
     times = ["2025-05-04T23:00:00-03:00", "2025-05-04", "2025-05-01", "2025-05-01", "2099-01-01"]
     rows = reports(spark, *(report(time=time, run=5) for time in [*times, "?"]))

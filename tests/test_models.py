@@ -9,7 +9,7 @@ from statistics import fmean, stdev
 
 import pytest
 
-from crosstally.models import anomalies, attribution, clipping, consensus, limits, volume
+from crosstally.models import anomalies, attribution, clipping, clocks, consensus, limits, volume
 from crosstally.operators import cleaning
 from crosstally.queries import estimates
 from crosstally.sources.tables import read_table
@@ -109,6 +109,22 @@ def test_scale_factors_equal_twenty_plain_alternations_and_find_the_tax(shared_e
     assert math.exp(offsets["taxed"] - offsets["a"]) == pytest.approx(1.2, rel=0.05)
 
 
+def test_a_planted_clock_offset_is_found_despite_stray_times(spark):
+    seconds = {"slow": -5, "exact": 0, "local": 7200}
+    rows = [
+        (f"e{number}", system, at("10:00") + timedelta(minutes=number, seconds=offset))
+        for number in range(20)
+        for system, offset in seconds.items()
+    ]
+    rows[2] = ("e0", "local", at("1970-01-01"))
+    ignored = [("pair", "slow", at("12:00")), ("pair", "lone", at("13:00")), ("pair", "x", None)]
+    schema = "event_id string, source_system string, event_ts timestamp"
+    assert_rows(
+        clocks.clock_offsets(table(spark, schema, rows + ignored)).drop("offset_q1", "offset_q3"),
+        [("slow", 20, -5.0, 0.0), ("exact", 20, 0.0, 0.05), ("local", 20, 7200.0, 0.95)],
+    )
+
+
 def test_limits_need_thirty_different_amounts_and_flag_zero(spark):
     history = {"fit": [10.0, 20.0] * 15 + [0.0, 2e6], "few": [10.0, 20.0] * 14, "flat": [0.3] * 40}
     rows = [stored(source, None, value) for source, values in history.items() for value in values]

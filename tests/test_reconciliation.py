@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crosstally.operators import matching, ordered, reconciliation
+from crosstally.operators import bridge, matching, ordered, reconciliation
 from crosstally.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.rows import NAN, at, day, report, reports, table
@@ -59,6 +59,26 @@ def test_a_majority_needs_three_reports_and_more_than_half(spark):
     )
 
 
+def test_the_causes_of_a_gap_add_up_to_it(spark):
+    rows = [
+        report("amount", "crm", "10"),
+        report("amount", "erp", "9"),
+        report("late", "crm", "20"),
+        report("late", "erp", "20", "2025-05-02"),
+        report("unusable", "crm", "300"),
+        report("unusable", "erp", "NaN"),
+        report("missing", "erp", "4000"),
+        report("missing", "pos", "4000"),
+    ]
+    assert_rows(
+        bridge.daily_bridge(latest(spark, *rows), "crm", "erp"),
+        [
+            (day(1), 330.0, 4009.0, -3679.0, 300.0, -4000.0, 20.0, 1.0),
+            (day(2), 0.0, 20.0, -20.0, 0.0, 0.0, -20.0, 0.0),
+        ],
+    )
+
+
 def test_pair_agreement_equals_comparing_every_pair_of_every_event(spark):
     draw = random.Random(2)
     amounts = defaultdict(dict)
