@@ -1,9 +1,8 @@
 """The daily job over many days."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,13 @@ from pyspark.sql import functions as F
 from crosstally.plans.daily import DailyJob, RunReport
 from crosstally.schemas import ALL_SOURCES
 from crosstally.sources import parquet
+from crosstally.sources.raw import RawFeed
 from crosstally.support.frames import literal_frame
 
-# The days of one pass share a scan and a shuffle. Their number bounds what is cached at a time,
-# and what a failure costs.
+# The days of one pass share a scan and a shuffle. Their number and their raw size bound what is
+# cached at a time, and what a failure costs.
 DAYS_PER_PASS = 31
+PASS_BYTES_PER_CORE = 2 * 1024**3
 
 _REPORTS = """
     execution_date date, source string, rejected_lines bigint, rows_read bigint,
@@ -39,7 +40,7 @@ def run_backfill(
     days = sorted(set(days))
     progress = Progress(job.feed.spark, progress_path) if progress_path else None
     stored = {run.execution_date: run for run in progress.read(source)} if progress else {}
-    for due in batched(days, days_per_pass):
+    for due in passes(job.feed, days, days_per_pass):
         if pending := [day for day in due if day not in stored]:
             reports = job.store_silver(pending, source)
             if progress:
@@ -49,6 +50,20 @@ def run_backfill(
     return [stored[day] for day in days]
 
 
+def passes(feed: RawFeed, days: Sequence[date], days_per_pass: int) -> Iterator[list[date]]:
+    """Group days, in order, into passes that fit the cluster; a very large day stands alone."""
+    limit = PASS_BYTES_PER_CORE * feed.spark.sparkContext.defaultParallelism
+    group, total = [], 0
+    for day, size in feed.sizes(days).items():
+        if group and (len(group) >= days_per_pass or total + size > limit):
+            yield group
+            group, total = [], 0
+        group.append(day)
+        total += size
+    if group:
+        yield group
+
+
 @dataclass(frozen=True)
 class Progress:
     """The reports of the runs whose silver rows a backfill has stored: one row per day."""

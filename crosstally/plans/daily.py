@@ -96,15 +96,15 @@ class DailyJob:
     def store_silver(
         self, days: Sequence[date], source: str = ALL_SOURCES, now: datetime | None = None
     ) -> list[RunReport]:
-        """The first step, for any number of days in one pass: quarantine, clean, store, count."""
+        """The first step, for any number of days in one pass: quarantine, clean, check, store."""
         with ingest(self.feed, days, self.silver.extra_fields) as (reports, rejected_lines):
             selected = cleaning.select_source(reports, source, any_spelling=self.any_spelling)
             cleaned = cleaning.clean(
                 selected, now=now, keep_null_ids=self.keep_null_ids, count_as="raw_rows"
             )
             with cached(cleaned):
-                self.silver.replace_runs(cleaned, days, source)
                 per_day = issues.totals(cleaned, ["execution_date"], self.rules).collect()
+                self.silver.replace_runs(cleaned, days, source)
         totals = {row.execution_date: row for row in per_day}
         return [self._report(day, source, rejected_lines[day], totals.get(day)) for day in days]
 

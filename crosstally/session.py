@@ -24,7 +24,8 @@ _TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _CONCURRENT_JOBS = 8
 
 _settings_lock = RLock()
@@ -86,7 +87,7 @@ def side_by_side[Item](
 
 
 def _cluster_settings(spark: SparkSession) -> dict[str, str]:
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
         return {}
     # Adaptive execution merges small partitions but cannot split those of an aggregation.
     partitions = max(200, 4 * spark.sparkContext.defaultParallelism)
@@ -95,7 +96,7 @@ def _cluster_settings(spark: SparkSession) -> dict[str, str]:
 
 def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
     return {
-        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
         # Opening a local file is cheap, so the row groups of a small file can be read in parallel.
         "spark.sql.files.openCostInBytes": "256k",
         # A small shuffle can still feed a thousand folders; keep every core writing.

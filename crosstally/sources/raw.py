@@ -44,12 +44,14 @@ class RawFeed:
         """The days that have a folder, in order."""
         return files.partition_days(self.spark, self.root, "event_date")
 
+    def sizes(self, days: Sequence[date]) -> dict[date, int]:
+        """The bytes that were delivered on each of these days. A missing folder is an error."""
+        folders = self._folders(days)
+        return {day: files.size_in_bytes(self.spark, folder) for day, folder in folders.items()}
+
     def read_lines(self, days: Sequence[date]) -> DataFrame:
         """The lines of these days. No other folder is listed, and a missing one is an error."""
-        folders = [files.partition_folder(self.root, {"event_date": day}) for day in set(days)]
-        missing = sorted(folder for folder in folders if not files.exists(self.spark, folder))
-        if missing:
-            raise MissingDayError(f"no raw folder at {', '.join(missing)}")
+        folders = self._folders(days).values()
         if not folders:
             return empty_frame(self.spark, _LINES)
         reader = self.spark.read.schema(_FILE_LINES).option("basePath", self.root)
@@ -85,6 +87,12 @@ class RawFeed:
             return empty_frame(self.spark, QUARANTINE)
         return self.spark.read.schema(QUARANTINE).parquet(*map(files.literal, folders))
 
+    def _folders(self, days: Sequence[date]) -> dict[date, str]:
+        folders = {day: files.partition_folder(self.root, {"event_date": day}) for day in days}
+        if missing := [path for path in folders.values() if not files.exists(self.spark, path)]:
+            raise MissingDayError(f"no raw folder at {', '.join(missing)}")
+        return folders
+
 
 def as_file_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """A table of lines with the column names that the feed's folders use."""

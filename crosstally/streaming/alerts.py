@@ -9,7 +9,7 @@ from crosstally.operators import envelopes
 from crosstally.operators.envelopes import RECORD_KEY
 from crosstally.plans.handler import OUTPUTS, outputs_of, traced_alerts
 from crosstally.session import side_by_side
-from crosstally.streaming.job import StreamJob
+from crosstally.streaming.job import State, StreamJob
 from crosstally.streaming.tables import BatchTable
 from crosstally.support.frames import cached
 
@@ -57,8 +57,7 @@ class FirstDeliveryStream(StreamJob):
     shrinks a storm of one message before the shuffle.
     """
 
-    output_mode = "update"
-    large_state = True
+    state = State.LARGE
     needs_order = True
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -1,11 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.session import configure, left_unset, temporary_settings
+from crosstally.session import SHUFFLE_PARTITIONS, configure, left_unset, temporary_settings
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,6 +15,17 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every state partition writes a file per batch, which is wasted on a state of a few thousand keys.
+_SMALL_STATE_PARTITIONS = 16
+
+
+class State(Enum):
+    """How much Spark has to remember between the batches of a stream."""
+
+    NONE = "nothing"
+    SMALL = "a key per system and day, or per period"
+    LARGE = "a key per event or message, too many for the executors' heap"
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables below ``root``.
@@ -22,10 +34,8 @@ class StreamJob(ABC):
     :meth:`store` writes to places that are named by the batch id.
     """
 
-    output_mode = "append"
-
-    # Whether the state has a key per event or message, and so cannot stay on the executors' heap.
-    large_state = False
+    # A job with a state is an aggregation, of which each batch holds the changed rows.
+    state = State.NONE
 
     # Whether no row may come in an earlier batch than one that arrived before it.
     needs_order = False
@@ -50,13 +60,12 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or until no input is waiting."""
         writer = (
             self.plan(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("append" if self.state is State.NONE else "update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
         )
-        settings = left_unset(self.spark, _STATE_ON_DISK) if self.large_state else {}
-        with temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -66,3 +75,9 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _state_settings(self) -> dict[str, str]:
+        if self.state is State.SMALL:
+            partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), _SMALL_STATE_PARTITIONS)
+            return {SHUFFLE_PARTITIONS: str(partitions)}
+        return left_unset(self.spark, _STATE_ON_DISK) if self.state is State.LARGE else {}

@@ -15,7 +15,7 @@ from crosstally.operators import divergence, health, rules
 from crosstally.operators.alerts import alert_severity
 from crosstally.operators.cleaning import typed_reports
 from crosstally.operators.reconciliation import identified_reports, report_version
-from crosstally.streaming.job import StreamJob
+from crosstally.streaming.job import State, StreamJob
 from crosstally.streaming.tables import KeyedTable
 from crosstally.support.frames import cached, distinct_dates, quoted
 
@@ -32,7 +32,7 @@ RULE_COUNTERS = {
 class LiveReport(StreamJob):
     """A streaming aggregation whose changed rows are published after every batch."""
 
-    output_mode = "update"
+    state = State.SMALL
     schema: str
     keys: Sequence[str]
 
@@ -125,7 +125,7 @@ class ReconciliationStream(LiveReport):
     A settled event stays in the state, as a late correction can open it again.
     """
 
-    large_state = True
+    state = State.LARGE
     keys = ("event_id",)
 
     def __init__(

@@ -39,9 +39,9 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file."""
+    """The size of a file, or of all files below a folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
 def data_files(spark: SparkSession, folders: Sequence[str]) -> set[str]:

@@ -52,7 +52,7 @@ def settings(folder: Path) -> dict[str, str]:
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Activity]:
     """Yield an activity that, once the block has ended, holds all that ran within it."""
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (path,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     activity = Activity()
     with path.open("rb") as log:
         log.seek(0, os.SEEK_END)

@@ -100,3 +100,18 @@ def test_in_the_shared_layout_a_late_row_replaces_its_whole_partition(lake):
     backfill.run_backfill(job, job.feed.days(), days_per_pass=1)
     assert_rows(job.silver.read().select("event_id"), zip(["late", "c"]))
     assert (lake.root / "silver" / "source_system=crm" / "event_date=2025-05-01").is_dir()
+
+
+def test_days_share_a_pass_only_while_they_are_small_and_few(spark, lake, monkeypatch):
+    monkeypatch.setattr(backfill, "PASS_BYTES_PER_CORE", 10)
+    for run, size in enumerate([30, 6, 4, 1, 1, 1, 1], 1):
+        lake.deliver(run, "x" * size * spark.sparkContext.defaultParallelism)
+    passes = backfill.passes(lake.job.feed, lake.job.feed.days(), days_per_pass=3)
+    assert [[run.day for run in days] for days in passes] == [[1], [2, 3], [4, 5, 6], [7]]
+
+
+def test_a_backfill_with_a_missing_day_fails_before_it_stores_anything(lake):
+    lake.deliver(1, line("a"))
+    with pytest.raises(MissingDayError, match="2025-05-02"):
+        backfill.run_backfill(lake.job, [day(1), day(2)], days_per_pass=1)
+    assert lake.rows().isEmpty()

@@ -191,7 +191,8 @@ def test_attribution_is_as_accurate_as_a_lookup_on_the_held_out_run(spark, large
 def test_planted_days_and_no_others_are_anomalous(spark):
     draw = random.Random(8)
     planted = {3: "volume", 9: "missing_fields", 15: "amount_level", 21: "amount_spread"}
-    rows = [stored("young", 1), stored(None, 1)]
+    stray_amounts = [stored("crm", 6, 1e6), stored("crm", 10, 1e-5)]
+    rows = [stored("young", 1), stored(None, 1), *stray_amounts]
     for on in range(1, 29):
         cause = planted.get(on)
         usual_rows = 200 if day(on).weekday() < 5 else 80
