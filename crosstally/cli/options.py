@@ -20,14 +20,16 @@ OptionGroup = Callable[[ArgumentParser], None]
 
 
 class Commands:
-    """The commands of a parser. A command's docstring is its help text."""
+    """The commands of a parser. A command's docstring is its help text by default."""
 
     def __init__(self, parser: ArgumentParser) -> None:
         self._subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(self, name: str, command: Command, *groups: OptionGroup) -> ArgumentParser:
+    def add(
+        self, name: str, command: Command, *groups: OptionGroup, summary: str | None = None
+    ) -> ArgumentParser:
         """Declare a command with some shared options, and return its parser for its own ones."""
-        summary = command.__doc__
+        summary = summary or command.__doc__
         parser = self._subparsers.add_parser(name, help=summary, description=summary)
         parser.set_defaults(command=command)
         for add_options in groups:

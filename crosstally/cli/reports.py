@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import schemas
 from crosstally.cli import options
+from crosstally.models import limits
 from crosstally.operators import divergence, health, rule_catalog, rules
 from crosstally.queries import all_queries
 
@@ -25,9 +26,15 @@ def add_commands(commands: options.Commands) -> None:
     option = commands.add("try-rules", _try_rules, *report).add_argument
     option("--rules", required=True, help="Parquet table of rules")
 
-    option = commands.add("query", _query, options.output_options).add_argument
-    option("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    option("--data", required=True, help="folder of the input tables")
+    commands.add("fit-limits", _fit_limits, *report)
+    option = commands.add("check-limits", _check_limits, *report).add_argument
+    option("--limits", required=True, help="Parquet folder that fit-limits exported")
+
+    queries = options.Commands(commands.add("query", _query))
+    for name, query in all_queries().items():
+        parser = queries.add(name, _query, options.output_options, summary=query.__doc__)
+        parser.add_argument("--data", required=True, help="folder of the input tables")
+        parser.set_defaults(query=query)
 
 
 def _date_options(parser: ArgumentParser) -> None:
@@ -60,9 +67,20 @@ def _try_rules(spark: SparkSession, args: Namespace) -> None:
     options.deliver(rule_catalog.dry_run(_silver_rows(spark, args), catalog), args)
 
 
+def _fit_limits(spark: SparkSession, args: Namespace) -> None:
+    """Learn each system's normal range of amounts from the stored rows."""
+    options.deliver(limits.fit_limits(_silver_rows(spark, args)), args)
+
+
+def _check_limits(spark: SparkSession, args: Namespace) -> None:
+    """List the stored rows whose amount lies outside the learned range of their system."""
+    fitted = spark.read.schema(limits.LIMITS).parquet(args.limits)
+    options.deliver(limits.outside_limits(_silver_rows(spark, args), fitted), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    options.deliver(all_queries()[args.name](spark, args.data), args)
+    options.deliver(args.query(spark, args.data), args)
 
 
 def _silver_rows(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -7,6 +7,8 @@ from crosstally.functions.fields import is_filled
 from crosstally.functions.numbers import is_finite, is_plausible
 from crosstally.support.sizing import broadcast_if_small
 
+LIMITS = "source_system string, lower_limit double, upper_limit double"
+
 
 def fit_limits(silver: DataFrame, sigmas: float = 3.0, min_values: int = 30) -> DataFrame:
     """Log-normal limits per system that has ``min_values`` plausible amounts, not all equal."""
@@ -33,8 +35,7 @@ def outside_limits(cleaned: DataFrame, limits: DataFrame) -> DataFrame:
         cleaned.where(is_finite(value))
         .join(broadcast_if_small(limits), "source_system")
         .select(
-            "execution_date",
-            "event_id",
+            *(name for name in ("execution_date", "event_id") if name in cleaned.columns),
             "source_system",
             "metric_value",
             "lower_limit",

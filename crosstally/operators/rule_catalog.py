@@ -24,7 +24,7 @@ RULE_INPUTS = """
 _TRIAL_ROW = ("1", "system", 1.0, datetime(2000, 1, 1), date(2000, 1, 1))
 
 # Every rule becomes an expression of one query plan, so a larger catalog is refused.
-MAX_RULES = 10_000
+MAX_RULES = 1000
 
 
 def load_rules(catalog: DataFrame, rule_set: str | None = None) -> list[Rule]:

@@ -7,11 +7,12 @@ from crosstally.plans.handler import AlertHandler
 from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.quality_gate import QualityGate
 from crosstally.plans.upsert import MergedSilver
+from crosstally.sources.silver import SilverStore
 from crosstally.streaming.alarms import AlarmWindowStream
 from crosstally.streaming.silver import SilverStream
 from tests.compare import assert_rows
 from tests.lake import FIRST_DAY, Lake, line
-from tests.rows import day, point, points, table
+from tests.rows import day, point, points, silver, stored, table
 
 FOLDERS = "--raw @/raw --silver @/silver --alerts @/alerts"
 
@@ -77,6 +78,14 @@ def test_rules_from_a_catalog_are_tried_and_applied(spark, run, root):
         run("issues --silver @/silver --rule-set team")
 
 
+def test_limits_that_were_fitted_once_check_another_store(spark, run, root):
+    history = silver(spark, *(stored("crm", 1, value) for value in [38.0, 42.0] * 15))
+    SilverStore(spark, f"{root}/history").overwrite_partitions(history)
+    run("fit-limits --silver @/history --layout shared --output @/limits")
+    run("check-limits --silver @/silver --limits @/limits --output @/unusual")
+    assert_rows(spark.read.parquet(f"{root}/unusual").select("event_id", "side"), [("d", "high")])
+
+
 def test_runs_are_carried_on_one_range_at_a_time(spark, run, root):
     for runs, events, crm_rows in (("--last 2025-05-01", "abc", 1), ("", "abcd", 2)):
         run(f"merge --silver @/silver --into @/merged {runs}")
