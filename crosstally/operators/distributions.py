@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import OUTLIER_LIMIT, is_finite
 from crosstally.operators.health import SOURCE_DAY, dated_rows
-from crosstally.operators.ordered import look_around, with_even_stretches
+from crosstally.operators.ordered import look_around, with_stretches
 from crosstally.operators.rules import NEGATIVE_VALUE, OUTLIER_VALUE
 from crosstally.support.frames import join_null_safe
 from crosstally.support.scratch import materialize
@@ -54,7 +54,7 @@ def weekly_drift(silver: DataFrame) -> DataFrame:
         .withColumn("week_start", F.when(is_previous, F.date_add(monday, 7)).otherwise(monday))
         .groupBy(*comparison, "metric_value")
         .agg(F.count_if(~is_previous).alias("current"), F.count_if(is_previous).alias("previous"))
-        .transform(with_even_stretches, comparison, "metric_value")
+        .transform(with_stretches, comparison, "metric_value")
     )
     sizes = materialize(
         steps.groupBy(*comparison)

@@ -5,6 +5,8 @@ within reach in time. Joining the two would be quadratic for a popular amount, s
 reports are put on a timeline instead, and every orphan reads its answer off its neighbours.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,12 @@ from crosstally.functions.fields import is_filled
 from crosstally.functions.numbers import is_finite
 from crosstally.functions.periods import period_of
 from crosstally.operators.cleaning import typed_reports
-from crosstally.operators.ordered import look_around, with_time_stretches
+from crosstally.operators.ordered import (
+    STRETCH_ROWS,
+    crowded_groups,
+    look_around,
+    with_stretches_if_crowded,
+)
 from crosstally.support.frames import computed_once
 from crosstally.support.scratch import materialize
 from crosstally.support.sizing import broadcast_if_small
@@ -23,11 +30,16 @@ _ORPHAN = ["system", "amount", "at"]
 # The lane of the count that holds for every system. No system in a timeline has an empty name.
 _SHARED_LANE = ""
 
+_Cutter = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
-def match_missing_ids(reports: DataFrame, reach_seconds: int = 3600) -> DataFrame:
+def match_missing_ids(
+    reports: DataFrame, reach_seconds: int = 3600, stretch_rows: int = STRETCH_ROWS
+) -> DataFrame:
     """For each distinct orphan: the candidate nearest in time, and how many ids it could be.
 
-    Ties go to the smallest id, then the smallest source.
+    Ties go to the smallest id, then the smallest source. The timeline of an amount with more than
+    ``stretch_rows`` reports is cut into stretches that are processed apart.
     """
     usable = (
         computed_once(typed_reports(reports), "metric_value", "event_ts")
@@ -50,11 +62,16 @@ def match_missing_ids(reports: DataFrame, reach_seconds: int = 3600) -> DataFram
         .distinct(),
         "candidates",
     )
+    amounts = orphans.select("amount").union(candidates.select("amount"))
+    popular = crowded_groups(amounts, ["amount"], stretch_rows)
+
+    def cut(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return with_stretches_if_crowded(timeline, keys, "at", popular, stretch_rows)
 
     reach = reach_seconds * _MICROS
     return (
-        _nearest_candidates(orphans, candidates, reach)
-        .join(_candidate_counts(orphans, candidates, reach), _ORPHAN)
+        _nearest_candidates(orphans, candidates, reach, cut)
+        .join(_candidate_counts(orphans, candidates, reach, cut), _ORPHAN)
         .select(
             F.col("system").alias("source_system"),
             F.col("amount").alias("metric_value"),
@@ -67,7 +84,9 @@ def match_missing_ids(reports: DataFrame, reach_seconds: int = 3600) -> DataFram
     )
 
 
-def _nearest_candidates(orphans: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
+def _nearest_candidates(
+    orphans: DataFrame, candidates: DataFrame, reach: int, cut: _Cutter
+) -> DataFrame:
     """Each orphan's ``match``.
 
     An orphan rules out one system, its own. It is therefore enough to know two candidates of
@@ -86,7 +105,7 @@ def _nearest_candidates(orphans: DataFrame, candidates: DataFrame, reach: int) -
             F.get(offers, 1).alias("runner_up"),
             F.collect_list(F.when(F.col("asks"), F.col("system"))).alias("askers"),
         )
-        .transform(with_time_stretches, F.col("at"))
+        .transform(cut, ["amount"])
     )
     neighbours = look_around(
         timeline,
@@ -102,7 +121,7 @@ def _nearest_candidates(orphans: DataFrame, candidates: DataFrame, reach: int) -
         return F.coalesce("runner_up", F.when(differs, F.col(neighbour)))
 
     complete = look_around(
-        materialize(neighbours, "neighbours"),
+        neighbours,
         ["amount"],
         "at",
         last_before={"other_before": stand_in("before")},
@@ -119,7 +138,9 @@ def _nearest_candidates(orphans: DataFrame, candidates: DataFrame, reach: int) -
     return complete.withColumn("system", F.explode("askers")).select(*_ORPHAN, match.alias("match"))
 
 
-def _candidate_counts(orphans: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
+def _candidate_counts(
+    orphans: DataFrame, candidates: DataFrame, reach: int, cut: _Cutter
+) -> DataFrame:
     """Each orphan's number of distinct ``candidate_ids``, as a running sum over time.
 
     The shared lane counts the ids within reach. A system's own lane takes away those that only
@@ -143,7 +164,7 @@ def _candidate_counts(orphans: DataFrame, candidates: DataFrame, reach: int) ->
         .fillna(0, "change")
         .groupBy("amount", "lane", "at")
         .agg(F.sum("change").alias("change"), F.collect_list("system").alias("askers"))
-        .transform(with_time_stretches, F.col("at"))
+        .transform(cut, ["amount", "lane"])
     )
     return (
         look_around(timeline, ["amount", "lane"], "at", sum_before={"level": F.col("change")})

@@ -1,6 +1,6 @@
 """Order-dependent calculations, also over groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 from crosstally.support.scratch import materialize
 from crosstally.support.sizing import broadcast_if_small
 
-# A time stretch is 2**28 microseconds, about four and a half minutes.
-_TIME_STRETCH_BITS = 28
+# A group with more rows than this is cut into stretches of this many.
+STRETCH_ROWS = 16_000
 
-# An even stretch is 2**14 rows at most.
-_EVEN_STRETCH_BITS = 14
-
-# A group of about this many rows is worth splitting; a sample sees this many rows of such a group.
-CROWD_ROWS = 50_000
-_SAMPLED_PER_CROWD = 25
+# The rows that a sample is to see of a group that just fills a stretch.
+_SAMPLED_PER_STRETCH = 25
 
 
 def streak_id(keys: Sequence[str], position: Column) -> Column:
@@ -28,42 +24,47 @@ def streak_id(keys: Sequence[str], position: Column) -> Column:
     return position - F.row_number().over(Window.partitionBy(*keys).orderBy(position))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD_ROWS) -> DataFrame:
-    """The keys of the groups with about ``crowd`` rows or more, judged from a sample.
+def crowded_groups(rows: DataFrame, keys: Sequence[str], size: int = STRETCH_ROWS) -> DataFrame:
+    """The keys of the groups with about ``size`` rows or more, estimated from a sample.
 
     Use it only to decide how work is divided. It is written down, so all tasks see the same keys.
     """
-    share = min(1.0, _SAMPLED_PER_CROWD / crowd)
+    share = min(1.0, _SAMPLED_PER_STRETCH / size)
     sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    return materialize(sampled.where(F.col("count") >= share * crowd).select(*keys), "crowded")
+    return materialize(sampled.where(F.col("count") >= share * size).select(*keys), "crowded")
 
 
-def with_time_stretches(
-    rows: DataFrame, micros: Column, only_for: DataFrame | None = None
+def with_stretches(
+    rows: DataFrame, keys: Sequence[str], order: str, size: int = STRETCH_ROWS
 ) -> DataFrame:
-    """Add a ``stretch`` for :func:`look_around` that covers a few minutes of time.
+    """Add a ``stretch`` for :func:`look_around`: ``size`` rows at most, however they cluster.
 
-    As a group has one row per instant at most, no key is hot enough to overfill a stretch.
-    Given a table of keys in ``only_for``, all other groups stay whole.
+    Spark divides a sort among its tasks by sampling, so the rows are written down to fix it.
     """
-    stretch = F.shiftright(micros, _TIME_STRETCH_BITS)
-    if only_for is None:
-        return rows.withColumn("stretch", stretch)
-    marks = broadcast_if_small(only_for.withColumn("_split", F.lit(True)))
-    return (
-        rows.join(marks, only_for.columns, "left")
-        .withColumn("stretch", F.when(F.col("_split"), stretch))
-        .drop("_split")
-    )
+    stretch = F.expr(f"monotonically_increasing_id() DIV {size}")
+    return materialize(rows.orderBy(*keys, order).withColumn("stretch", stretch), "stretches")
 
 
-def with_even_stretches(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add a ``stretch`` for :func:`look_around` that is short however the values cluster.
+def with_stretches_if_crowded(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    crowded: DataFrame,
+    size: int = STRETCH_ROWS,
+    prepare: Callable[[DataFrame], DataFrame] = lambda part: part,
+) -> DataFrame:
+    """Cut only the rows that match :func:`crowded_groups`; the others get a null ``stretch``.
 
-    Spark divides a sort among its tasks by sampling, so the rows are written down to fix it.
+    ``rows`` is read once for each of the two parts, so leave costly steps to ``prepare``, which
+    is applied to each part.
     """
-    stretch = F.shiftright(F.monotonically_increasing_id(), _EVEN_STRETCH_BITS)
-    return materialize(rows.orderBy(*keys, order).withColumn("stretch", stretch), "stretches")
+    no_stretch = F.lit(None).cast("bigint")
+    if crowded.isEmpty():
+        return prepare(rows).withColumn("stretch", no_stretch)
+    lookup = broadcast_if_small(crowded)
+    large, small = (prepare(rows.join(lookup, crowded.columns, how)) for how in ("semi", "anti"))
+    cut = with_stretches(large, keys, order, size)
+    return small.withColumn("stretch", no_stretch).unionByName(cut)
 
 
 def look_around(

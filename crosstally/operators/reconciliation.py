@@ -14,12 +14,11 @@ from crosstally.functions.numbers import finite_or_null, is_finite
 from crosstally.operators.cleaning import typed_reports
 from crosstally.operators.divergence import PAIR
 from crosstally.operators.ordered import (
-    CROWD_ROWS,
+    STRETCH_ROWS,
     crowded_groups,
     look_around,
-    with_time_stretches,
+    with_stretches_if_crowded,
 )
-from crosstally.support.frames import computed_once
 from crosstally.support.scratch import materialize
 
 # The systems that are expected to report the same events.
@@ -167,20 +166,16 @@ def pair_agreement(latest: DataFrame) -> DataFrame:
     )
 
 
-def version_history(reports: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
+def version_history(reports: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Every version of each system's report of an event, and the time span in which it held.
 
-    A history of ``crowd`` rows or more, such as a placeholder id's, is cut into stretches of time
+    A history of more than ``stretch_rows``, such as a placeholder id's, is cut into stretches
     that are processed apart.
     """
     identified = identified_reports(reports)
-    crowded = crowded_groups(identified, _EVENT_AND_SYSTEM, crowd)
-    versions = (
-        computed_once(identified, "event_ts")
-        .where("event_ts IS NOT NULL")
-        .groupBy(*_EVENT_AND_SYSTEM, F.col("event_ts").alias("valid_from"))
-        .agg(F.max("metric_value").alias("metric_value"))
-        .transform(with_time_stretches, F.unix_micros("valid_from"), only_for=crowded)
+    crowded = crowded_groups(identified, _EVENT_AND_SYSTEM, stretch_rows)
+    versions = with_stretches_if_crowded(
+        identified, _EVENT_AND_SYSTEM, "valid_from", crowded, stretch_rows, prepare=_versions
     )
     return look_around(
         versions,
@@ -199,6 +194,16 @@ def version_history(reports: DataFrame, crowd: int = CROWD_ROWS) -> DataFrame:
     )
 
 
+def _versions(identified: DataFrame) -> DataFrame:
+    # A filter on the time itself would be pushed below the typing, and so read every time twice.
+    return (
+        identified.groupBy(*_EVENT_AND_SYSTEM, F.col("event_ts").alias("valid_from"))
+        .agg(F.max("metric_value").alias("metric_value"), F.count("event_ts").alias("timed_rows"))
+        .where("timed_rows > 0")
+        .drop("timed_rows")
+    )
+
+
 def _summed_lineups(latest: DataFrame) -> DataFrame:
     """Count events by lineup: their ``systems`` from the lowest amount up, and their ``ranks``.
 

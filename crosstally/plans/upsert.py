@@ -30,6 +30,8 @@ class MergedSilver:
 
     def start(self, history: DataFrame) -> None:
         """Fill the empty table with stored silver rows, which lose a tie to every later run."""
+        if not self.read().where("execution_date IS NOT NULL").isEmpty():
+            raise ValueError(f"runs have already been merged into {self.root}")
         rows = _as_versions(history).withColumn("home_week", _own_week())
         self._store(rows, rows.where("event_id IS NOT NULL"))
 

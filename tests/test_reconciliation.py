@@ -99,12 +99,13 @@ def test_pair_agreement_equals_comparing_every_pair_of_every_event(spark):
     assert_rows(reconciliation.pair_agreement(latest(spark, *rows)), expected)
 
 
-@pytest.mark.parametrize("crowd", [ordered.CROWD_ROWS, 1])
-def test_versions_cover_time_without_gaps_and_keep_null_amounts(spark, crowd):
+@pytest.mark.parametrize("stretch_rows", [ordered.STRETCH_ROWS, 1])
+def test_versions_cover_time_without_gaps_and_keep_null_amounts(spark, stretch_rows):
     versions = [("10:00", "1"), ("10:00", "2"), ("10:01", None), ("2025-05-09 10:00", "2")]
     rows = [report(value=value, time=at(time).isoformat()) for time, value in versions]
+    repeated = reports(spark, *rows, *rows, report(time=None))
     assert_rows(
-        reconciliation.version_history(reports(spark, *rows, *rows, report(time=None)), crowd),
+        reconciliation.version_history(repeated, stretch_rows),
         [
             ("e1", "crm", 1, at("10:00"), at("10:01"), 2.0, None),
             ("e1", "crm", 2, at("10:01"), at("2025-05-09 10:00"), None, 2.0),
@@ -121,7 +122,10 @@ def test_a_history_is_the_same_whichever_groups_count_as_crowded(spark, data_dir
 
 
 @pytest.mark.parametrize(("seed", "step_seconds"), [(3, 1200), (4, 47)])
-def test_matching_equals_searching_all_candidates_of_every_orphan(spark, seed, step_seconds):
+@pytest.mark.parametrize("stretch_rows", [ordered.STRETCH_ROWS, 4])
+def test_matching_equals_searching_every_orphans_candidates(
+    spark, seed, step_seconds, stretch_rows
+):
     draw = random.Random(seed)
     typed = [
         (
@@ -146,7 +150,8 @@ def test_matching_equals_searching_all_candidates_of_every_orphan(spark, seed, s
 
     rows = [report(i, source, str(value), time.isoformat()) for i, source, value, time in typed]
     unusable = [report(None, value="NaN"), report(None, time=None), report(None, " ")]
-    assert_rows(matching.match_missing_ids(reports(spark, *rows, *unusable)), expected)
+    feed = reports(spark, *rows, *unusable)
+    assert_rows(matching.match_missing_ids(feed, stretch_rows=stretch_rows), expected)
 
 
 def test_looking_around_in_stretches_equals_one_window_per_group(spark):

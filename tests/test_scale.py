@@ -43,14 +43,15 @@ def scaled(spark):
 
 @pytest.fixture(scope="module")
 def hot_tables(spark, tmp_path_factory):
-    """The hot third has one system and amount within a day; one id, or none, in most rows."""
+    """The hot third has one system, amount and id, or no id; most of it comes in one burst."""
     folder = tmp_path_factory.mktemp("hot")
     spread_over_the_day = "timestamp_micros(1746057600000000 + pmod(xxhash64(id), 86400000000))"
+    burst = f"if(id % 5 = 1, {spread_over_the_day}, timestamp_micros(1746057600000000 + id))"
     columns = {
         "event_id": thirds("'copy'", "if(id % 10 = 0, NULL, 'hot')", "concat('e', id DIV 9)"),
         "source_system": thirds("'erp'", "'crm'", "concat('system ', id % 7)"),
         "metric_value": thirds("-5d", "-5d", "id DIV 9 + id % 2"),
-        "event_ts": thirds("timestamp'2025-05-01'", spread_over_the_day, spread_over_the_day),
+        "event_ts": thirds("timestamp'2025-05-01'", burst, spread_over_the_day),
     }
     rows = spark.range(3 * THIRD, numPartitions=24)
     rows = rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})

@@ -134,6 +134,8 @@ def test_merging_runs_in_any_order_and_again_gives_the_same_rows(spark, tmp_path
         columns = ["event_id", "source_system", "event_date", "execution_date"]
         assert_rows(merged.read().select(*columns), expected)
         assert_rows(merged.read_without_id().select("source_system"), zip(["old", "z"]))
+    with pytest.raises(ValueError, match="already been merged"):
+        merged.start(silver(spark, *history))
 
 
 def test_a_stored_health_report_follows_repeated_and_corrected_runs(spark, root):
