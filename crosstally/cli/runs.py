@@ -32,6 +32,7 @@ def add_commands(commands: options.Commands) -> None:
     option = commands.add("register", _register, options.silver_options).add_argument
     option("--database", required=True)
     option("--table", default="silver_metrics")
+    option("--runs", nargs="+", type=date.fromisoformat, help="sync these runs; default: all")
 
     follow_up = (_follow_up_options, options.range_options)
     commands.add("merge", _merge, *follow_up)
@@ -76,9 +77,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Expose silver as a table if it is none yet, and make its new partitions visible."""
-    table = SilverTable(options.silver_store(spark, args), args.database, args.table)
+    store = options.silver_store(spark, args)
+    if args.runs and not isinstance(store, RunStore):
+        raise ValueError("--runs needs the per-run layout")
+    table = SilverTable(store, args.database, args.table)
     table.register()
-    table.sync_partitions()
+    if args.runs:
+        table.add_partitions_of(store.read_runs(args.runs))
+    else:
+        table.sync_partitions()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

@@ -1,9 +1,10 @@
 """Silver folders as a named table that SQL users can query."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from crosstally.support import files
 from crosstally.support.frames import quoted
 from crosstally.support.scratch import scratch_folder
 
+_PARTITIONS_PER_STATEMENT = 500
+
 
 @dataclass(frozen=True)
 class SilverTable:
@@ -33,14 +36,14 @@ class SilverTable:
         The columns are declared, so a change in the files cannot silently change a type.
         """
         spark = self.store.spark
-        location = f"LOCATION {_text(database_location)}" if database_location else ""
+        location = self._location(database_location) if database_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {location}")
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({self.store.schema})
             USING parquet OPTIONS (compression 'snappy')
             PARTITIONED BY ({", ".join(self.store.partition_by)})
-            LOCATION {_text(self.store.root)}
+            {self._location(self.store.root)}
             """
         )
 
@@ -51,16 +54,33 @@ class SilverTable:
 
     def add_partition(self, **values: str | date | None) -> None:
         """Make one partition visible without listing the store; name all its columns."""
-        partition = ", ".join(
-            f"{name} = {_text(str(values[name])) if values[name] else 'null'}"
-            for name in self.store.partition_by
-        )
-        self.store.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({partition})")
+        self._add([values])
+
+    def add_partitions_of(self, rows: DataFrame) -> None:
+        """Make the partitions of some stored rows visible, such as those of the latest run."""
+        partitions = rows.select(*self.store.partition_by).distinct().collect()
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            self._add([partition.asDict() for partition in some])
 
     def read(self) -> DataFrame:
         """The rows of the visible partitions."""
         return self.store.spark.table(self.name)
 
+    def _location(self, path: str) -> str:
+        # The catalog would look for a relative path below its warehouse folder.
+        return f"LOCATION {_text(files.absolute(self.store.spark, path))}"
+
+    def _add(self, partitions: Sequence[Mapping[str, str | date | None]]) -> None:
+        def clause(values: Mapping[str, str | date | None]) -> str:
+            assignments = (
+                f"{name} = {_text(str(values[name])) if values[name] else 'null'}"
+                for name in self.store.partition_by
+            )
+            return f"PARTITION ({', '.join(assignments)})"
+
+        clauses = " ".join(map(clause, partitions))
+        self.store.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
 
 @contextmanager
 def scratch_table(store: SilverFolders) -> Iterator[SilverTable]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 DAY_PATTERN = "????-??-??"
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` as a reader resolves it, with its file system and from that system's root."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
@@ -77,6 +84,6 @@ def _folder_text(value: object) -> str:
     return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -39,9 +39,10 @@ def run(spark, root):
     return run_command
 
 
-def test_a_registered_table_shows_all_runs(spark, run):
-    run("register --silver @/silver --database from_command_line")
-    assert spark.table("from_command_line.silver_metrics").count() == 5
+def test_a_registered_table_shows_the_runs_that_were_synced(spark, run):
+    for runs, visible in (("--runs 2025-05-01", 4), ("--runs 2025-05-01 2025-05-09", 4), ("", 5)):
+        run(f"register --silver @/silver --database from_command_line {runs}")
+        assert spark.table("from_command_line.silver_metrics").count() == visible
 
 
 def test_further_fields_reach_silver_on_request(spark, run, root):

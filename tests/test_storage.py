@@ -1,5 +1,6 @@
 """Silver stores, their catalog table, exports and the tables that jobs keep up to date."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet
@@ -100,6 +101,14 @@ def test_a_table_shows_partitions_once_they_are_added_or_synced(spark, tmp_path)
     assert store.read().count() == len(rows)
 
 
+def test_a_table_finds_a_store_that_is_named_by_a_relative_path(spark, tmp_path):
+    store = SilverStore(spark, os.path.relpath(tmp_path))
+    store.overwrite_partitions(silver(spark, stored()))
+    with scratch_table(store) as registered:
+        registered.sync_partitions()
+        assert_rows(registered.read(), [stored()])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_an_export_is_exact_and_never_replaces_a_folder(spark, root, file_format):
     rows = [(' a,"b"\n', NAN, at("10:00:00.000001")), ("é\\", -INF, None), (None, 0.1, None)]
