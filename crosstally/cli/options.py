@@ -12,6 +12,7 @@ from crosstally.operators.alarms import VOLUME_ALARM, Alarm
 from crosstally.operators.rules import BUILT_IN_RULES, Rule
 from crosstally.sources.exports import FORMATS, export_report
 from crosstally.sources.silver import RunStore, SilverFolders, SilverStore
+from crosstally.support import files
 
 LAYOUTS = {"per-run": RunStore, "shared": SilverStore}
 
@@ -44,7 +45,9 @@ def silver_options(parser: ArgumentParser) -> None:
 
 
 def silver_store(spark: SparkSession, args: Namespace) -> SilverFolders:
-    """The silver store that the arguments name."""
+    """The silver store that the arguments name. It must exist, so a typing error is noticed."""
+    if not files.exists(spark, args.silver):
+        raise FileNotFoundError(f"no silver store at {args.silver}")
     return LAYOUTS[args.layout](spark, args.silver)
 
 

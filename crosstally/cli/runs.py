@@ -55,6 +55,7 @@ def _job_options(parser: ArgumentParser) -> None:
 def _follow_up_options(parser: ArgumentParser) -> None:
     parser.add_argument("--silver", required=True, help="silver folder in the per-run layout")
     parser.add_argument("--into", required=True, help="folder of the table to bring up to date")
+    parser.set_defaults(layout="per-run")
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +125,6 @@ def _job(spark: SparkSession, args: Namespace, days: Sequence[date]) -> DailyJob
 
 
 def _stored_runs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[date]]:
-    store = RunStore(spark, args.silver)
+    store = options.silver_store(spark, args)
     days = options.days_in_range(store.run_days(), args)
     return store.read_runs(days), days

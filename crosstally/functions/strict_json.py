@@ -7,11 +7,13 @@ value, so two records that lost the line break between them would silently becom
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNREADABLE = "_unreadable"
+# The field in which the parser keeps a text that it could not read.
+UNREADABLE = "_unreadable"
+
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNREADABLE,
+    "columnNameOfCorruptRecord": UNREADABLE,
 }
 
 
@@ -21,17 +23,17 @@ def parse_object(text: Column, fields: str) -> Column:
     Trust the struct only where :func:`is_object` holds. A ``string`` field takes any value as
     its JSON text; a ``variant`` field also tells an absent key from a JSON null.
     """
-    return F.from_json(text, f"{fields}, {_UNREADABLE} string", _STRICT_OPTIONS)
+    return F.from_json(text, f"{fields}, {UNREADABLE} string", _STRICT_OPTIONS)
 
 
 def declared_fields(parsed: Column) -> Column:
     """The result of :func:`parse_object` without the parser's own bookkeeping."""
-    return parsed.dropFields(_UNREADABLE)
+    return parsed.dropFields(UNREADABLE)
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether ``text``, which gave ``parsed``, is one valid JSON object. Never null."""
-    return parsed.isNotNull() & parsed[_UNREADABLE].isNull() & ends_after_object(text)
+    return parsed.isNotNull() & parsed[UNREADABLE].isNull() & ends_after_object(text)
 
 
 def ends_after_object(text: Column) -> Column:

@@ -14,13 +14,13 @@ from crosstally.support.frames import quoted
 PIPELINE_VERSION = "1.0.0"
 
 # Sort keys of which the smallest wins. Negation reverses an order, but would leave NaN the highest.
-_NEWEST_FIRST = ("event_ts IS NULL", "-unix_micros(event_ts) AS _negated_time")
+_NEWEST_FIRST = ("event_ts IS NULL", "-unix_micros(event_ts) AS negated_time")
 _SOURCE_THEN_LARGEST = (
     "source_system IS NULL",
-    "source_system",
+    "source_system AS source",
     "metric_value IS NULL",
     "NOT isnan(metric_value)",
-    "-metric_value AS _negated_value",
+    "-metric_value AS negated_value",
 )
 
 
@@ -131,18 +131,24 @@ def _winning_values(
     """
     types = {name: kind for name, kind in reports.dtypes if name not in keys}
     unsortable = [name for name, kind in types.items() if "map<" in kind or "variant" in kind]
-    further = (
-        F.col(quoted(name)).cast("string" if name in unsortable else kind).alias(name)
-        for name, kind in types.items()
-        if name not in ("event_ts", "source_system", "metric_value")
+    further = [name for name in types if name not in ("event_ts", "source_system", "metric_value")]
+    slots = {name: f"further_{number}" for number, name in enumerate(further)}
+    packed = (
+        F.col(quoted(name)).cast("string") if name in unsortable else F.col(quoted(name))
+        for name in further
     )
     precedence = F.struct(
-        *map(F.expr, _NEWEST_FIRST), *tie_breaks, *map(F.expr, _SOURCE_THEN_LARGEST), *further
+        *map(F.expr, _NEWEST_FIRST),
+        *tie_breaks,
+        *map(F.expr, _SOURCE_THEN_LARGEST),
+        *(value.alias(slot) for value, slot in zip(packed, slots.values(), strict=True)),
     )
     winner = F.min(precedence)
     restored = {
-        "event_ts": F.timestamp_micros(-winner["_negated_time"]),
-        "metric_value": -winner["_negated_value"],
+        "event_ts": F.timestamp_micros(-winner["negated_time"]),
+        "source_system": winner["source"],
+        "metric_value": -winner["negated_value"],
+        **{name: winner[slot] for name, slot in slots.items()},
         **{name: F.min_by(quoted(name), precedence) for name in unsortable},
     }
-    return [restored.get(name, winner[name]).alias(name) for name in types]
+    return [restored[name].alias(name) for name in types]

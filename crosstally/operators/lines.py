@@ -18,6 +18,8 @@ _ID_IN_BROKEN_LINE = r'"event_id"\s*:\s*"([^"\\]*)"'
 # Every further field becomes a column, so a feed with more of them is refused.
 MAX_EXTRA_FIELDS = 1000
 
+_TAKEN_NAMES = ("", strict_json.UNREADABLE, *RESERVED_COLUMNS)
+
 
 def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Parse each line once and skip the blank ones.
@@ -26,6 +28,8 @@ def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame
     ``extra_fields`` as text. Any other line keeps its ``line_text`` instead. Split the result with
     :func:`accepted_reports` and :func:`rejected_lines`.
     """
+    if clashing := [name for name in extra_fields if name.lower() in _TAKEN_NAMES]:
+        raise ValueError(f"these raw keys cannot be kept, as their names are taken: {clashing}")
     text, parsed, accepted = F.col("line_text"), F.col("parsed"), F.col("accepted")
     fields = ", ".join(text_columns([*REPORT_FIELDS, *extra_fields]))
     filled = lines.where(text.startswith("{") | ~text.rlike(_BLANK_LINE))
@@ -118,7 +122,7 @@ def extra_field_names(lines: DataFrame) -> list[str]:
     commonest = F.min_by(name, F.struct(-F.col("lines"), name))
     found = (
         schema_drift(lines)
-        .where(~F.lower(name).isin("", *RESERVED_COLUMNS))
+        .where(~F.lower(name).isin(*_TAKEN_NAMES))
         .groupBy(name)
         .agg(F.sum("line_count").alias("lines"))
         .groupBy(F.lower(name))

@@ -90,8 +90,9 @@ def find_issues(
 
     Clean data and an empty list of rules give no rows and the same columns.
     """
-    return violations(check(rows, rules)).select(
-        *(name for name in _ROW_IDENTITY if name in rows.columns),
+    identity = [name for name in _ROW_IDENTITY if name in rows.columns]
+    return violations(check(rows, rules).select(*identity, "verdicts")).select(
+        *identity,
         *(rule_label(rules, label) for label in _RULE_LABELS),
         clock(now).alias("detected_at"),
     )

@@ -52,10 +52,13 @@ class RawFeed:
     def read_lines(self, days: Sequence[date]) -> DataFrame:
         """The lines of these days. No other folder is listed, and a missing one is an error."""
         folders = self._folders(days).values()
-        if not folders:
-            return empty_frame(self.spark, _LINES)
-        reader = self.spark.read.schema(_FILE_LINES).option("basePath", self.root)
-        return _from_file_lines(reader.text([*map(files.literal, folders)], lineSep="\n"))
+        if folders:
+            reader = self.spark.read.option("basePath", self.root)
+            lines = reader.text([*map(files.literal, folders)], lineSep="\n")
+            # Folders without files give no partition column.
+            if "event_date" in lines.columns:
+                return _from_file_lines(lines)
+        return empty_frame(self.spark, _LINES)
 
     def stream_lines(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The lines of all days as a stream that picks up files as they land."""
@@ -100,4 +103,4 @@ def as_file_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def _from_file_lines(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("event_date AS execution_date", "value AS line_text")
+    return lines.selectExpr("date(event_date) AS execution_date", "value AS line_text")

@@ -63,6 +63,12 @@ def test_reports_are_exported(spark, run, root):
     assert_rows(issues, [("b", "VAL_001"), (None, "VAL_002")])
 
 
+@pytest.mark.parametrize("command", ["health", "merge --into @/unused"])
+def test_a_mistyped_silver_folder_is_an_error_and_not_an_empty_store(run, command):
+    with pytest.raises(FileNotFoundError, match="sliver"):
+        run(f"{command} --silver @/sliver")
+
+
 def test_a_ready_made_query_is_shown(run, data_dir, capsys):
     run(f"query run_counts --data {data_dir}")
     assert "rows_read" in capsys.readouterr().out

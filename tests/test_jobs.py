@@ -115,3 +115,8 @@ def test_a_backfill_with_a_missing_day_fails_before_it_stores_anything(lake):
     with pytest.raises(MissingDayError, match="2025-05-02"):
         backfill.run_backfill(lake.job, [day(1), day(2)], days_per_pass=1)
     assert lake.rows().isEmpty()
+
+
+def test_a_day_whose_folder_has_no_files_is_a_run_without_rows(lake):
+    (lake.root / "raw" / f"event_date={day(1)}").mkdir(parents=True)
+    assert lake.job.run(day(1)) == RunReport(day(1), "all")

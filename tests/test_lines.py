@@ -33,11 +33,13 @@ def test_fields_are_top_level_exact_and_text_whatever_their_json_type(spark):
 def test_extra_fields_are_kept_on_request(spark):
     parsed = lines.parse_lines(raw_lines(spark, 1, '{"currency": "EUR", "x": 1}'), ["currency"])
     assert_rows(lines.accepted_reports(parsed), [(day(1), None, None, None, None, "EUR")])
+    with pytest.raises(ValueError, match="Event_Date"):
+        lines.parse_lines(raw_lines(spark, 1), ["Event_Date"])
 
 
 def test_further_keys_are_found_unless_they_would_clash_as_columns(spark, monkeypatch):
     texts = ['{"event_id": 1, "Tax": 1}', '{"tax": 1, "a.b`": {"c": 1}}', '{"tax": null}']
-    clashing = '{"Event_ID": 1, "processed_at": 1, "": 1}'
+    clashing = '{"Event_ID": 1, "processed_at": 1, "": 1, "_unreadable": 1}'
     rows = raw_lines(spark, 1, *texts, clashing, '{"cut": 1')
     assert lines.extra_field_names(rows) == ["a.b`", "tax"]
     monkeypatch.setattr(lines, "MAX_EXTRA_FIELDS", 1)

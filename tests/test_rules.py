@@ -45,6 +45,13 @@ def test_one_row_gives_an_issue_for_each_rule_that_it_breaks(spark):
     assert_rows(found, [*critical, ("VAL_005", "WARNING", at("02:00"))])
 
 
+def test_further_columns_can_have_any_name_and_be_checked(spark):
+    further = dict.fromkeys(["col1", "source", "position", "severity"], F.lit(3))
+    cleaned = cleaning.clean(reports(spark, report()).withColumns(further))
+    rule = Rule("SUM", "WARNING", f"{' + '.join(further)} = 12", "")
+    assert_rows(rules.find_issues(cleaned, [rule]).select("severity"), [("WARNING",)])
+
+
 def test_superseded_rows_are_not_checked(spark):
     rows = [report(value="-1", time="2025-05-01"), report(value="1", time="2025-05-02")]
     assert_rows(broken(spark, *rows), [])
