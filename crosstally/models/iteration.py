@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.support.scratch import materialize
+from crosstally.support.scratch import materialize, workspace
 from crosstally.support.sizing import fits_broadcast, for_skewed_join
 
 _STEPS_PER_WRITE = 5
@@ -20,10 +20,11 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     are written to shared storage, which keeps the plan short and limits what has to be repeated
     after the loss of an executor.
     """
-    parameters = materialize(start, "parameters")
-    for steps in batched(range(times), _STEPS_PER_WRITE):
-        as_lookup = F.broadcast if fits_broadcast(parameters) else for_skewed_join
-        for _ in steps:
-            parameters = step(as_lookup(parameters))
-        parameters = materialize(parameters, "parameters")
-    return parameters
+    with workspace(start.sparkSession, "iteration") as keep:
+        parameters = start
+        for steps in batched(range(times), _STEPS_PER_WRITE):
+            parameters = keep(parameters)
+            as_lookup = F.broadcast if fits_broadcast(parameters) else for_skewed_join
+            for _ in steps:
+                parameters = step(as_lookup(parameters))
+        return materialize(parameters, "parameters")

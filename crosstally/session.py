@@ -1,9 +1,11 @@
 """The Spark session: the settings that the library relies on, and submitting jobs to it."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,11 +26,23 @@ _TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Without its native library, Hadoop starts a process for each local file that it creates or
+# renames. These implementations start far fewer, but write no checksums. The library never applies
+# them; pass them to the builder of a session whose files are disposable.
+UNCHECKED_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.file.impl.disable.cache": "true",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _CONCURRENT_JOBS = 8
 
-_settings_lock = RLock()
+_settings_locks: WeakKeyDictionary[SparkSession, RLock] = WeakKeyDictionary()
 
 
 def build_session(app_name: str) -> SparkSession:
@@ -46,8 +60,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
@@ -58,7 +72,7 @@ def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold ``settings`` while a plan is resolved or a stream is started, then restore them."""
-    with _settings_lock:
+    with _settings_locks.setdefault(spark, RLock()):
         earlier = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
@@ -103,12 +117,4 @@ def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Listing folders through a Spark job only pays off with more machines to list on.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        # Without its native library, Hadoop starts a process for each local file that it creates
-        # or renames. These implementations write no checksum files, and so start far fewer.
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing"
-            ".FileSystemBasedCheckpointFileManager"
-        ),
     }

@@ -18,19 +18,19 @@ _SPECIAL_IN_PATTERNS = re.compile(r"[*?\[\]{}\\]")
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` as a reader resolves it, with its file system and from that system's root."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
-    file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    file_system, location = resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
@@ -47,7 +47,7 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -61,8 +61,8 @@ def data_files(spark: SparkSession, folders: Sequence[str]) -> set[str]:
 
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a new, unused path on the same file system."""
-    file_system, location = _resolve(spark, path)
-    _, destination = _resolve(spark, target)
+    file_system, location = resolve(spark, path)
+    _, destination = resolve(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(location, destination):
         raise OSError(f"cannot move {path} to {target}")
@@ -84,6 +84,7 @@ def _folder_text(value: object) -> str:
     return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,16 +1,22 @@
 """Working folders on the cluster's shared storage, which outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.session import is_local
+from crosstally.session import is_local, temporary_settings
 from crosstally.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads a write's shuffle files again, so they need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, below the cluster's checkpoint folder.
@@ -28,10 +34,32 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     This cuts the lineage and lets several branches share one computation. Spark also learns the
     true size of the copy, so it broadcasts it in a join only if it is small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label), partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Yield a function like :func:`materialize` for the intermediate tables of one computation.
+
+    They go to a new folder, which is removed when the block ends. A result that is read after that
+    must not depend on them.
+    """
+    folder = scratch_folder(spark, label)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            return _written(rows, f"{folder}/{uuid4().hex}")
+
+    try:
+        yield keep
+    finally:
+        file_system, location = files.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(files.literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 def _shared_root(spark: SparkSession) -> str:

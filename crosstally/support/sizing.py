@@ -1,4 +1,4 @@
-"""Choices that depend on how large a stored table is, made from the sizes of its files."""
+"""Choices of plan that depend on how large a stored table is. None changes a result."""
 
 from itertools import accumulate
 from urllib.parse import unquote
@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 from crosstally.support import files
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+DECODED_LIMIT_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_HASHED_ROW = 48
 
 # A Parquet row group, which only one task can read, holds up to about this much.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind ``stored`` are small enough to send to every executor."""
-    return _fits(stored, BROADCAST_LIMIT_BYTES)
+    """Whether ``stored`` is small enough to send to every executor.
+
+    Small files can unpack into very many rows or very long values, so those are measured too.
+    """
+    return _fits(stored, BROADCAST_LIMIT_BYTES) and _decoded_bytes(stored) <= DECODED_LIMIT_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are small; it may be filtered or aggregated.
+    """Mark a lookup table for broadcast if it is small; it may be filtered or aggregated.
 
     The other side of the join is then not shuffled, however hot its keys are. A larger table is
     prepared by :func:`for_skewed_join` instead.
@@ -47,6 +53,11 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if is_narrow else stored
 
 
+def _decoded_bytes(rows: DataFrame) -> int:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_HASHED_ROW
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _fits(stored: DataFrame, limit_bytes: int) -> bool:
     """False for rows that come from no file, as their size is unknown."""
     uris = stored.inputFiles()

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from crosstally.session import configure
+from crosstally.session import UNCHECKED_LOCAL_FILES, configure
 from tests import event_log
 
 ATTEMPTS_PER_TASK = 2
@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=UNCHECKED_LOCAL_FILES)
         .config(map=event_log.settings(tmp_path_factory.mktemp("events")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()

@@ -124,6 +124,12 @@ def test_rows_of_unknown_size_are_not_broadcast(spark):
     assert not sizing.fits_broadcast(spark.range(10**12))
 
 
+def test_small_files_that_unpack_into_much_are_not_broadcast(spark):
+    many = spark.range(2_000_000).select(F.lit(1).alias("same"))
+    long = spark.range(50).select(F.repeat(F.lit("x"), 1_000_000).alias("same"))
+    assert not any(sizing.fits_broadcast(materialize(rows, "packed")) for rows in (many, long))
+
+
 def test_only_a_table_with_few_files_is_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for count in (1, cores):

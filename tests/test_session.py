@@ -3,7 +3,7 @@
 import pytest
 
 from crosstally import session
-from crosstally.support import scratch
+from crosstally.support import files, scratch
 
 
 def test_required_settings_are_enforced_but_tuning_is_left_to_the_owner(spark):
@@ -17,7 +17,24 @@ def test_required_settings_are_enforced_but_tuning_is_left_to_the_owner(spark):
 
 def test_a_cluster_gets_no_settings_that_are_meant_for_one_machine(spark, monkeypatch):
     monkeypatch.setattr(session, "is_local", lambda _: False)
-    assert session.configure(spark.newSession()).conf.get("fs.file.impl", None) is None
+    other = session.configure(spark.newSession())
+    assert other.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_the_owners_file_system_is_left_alone(spark):
+    other = spark.newSession()
+    before = other.conf.getAll
+    changed = session.configure(other).conf.getAll.items() - before.items()
+    assert not [key for key, _ in changed if "fs.file" in key or "checkpointFileManager" in key]
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with scratch.workspace(spark, "work") as keep:
+        passing = keep(spark.range(3))
+        lasting = scratch.materialize(passing, "result")
+        paths = passing.inputFiles()
+    assert paths and not files.existing(spark, paths)
+    assert lasting.count() == 3
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
