@@ -16,6 +16,9 @@ from crosstally.llm.support.arrays import row_sums
 # Adam's decay rates for the mean and the square of the gradient.
 _MOMENTUM, _MEMORY = 0.9, 0.99
 
+# About the slope of the loss at an example that is classified well.
+_CAUTION = 0.04
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -49,12 +52,15 @@ def train(
     rate: float = 0.1,
     sparsity: float = 5e-5,
 ) -> np.ndarray:
-    """Weights that minimise the non-negative risk under the logistic loss.
+    """Weights that minimise the non-negative risk under the sigmoid loss.
 
-    A feature can only speak for the positive class. Each unit of weight costs ``sparsity`` plus the
-    weight of half an unlabelled example, so a few features that many positives share are preferred.
+    A feature can only speak for the positive class. Each unit of its weight costs ``sparsity`` plus
+    the standard error of its gradient, so one that the known positives hold by chance stays at
+    zero.
     """
-    penalty = sparsity + 0.5 / (len(unlabelled.bounds) - 1)
+    known, unknown = len(positive.bounds) - 1, len(unlabelled.bounds) - 1
+    frequency = (np.bincount(unlabelled.features, minlength=features) + 1) / unknown
+    penalty = sparsity + _CAUTION * prior * np.sqrt(frequency / known)
     weights = np.append(np.zeros(features), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, steps + 1):
@@ -71,10 +77,8 @@ def train(
 def _direction(
     weights: np.ndarray, positive: Examples, unlabelled: Examples, prior: float
 ) -> np.ndarray:
-    known, unknown, size = positive.margins(weights), unlabelled.margins(weights), len(weights)
-    negative_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, known).mean()
-    of_negatives = unlabelled.gradient(sigmoid(unknown), size)
-    of_negatives -= prior * positive.gradient(sigmoid(known), size)
-    if negative_risk < 0:
-        return -of_negatives
-    return of_negatives - prior * positive.gradient(sigmoid(-known), size)
+    known, unknown = sigmoid(positive.margins(weights)), sigmoid(unlabelled.margins(weights))
+    of_positives = prior * positive.gradient(known * (1 - known), len(weights))
+    of_negatives = unlabelled.gradient(unknown * (1 - unknown), len(weights)) - of_positives
+    negative_risk = unknown.mean() - prior * known.mean()
+    return -of_negatives if negative_risk < 0 else of_negatives - of_positives

@@ -21,7 +21,7 @@ from crosstally.llm.support.tallies import count_keys
 from crosstally.llm.support.words import Words, alphanumeric, hash_slices
 from crosstally.support.scratch import workspace
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 
 # A feature is a hash of this many bits. While repeats are removed, its row is in the others.
 _FEATURE_BITS = 44
