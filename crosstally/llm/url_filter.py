@@ -14,7 +14,9 @@ RULE_SCHEMA = "host string, path string, verdict string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
-_PARENT_DOMAIN = r"^[^.]+\.([^.]+\..*\D.*)$"
+
+# All labels but the first, unless the host is a numeric address or that leaves only one.
+_PARENT_DOMAIN = r"^(?![\d.:]*+$)[^.]++\.([^.]++\..+)$"
 
 
 def judge_pages(
@@ -58,7 +60,7 @@ def judge_pages(
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
-    """The ``host`` after the first ``://``, with A-Z lowered, and the ``path`` up to ``?`` or ``#``."""
+    """The ``host`` after the first ``://``, with A-Z lowered, and the ``path`` that follows."""
     filled = F.coalesce(url.cast("string"), F.lit(""))
     host, path = (F.regexp_extract(filled, _HOST_AND_PATH, group) for group in (1, 2))
     return _lowered(host).alias("host"), path.alias("path")
