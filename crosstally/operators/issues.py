@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.fields import empty_as_null, is_filled
 from crosstally.operators import cleaning
 from crosstally.operators.alerts import alert_severity
-from crosstally.operators.rules import BUILT_IN_RULES, Rule, breaks, broken_count, check, rule_label
+from crosstally.operators.rules import BUILT_IN_RULES, Rule, breaks, check, rule_label
 from crosstally.schemas import ALL_SOURCES
 from crosstally.support.frames import join_null_safe
 from crosstally.support.scratch import materialize
@@ -20,16 +20,26 @@ def totals(cleaned: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> Da
 
     ``per_rule`` splits ``issues_count`` up in the order of the rules.
     """
-    per_rule = F.array(*(F.count_if(breaks(position)) for position in range(len(rules))))
+    # Slot 0 takes every row and slot n those that break rule n, so the plan has no part per rule.
+    slots = F.posexplode(F.array_prepend("verdicts", True)).alias("slot", "counts")
+    slot, rows = F.col("slot"), F.col("rows")
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot, rows))).alias("by_slot")
+    numbers = F.array_remove(F.sequence(F.lit(0), F.lit(len(rules))), 0)
     return (
         check(cleaned, rules)
+        .select(*keys, "raw_rows", slots)
+        .where("counts")
+        .groupBy(*keys, slot)
+        .agg(F.sum("raw_rows").alias("raw_rows"), F.count("*").alias("rows"))
         .groupBy(*keys)
         .agg(
-            F.sum("raw_rows").alias("rows_read"),
-            F.count("*").alias("silver_rows"),
-            F.sum(broken_count(rules)).alias("issues_count"),
-            per_rule.cast("array<bigint>").alias("per_rule"),
+            F.max("raw_rows").alias("rows_read"),
+            F.max(rows).alias("silver_rows"),
+            (F.sum(rows) - F.max(rows)).alias("issues_count"),
+            by_slot,
         )
+        .withColumn("per_rule", F.transform(numbers, lambda n: F.zeroifnull(F.col("by_slot")[n])))
+        .drop("by_slot")
     )
 
 
@@ -71,7 +81,7 @@ def request_outcomes(
     cleaned = (
         dated.drop("execution_date")
         .withColumn("source_arg", F.explode(F.array(F.lit(ALL_SOURCES), own_source)))
-        .join(broadcast_if_small(requests), arguments, "semi")
+        .join(broadcast_if_small(requests.select(*arguments).distinct()), arguments, "semi")
         .transform(cleaning.cast_types)
         .transform(cleaning.keep_latest, ["event_id", *arguments], count_as="raw_rows")
         .transform(cleaning.normalize_sources)

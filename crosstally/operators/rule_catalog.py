@@ -1,92 +1,182 @@
-"""Rules that teams keep in a table.
+"""Rules that teams keep in a table. No rule, however faulty, affects the results of another.
 
 A condition runs with the job's own rights, so treat the catalog like code.
 """
 
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Sequence
+from dataclasses import astuple
+from datetime import datetime
+from functools import partial, reduce
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crosstally.operators.rules import LENIENT_SQL, Rule, check, rule_label, violations
+from crosstally.functions.clock import clock
+from crosstally.operators.rules import (
+    LENIENT_SQL,
+    MOST_COMPILED_RULES,
+    ROW_IDENTITY,
+    RULE_LABELS,
+    Rule,
+    check,
+    rule_label,
+    violations,
+)
 from crosstally.session import temporary_settings
-from crosstally.support.frames import literal_frame
+from crosstally.support.frames import computed_once, literal_frame
+from crosstally.support.scratch import materialize, workspace
 
 logger = logging.getLogger(__name__)
 
 RULE_INPUTS = """
     event_id string, source_system string, metric_value double, event_ts timestamp, event_date date
 """
-_TRIAL_ROW = ("1", "system", 1.0, datetime(2000, 1, 1), date(2000, 1, 1))
 
-# Every rule becomes an expression of one query plan, so a larger catalog is refused.
-MAX_RULES = 1000
+_RULES = "rule_id string, severity string, condition string, description string, rule_set string"
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
-def load_rules(catalog: DataFrame, rule_set: str | None = None) -> list[Rule]:
-    """The valid rules of one set, or of all sets. Invalid ones are logged and left out."""
+def load_rules(
+    catalog: DataFrame, rule_set: str | None = None, inputs: str = RULE_INPUTS
+) -> list[Rule]:
+    """The rules of one set, or of all, that are valid over ``inputs``. Others are logged."""
     if rule_set is not None:
         catalog = catalog.where(F.col("rule_set") == rule_set)
     rows = catalog.select("rule_id", "severity", "condition_sql", "description", "rule_set")
-    rules = [Rule(*row) for row in rows.take(MAX_RULES + 1)]
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; apply the catalog one rule set at a time")
-
-    errors = condition_errors(catalog.sparkSession, [rule.condition for rule in rules])
-    for rule in rules:
-        if rule.condition in errors:
-            logger.warning(
-                "rule %s in %s is invalid: %s", rule.rule_id, rule.rule_set, errors[rule.condition]
-            )
+    rules = [Rule(*row) for row in rows.collect()]
+    errors = condition_errors(catalog.sparkSession, rules, inputs)
+    _report(rules, errors, "is invalid")
     return [rule for rule in rules if rule.condition not in errors]
 
 
-def condition_errors(spark: SparkSession, conditions: Sequence[str]) -> dict[str, str]:
-    """Why each unusable condition cannot be applied to a cleaned row. No data is read.
+def condition_errors(spark: SparkSession, rules: Sequence[Rule], inputs: str) -> dict[str, str]:
+    """Why each invalid condition is so. No condition is evaluated, on real or on invented values.
 
-    Each is tried on one row, as a faulty pattern or date format only shows when it is used.
+    Each is analysed, and then compiled for a table without rows, which shows a faulty pattern or
+    date format in any of its branches.
     """
-    trial = literal_frame(spark, RULE_INPUTS, [_TRIAL_ROW])
-    errors = {}
+    columns = StructType.fromDDL(inputs)
+    unknown = spark.range(1, numPartitions=1).where("id < 0").select().to(columns)
+    unknown = computed_once(unknown, *columns.names)
+    errors, analysed = {}, []
     with temporary_settings(spark, LENIENT_SQL):
-        for condition in set(conditions):
+        for rule in _distinct(rules):
             try:
-                result_types = [kind for _, kind in trial.selectExpr(condition).dtypes]
+                result_types = [kind for _, kind in unknown.selectExpr(rule.condition).dtypes]
                 # Only a filter refuses aliases, aggregates, windows and generators.
-                trial.where(f"({condition}\n)").isEmpty()
-            except (PySparkException, Py4JJavaError) as error:
-                errors[condition] = str(error).strip().splitlines()[0]
-                continue
-            if result_types != ["boolean"]:
-                errors[condition] = f"gives {', '.join(result_types)} instead of boolean"
-    return errors
-
-
-def dry_run(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each catalog row: is it valid, and which stored rows would it flag? One scan in all."""
-    rules = list({rule.condition: rule for rule in load_rules(catalog)}.values())
-    flagged = (
-        violations(check(silver, rules))
-        .groupBy("position")
-        .agg(
+                unknown.where(f"({rule.condition}\n)")
+            except _SPARK_ERRORS as error:
+                errors[rule.condition] = _summary(error)
+            else:
+                if result_types == ["boolean"]:
+                    analysed.append(rule)
+                else:
+                    errors[rule.condition] = f"gives {', '.join(result_types)} instead of boolean"
+    return errors | _isolating(lambda some: check(unknown, some).collect(), analysed)[1]
+
+
+def apply_rules(
+    rows: DataFrame, rules: Sequence[Rule], *, now: datetime | None = None
+) -> DataFrame:
+    """Like :func:`rules.find_issues`, for any number of rules that may raise errors on some rows.
+
+    Such a rule is logged and flags nothing. Equal conditions are evaluated once.
+    """
+    identity = [name for name in ROW_IDENTITY if name in rows.columns]
+    flagged, _ = _flag(rows, rules, lambda found: found.select(*identity, "condition"))
+    labels = literal_frame(rows.sparkSession, _RULES, [astuple(rule) for rule in rules])
+    detected_at = clock(now).alias("detected_at")
+    return flagged.join(labels, "condition").select(*identity, *RULE_LABELS, detected_at)
+
+
+def dry_run(silver: DataFrame, catalog: DataFrame, inputs: str = RULE_INPUTS) -> DataFrame:
+    """For each catalog row: is it valid, and which stored rows would it flag?
+
+    A valid rule that raises an error on some stored row is logged, and its figures are null.
+    """
+
+    def summarise(found: DataFrame) -> DataFrame:
+        return found.groupBy(F.col("condition").alias("condition_sql")).agg(
             F.count("*").alias("flagged_rows"),
             F.count_distinct("source_system").alias("flagged_sources"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
         )
-        .withColumn("condition_sql", rule_label(rules, "condition"))
-    )
-    is_valid = F.col("condition_sql").isin([rule.condition for rule in rules])
-    return catalog.join(flagged, "condition_sql", "left").select(
-        "rule_set",
-        "rule_id",
-        is_valid.alias("is_valid"),
-        F.when(is_valid, F.zeroifnull("flagged_rows")).alias("flagged_rows"),
-        F.when(is_valid, F.zeroifnull("flagged_sources")).alias("flagged_sources"),
-        "first_date",
-        "last_date",
+
+    rules = load_rules(catalog, inputs=inputs)
+    flagged, errors = _flag(silver, rules, summarise)
+    outcomes = [(rule.condition, rule.condition not in errors) for rule in _distinct(rules)]
+    valid = literal_frame(catalog.sparkSession, "condition_sql string, ran boolean", outcomes)
+    ran = F.col("ran")
+    return (
+        catalog.join(valid, "condition_sql", "left")
+        .join(flagged, "condition_sql", "left")
+        .select(
+            "rule_set",
+            "rule_id",
+            ran.isNotNull().alias("is_valid"),
+            F.when(ran, F.zeroifnull("flagged_rows")).alias("flagged_rows"),
+            F.when(ran, F.zeroifnull("flagged_sources")).alias("flagged_sources"),
+            "first_date",
+            "last_date",
+        )
     )
+
+
+def _flag(
+    rows: DataFrame, rules: Sequence[Rule], shape: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Store what ``shape`` makes of the rows that each ``condition`` flags; say which failed."""
+
+    def apply(rows: DataFrame, some: Sequence[Rule]) -> DataFrame:
+        found = violations(check(rows, some)).withColumn("condition", rule_label(some, "condition"))
+        return materialize(shape(found), "flagged")
+
+    distinct = _distinct(rules)
+    if len(distinct) <= MOST_COMPILED_RULES:
+        try:
+            return apply(rows, distinct), {}
+        except _SPARK_ERRORS as error:
+            logger.warning("applying the rules apart after: %s", _summary(error))
+    with workspace(rows.sparkSession, "rule-inputs") as keep:
+        # If the rows themselves cannot be computed, this raises and no rule is blamed.
+        stored = keep(rows)
+        results, errors = _isolating(partial(apply, stored), distinct)
+        _report(rules, errors, "failed on a row")
+        return reduce(DataFrame.union, results or [apply(stored, [])]), errors
+
+
+def _isolating[Result](
+    attempt: Callable[[Sequence[Rule]], Result], rules: Sequence[Rule]
+) -> tuple[list[Result], dict[str, str]]:
+    """Attempt the rules in passes, and halve a pass that fails until the culprits are found."""
+    results, errors, waiting = [], {}, list(batched(rules, MOST_COMPILED_RULES))
+    while waiting:
+        some = waiting.pop()
+        try:
+            results.append(attempt(some))
+        except _SPARK_ERRORS as error:
+            if len(some) == 1:
+                errors[some[0].condition] = _summary(error)
+            else:
+                waiting += [some[: len(some) // 2], some[len(some) // 2 :]]
+    return results, errors
+
+
+def _distinct(rules: Sequence[Rule]) -> list[Rule]:
+    return list({rule.condition: rule for rule in rules}.values())
+
+
+def _summary(error: Exception) -> str:
+    return str(error).strip().splitlines()[0]
+
+
+def _report(rules: Sequence[Rule], errors: dict[str, str], fault: str) -> None:
+    for rule in rules:
+        if error := errors.get(rule.condition):
+            logger.warning("rule %s in %s %s: %s", rule.rule_id, rule.rule_set, fault, error)

@@ -1,5 +1,6 @@
 """Declarative quality rules, all applied in one pass and without a shuffle."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,8 +17,11 @@ from crosstally.support.frames import computed_once
 # Under these settings a bad cast or a division by zero gives null instead of failing the job.
 LENIENT_SQL = {"spark.sql.ansi.enabled": "false"}
 
-_ROW_IDENTITY = ("execution_date", "event_id", "source_system", "event_date")
-_RULE_LABELS = ("rule_set", "rule_id", "severity", "description")
+# Spark compiles all conditions into one method, which takes minutes for thousands of them.
+MOST_COMPILED_RULES = 250
+
+ROW_IDENTITY = ("execution_date", "event_id", "source_system", "event_date")
+RULE_LABELS = ("rule_set", "rule_id", "severity", "description")
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,9 @@ BUILT_IN_RULES = (NEGATIVE_VALUE, MISSING_ID, MISSING_SOURCE, OUTLIER_VALUE, MIS
 def check(rows: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """Add ``verdicts``: one boolean per rule, in order, that is true if the row breaks it."""
     verdicts = F.array(*(F.expr(f"({rule.condition}\n) IS TRUE") for rule in rules))
+    if len(rules) > MOST_COMPILED_RULES:
+        # The input of a higher-order function is interpreted instead.
+        verdicts = F.transform(verdicts, lambda verdict: verdict)
     with temporary_settings(rows.sparkSession, LENIENT_SQL):
         return rows.withColumn("verdicts", verdicts if rules else verdicts.cast("array<boolean>"))
 
@@ -58,8 +65,10 @@ def breaks(position: int) -> Column:
 
 def broken_count(rules: Sequence[Rule] = BUILT_IN_RULES, severity: str | None = None) -> Column:
     """How many rules a checked row breaks, or how many of one severity."""
-    positions = [at for at, rule in enumerate(rules) if severity in (None, rule.severity)]
-    return sum((breaks(position).cast("int") for position in positions), F.lit(0))
+    verdicts, severities = F.col("verdicts"), _labels(rules, "severity")
+    if severity:
+        verdicts = F.filter(verdicts, lambda _, position: severities[position] == severity)
+    return F.size(F.array_remove(verdicts, False))
 
 
 def broken_ids(rules: Sequence[Rule] = BUILT_IN_RULES) -> Column:
@@ -90,13 +99,15 @@ def find_issues(
 
     Clean data and an empty list of rules give no rows and the same columns.
     """
-    identity = [name for name in _ROW_IDENTITY if name in rows.columns]
+    identity = [name for name in ROW_IDENTITY if name in rows.columns]
     return violations(check(rows, rules).select(*identity, "verdicts")).select(
         *identity,
-        *(rule_label(rules, label) for label in _RULE_LABELS),
+        *(rule_label(rules, label) for label in RULE_LABELS),
         clock(now).alias("detected_at"),
     )
 
 
 def _labels(rules: Sequence[Rule], label: str) -> Column:
-    return F.array(*(F.lit(getattr(rule, label)) for rule in rules)).cast("array<string>")
+    """One constant for all rules, which is far cheaper to build than a literal for each."""
+    labels = json.dumps([getattr(rule, label) for rule in rules])
+    return F.from_json(F.lit(labels), "array<string>")

@@ -79,14 +79,14 @@ def issue_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_rule_issues(spark: SparkSession, data_dir: str, rule_set: str = "finance") -> DataFrame:
     """The issues under one team's rules from the catalog, in place of the built-in ones."""
-    catalog = read_table(spark, data_dir, "validation_rules")
-    return _issues(spark, data_dir, *rule_catalog.load_rules(catalog, rule_set))
+    team = rule_catalog.load_rules(read_table(spark, data_dir, "validation_rules"), rule_set)
+    return rule_catalog.apply_rules(_cleaned(spark, data_dir), team).drop("rule_set", "detected_at")
 
 
 def combined_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues under the built-in rules and every team's rules, in one table and one pass."""
+    """The issues under the built-in rules and every team's rules, in one table."""
     teams = rule_catalog.load_rules(read_table(spark, data_dir, "validation_rules"))
-    found = rules.find_issues(_cleaned(spark, data_dir), [*rules.BUILT_IN_RULES, *teams])
+    found = rule_catalog.apply_rules(_cleaned(spark, data_dir), [*rules.BUILT_IN_RULES, *teams])
     return found.drop("description", "detected_at")
 
 

@@ -83,6 +83,7 @@ def test_invalid_catalog_rules_are_reported_and_left_out(spark, caplog):
         "unbalanced": "true) OR (true",
         "empty": "",
         "pattern": "event_id RLIKE '('",
+        "later_branch": "metric_value > 5 AND event_id RLIKE '('",
         "format": "date_format(event_ts, 'nonsense') = ''",
     }
     with caplog.at_level(logging.WARNING, "crosstally"):
@@ -91,12 +92,38 @@ def test_invalid_catalog_rules_are_reported_and_left_out(spark, caplog):
     assert all(f"rule {name} in team is invalid" in caplog.text for name in invalid)
 
 
-def test_an_oversized_catalog_is_refused_instead_of_cut(spark):
-    rows = spark.range(rule_catalog.MAX_RULES + 1).withColumns(
-        dict.fromkeys(catalog(spark).columns, F.lit("true"))
+def test_a_large_catalog_is_applied_in_full(spark):
+    limits = {f"R{number}": f"metric_value > {number}" for number in range(1500)}
+    copies = {f"copy{number}": "metric_value > 0" for number in range(1001)}
+    loaded = rule_catalog.load_rules(catalog(spark, **limits, **copies))
+    found = rule_catalog.apply_rules(silver(spark, stored(value=1400.0)), loaded)
+    assert_rows(found.select("rule_id"), zip([*[*limits][:1400], *copies]))
+
+
+def test_a_rule_that_fails_on_real_rows_leaves_the_others_alone(spark, caplog):
+    history = silver(spark, stored(event_id="txn-007", value=9.0), stored(event_id="txn-001"))
+    conditions = catalog(
+        spark,
+        good="metric_value > 5",
+        pattern="metric_value > 5 AND event_id RLIKE '('",
+        raises="to_number(event_id, '999') > 5",
+        digits="to_number(substr(event_id, 5, 3), '999') > 5",
     )
-    with pytest.raises(ValueError, match="one rule set at a time"):
-        rule_catalog.load_rules(rows)
+    with caplog.at_level(logging.WARNING, "crosstally"):
+        found = rule_catalog.apply_rules(history, rule_catalog.load_rules(conditions))
+    assert_rows(found.select("event_id", "rule_id"), [("txn-007", "good"), ("txn-007", "digits")])
+    assert "rule raises in team failed on a row" in caplog.text
+    assert_rows(
+        rule_catalog.dry_run(history, conditions).select("rule_id", "is_valid", "flagged_rows"),
+        [("good", True, 1), ("pattern", False, None), ("raises", True, None), ("digits", True, 1)],
+    )
+
+
+def test_rows_that_cannot_be_read_are_not_blamed_on_a_rule(spark):
+    outage = F.raise_error("made-up outage").cast("string")
+    unreadable = silver(spark, stored()).withColumn("event_id", outage)
+    with pytest.raises(Exception, match="made-up outage"):
+        rule_catalog.apply_rules(unreadable, BUILT_IN_RULES)
 
 
 def test_a_dry_run_gives_one_row_per_catalog_row(spark):
