@@ -1,14 +1,19 @@
 """Daily means that outliers cannot distort, by iterated sigma clipping."""
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.numbers import round_reported
-from crosstally.models.iteration import iterate
 from crosstally.operators.distributions import finite_rows
 from crosstally.operators.health import SOURCE_DAY
 from crosstally.support.frames import join_null_safe
-from crosstally.support.scratch import materialize
+from crosstally.support.scratch import materialize, workspace
+from crosstally.support.sizing import fits_broadcast, for_skewed_join
+
+_PASSES_PER_WRITE = 4
 
 
 def clipped_means(silver: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -17,10 +22,10 @@ def clipped_means(silver: DataFrame, sigmas: float = 3.0, max_passes: int = 10)
     A pass removes what lies more than ``sigmas`` sample standard deviations away, and ``rounds``
     counts the passes that removed something. Silver is read once, into counts per distinct
     amount. What a group keeps is always a range, so a pass is one aggregation over these counts.
+    Every few passes, the groups that have settled are set aside and their counts dropped.
     """
     value, copies = F.col("metric_value"), F.col("copies")
     histogram = finite_rows(silver).groupBy(*SOURCE_DAY, value).agg(F.count("*").alias("copies"))
-    histogram = materialize(histogram, "histogram")
     statistics = _weighted_statistics(value, copies)
 
     all_equal = F.col("kept_min") == F.col("kept_max")
@@ -32,14 +37,24 @@ def clipped_means(silver: DataFrame, sigmas: float = 3.0, max_passes: int = 10)
         (F.max("rounds") + removed_some.cast("int")).alias("rounds"),
     ]
 
-    def clip(groups: DataFrame) -> DataFrame:
-        kept = join_null_safe(histogram, groups, SOURCE_DAY).where(stays)
-        return kept.groupBy(*SOURCE_DAY).agg(*progress, *statistics)
-
-    unclipped = histogram.groupBy(*SOURCE_DAY).agg(
-        F.sum(copies).alias("value_count"), F.lit(0).alias("rounds"), *statistics
-    )
-    return iterate(unclipped, clip, max_passes).select(
+    with workspace(silver.sparkSession, "clipping") as keep:
+        histogram, settled = keep(histogram), []
+        start = F.sum(copies).alias("value_count"), F.lit(0).alias("rounds")
+        groups = keep(histogram.groupBy(*SOURCE_DAY).agg(*start, *statistics))
+        as_lookup = F.broadcast if fits_broadcast(groups) else for_skewed_join
+        for passes in batched(range(1, max_passes + 1), _PASSES_PER_WRITE):
+            if settled:
+                if groups.isEmpty():
+                    break
+                histogram = keep(join_null_safe(histogram, as_lookup(groups), SOURCE_DAY, "semi"))
+            for _ in passes:
+                kept = join_null_safe(histogram, as_lookup(groups), SOURCE_DAY).where(stays)
+                groups = kept.groupBy(*SOURCE_DAY).agg(*progress, *statistics)
+            groups, still_losing = keep(groups), F.col("rounds") == passes[-1]
+            settled.append(groups.where(~still_losing))
+            groups = groups.where(still_losing)
+        clipped = materialize(reduce(DataFrame.union, settled, groups), "clipped")
+    return clipped.select(
         *SOURCE_DAY,
         "value_count",
         "kept_count",
