@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from datetime import datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def _input_options(parser: ArgumentParser) -> None:
     one_of.add_argument("--envelopes", help="Parquet table of delivered envelopes")
     one_of.add_argument("--alerts", help="outbox of the daily job")
     parser.add_argument("--environment", default="dev", help="of the alerts from the outbox")
+    parser.add_argument("--since", type=date.fromisoformat, help="skip runs started earlier")
 
 
 def _handle(spark: SparkSession, args: Namespace) -> None:
@@ -63,5 +64,7 @@ def _alarm(spark: SparkSession, args: Namespace) -> None:
 def _received(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.envelopes:
         return spread(spark.read.schema(schemas.ALERT_ENVELOPES).parquet(args.envelopes))
-    messages = Outbox(spark, args.alerts).read()
-    return envelopes.wrap(messages, args.environment, F.lit(datetime.now(timezone.utc)))
+    messages = Outbox(spark, args.alerts).read_all()
+    if args.since:
+        messages = messages.where(F.col("started_at") >= args.since)
+    return envelopes.wrap(messages, args.environment)

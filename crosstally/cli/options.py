@@ -15,6 +15,7 @@ from crosstally.sources.silver import RunStore, SilverFolders, SilverStore
 from crosstally.support import files
 
 LAYOUTS = {"per-run": RunStore, "shared": SilverStore}
+RULE_INPUTS = f"{rule_catalog.RULE_INPUTS}, {schemas.FURTHER_FIELDS}"
 
 Command = Callable[[SparkSession, Namespace], None]
 OptionGroup = Callable[[ArgumentParser], None]
@@ -76,7 +77,7 @@ def chosen_rules(spark: SparkSession, args: Namespace) -> list[Rule]:
             raise ValueError("--rule-set needs --rules")
         return list(BUILT_IN_RULES)
     catalog = spark.read.schema(schemas.VALIDATION_RULES).parquet(args.rules)
-    return rule_catalog.load_rules(catalog, args.rule_set)
+    return rule_catalog.load_rules(catalog, args.rule_set, RULE_INPUTS)
 
 
 def alarm_options(parser: ArgumentParser) -> None:

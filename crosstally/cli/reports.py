@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally import schemas
 from crosstally.cli import options
 from crosstally.models import limits
-from crosstally.operators import divergence, health, rule_catalog, rules
+from crosstally.operators import divergence, health, rule_catalog
 from crosstally.queries import all_queries
 
 
@@ -58,13 +58,14 @@ def _divergence(spark: SparkSession, args: Namespace) -> None:
 def _issues(spark: SparkSession, args: Namespace) -> None:
     """List the stored rows that break a rule, once per rule."""
     applied = options.chosen_rules(spark, args)
-    options.deliver(rules.find_issues(_silver_rows(spark, args), applied), args)
+    options.deliver(rule_catalog.apply_rules(_silver_rows(spark, args), applied), args)
 
 
 def _try_rules(spark: SparkSession, args: Namespace) -> None:
     """Tell of each catalog rule whether it is valid, and how many stored rows it would flag."""
     catalog = spark.read.schema(schemas.VALIDATION_RULES).parquet(args.rules)
-    options.deliver(rule_catalog.dry_run(_silver_rows(spark, args), catalog), args)
+    outcomes = rule_catalog.dry_run(_silver_rows(spark, args), catalog, options.RULE_INPUTS)
+    options.deliver(outcomes, args)
 
 
 def _fit_limits(spark: SparkSession, args: Namespace) -> None:

@@ -1,41 +1,53 @@
 """Commands that fill silver, or carry its runs on to further tables."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.cli import options
-from crosstally.operators import lines
 from crosstally.plans.backfill import DAYS_PER_PASS, run_backfill
 from crosstally.plans.daily import DailyJob
 from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.quality_gate import QualityGate
+from crosstally.plans.recovery import replay_quarantine
+from crosstally.plans.requests import run_requests
 from crosstally.plans.upsert import MergedSilver
-from crosstally.schemas import ALL_SOURCES
+from crosstally.schemas import ALL_SOURCES, RUN_REQUESTS
 from crosstally.sources.catalog import SilverTable
-from crosstally.sources.raw import RawFeed
+from crosstally.sources.compaction import TARGET_BYTES
 from crosstally.sources.silver import RunStore
 
 
 def add_commands(commands: options.Commands) -> None:
     """Declare this module's commands."""
     job = (_job_options, options.silver_options, options.rule_options)
-    option = commands.add("daily", _daily, *job).add_argument
+    option = commands.add("daily", _daily, *job, _source_options).add_argument
     option("--date", type=date.fromisoformat, help="default: yesterday in UTC")
 
-    option = commands.add("backfill", _backfill, *job, options.range_options).add_argument
+    many_days = (*job, options.range_options)
+    option = commands.add("backfill", _backfill, *many_days, _source_options).add_argument
     option("--progress", help="folder that lets an interrupted backfill resume")
     option("--days-per-pass", type=int, default=DAYS_PER_PASS, help="days to process at a time")
 
+    option = commands.add("run-requests", _run_requests, *job).add_argument
+    option("--requests", required=True, help="Parquet table of requested runs")
+
+    commands.add("replay-quarantine", _replay_quarantine, *many_days)
+
+    parser = commands.add("compact", _compact)
+    parser.add_argument("--silver", required=True, help="silver folder in the shared layout")
+    parser.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="size of a file")
+    parser.set_defaults(layout="shared")
+
     option = commands.add("register", _register, options.silver_options).add_argument
     option("--database", required=True)
     option("--table", default="silver_metrics")
     option("--runs", nargs="+", type=date.fromisoformat, help="sync these runs; default: all")
 
     follow_up = (_follow_up_options, options.range_options)
-    commands.add("merge", _merge, *follow_up)
+    option = commands.add("merge", _merge, *follow_up).add_argument
+    option("--fold", action="store_true", help="rewrite the table's files now, not when it is due")
     commands.add("publish", _publish, *follow_up, options.rule_options)
     commands.add("refresh-health", _refresh_health, *follow_up)
 
@@ -44,12 +56,13 @@ def _job_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
     option("--raw", required=True, help="folder of the event_date=<day> folders")
     option("--alerts", required=True, help="outbox folder")
-    option("--source", default=ALL_SOURCES, help="one system; default: all")
-    option("--any-spelling", action="store_true", help="match --source in any case and padding")
+    option("--any-spelling", action="store_true", help="match the source in any case and padding")
     option("--keep-null-ids", action="store_true", help="store every report without an id")
-    option = parser.add_mutually_exclusive_group().add_argument
-    option("--extra-fields", nargs="*", default=[], help="further raw keys to keep in silver")
-    option("--all-fields", action="store_true", help="keep every raw key; costs a further scan")
+    option("--epoch-times", action="store_true", help="read numeric times as seconds since 1970")
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", default=ALL_SOURCES, help="one system; default: all")
 
 
 def _follow_up_options(parser: ArgumentParser) -> None:
@@ -61,21 +74,39 @@ def _follow_up_options(parser: ArgumentParser) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Clean, validate and store one raw day, and alert if it has issues."""
     day = args.date or datetime.now(timezone.utc).date() - timedelta(days=1)
-    _job(spark, args, [day]).run(day, args.source)
+    _job(spark, args).run(day, args.source)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Do the daily job's work for every raw day in a range."""
-    days = options.days_in_range(RawFeed(spark, args.raw).days(), args)
+    job = _job(spark, args)
+    days = options.days_in_range(job.feed.days(), args)
     run_backfill(
-        _job(spark, args, days),
-        days,
-        args.source,
-        progress_path=args.progress,
-        days_per_pass=args.days_per_pass,
+        job, days, args.source, progress_path=args.progress, days_per_pass=args.days_per_pass
     )
 
 
+def _run_requests(spark: SparkSession, args: Namespace) -> None:
+    """Carry out a table of requested runs; fail at the end if any of them has failed."""
+    requests = spark.read.schema(RUN_REQUESTS).parquet(args.requests)
+    _, failed = run_requests(_job(spark, args), requests)
+    if failed:
+        raise FileNotFoundError(f"these requests name no raw day: {failed}")
+
+
+def _replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Bring the quarantined reports that came inside JSON arrays into silver."""
+    job = _job(spark, args)
+    replay_quarantine(job, options.days_in_range(job.feed.quarantined_days(), args))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many loads have left in silver's partitions."""
+    if RunStore(spark, args.silver).run_days():
+        raise ValueError("compact is for the shared layout; a run writes few files as it is")
+    options.silver_store(spark, args).compaction.run(args.target_bytes)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Expose silver as a table if it is none yet, and make its new partitions visible."""
     store = options.silver_store(spark, args)
@@ -92,7 +123,10 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge runs into a table that holds the newest version of each event."""
     rows, _ = _stored_runs(spark, args)
-    MergedSilver(spark, args.into).merge(rows)
+    merged = MergedSilver(spark, args.into)
+    merged.merge(rows)
+    if args.fold:
+        merged.fold()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -106,10 +140,7 @@ def _refresh_health(spark: SparkSession, args: Namespace) -> None:
     StoredHealthReport(spark, args.into).apply(*_stored_runs(spark, args))
 
 
-def _job(spark: SparkSession, args: Namespace, days: Sequence[date]) -> DailyJob:
-    extra_fields = args.extra_fields
-    if args.all_fields:
-        extra_fields = lines.extra_field_names(RawFeed(spark, args.raw).read_lines(days))
+def _job(spark: SparkSession, args: Namespace) -> DailyJob:
     return DailyJob.from_paths(
         spark,
         args.job_name,
@@ -117,10 +148,10 @@ def _job(spark: SparkSession, args: Namespace, days: Sequence[date]) -> DailyJob
         args.silver,
         args.alerts,
         layout=options.LAYOUTS[args.layout],
-        extra_fields=extra_fields,
         rules=options.chosen_rules(spark, args),
         any_spelling=args.any_spelling,
         keep_null_ids=args.keep_null_ids,
+        epoch_times=args.epoch_times,
     )
 
 

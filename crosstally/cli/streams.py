@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from crosstally import schemas
 from crosstally.cli import options
 from crosstally.sources.raw import RawFeed
-from crosstally.sources.tables import BATCH_BYTES, stream_reader
+from crosstally.sources.tables import BATCH_BYTES
 from crosstally.streaming import alarms, alerts, reports
+from crosstally.streaming.arrivals import follow
 from crosstally.streaming.job import StreamJob
 from crosstally.streaming.silver import SilverStream
 
@@ -46,19 +47,25 @@ def _stream_options(parser: ArgumentParser) -> None:
     option("--state", required=True, help="folder of the stream's checkpoint and tables")
     option("--every", help="an interval such as '1 minute'; default: stop when caught up")
     option("--batch-bytes", type=int, default=BATCH_BYTES, help="the most input for one batch")
+    option("--epoch-times", action="store_true", help="read numeric times as seconds since 1970")
+    option("--finish", action="store_true", help="when caught up, settle what waits for more input")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start a streaming job, or resume it from its checkpoint."""
+    job = _job(spark, args)
     if schema := _STREAMS[args.name].schema:
-        stream = stream_reader(spark, schema, args.batch_bytes).parquet(args.input)
+        follow(job, args.input, schema, batch_bytes=args.batch_bytes, every=args.every)
     else:
-        stream = RawFeed(spark, args.input).stream_lines(args.batch_bytes)
-    _job(spark, args).start(stream, args.every).awaitTermination()
+        job.catch_up(RawFeed(spark, args.input).stream_lines(args.batch_bytes), args.every)
+    if args.finish:
+        job.finish()
 
 
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
     job = _STREAMS[args.name].job
+    if job is SilverStream:
+        return job(spark, args.state, epoch_times=args.epoch_times)
     if job is alerts.HandlerStream:
         return job(spark, args.state, args.chat)
     if job in (alarms.AlarmWindowStream, alarms.LiveAlarm):

@@ -11,6 +11,9 @@ INSTANT_PATTERN = (
 )
 _ZONE_AFTER_MINUTES = r"(?<=[T ]\d\d:\d\d)(?=[Z+-])"
 
+# The epoch seconds at which the year 1 begins, and the year 9999 ends.
+_FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
+
 
 def to_amount(text: Column) -> Column:
     """Decimal or exponent text, ``NaN`` or a signed ``Infinity`` as a double; else null."""
@@ -25,6 +28,17 @@ def to_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_PATTERN), instant)
 
 
+def epoch_as_iso(number: Column) -> Column:
+    """Epoch seconds as ISO-8601 text, cut to microseconds; null outside the years 1 to 9999."""
+    # A decimal is exact, but would round many digits and spell out an absurd exponent.
+    size = F.abs(number.try_cast("double"))
+    shortened = F.regexp_replace(number, r"(\.\d{6})\d+$", "$1").try_cast("decimal(38, 25)")
+    seconds = F.when(size < 1e-7, 0).when(size < 1e12, shortened)
+    cut = F.when(seconds < 0, F.ceil(seconds, 6)).otherwise(F.floor(seconds, 6))
+    instant = F.when((cut >= _FIRST_SECOND) & (cut < _END_SECOND), F.timestamp_seconds(cut))
+    return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+
 def normal_source(source: Column | str = "source_system") -> Column:
     """A system's name in lower case and without outer spaces; tabs and the like stay."""
     return F.lower(F.trim(source))

@@ -16,12 +16,16 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": UNREADABLE,
 }
 
+# All text up to the next number that lies outside a string, and that number.
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Read the top-level keys declared in ``fields`` (DDL) into a struct.
 
     Trust the struct only where :func:`is_object` holds. A ``string`` field takes any value as
-    its JSON text; a ``variant`` field also tells an absent key from a JSON null.
+    its JSON text; a ``variant`` field also tells an absent key from a JSON null. Spark
+    respells numbers on the way, such as 1.10 as 1.1; :func:`mark_numbers` prevents that.
     """
     return F.from_json(text, f"{fields}, {UNREADABLE} string", _STRICT_OPTIONS)
 
@@ -48,6 +52,38 @@ def ends_after_object(text: Column) -> Column:
     return F.when(F.instr(text, "}") == F.length(text), True).otherwise(second.eqNullSafe(marker))
 
 
+def number_mark(text: Column) -> Column:
+    """A short text that cannot be expected inside ``text``, as it holds that text's own hash."""
+    return F.format_string("<%x>", F.xxhash64(text))
+
+
+def mark_numbers(text: Column) -> Column:
+    """Valid JSON with each number made a string that has :func:`number_mark` at both ends."""
+    replacement = F.format_string('$1"%1$s$2%1$s"', number_mark(text))
+    return F.regexp_replace(text, F.lit(_UP_TO_A_NUMBER), replacement)
+
+
+def unmark_numbers(value: Column, text: Column) -> Column:
+    """A value that was parsed from the marked ``text``, with its numbers as they were written."""
+    pattern = F.format_string('"?%1$s([^<]*)%1$s"?', number_mark(text))
+    return F.regexp_replace(value, pattern, F.lit("$1"))
+
+
+def fields_of(text: Column) -> Column:
+    """The top-level keys of a JSON object, each with its last value as a variant."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+
+
+def objects_in_array(text: Column) -> Column:
+    """The texts of the elements of one valid, non-empty array of objects only; else null."""
+    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    only_objects = F.forall(elements, lambda value: F.schema_of_variant(value).like("OBJECT%"))
+    is_alone = text.rlike(r"\]\s*$") & ends_after_object(text)
+    texts = F.from_json(mark_numbers(text), "array<string>")
+    exact = F.transform(texts, lambda value: unmark_numbers(value, text))
+    return F.when((F.size(elements) > 0) & only_objects & is_alone, exact)
+
+
 def string_or_null(value: Column) -> Column:
     """The text of a variant that is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -20,7 +20,7 @@ def alert_severity(issues: Column, critical_above: int = CRITICAL_ISSUES) -> Col
     return F.when(issues > critical_above, CRITICAL).when(issues > 0, WARNING)
 
 
-def build_alerts(run_counts: DataFrame, source: str = ALL_SOURCES) -> DataFrame:
+def build_alerts(run_counts: DataFrame, source: str | Column = ALL_SOURCES) -> DataFrame:
     """One alert per ``execution_date`` whose ``issues_count`` is positive.
 
     ``source`` is what the run was started for, not the system at fault.

@@ -54,11 +54,14 @@ def select_source(reports: DataFrame, source: str, *, any_spelling: bool = False
 
     The name must match exactly, unless ``any_spelling`` waives case and outer spaces.
     """
-    if source == ALL_SOURCES:
-        return reports
+    return reports.where(is_selected(F.lit(source), any_spelling))
+
+
+def is_selected(source: Column, any_spelling: bool) -> Column:
+    """Whether a raw report belongs to a run that was started for ``source``."""
     if any_spelling:
-        return reports.where(normal_source() == normal_source(F.lit(source)))
-    return reports.where(F.col("source_system") == source)
+        return (source == ALL_SOURCES) | (normal_source() == normal_source(source))
+    return (source == ALL_SOURCES) | (F.col("source_system") == source)
 
 
 def cast_types(reports: DataFrame) -> DataFrame:

@@ -13,12 +13,18 @@ RECORD_KEY = ("envelope_id", "record_pos")
 ACCEPTED = "accepted"
 
 
-def wrap(messages: DataFrame, environment: str, received_at: Column) -> DataFrame:
+def envelope_id_of_run(environment: str) -> Column:
+    """The id under which a run's message reaches an environment, however often it is sent."""
+    return F.xxhash64(F.lit(environment), "execution_date", "run_id").alias("envelope_id")
+
+
+def wrap(messages: DataFrame, environment: str) -> DataFrame:
     """Put each outbox message in an envelope of its own, as the handler would receive it.
 
-    Ids are derived from the content, so delivering an unchanged outbox again adds nothing.
+    Id and time come from the run's stamp. Every run's alert is therefore new to the handler, even
+    with the text of an earlier one, and delivering the outbox again adds nothing.
     """
-    identity = F.xxhash64(F.lit(environment), "message")
+    identity = envelope_id_of_run(environment)
     attribute = F.struct(F.lit("String").alias("Type"), F.col("severity").alias("Value"))
     notification = F.struct(
         F.hex(identity).alias("MessageId"),
@@ -28,9 +34,9 @@ def wrap(messages: DataFrame, environment: str, received_at: Column) -> DataFram
     )
     records = F.array(F.struct(notification.alias("Sns")))
     return messages.select(
-        identity.alias("envelope_id"),
+        identity,
         F.lit(environment).alias("environment"),
-        received_at.alias("received_at"),
+        F.col("started_at").alias("received_at"),
         F.to_json(F.struct(records.alias("Records"))).alias("envelope_json"),
     )
 

@@ -1,53 +1,110 @@
-"""From the lines of JSON Lines files to raw reports and rejects."""
+"""From the lines of JSON Lines files to raw reports, silver rows and rejects."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions import strict_json
-from crosstally.functions.fields import empty_as_null
-from crosstally.schemas import REPORT_FIELDS, RESERVED_COLUMNS
-from crosstally.support.frames import computed_once, text_columns
+from crosstally.functions.fields import empty_as_null, epoch_as_iso
+from crosstally.operators import cleaning
+from crosstally.schemas import REPORT_FIELDS
+from crosstally.support.frames import computed_once
 
 # The carriage return is what remains of a Windows line break.
 _BLANK_LINE = r"^[ \t]*\r?\z"
 
 _ID_IN_BROKEN_LINE = r'"event_id"\s*:\s*"([^"\\]*)"'
 
-# Every further field becomes a column, so a feed with more of them is refused.
-MAX_EXTRA_FIELDS = 1000
+# How a parsed text begins if it may hold a number that the parser has respelled.
+_MAYBE_RESPELLED = r'^(?:-?\d++\.|[\[{"]|0$)'
 
-_TAKEN_NAMES = ("", strict_json.UNREADABLE, *RESERVED_COLUMNS)
+_REPORT = ", ".join(f"{name} string" for name in REPORT_FIELDS)
 
 
-def parse_lines(lines: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
-    """Parse each line once and skip the blank ones.
+def parse_lines(lines: DataFrame, *, epoch_times: bool = False) -> DataFrame:
+    """Skip the blank lines, and give the others the four report fields as text.
 
-    A line that is one JSON object gives a ``report`` with the four report fields and
-    ``extra_fields`` as text. Any other line keeps its ``line_text`` instead. Split the result with
-    :func:`accepted_reports` and :func:`rejected_lines`.
+    A line is ``accepted`` if it is one JSON object; the fields of any other are null. Numbers keep
+    their spelling, for which the few lines that need it are parsed a second time. With
+    ``epoch_times``, a time that is a JSON number means seconds since 1970 and becomes ISO text.
     """
-    if clashing := [name for name in extra_fields if name.lower() in _TAKEN_NAMES]:
-        raise ValueError(f"these raw keys cannot be kept, as their names are taken: {clashing}")
-    text, parsed, accepted = F.col("line_text"), F.col("parsed"), F.col("accepted")
-    fields = ", ".join(text_columns([*REPORT_FIELDS, *extra_fields]))
-    filled = lines.where(text.startswith("{") | ~text.rlike(_BLANK_LINE))
+    text, parsed, marked, accepted = map(F.col, ("line_text", "parsed", "marked", "accepted"))
+    spelling_matters = (
+        parsed["event_id"].rlike(_MAYBE_RESPELLED)
+        | parsed["source_system"].rlike(_MAYBE_RESPELLED)
+        | parsed["metric_value"].startswith('"')
+    )
+    exact = {name: strict_json.unmark_numbers(marked[name], text) for name in REPORT_FIELDS}
+    if epoch_times:
+        spelling_matters |= ~parsed["event_ts"].rlike(r"^\s*\d{4}-")
+        is_number = marked["event_ts"].startswith(strict_json.number_mark(text))
+        number = F.regexp_extract(marked["event_ts"], ">(.*)<", 1)
+        exact["event_ts"] = F.when(is_number, epoch_as_iso(number)).otherwise(exact["event_ts"])
+    fields = (
+        F.when(marked.isNotNull(), exact[name]).when(accepted, parsed[name]).alias(name)
+        for name in REPORT_FIELDS
+    )
+    again = strict_json.parse_object(strict_json.mark_numbers(text), _REPORT)
     return (
-        filled.withColumn("parsed", strict_json.parse_object(text, fields))
+        lines.where(text.startswith("{") | ~text.rlike(_BLANK_LINE))
+        .withColumn("parsed", strict_json.parse_object(text, _REPORT))
         .withColumn("accepted", strict_json.is_object(text, parsed))
-        .transform(computed_once, "parsed", "accepted")
-        .select(
-            "execution_date",
-            F.when(accepted, strict_json.declared_fields(parsed)).alias("report"),
-            F.when(~accepted, text).alias("line_text"),
-        )
+        .withColumn("marked", F.when(accepted & spelling_matters, again))
+        .transform(computed_once, "parsed", "accepted", "marked")
+        .select("execution_date", *fields, text, accepted)
     )
 
 
 def accepted_reports(parsed_lines: DataFrame) -> DataFrame:
     """One untyped report per line that is a JSON object."""
-    return parsed_lines.where("report IS NOT NULL").select("execution_date", "report.*")
+    return parsed_lines.where("accepted").select("execution_date", *REPORT_FIELDS)
+
+
+def latest_lines(parsed_lines: DataFrame, keep_null_ids: bool = False) -> DataFrame:
+    """Each event's winning line, typed and with a count of its ``raw_rows``, and all rejects.
+
+    The ties that cleaning leaves go to the smallest text. Rejects pass through the same shuffle,
+    each under a key of its own, so that one result serves both silver and the quarantine.
+    """
+    own_key = F.when(~F.col("accepted"), F.monotonically_increasing_id())
+    typed = cleaning.cast_types(parsed_lines).withColumn("reject_no", own_key)
+    keys = ["event_id", "execution_date", "reject_no"]
+    latest = cleaning.keep_latest(typed, keys, keep_null_ids=keep_null_ids, count_as="raw_rows")
+    return latest.drop("reject_no")
+
+
+def silver_rows(latest: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The accepted :func:`latest_lines`, with their ``raw_source`` and ``further_fields``."""
+    fields = strict_json.fields_of(F.col("line_text"))
+    further = F.map_filter(fields, lambda name, _: ~name.isin(*REPORT_FIELDS))
+    return (
+        latest.where("accepted")
+        .withColumns({"raw_source": F.col("source_system"), "further_fields": further})
+        .drop("line_text", "accepted")
+        .transform(cleaning.normalize_sources)
+        .transform(cleaning.add_metadata, now)
+    )
+
+
+def further_values(silver: DataFrame) -> DataFrame:
+    """One row per silver row and further field that is not null, in the column of its JSON type."""
+    kind, value = F.col("json_type"), F.col("value")
+    fields = F.explode("further_fields").alias("field_name", "value")
+    return (
+        silver.select("execution_date", "event_id", fields)
+        .withColumn("json_type", strict_json.json_type(F.schema_of_variant(value)))
+        .where(value.isNotNull() & (kind != "null"))
+        .withColumns(
+            {
+                "text_value": F.when(kind == "string", value.try_cast("string")),
+                "number_value": F.when(kind == "number", value.try_cast("double")),
+                "boolean_value": F.when(kind == "boolean", value.try_cast("boolean")),
+                "json_value": F.when(kind.isin("array", "object"), F.to_json(value)),
+            }
+        )
+        .drop("value")
+    )
 
 
 def rejected_lines(parsed_lines: DataFrame) -> DataFrame:
@@ -58,7 +115,7 @@ def rejected_lines(parsed_lines: DataFrame) -> DataFrame:
         .when(start == "[", "an array, not an object")
         .otherwise("not a JSON object")
     )
-    rejects = parsed_lines.where("line_text IS NOT NULL")
+    rejects = parsed_lines.where("NOT accepted")
     return rejects.select("execution_date", "line_text", reason.alias("reason"))
 
 
@@ -68,8 +125,8 @@ def quarantine_losses(parsed_lines: DataFrame) -> DataFrame:
     The ``outcome`` is ``covered`` if an accepted line of any day has the id, else ``lost``. Lines
     that show no whole id are ``unidentified``, under a null id.
     """
-    event_id, is_reject = F.col("event_id"), F.col("line_text").isNotNull()
-    shown_id = F.regexp_extract("line_text", _ID_IN_BROKEN_LINE, 1)
+    event_id, is_reject = F.col("event_id"), ~F.col("accepted")
+    shown_id = F.when(is_reject, F.regexp_extract("line_text", _ID_IN_BROKEN_LINE, 1))
     accepted_on = F.when(F.col("accepted_lines") > 0, F.col("execution_date"))
     first_accepted_on = F.min(accepted_on).over(Window.partitionBy(event_id))
     outcome = (
@@ -78,7 +135,7 @@ def quarantine_losses(parsed_lines: DataFrame) -> DataFrame:
         .otherwise("covered")
     )
     return (
-        parsed_lines.withColumn("event_id", empty_as_null(F.coalesce("report.event_id", shown_id)))
+        parsed_lines.withColumn("event_id", empty_as_null(F.coalesce(event_id, shown_id)))
         .where(is_reject | event_id.isNotNull())
         .groupBy("execution_date", event_id)
         .agg(
@@ -95,7 +152,7 @@ def quarantine_losses(parsed_lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Count each day's top-level keys by JSON type, and mark those that are new on that day."""
     text, day = F.col("line_text"), F.col("execution_date")
-    fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+    fields = strict_json.fields_of(text)
     counts = (
         lines.where(strict_json.ends_after_object(text))
         .select(day, F.explode(fields).alias("field_name", "value"))
@@ -110,25 +167,3 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             "first_seen": F.min(day).over(Window.partitionBy("field_name", "json_type")),
         }
     ).withColumn("is_new", (day == F.col("first_seen")) & (day > first_day_of_feed))
-
-
-def extra_field_names(lines: DataFrame) -> list[str]:
-    """The further top-level keys in these lines, for a job that is to keep all of them.
-
-    Spark's column names ignore case. A key that would clash with one of silver's own columns is
-    therefore left out, and of several spellings of one key the commonest is taken.
-    """
-    name = F.col("field_name")
-    commonest = F.min_by(name, F.struct(-F.col("lines"), name))
-    found = (
-        schema_drift(lines)
-        .where(~F.lower(name).isin(*_TAKEN_NAMES))
-        .groupBy(name)
-        .agg(F.sum("line_count").alias("lines"))
-        .groupBy(F.lower(name))
-        .agg(commonest.alias("name"))
-        .take(MAX_EXTRA_FIELDS + 1)
-    )
-    if len(found) > MAX_EXTRA_FIELDS:
-        raise ValueError(f"more than {MAX_EXTRA_FIELDS} further fields; name the ones to keep")
-    return sorted(row.name for row in found)

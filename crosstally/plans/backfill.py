@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.plans.daily import DailyJob, RunReport
+from crosstally.runs import Run
 from crosstally.schemas import ALL_SOURCES
 from crosstally.sources import parquet
 from crosstally.sources.raw import RawFeed
@@ -19,8 +20,8 @@ DAYS_PER_PASS = 31
 PASS_BYTES_PER_CORE = 2 * 1024**3
 
 _REPORTS = """
-    execution_date date, source string, rejected_lines bigint, rows_read bigint,
-    silver_rows bigint, issues_by_rule map<string, bigint>
+    execution_date date, source string, run_id bigint, started_at timestamp,
+    rejected_lines bigint, rows_read bigint, silver_rows bigint, issues_by_rule map<string, bigint>
 """
 
 
@@ -35,18 +36,20 @@ def run_backfill(
     """Run the job for each day, and return the runs' reports in date order.
 
     With a ``progress_path``, a run is noted there as soon as its silver rows are stored. A
-    backfill that is started again with the same path only renews the alerts of those runs.
+    backfill that is started again with the same path only renews the alerts of those runs, under
+    their first stamps. The size of a pass never changes what is stored.
     """
+    job.run_store("a backfill")
     days = sorted(set(days))
     progress = Progress(job.feed.spark, progress_path) if progress_path else None
     stored = {run.execution_date: run for run in progress.read(source)} if progress else {}
     for due in passes(job.feed, days, days_per_pass):
         if pending := [day for day in due if day not in stored]:
-            reports = job.store_silver(pending, source)
+            reports = job.store_silver([Run(day, source) for day in pending])
             if progress:
                 progress.note(reports)
             stored.update(zip(pending, reports, strict=True))
-        job.store_alerts([stored[day] for day in due], source)
+        job.store_alerts([stored[day] for day in due])
     return [stored[day] for day in days]
 
 
@@ -79,4 +82,5 @@ class Progress:
     def read(self, source: str) -> list[RunReport]:
         """The reports noted for one source argument."""
         noted = parquet.read_stored(self.spark, _REPORTS, self.root)
-        return [RunReport(*row) for row in noted.where(F.col("source") == source).collect()]
+        rows = noted.where(F.col("source") == source).toArrow().to_pylist(maps_as_pydicts="strict")
+        return [RunReport(**row) for row in rows]

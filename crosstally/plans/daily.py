@@ -4,14 +4,16 @@ import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally.operators import alerts, cleaning, issues, lines
 from crosstally.operators.rules import BUILT_IN_RULES, Rule
+from crosstally.runs import Run, run_source
 from crosstally.schemas import ALL_SOURCES
 from crosstally.session import configure
 from crosstally.sources.outbox import Outbox
@@ -23,11 +25,9 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class RunReport:
+class RunReport(Run):
     """What a run read, stored and found. Only broken rules are listed."""
 
-    execution_date: date
-    source: str
     rejected_lines: int = 0
     rows_read: int = 0
     silver_rows: int = 0
@@ -52,6 +52,7 @@ class DailyJob:
 
     ``any_spelling`` lets a run for one system take its name in any case and padding.
     ``keep_null_ids`` stores every report without an id instead of the latest one only.
+    ``epoch_times`` reads a time that is a JSON number as seconds since 1970.
     """
 
     name: str
@@ -61,6 +62,7 @@ class DailyJob:
     rules: Sequence[Rule] = BUILT_IN_RULES
     any_spelling: bool = False
     keep_null_ids: bool = False
+    epoch_times: bool = False
 
     @classmethod
     def from_paths(
@@ -72,74 +74,84 @@ class DailyJob:
         alert_path: str,
         *,
         layout: type[SilverFolders] = RunStore,
-        extra_fields: Sequence[str] = (),
         **options,
     ) -> Self:
-        """The job over three folders.
-
-        ``layout`` is the kind of silver store, and ``extra_fields`` are further raw keys to keep.
-        """
+        """The job over three folders. ``layout`` is the kind of silver store."""
         configure(spark)
-        silver = layout(spark, silver_path, extra_fields)
+        silver = layout(spark, silver_path)
         return cls(name, RawFeed(spark, raw_path), silver, Outbox(spark, alert_path), **options)
 
-    def run(self, day: date, source: str = ALL_SOURCES, now: datetime | None = None) -> RunReport:
+    def run(self, day: date, source: str = ALL_SOURCES, **stamp) -> RunReport:
         """Process one day, for all systems or for one, in place of its earlier output.
 
-        The alert is stored last, so a failure, which is raised, never leaves an alert about rows
+        To retry a run without a second alert, pass its ``run_id`` and ``started_at``.
+        """
+        return self.run_together([Run(day, source, **stamp)])[0]
+
+    def run_together(self, runs: Sequence[Run]) -> list[RunReport]:
+        """Carry out runs of different days in one pass.
+
+        Alerts are stored last, so a failure, which is raised, never leaves an alert about rows
         that are not in silver.
         """
-        reports = self.store_silver([day], source, now)
-        self.store_alerts(reports, source)
-        return reports[0]
-
-    def store_silver(
-        self, days: Sequence[date], source: str = ALL_SOURCES, now: datetime | None = None
-    ) -> list[RunReport]:
-        """The first step, for any number of days in one pass: quarantine, clean, check, store."""
-        with ingest(self.feed, days, self.silver.extra_fields) as (reports, rejected_lines):
-            selected = cleaning.select_source(reports, source, any_spelling=self.any_spelling)
-            cleaned = cleaning.clean(
-                selected, now=now, keep_null_ids=self.keep_null_ids, count_as="raw_rows"
-            )
-            with cached(cleaned):
-                per_day = issues.totals(cleaned, ["execution_date"], self.rules).collect()
-                self.silver.replace_runs(cleaned, days, source)
+        reports = self.store_silver(runs)
+        self.store_alerts(reports)
+        return reports
+
+    def store_silver(self, runs: Sequence[Run]) -> list[RunReport]:
+        """The first step: quarantine, clean, check and store."""
+        with self.ingest(runs) as (cleaned, rejected_lines):
+            per_day = issues.totals(cleaned, ["execution_date"], self.rules).collect()
+            self.silver.replace(cleaned, runs, any_spelling=self.any_spelling)
         totals = {row.execution_date: row for row in per_day}
-        return [self._report(day, source, rejected_lines[day], totals.get(day)) for day in days]
-
-    def store_alerts(self, reports: Sequence[RunReport], source: str = ALL_SOURCES) -> None:
-        """The second step: one alert per run with issues, and none left of a run without."""
-        counts = [(report.execution_date, report.issues_count) for report in reports]
-        runs = literal_frame(self.outbox.spark, "execution_date date, issues_count bigint", counts)
-        messages = alerts.with_messages(alerts.build_alerts(runs, source))
-        self.outbox.publish(messages, [report.execution_date for report in reports], source)
+        return [
+            self._report(run, rejected_lines[run.execution_date], totals.get(run.execution_date))
+            for run in runs
+        ]
+
+    def store_alerts(self, reports: Sequence[RunReport]) -> None:
+        """The second step: one alert per run with issues."""
+        counts = [(report.execution_date, report.source, report.issues_count) for report in reports]
+        schema = "execution_date date, source string, issues_count bigint"
+        runs = literal_frame(self.outbox.spark, schema, counts)
+        raised = alerts.build_alerts(runs, F.col("source"))
+        self.outbox.publish(alerts.with_messages(raised), reports)
         for report in reports:
             logger.info("%s finished %s", self.name, report)
 
-    def _report(self, day: date, source: str, rejected_lines: int, totals: Row | None) -> RunReport:
+    @contextmanager
+    def ingest(self, runs: Sequence[Run]) -> Iterator[tuple[DataFrame, dict[date, int]]]:
+        """Quarantine the malformed lines; yield the cleaned rows and each day's reject count.
+
+        The feed is read once. Only the winning lines and the rejects are cached, until the block
+        ends.
+        """
+        days = [run.execution_date for run in runs]
+        if len(set(days)) < len(days):
+            raise ValueError("runs of the same day cannot share a pass")
+        parsed = lines.parse_lines(self.feed.read_lines(days), epoch_times=self.epoch_times)
+        is_wanted = ~F.col("accepted") | cleaning.is_selected(run_source(runs), self.any_spelling)
+        now = max((run.started_at for run in runs), default=None)
+        with cached(lines.latest_lines(parsed.where(is_wanted), self.keep_null_ids)) as latest:
+            rejected_lines = self.feed.quarantine(lines.rejected_lines(latest), days)
+            yield lines.silver_rows(latest, now), rejected_lines
+
+    def run_store(self, purpose: str) -> RunStore:
+        """The silver store, for work that spans runs and so must know which run wrote a row."""
+        if not isinstance(self.silver, RunStore):
+            raise ValueError(f"{purpose} needs the per-run layout, or days would erase each other")
+        return self.silver
+
+    def _report(self, run: Run, rejected_lines: int, totals: Row | None) -> RunReport:
+        report = RunReport(**asdict(run), rejected_lines=rejected_lines)
         if totals is None:
-            return RunReport(day, source, rejected_lines)
+            return report
         broken = Counter()
         for rule, count in zip(self.rules, totals.per_rule, strict=True):
             if count:
                 broken[rule.rule_id] += count
-        return RunReport(
-            day, source, rejected_lines, totals.rows_read, totals.silver_rows, dict(broken)
-        )
-
-
-@contextmanager
-def ingest(
-    feed: RawFeed, days: Sequence[date], extra_fields: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, dict[date, int]]]:
-    """Quarantine these days' malformed lines; yield the raw reports and each day's reject count.
-
-    Each line is parsed once: the outcome stays cached until the block ends.
-    """
-    with cached(lines.parse_lines(feed.read_lines(days), extra_fields)) as parsed:
-        rejected_lines = feed.quarantine(lines.rejected_lines(parsed), days)
-        yield lines.accepted_reports(parsed), rejected_lines
+        counts = {"rows_read": totals.rows_read, "silver_rows": totals.silver_rows}
+        return replace(report, **counts, issues_by_rule=dict(broken))
 
 
 def run_daily(

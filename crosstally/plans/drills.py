@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from crosstally.plans.backfill import run_backfill
 from crosstally.plans.daily import DailyJob, RunReport
-from crosstally.schemas import ALL_SOURCES
+from crosstally.runs import Run
 from crosstally.sources.outbox import Outbox
 
 logger = logging.getLogger(__name__)
@@ -23,10 +23,10 @@ class OutageError(ConnectionError):
 class _OutboxWithOutage(Outbox):
     down_on: Sequence[date]
 
-    def publish(self, messages: DataFrame, days: Sequence[date], source: str = ALL_SOURCES) -> None:
-        if refused := set(days) & set(self.down_on):
+    def publish(self, messages: DataFrame, runs: Sequence[Run]) -> None:
+        if refused := {run.execution_date for run in runs} & set(self.down_on):
             raise OutageError(f"restart drill: the outbox refuses the alert of {min(refused)}")
-        super().publish(messages, days, source)
+        super().publish(messages, runs)
 
 
 def with_alert_outage(job: DailyJob, days: Sequence[date]) -> DailyJob:

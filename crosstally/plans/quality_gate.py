@@ -16,12 +16,14 @@ from crosstally.operators.rules import (
     check,
     find_issues,
 )
-from crosstally.schemas import CRITICAL, SILVER
+from crosstally.schemas import CRITICAL, LINE_DETAILS, SILVER
 from crosstally.sources import parquet
 from crosstally.support import files
 from crosstally.support.frames import count_side_by_side
 
-_ROWS = f"{SILVER}, broken_rule_ids array<string>, critical boolean, execution_date date"
+_ROWS = f"""
+    {SILVER}, {LINE_DETAILS}, broken_rule_ids array<string>, critical boolean, execution_date date
+"""
 _PARTITIONS = ("status", "execution_date")
 _PUBLISHED, _HELD = "published", "held"
 

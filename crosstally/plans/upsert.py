@@ -1,5 +1,10 @@
-"""Silver with one row per event over all runs."""
+"""Tables that keep the newest version of each event, and take new versions at their own cost.
 
+New versions are appended as pending. Readers lay them over the stored rows, and from time to time
+they are folded into those.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,75 +13,149 @@ from pyspark.sql.types import StructType
 
 from crosstally.functions.fields import empty_as_null
 from crosstally.operators.cleaning import keep_latest
-from crosstally.schemas import SILVER
+from crosstally.schemas import LINE_DETAILS, SILVER
 from crosstally.sources import parquet
-from crosstally.support.frames import distinct_dates
-from crosstally.support.scratch import materialize
+from crosstally.sources.pending import PendingVersions
+from crosstally.sources.silver import RunStore
+from crosstally.support import files
+from crosstally.support.frames import distinct_dates, join_null_safe
+from crosstally.support.scratch import workspace
+from crosstally.support.sizing import broadcast_if_small
 
-_ROWS = f"{SILVER}, execution_date date"
+_ROWS = f"{SILVER}, execution_date date, {LINE_DETAILS}"
+_PLACED_ROWS = f"{_ROWS}, home_week date"
+_EVENT_IN_RUN = ("event_id", "execution_date")
+
+
+@dataclass(frozen=True)
+class AmendedRuns:
+    """A silver store whose days get further rows: one row per run and event, as cleaning leaves."""
+
+    store: RunStore
+
+    @property
+    def pending(self) -> PendingVersions:
+        """The rows that the store's own folders do not show yet."""
+        return PendingVersions(self.store.spark, f"{self.store.root}/_pending", _ROWS)
+
+    def add(self, rows: DataFrame) -> None:
+        """Take in silver rows. A day is rewritten only when they have about doubled it."""
+        self.pending.add(rows.to(StructType.fromDDL(_ROWS)))
+        if self.pending.outweigh(self.store.run_folders(distinct_dates(self.pending.read()))):
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the days that have pending rows, so that the store alone holds everything."""
+        if (pending := self.pending.read()) is not None:
+            days = distinct_dates(pending)
+            winners = _newest_in_run(self.store.read_runs(days).unionByName(pending))
+            self.pending.fold(winners, lambda rows: self.store.replace_runs(rows, days))
+
+    def read(self) -> DataFrame:
+        """The current rows of all days."""
+        return _overlaid(self.store.read(), self.pending.read(), _EVENT_IN_RUN, _newest_in_run)
 
 
 @dataclass(frozen=True)
 class MergedSilver:
-    """The newest version of each event in ``<root>/events``; rows without an id lie apart.
+    """One row per event over all runs, in ``<root>/events``; rows without an id lie apart.
 
     An event stays in the partition of the week in which it was first stored, its ``home_week``.
-    A version with another source or date therefore replaces the old one in place, and a merge
-    rewrites only the weeks of the events that it brings, mostly recent ones.
+    A version with another source or date therefore replaces the old one in place, and a fold
+    rewrites only the weeks in which a winner has changed, mostly recent ones.
     """
 
     spark: SparkSession
     root: str
 
+    @property
+    def pending(self) -> PendingVersions:
+        """The versions that were merged since the last fold."""
+        return PendingVersions(self.spark, f"{self.root}/pending", _PLACED_ROWS)
+
     def start(self, history: DataFrame) -> None:
         """Fill the empty table with stored silver rows, which lose a tie to every later run."""
         if not self.read().where("execution_date IS NOT NULL").isEmpty():
             raise ValueError(f"runs have already been merged into {self.root}")
-        rows = _as_versions(history).withColumn("home_week", _own_week())
-        self._store(rows, rows.where("event_id IS NOT NULL"))
+        self._store(self._identified(history).withColumn("home_week", _own_week()))
 
     def merge(self, cleaned: DataFrame) -> None:
         """Insert new ids and update older versions. Order and repetition of merges do not matter.
 
-        Between equal times the later run wins.
+        Between equal times the later run wins. The stored rows are not read unless a fold is due.
         """
-        stored = self._events()
-        placed = materialize(
-            _as_versions(cleaned)
-            .join(stored.select("event_id", "home_week"), "event_id", "left")
-            .withColumn("home_week", F.coalesce("home_week", _own_week())),
-            "placed",
-        )
-        incoming = placed.where("event_id IS NOT NULL")
-        touched = stored.where(F.col("home_week").isin(distinct_dates(incoming, "home_week")))
-        self._store(placed, touched.unionByName(incoming))
+        self.pending.add(self._identified(cleaned))
+        if self.pending.outweigh(files.existing(self.spark, [f"{self.root}/events"])):
+            self.fold()
+
+    def fold(self) -> None:
+        """Put the pending versions that win in place of the stored ones, and drop the others."""
+        if (pending := self.pending.read()) is None:
+            return
+        stored, is_pending = self._events(), F.col("is_pending")
+        with workspace(self.spark, "fold") as keep:
+            ids = broadcast_if_small(pending.select("event_id").distinct())
+            rivals = keep(stored.join(ids, "event_id", "semi"))
+            homes = rivals.select("event_id", F.col("home_week").alias("stored_week"))
+            week = F.coalesce("stored_week", "home_week", _own_week())
+            offered = pending.join(homes, "event_id", "left").withColumn("home_week", week)
+            versions = rivals.withColumn("is_pending", F.lit(False)).unionByName(
+                offered.drop("stored_week").withColumn("is_pending", F.lit(True))
+            )
+            # Columns break the last ties in their order, so an equal stored version stays.
+            changed = keep(_newest(versions.select(is_pending, *stored.columns)).where(is_pending))
+            touched = stored.where(F.col("home_week").isin(distinct_dates(changed, "home_week")))
+            replaced = broadcast_if_small(changed.select("event_id"))
+            others = touched.join(replaced, "event_id", "anti")
+            self.pending.fold(others.unionByName(changed.drop(is_pending)), self._store)
 
     def read(self) -> DataFrame:
         """One row per event id."""
-        return self._events().drop("home_week")
+        current = _overlaid(self._events(), self.pending.read(), ["event_id"], _newest)
+        return current.drop("home_week")
 
     def read_without_id(self) -> DataFrame:
         """The rows that could not be merged."""
         return parquet.read_stored(self.spark, _ROWS, f"{self.root}/without_id")
 
     def _events(self) -> DataFrame:
-        return parquet.read_stored(self.spark, f"{_ROWS}, home_week date", f"{self.root}/events")
+        return parquet.read_stored(self.spark, _PLACED_ROWS, f"{self.root}/events")
 
-    def _store(self, offered: DataFrame, versions: DataFrame) -> None:
-        without_id = offered.where("event_id IS NULL").drop("home_week")
-        self._overwrite(without_id, "without_id", "execution_date")
-        later_run_first = [F.isnull("execution_date"), -F.unix_date("execution_date")]
-        winners = keep_latest(versions, ["event_id"], tie_breaks=later_run_first)
-        self._overwrite(winners, "events", "home_week")
+    def _identified(self, rows: DataFrame) -> DataFrame:
+        """Set the rows without an id aside, and return the newest of the others."""
+        typed = rows.to(StructType.fromDDL(_ROWS))
+        versions = typed.withColumn("source_system", empty_as_null("source_system"))
+        self._store(versions.where("event_id IS NULL"), "without_id", "execution_date")
+        return _newest(versions.where("event_id IS NOT NULL"))
 
-    def _overwrite(self, rows: DataFrame, table: str, partition: str) -> None:
+    def _store(self, rows: DataFrame, table: str = "events", partition: str = "home_week") -> None:
         gathered = parquet.by_folder(rows, [partition])
         parquet.overwrite_partitions(gathered, f"{self.root}/{table}", [partition])
 
 
-def _as_versions(rows: DataFrame) -> DataFrame:
-    typed = rows.to(StructType.fromDDL(_ROWS))
-    return typed.withColumn("source_system", empty_as_null("source_system"))
+def _overlaid(
+    stored: DataFrame,
+    pending: DataFrame | None,
+    keys: Sequence[str],
+    newest: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Only the stored rows that have a pending rival are compared again."""
+    if pending is None:
+        return stored
+    contested = broadcast_if_small(pending.select(*keys).distinct())
+    rivals, others = (join_null_safe(stored, contested, keys, how) for how in ("semi", "anti"))
+    return others.unionByName(newest(rivals.unionByName(pending)))
+
+
+def _newest_in_run(versions: DataFrame) -> DataFrame:
+    spelling = F.coalesce("raw_source", "source_system")
+    winners = keep_latest(versions, _EVENT_IN_RUN, tie_breaks=[spelling.isNull(), spelling])
+    return winners.withColumn("source_system", empty_as_null("source_system"))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    later_run_first = [F.isnull("execution_date"), -F.unix_date("execution_date")]
+    return keep_latest(versions, ["event_id"], tie_breaks=later_run_first)
 
 
 def _own_week() -> Column:

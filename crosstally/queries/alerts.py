@@ -9,6 +9,7 @@ from crosstally.operators.envelopes import RECORD_KEY
 from crosstally.operators.metrics import dimension
 from crosstally.plans import routing
 from crosstally.plans.handler import AlertHandler
+from crosstally.runs import Run
 from crosstally.schemas import ALERT_FIELDS
 from crosstally.sources.outbox import Outbox
 from crosstally.sources.tables import read_table
@@ -22,7 +23,7 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "metric_events")
     messages = alerts.with_messages(alerts.build_alerts(issues.run_counts(reports)))
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
-    outbox.publish(messages, distinct_dates(reports))
+    outbox.publish(messages, [Run(day) for day in distinct_dates(reports)])
     return outbox.read()
 
 

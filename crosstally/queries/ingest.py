@@ -1,5 +1,7 @@
 """The daily job and its parts, over the table of raw lines laid out as a feed of files."""
 
+from datetime import UTC, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,11 @@ from crosstally.operators.alarms import VOLUME_ALARM
 from crosstally.operators.envelopes import RECORD_KEY
 from crosstally.plans import backfill, drills
 from crosstally.plans.alarm import evaluate_alarm
-from crosstally.plans.daily import DailyJob, ingest, run_daily
+from crosstally.plans.daily import DailyJob, run_daily
 from crosstally.plans.handler import AlertHandler, traced_alerts
+from crosstally.plans.recovery import replay_quarantine
+from crosstally.plans.requests import run_requests
+from crosstally.runs import Run
 from crosstally.schemas import ALL_SOURCES, REPORT_FIELDS
 from crosstally.sources.catalog import scratch_table
 from crosstally.sources.exports import export_report
@@ -17,8 +22,13 @@ from crosstally.sources.outbox import Outbox
 from crosstally.sources.raw import RawFeed
 from crosstally.sources.silver import RunStore
 from crosstally.sources.tables import read_table
-from crosstally.support.frames import count_side_by_side, distinct_dates, literal_frame
-from crosstally.support.scratch import scratch_folder
+from crosstally.support.frames import (
+    count_side_by_side,
+    distinct_dates,
+    join_null_safe,
+    literal_frame,
+)
+from crosstally.support.scratch import materialize, scratch_folder
 from crosstally.support.sizing import broadcast_if_small, spread
 
 
@@ -31,8 +41,8 @@ def scan_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert each day's malformed lines to its quarantine, clean the rest, and list the rejects."""
     feed = _landed_feed(spark, data_dir)
-    with ingest(feed, feed.days()) as (reports, _):
-        cleaning.clean(reports).write.parquet(scratch_folder(spark, "cleaned"))
+    with _scratch_job(feed).ingest([Run(day) for day in feed.days()]) as (cleaned, _):
+        cleaned.write.parquet(scratch_folder(spark, "cleaned"))
     return feed.read_quarantine()
 
 
@@ -113,9 +123,7 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytic route: raw folders to silver, to a registered table, to the health report."""
-    job = _scratch_job(_landed_feed(spark, data_dir))
-    backfill.run_backfill(job, job.feed.days())
-    with scratch_table(job.silver) as table:
+    with scratch_table(_backfilled(spark, data_dir).silver) as table:
         table.sync_partitions()
         report = health.rank_health(health.daily_health(table.read()))
         return export_report(report, scratch_folder(spark, "results"))
@@ -129,11 +137,11 @@ def raw_to_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _landed_feed(spark, data_dir)
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
     run_alerts = alerts.build_alerts(issues.run_counts(_reports(feed)))
-    outbox.publish(alerts.with_messages(run_alerts), feed.days())
+    due = {day: datetime.combine(day + timedelta(days=1), time(2), UTC) for day in feed.days()}
+    outbox.publish(alerts.with_messages(run_alerts), [Run(day, started_at=due[day]) for day in due])
 
     handler = AlertHandler(spark, scratch_folder(spark, "handler"))
-    next_night = F.expr("timestamp(execution_date) + INTERVAL 26 HOURS")
-    handler.handle(envelopes.wrap(outbox.read(), "prod", next_night))
+    handler.handle(envelopes.wrap(outbox.read_all(), "prod"))
 
     audit, points, notices = (handler.table(name).read() for name in ("audit", "points", "notices"))
     states = evaluate_alarm(points, scratch_folder(spark, "notifications"))
@@ -163,6 +171,73 @@ def run_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.request_outcomes(requests, read_table(spark, data_dir, "metric_events"))
 
 
+def rerun_alert_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every requested run from raw lines to the audit table; each with issues alerts once.
+
+    The last request that alerted is then retried, which must add nothing.
+    """
+    job = _scratch_job(_landed_feed(spark, data_dir))
+    handler = AlertHandler(spark, scratch_folder(spark, "handler"))
+
+    def carry_out(requests: DataFrame) -> list[int]:
+        reports, _ = run_requests(job, requests)
+        handler.handle(envelopes.wrap(job.outbox.read_all(), "prod"))
+        return [report.run_id for report in reports if report.issues_count]
+
+    requests = read_table(spark, data_dir, "run_requests")
+    if alerted := carry_out(requests):
+        carry_out(requests.where(F.col("request_id") == alerted[-1]))
+
+    sent = job.outbox.read_all().select(envelopes.envelope_id_of_run("prod"), "run_id")
+    audit = traced_alerts(*(handler.table(name).read() for name in ("audit", "points", "notices")))
+    return audit.join(sent, "envelope_id").select(
+        F.col("run_id").alias("request_id"),
+        "execution_date",
+        "source_system",
+        "issues_count",
+        "severity",
+        "handled_at",
+        "point_value",
+    )
+
+
+def silver_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every day, and list the further raw fields of the silver rows with their JSON types."""
+    return lines.further_values(_backfilled(spark, data_dir).silver.read())
+
+
+def epoch_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every day with JSON numbers read as epoch seconds, and check the silver rows."""
+    silver = _backfilled(spark, data_dir, epoch_times=True).silver.read()
+    return rules.check(silver).select(
+        "execution_date", *REPORT_FIELDS, "event_date", rules.broken_count().alias("broken_rules")
+    )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every day, recover the reports that came inside JSON arrays, and show what changed."""
+    job = _backfilled(spark, data_dir)
+    key, days = ["execution_date", "event_id"], job.feed.days()
+    report = F.struct("source_system", "metric_value", "event_ts")
+    before = materialize(job.silver.read().select(*key, report.alias("earlier")), "before")
+    rejected = materialize(job.feed.read_quarantine().select("execution_date"), "rejected")
+    replay_quarantine(job, days)
+
+    after = materialize(job.silver.read().select(*key, *REPORT_FIELDS[1:], "event_date"), "after")
+    counts = count_side_by_side(
+        ["execution_date"],
+        delivered=literal_frame(spark, "execution_date date", [*zip(days)]),
+        recovered_lines=rejected,
+        remaining_lines=job.feed.read_quarantine(),
+        rows_before=before,
+        rows_after=after,
+        changed_rows=join_null_safe(after, before, key).where(report != F.col("earlier")),
+        issues_after=rules.find_issues(after),
+    )
+    recovered = F.col("recovered_lines") - F.col("remaining_lines")
+    return counts.withColumn("recovered_lines", recovered).drop("delivered")
+
+
 def _landed_feed(spark: SparkSession, data_dir: str, *, latest_day_only: bool = False) -> RawFeed:
     raw_lines = read_table(spark, data_dir, "raw_lines")
     if latest_day_only:
@@ -176,9 +251,15 @@ def _reports(feed: RawFeed) -> DataFrame:
     return lines.accepted_reports(lines.parse_lines(feed.read_lines(feed.days())))
 
 
-def _scratch_job(feed: RawFeed) -> DailyJob:
+def _scratch_job(feed: RawFeed, **options) -> DailyJob:
     silver, outbox = scratch_folder(feed.spark, "silver"), scratch_folder(feed.spark, "outbox")
-    return DailyJob.from_paths(feed.spark, "backfill", feed.root, silver, outbox)
+    return DailyJob.from_paths(feed.spark, "backfill", feed.root, silver, outbox, **options)
+
+
+def _backfilled(spark: SparkSession, data_dir: str, **options) -> DailyJob:
+    job = _scratch_job(_landed_feed(spark, data_dir), **options)
+    backfill.run_backfill(job, job.feed.days())
+    return job
 
 
 def _run_latest_day(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -128,3 +128,102 @@ SELECT request_id, if(rows_read IS NULL, 'FAILED', 'SUCCEEDED') AS run_status,
        rows_read, silver_rows, issues_count, {severity("issues_count")} AS alert_severity
 FROM run_requests LEFT JOIN succeeded USING (request_id)
 """
+
+RERUN_ALERT_TRAIL = f"""
+WITH {FROM_LINES},
+winners AS (
+    SELECT request_id, date_arg, source_arg, requested_at, len({BROKEN_RULES}) AS broken
+    FROM run_requests JOIN typed ON date_arg = execution_date::VARCHAR
+    WHERE source_arg IN ('all', raw_source)
+    QUALIFY row_number() OVER (PARTITION BY request_id, event_id ORDER BY {NEWEST_FIRST}) = 1
+)
+SELECT request_id, date_arg AS execution_date, source_arg AS source_system,
+       sum(broken)::BIGINT AS issues_count, {severity("sum(broken)")} AS severity,
+       requested_at::TIMESTAMPTZ AS handled_at, sum(broken)::DOUBLE AS point_value
+FROM winners GROUP BY ALL HAVING sum(broken) > 0
+"""
+
+# Spark sorts the keys of a nested object; this does so for objects that nest no further.
+SILVER_EXTRA_FIELDS = f"""
+WITH {OBJECTS_AND_REJECTS},
+reports AS (
+    SELECT (execution_date, line_text) AS execution_date, line_text ->> 'event_id' AS event_id,
+           line_text ->> 'source_system' AS source_system,
+           line_text ->> 'metric_value' AS metric_value, line_text ->> 'event_ts' AS event_ts
+    FROM objects
+), {TYPED},
+winners AS (
+    SELECT execution_date[1] AS day, event_id, execution_date[2] AS line FROM typed
+    QUALIFY row_number() OVER (PARTITION BY day, event_id ORDER BY {NEWEST_FIRST}, line) = 1
+),
+fields AS (
+    SELECT day, event_id, field.key AS name, field.value,
+           CASE WHEN field.type = 'VARCHAR' THEN 'string'
+                WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(field.type) END AS json_type
+    FROM winners, json_each(line) AS field
+    WHERE field.key NOT IN ('event_id', 'source_system', 'metric_value', 'event_ts')
+    QUALIFY row_number() OVER (PARTITION BY day, event_id, field.key ORDER BY field.id DESC) = 1
+)
+SELECT day AS execution_date, event_id, name AS field_name, json_type,
+       CASE WHEN json_type = 'string' THEN value ->> '$' END AS text_value,
+       CASE WHEN json_type = 'number' THEN value::DOUBLE END AS number_value,
+       CASE WHEN json_type = 'boolean' THEN value::BOOLEAN END AS boolean_value,
+       CASE json_type WHEN 'array' THEN value WHEN 'object' THEN
+            to_json(map_from_entries(list_sort(map_entries(value::MAP(VARCHAR, JSON)))))
+       END::VARCHAR AS json_value
+FROM fields WHERE json_type <> 'null'
+"""
+
+EPOCH_FEED_INGEST = f"""
+WITH {OBJECTS_AND_REJECTS},
+reports AS (
+    SELECT execution_date, line_text ->> 'event_id' AS event_id,
+           line_text ->> 'source_system' AS source_system,
+           line_text ->> 'metric_value' AS metric_value, line_text ->> 'event_ts' AS written,
+           trunc(TRY_CAST(written AS DECIMAL(30, 12)) * 1000000) AS micros,
+           CASE WHEN json_type(line_text, 'event_ts') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN written
+                WHEN micros >= -62135596800000000 AND micros < 253402300800000000
+                THEN make_timestamp(micros::BIGINT)::VARCHAR END AS event_ts
+    FROM objects
+), {TYPED}, {CLEANED_AND_ISSUES}
+SELECT execution_date, event_id, source_system, metric_value, event_ts, event_date,
+       len(broken)::INT AS broken_rules
+FROM stored
+"""
+
+QUARANTINE_REPLAY = f"""
+WITH {FROM_LINES},
+judged AS (
+    SELECT *, CASE WHEN json_valid(line_text) THEN line_text -> '$[*]' END AS elements,
+           coalesce(list_distinct([json_type(e) FOR e IN elements]) = ['OBJECT'], false) AS usable
+    FROM rejects
+),
+all_objects AS (
+    SELECT execution_date, line_text FROM objects
+    UNION ALL SELECT execution_date, unnest(elements) FROM judged WHERE usable
+),
+replayed AS (
+    WITH objects AS (FROM all_objects), reports AS ({LINE_FIELDS}), {TYPED}, {CLEANED_AND_ISSUES}
+    FROM stored
+),
+facts AS (
+    SELECT execution_date, if(usable, 'recovered', 'remaining') AS fact FROM judged
+    UNION ALL SELECT execution_date, 'delivered' FROM raw_lines
+    UNION ALL SELECT execution_date, 'before' FROM stored
+    UNION ALL SELECT execution_date, 'after' FROM replayed
+    UNION ALL SELECT execution_date, 'issue' FROM replayed, unnest(broken)
+    UNION ALL SELECT a.execution_date, 'changed' FROM stored AS a JOIN replayed AS b
+        ON a.execution_date = b.execution_date AND a.event_id IS NOT DISTINCT FROM b.event_id
+        WHERE (a.source_system, a.metric_value, a.event_ts)
+            IS DISTINCT FROM (b.source_system, b.metric_value, b.event_ts)
+)
+SELECT execution_date, count(*) FILTER (fact = 'recovered') AS recovered_lines,
+       count(*) FILTER (fact = 'remaining') AS remaining_lines,
+       count(*) FILTER (fact = 'before') AS rows_before,
+       count(*) FILTER (fact = 'after') AS rows_after,
+       count(*) FILTER (fact = 'changed') AS changed_rows,
+       count(*) FILTER (fact = 'issue') AS issues_after
+FROM facts GROUP BY ALL
+"""

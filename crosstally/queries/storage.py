@@ -9,19 +9,22 @@ from crosstally.functions.fields import empty_as_null
 from crosstally.operators import cleaning, overwrites
 from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.upsert import MergedSilver
-from crosstally.schemas import REPORT_FIELDS
+from crosstally.schemas import DETAIL_COLUMNS, REPORT_FIELDS
+from crosstally.sources import parquet
 from crosstally.sources.catalog import scratch_table
+from crosstally.sources.compaction import TARGET_BYTES
 from crosstally.sources.silver import RunStore, SilverFolders, SilverStore
 from crosstally.sources.tables import read_table
 from crosstally.support.frames import count_side_by_side, distinct_dates, join_null_safe
 from crosstally.support.scratch import materialize, scratch_folder
+from crosstally.support.sizing import broadcast_if_small
 
 
 def scan_silver_day(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 10)) -> DataFrame:
     """Store silver in partition folders and read one day back, for all systems."""
     store = SilverStore(spark, scratch_folder(spark, "silver"))
     store.overwrite_partitions(read_table(spark, data_dir, "silver_metrics"))
-    return store.read_day(day)
+    return store.read_day(day).drop(*DETAIL_COLUMNS)
 
 
 def silver_catalog_sync(
@@ -91,9 +94,24 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = MergedSilver(spark, scratch_folder(spark, "merged"))
     merged.start(read_table(spark, data_dir, "silver_metrics"))
     merged.merge(cleaning.clean(read_table(spark, data_dir, "metric_events")))
+    merged.fold()
     return merged.read().select(*REPORT_FIELDS, "event_date", "execution_date")
 
 
+def silver_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Store silver as daily loads would, merge the small files, and count each partition's."""
+    store = SilverStore(spark, scratch_folder(spark, "silver"))
+    store.append_loads(read_table(spark, data_dir, "silver_metrics"))
+    before, after = store.compaction.run(target_bytes), store.compaction.file_counts()
+    rows = parquet.read_stored(spark, store.schema, store.root)
+    for name, counts in {"files_before": before, "files_after": after}.items():
+        counts = counts.select(*store.partition_by, F.col("files").alias(name))
+        rows = join_null_safe(rows, broadcast_if_small(counts), store.partition_by)
+    return store.restored(rows, "files_before", "files_after").drop(*DETAIL_COLUMNS)
+
+
 def incremental_health_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored health report up to date with all runs, and show whose status changed."""
     reports = read_table(spark, data_dir, "metric_events")

@@ -7,7 +7,7 @@ from crosstally.schemas import REPORT_FIELDS
 from crosstally.sources.tables import read_table
 from crosstally.streaming.alarms import AlarmWindowStream, LiveAlarm
 from crosstally.streaming.alerts import FirstDeliveryStream, HandlerStream
-from crosstally.streaming.replay import day_by_day, replay, replay_lines
+from crosstally.streaming.replay import replay, replay_lines
 from crosstally.streaming.reports import (
     DivergenceStream,
     HealthStream,
@@ -46,7 +46,6 @@ def stream_alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close periods ten minutes after their end, and notify once on each entry into alarm."""
     job = LiveAlarm(spark, scratch_folder(spark, "live-alarm"))
     replay(job, read_table(spark, data_dir, "metric_points"), F.unix_seconds("arrived_at"))
-    job.finish()
     return job.read()
 
 
@@ -60,14 +59,14 @@ def stream_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule violations as raw reports arrive, as an early warning before the nightly run."""
     job = IssueCountStream(spark, scratch_folder(spark, "issue-counts"))
-    replay(job, read_table(spark, data_dir, "metric_events"), day_by_day(*REPORT_FIELDS))
+    replay(job, read_table(spark, data_dir, "metric_events"), F.unix_date("execution_date"))
     return job.read()
 
 
 def stream_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile crm against erp as their reports arrive, keeping a list of open differences."""
     job = ReconciliationStream(spark, scratch_folder(spark, "reconciliation"))
-    replay(job, read_table(spark, data_dir, "metric_events"), day_by_day(*REPORT_FIELDS))
+    replay(job, read_table(spark, data_dir, "metric_events"), F.unix_date("execution_date"))
     return job.read()
 
 

@@ -12,16 +12,11 @@ ALERT_FIELDS = ("event", "execution_date", "source_system", "issues_count", "sev
 
 SILVER_PARTITIONS = ("source_system", "event_date")
 
-# The columns that a row has on its way to silver; no further raw field may share their names.
-RESERVED_COLUMNS = (
-    *REPORT_FIELDS,
-    "execution_date",
-    "event_date",
-    "processed_at",
-    "pipeline_version",
-    "raw_rows",
-    "verdicts",
-)
+# What a silver row keeps of its line: the source as it was spelled, and all keys but the four
+# report fields, each value with its own JSON type.
+FURTHER_FIELDS = "further_fields map<string, variant>"
+LINE_DETAILS = f"raw_source string, {FURTHER_FIELDS}"
+DETAIL_COLUMNS = ("raw_source", "further_fields")
 
 METRIC_EVENTS = """
     event_id string, source_system string, metric_value string, event_ts string,

@@ -14,8 +14,8 @@ from crosstally.support import files
 class AppendOnceTable:
     """Parquet rows in one folder per UTC day of ``time_column``, identified by ``keys``.
 
-    The first key should rise over time, as ids and timestamps do. The search for rows that are
-    already stored then skips the files outside the range of the new rows, and mostly finds none.
+    A key must always come with the same time. The search for rows that are already stored then
+    opens only the days of the new rows, and within those skips files by the first key's range.
     """
 
     spark: SparkSession
@@ -40,15 +40,22 @@ class AppendOnceTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return parquet.read_stored(self.spark, f"{self.schema}, day date", self.root).drop("day")
+        return self._read(files.existing(self.spark, [self.root]))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, day date"
+        return parquet.read_folders(self.spark, schema, self.root, folders).drop("day")
 
     def _stored_in_range_of(self, rows: DataFrame) -> DataFrame | None:
         if not files.exists(self.spark, self.root):
             return None
-        first_key = F.col(self.keys[0])
-        lowest, highest = rows.select(F.min(first_key), F.max(first_key)).first()
-        stored = self.read().where(first_key.between(lowest, highest))
-        return None if stored.isEmpty() else stored
+        first_key, day = F.col(self.keys[0]), F.to_date(self.time_column).cast("string")
+        days = F.collect_set(F.coalesce(day, F.lit("")))
+        lowest, highest, days = rows.select(F.min(first_key), F.max(first_key), days).first()
+        folders = [files.partition_folder(self.root, {"day": day}) for day in days]
+        if not (present := files.existing(self.spark, folders)):
+            return None
+        return self._read(present).where(first_key.between(lowest, highest))
 
 
 def gather_days(rows: DataFrame, time_column: str) -> DataFrame:

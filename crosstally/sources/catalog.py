@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from crosstally.sources.silver import SilverFolders
+from crosstally.sources.silver import SilverFolders, source_folder
 from crosstally.support import files
 from crosstally.support.frames import quoted
 from crosstally.support.scratch import scratch_folder
@@ -58,13 +58,13 @@ class SilverTable:
 
     def add_partitions_of(self, rows: DataFrame) -> None:
         """Make the partitions of some stored rows visible, such as those of the latest run."""
-        partitions = rows.select(*self.store.partition_by).distinct().collect()
+        partitions = rows.select(*self.store.partition_by).distinct().toLocalIterator()
         for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
             self._add([partition.asDict() for partition in some])
 
     def read(self) -> DataFrame:
         """The rows of the visible partitions."""
-        return self.store.spark.table(self.name)
+        return self.store.restored(self.store.spark.table(self.name))
 
     def _location(self, path: str) -> str:
         # The catalog would look for a relative path below its warehouse folder.
@@ -72,6 +72,7 @@ class SilverTable:
 
     def _add(self, partitions: Sequence[Mapping[str, str | date | None]]) -> None:
         def clause(values: Mapping[str, str | date | None]) -> str:
+            values = {**values, "source_system": source_folder(values["source_system"] or "")}
             assignments = (
                 f"{name} = {_text(str(values[name])) if values[name] else 'null'}"
                 for name in self.store.partition_by

@@ -2,33 +2,45 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crosstally.schemas import ALERT_FIELDS, ALL_SOURCES
+from crosstally.runs import Run
+from crosstally.schemas import ALERT_FIELDS
 from crosstally.sources import parquet
+from crosstally.support.frames import literal_frame
 
-MESSAGES = """
-    event string, execution_date string, source_system string, issues_count bigint,
-    severity string, subject string, message string
+_RUNS = "execution_date string, source_system string, run_id bigint, started_at timestamp"
+_ROWS = f"""
+    {_RUNS}, event string, issues_count bigint, severity string, subject string, message string
 """
-_RUN = ("execution_date", "source_system")
+_MESSAGE = (*ALERT_FIELDS, "subject", "message")
+_ARGUMENTS = ["execution_date", "source_system"]
 
 
 @dataclass(frozen=True)
 class Outbox:
-    """Messages below ``<root>/execution_date=<day>/source_system=<the run's source>/``."""
+    """A row per run below ``<root>/execution_date=<day>/run_id=<id>/``, with its message if any."""
 
     spark: SparkSession
     root: str
 
-    def publish(self, messages: DataFrame, days: Sequence[date], source: str = ALL_SOURCES) -> None:
-        """Make ``messages`` the output of these runs; a rerun without issues leaves none."""
-        owned = [{"execution_date": day.isoformat(), "source_system": source} for day in days]
-        parquet.replace_owned(messages, self.root, _RUN, owned)
+    def publish(self, messages: DataFrame, runs: Sequence[Run]) -> None:
+        """Store the messages of these runs, of different days. A retry replaces its own."""
+        stamps = [(str(run.execution_date), run.source, run.run_id, run.started_at) for run in runs]
+        rows = literal_frame(self.spark, _RUNS, stamps).join(messages, _ARGUMENTS, "left")
+        parquet.overwrite_partitions(rows, self.root, ["execution_date", "run_id"])
 
     def read(self) -> DataFrame:
-        """The current message of every run that has one."""
-        stored = parquet.read_stored(self.spark, MESSAGES, self.root)
-        return stored.select(*ALERT_FIELDS, "subject", "message")
+        """The current message per day and source. A rerun replaces it, or clears it if clean."""
+        latest = F.max_by(F.struct(*_MESSAGE), F.struct("started_at", "run_id")).alias("latest")
+        current = self._rows().groupBy(*_ARGUMENTS).agg(latest).select("latest.*")
+        return current.where("message IS NOT NULL")
+
+    def read_all(self) -> DataFrame:
+        """What has to be delivered: every run's message, with ``run_id`` and ``started_at``."""
+        return self._rows().where("message IS NOT NULL").select(*_MESSAGE, "run_id", "started_at")
+
+    def _rows(self) -> DataFrame:
+        return parquet.read_stored(self.spark, _ROWS, self.root)

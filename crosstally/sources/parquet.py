@@ -1,11 +1,18 @@
 """Reads and repeatable writes of partitioned Parquet folders."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from crosstally.session import side_by_side
 from crosstally.support import files
-from crosstally.support.frames import empty_frame
+from crosstally.support.frames import empty_frame, join_null_safe, literal_frame
+
+_ROWS_PER_TASK = 4_000_000
 
 
 def read_folders(spark: SparkSession, schema: str, root: str, folders: Sequence[str]) -> DataFrame:
@@ -34,9 +41,30 @@ def overwrite_partitions(rows: DataFrame, root: str, partition_by: Sequence[str]
     _overwriting(rows, "dynamic").partitionBy(*partition_by).parquet(root)
 
 
-def overwrite_folder(rows: DataFrame, folder: str) -> None:
+def overwrite_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Make ``rows``, even if there are none, the whole content of one folder."""
-    _overwriting(rows, "static").parquet(folder)
+    writer = _overwriting(rows, "static").partitionBy(*partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the last :func:`overwrite_folder` of this folder came to its end."""
+    return files.exists(spark, f"{folder}/_SUCCESS")
+
+
+def append_apart(rows: DataFrame, day: Column, root: str, partition_by: Sequence[str]) -> None:
+    """Append in one write, such that no file holds rows with different numbers of ``day``.
+
+    Each day gets tasks of its own, as many as its size calls for. The calendar bounds their list.
+    """
+    sizes = rows.groupBy(day).count().collect()
+    tasks = [ceil(size / _ROWS_PER_TASK) for _, size in sizes]
+    shares = [*zip((number for number, _ in sizes), tasks, accumulate(tasks, initial=0))]
+    plan = literal_frame(rows.sparkSession, "_day int, _tasks int, _first int", shares)
+    task = F.col("_first") + F.pmod(F.monotonically_increasing_id(), "_tasks").cast("int")
+    dealt = join_null_safe(rows.withColumn("_day", day), F.broadcast(plan), ["_day"])
+    apart = dealt.withColumn("_task", task).repartitionById(max(sum(tasks), 1), "_task")
+    apart.select(*rows.columns).write.parquet(root, "append", list(partition_by), "snappy")
 
 
 def replace_owned(
@@ -52,13 +80,25 @@ def replace_owned(
     partition that the new rows no longer fill, so such a partition is then written empty.
     """
     spark = rows.sparkSession
-    folders = [files.partition_folder(root, values) for values in owned]
-    earlier = files.data_files(spark, folders)
+    witnesses = {
+        partition: files.first_data_file(spark, partition)
+        for values in owned
+        for partition in _partitions(spark, root, values, partition_by)
+    }
     overwrite_partitions(rows, root, partition_by)
-    left_over = earlier and earlier & files.data_files(spark, folders)
-    no_rows = rows.limit(0).drop(*partition_by)
-    for partition in sorted({path.rpartition("/")[0] for path in left_over}):
-        overwrite_folder(no_rows, partition)
+    # A partition was not replaced if one of its earlier files is still there.
+    stale = [folder for folder, file in witnesses.items() if file and files.exists(spark, file)]
+    if stale:
+        no_rows = spark.range(0).limit(0).select().to(rows.drop(*partition_by).schema.toNullable())
+        side_by_side(spark, partial(overwrite_folder, no_rows), stale)
+
+
+def _partitions(
+    spark: SparkSession, root: str, leading: Mapping[str, object], partition_by: Sequence[str]
+) -> list[str]:
+    """The existing partition folders that have these leading values."""
+    below = "/".join(f"{name}=*" for name in partition_by[len(leading) :])
+    return files.find(spark, files.partition_folder(root, leading), below)
 
 
 def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:

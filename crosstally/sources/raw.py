@@ -12,7 +12,7 @@ from crosstally.sources import parquet
 from crosstally.sources.tables import BATCH_BYTES, stream_reader
 from crosstally.support import files
 from crosstally.support.frames import empty_frame
-from crosstally.support.scratch import materialize
+from crosstally.support.scratch import workspace
 
 QUARANTINE = "execution_date date, line_text string, reason string"
 
@@ -68,28 +68,34 @@ class RawFeed:
     def quarantine(self, rejects: DataFrame, days: Sequence[date]) -> dict[date, int]:
         """Store these days' rejected lines in place of earlier ones, and count them per day.
 
-        One write cannot fill folders that are named by a bare date. The rejects of several days
-        are therefore gathered in a single pass, and only each day's own share is copied.
-        ``rejects`` is read twice, so it should come from a cache.
+        One write cannot fill folders that are named by a bare date. ``rejects`` is therefore read
+        once, into a small table sorted by day, from which each day's share is copied and counted.
         """
-        gathered = parquet.by_folder(rejects, _DAY)
-        if len(days) > 1:
-            gathered = materialize(gathered, "rejects", _DAY)
+        with workspace(self.spark, "rejects") as keep:
+            gathered = keep(parquet.by_folder(rejects, _DAY).sortWithinPartitions(*_DAY))
 
-        def store(day: date) -> None:
-            own = gathered.where(F.col("execution_date") == day)
-            parquet.overwrite_folder(own, f"{self.root}/_quarantine/{day.isoformat()}")
+            def store(day: date) -> None:
+                own = gathered.where(F.col("execution_date") == day)
+                parquet.overwrite_folder(own, self._quarantine_of(day))
 
-        side_by_side(self.spark, store, days)
-        return dict.fromkeys(days, 0) | dict(rejects.groupBy(*_DAY).count().collect())
+            side_by_side(self.spark, store, days)
+            return dict.fromkeys(days, 0) | dict(gathered.groupBy(*_DAY).count().collect())
 
-    def read_quarantine(self) -> DataFrame:
-        """The rejected lines of all days."""
+    def quarantined_days(self) -> list[date]:
+        """The days that have a quarantine folder, in order."""
         folders = files.find(self.spark, self.root, f"_quarantine/{files.DAY_PATTERN}")
-        if not folders:
+        return [date.fromisoformat(folder.rpartition("/")[2]) for folder in folders]
+
+    def read_quarantine(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The rejected lines of these days, or of all."""
+        days = self.quarantined_days() if days is None else days
+        if not (folders := files.existing(self.spark, [*map(self._quarantine_of, days)])):
             return empty_frame(self.spark, QUARANTINE)
         return self.spark.read.schema(QUARANTINE).parquet(*map(files.literal, folders))
 
+    def _quarantine_of(self, day: date) -> str:
+        return f"{self.root}/_quarantine/{day.isoformat()}"
+
     def _folders(self, days: Sequence[date]) -> dict[date, str]:
         folders = {day: files.partition_folder(self.root, {"event_date": day}) for day in days}
         if missing := [path for path in folders.values() if not files.exists(self.spark, path)]:

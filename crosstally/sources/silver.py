@@ -4,54 +4,74 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.schemas import ALL_SOURCES, SILVER, SILVER_PARTITIONS
+from crosstally.runs import Run, run_source
+from crosstally.schemas import ALL_SOURCES, LINE_DETAILS, SILVER, SILVER_PARTITIONS
 from crosstally.sources import parquet
+from crosstally.sources.compaction import Compaction
 from crosstally.support import files
-from crosstally.support.frames import text_columns
+
+# A folder's name has room for 255 bytes, and escaping can triple those of a source. A longer source
+# goes to a folder that is named by its hash, and is kept in the column ``long_source``.
+_LONGEST_PLAIN_SOURCE = 80
+_HASHED = "SHA256-"
 
 
 @dataclass(frozen=True)
 class SilverFolders(ABC):
-    """What both silver layouts share. ``extra_fields`` are further raw keys, kept as text."""
+    """What both silver layouts share."""
 
     spark: SparkSession
     root: str
-    extra_fields: Sequence[str] = ()
 
-    base_schema: ClassVar[str] = SILVER
+    schema: ClassVar[str] = f"{SILVER}, {LINE_DETAILS}, long_source string"
     partition_by: ClassVar[tuple[str, ...]] = SILVER_PARTITIONS
 
-    @property
-    def schema(self) -> str:
-        """The stored columns, as DDL."""
-        return ", ".join([self.base_schema, *text_columns(self.extra_fields)])
-
     @abstractmethod
+    def replace(self, rows: DataFrame, runs: Sequence[Run], *, any_spelling: bool) -> None:
+        """Store the rows of these runs, of different days, in place of their earlier rows."""
+
     def replace_runs(
         self, rows: DataFrame, days: Sequence[date], source: str = ALL_SOURCES
     ) -> None:
-        """Store the rows of these runs, for all systems or one, in place of their earlier rows."""
+        """Replace the rows of these days, for all systems or for one in all its spellings."""
+        self.replace(rows, [Run(day, source) for day in days], any_spelling=True)
 
     def read(self) -> DataFrame:
         """All stored rows. An empty source reads back as null."""
-        return parquet.read_stored(self.spark, self.schema, self.root)
+        return self._read(files.existing(self.spark, [self.root]))
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one event date; the folders of other dates are not even listed."""
         above = [f"{name}=*" for name in self.partition_by[:-1]]
         pattern = "/".join([*above, f"event_date={day.isoformat()}"])
-        folders = files.find(self.spark, self.root, pattern)
-        rows = parquet.read_folders(self.spark, self.schema, self.root, folders)
+        rows = self._read(files.find(self.spark, self.root, pattern))
         return rows.where(F.col("event_date") == day)
 
+    def restored(self, stored: DataFrame, *others: str) -> DataFrame:
+        """Stored rows with each source under its own name again, and the ``others`` columns."""
+        named = stored.withColumn("source_system", F.coalesce("long_source", "source_system"))
+        return named.select(*StructType.fromDDL(self.schema).names, *others).drop("long_source")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self.restored(parquet.read_folders(self.spark, self.schema, self.root, folders))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        source = F.col("source_system")
+        is_long = F.octet_length(source) > _LONGEST_PLAIN_SOURCE
+        is_unfit = is_long | source.contains("\0") | (source == files.NULL_FOLDER)
+        folder = F.when(is_unfit, F.concat(F.lit(_HASHED), F.sha2(source, 256))).otherwise(source)
+        placed = {"long_source": F.when(is_unfit, source), "source_system": folder}
+        return rows.withColumns(placed).to(StructType.fromDDL(self.schema))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return parquet.by_folder(rows.to(StructType.fromDDL(self.schema)), self.partition_by)
+        return parquet.by_folder(self._as_stored(rows), self.partition_by)
 
 
 class SilverStore(SilverFolders):
@@ -63,14 +83,24 @@ class SilverStore(SilverFolders):
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave all other files alone."""
+        self.compaction.resume()
         parquet.overwrite_partitions(self._laid_out(rows), self.root, self.partition_by)
 
-    def replace_runs(
-        self, rows: DataFrame, days: Sequence[date], source: str = ALL_SOURCES
-    ) -> None:
+    def replace(self, rows: DataFrame, runs: Sequence[Run], *, any_spelling: bool) -> None:
         """Replace the partitions of ``rows``, as the folders do not tell which run wrote them."""
         self.overwrite_partitions(rows)
 
+    def append_loads(self, rows: DataFrame) -> None:
+        """Add rows. Each load, a UTC day of ``processed_at``, gets files of its own."""
+        self.compaction.resume()
+        load = F.unix_date(F.to_date("processed_at"))
+        parquet.append_apart(self._as_stored(rows), load, self.root, self.partition_by)
+
+    @property
+    def compaction(self) -> Compaction:
+        """The job that merges the small files which many loads leave."""
+        return Compaction(self.spark, self.root, self.schema, self.partition_by)
+
 
 class RunStore(SilverFolders):
     """Silver with one ``execution_date=*`` folder per run, each partitioned by source and date.
@@ -78,23 +108,46 @@ class RunStore(SilverFolders):
     A run owns its folder, so its late and undated rows cannot displace those of another run.
     """
 
-    base_schema = f"{SILVER}, execution_date date"
+    schema = f"{SILVER}, execution_date date, {LINE_DETAILS}, long_source string"
     partition_by = ("execution_date", *SILVER_PARTITIONS)
 
-    def replace_runs(
-        self, rows: DataFrame, days: Sequence[date], source: str = ALL_SOURCES
-    ) -> None:
-        """Make ``rows`` all that is stored for these runs, or for one system within them."""
-        scope = {} if source == ALL_SOURCES else {"source_system": source.strip(" ").lower()}
-        owned = [{"execution_date": day, **scope} for day in days]
+    def replace(self, rows: DataFrame, runs: Sequence[Run], *, any_spelling: bool) -> None:
+        """Replace what each run selects: its whole day, or one system within it.
+
+        The spellings of a system share a folder. Unless ``any_spelling`` is set, the rows that were
+        reported under another spelling than the run's stay in it.
+        """
+        owned = [_folder_of(run) for run in runs]
+        shared = [files.partition_folder(self.root, scope) for scope in owned if len(scope) > 1]
+        if not any_spelling and (present := files.existing(self.spark, shared)):
+            is_selected = F.coalesce("raw_source", "source_system").eqNullSafe(run_source(runs))
+            others = self._read(present).where(~is_selected)
+            rows = rows.unionByName(others, allowMissingColumns=True)
         parquet.replace_owned(self._laid_out(rows), self.root, self.partition_by, owned)
 
     def run_days(self) -> list[date]:
         """The days of the runs that have stored rows, in order."""
         return files.partition_days(self.spark, self.root, "execution_date")
 
+    def run_folders(self, days: Sequence[date]) -> list[str]:
+        """The folders that exist for these days."""
+        folders = [files.partition_folder(self.root, {"execution_date": day}) for day in set(days)]
+        return files.existing(self.spark, folders)
+
     def read_runs(self, days: Sequence[date]) -> DataFrame:
         """The rows that these runs stored; the folders of other runs are not even listed."""
-        folders = [files.partition_folder(self.root, {"execution_date": day}) for day in set(days)]
-        present = files.existing(self.spark, folders)
-        return parquet.read_folders(self.spark, self.schema, self.root, present)
+        return self._read(self.run_folders(days))
+
+
+def source_folder(source: str) -> str:
+    """The partition value under which a source is stored."""
+    is_long = len(source.encode()) > _LONGEST_PLAIN_SOURCE
+    is_unfit = is_long or "\0" in source or source == files.NULL_FOLDER
+    return _HASHED + sha256(source.encode()).hexdigest() if is_unfit else source
+
+
+def _folder_of(run: Run) -> dict[str, object]:
+    if run.source == ALL_SOURCES:
+        return {"execution_date": run.execution_date}
+    name = source_folder(run.source.strip(" ").lower())
+    return {"execution_date": run.execution_date, "source_system": name}

@@ -16,7 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_reader(
-    spark: SparkSession, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, schema: StructType | str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataStreamReader:
-    """A reader of files as they land, which works off a backlog ``batch_bytes`` at a time."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    """A reader of files as they land, which takes a backlog ``batch_bytes`` at a time, or whole."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

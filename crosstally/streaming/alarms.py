@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.operators import alarms
 from crosstally.operators.alarms import NAMESPACE_PERIOD, VOLUME_ALARM, Alarm
 from crosstally.plans.alarm import NOTIFICATIONS
+from crosstally.schemas import METRIC_POINTS
 from crosstally.streaming.job import StreamJob
 from crosstally.streaming.reports import LiveReport
 from crosstally.streaming.tables import BatchTable
@@ -40,26 +41,22 @@ class LiveAlarm(StreamJob):
     watermark on ``point_ts``, which one point dated in the future would push past every open
     period. Each batch hands the next a table of the open periods and the few before them, so the
     state does not grow as the stream runs.
+
+    A point that misses its period, by its own arrival time or because its file landed after later
+    ones, is kept in ``late_points``.
     """
 
-    needs_order = True
+    arrival = "arrived_at"
 
     def __init__(self, spark: SparkSession, root: str, alarm: Alarm = VOLUME_ALARM) -> None:
         super().__init__(spark, root)
         self.alarm = alarm
-        self.periods = BatchTable(spark, f"{root}/periods", _PERIODS)
+        self.periods = BatchTable(spark, f"{root}/periods", _PERIODS, compacts=False)
         self.notifications = BatchTable(spark, f"{root}/notifications", NOTIFICATIONS)
+        self.late_points = BatchTable(spark, f"{root}/late_points", METRIC_POINTS)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        period = self.alarm.period()
-        counts = self.alarm.watches() & (F.col("arrived_at") <= self.alarm.deadline_of(period))
-        # A point that does not count still moves the clock, under a null period.
-        return stream.select(
-            "metric_namespace",
-            F.when(counts, period).alias("period"),
-            F.when(counts, F.col("point_value")).alias("issues_sum"),
-            F.col("arrived_at").alias("last_arrival"),
-        )
+        return stream.withColumn("period", F.when(self.alarm.watches(), self.alarm.period()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         period = F.col("period")
@@ -67,9 +64,18 @@ class LiveAlarm(StreamJob):
         clock_before = _clock(earlier)
         was_open = ~self._closed(period, clock_before)
         still_needed = ~self._closed(period + self.alarm.evaluation_periods, clock_before)
+        counts = was_open & (F.col("arrived_at") <= self.alarm.deadline_of(period))
+        self.late_points.write(batch.where(~counts).drop(period).hint("rebalance"), batch_id)
+        # A point that does not count still moves the clock, under a null period.
+        arrived = batch.select(
+            "metric_namespace",
+            F.when(counts, period).alias("period"),
+            F.when(counts, F.col("point_value")).alias("issues_sum"),
+            F.col("arrived_at").alias("last_arrival"),
+        )
         self.periods.write(
             earlier.where(still_needed)
-            .unionByName(batch.where(was_open))
+            .unionByName(arrived)
             .groupBy(*NAMESPACE_PERIOD)
             .agg(
                 F.sum("issues_sum").alias("issues_sum"),
@@ -86,7 +92,7 @@ class LiveAlarm(StreamJob):
         Their notifications take the place of the next batch. Should the stream go on after all,
         that batch replaces them, and they are given when their periods really close.
         """
-        for last in self.periods.batch_ids()[-1:]:
+        for last in self.periods.latest_batch_ids()[-1:]:
             sums = self.periods.read_batches([last])
             self._notify(sums, ~self._closed(F.col("period"), _clock(sums)), last + 1)
 

@@ -18,6 +18,8 @@ FIRST_DELIVERIES = """
     received_at timestamp, source_system string, issues_count bigint, severity string
 """
 
+_RECORDS_PER_FILE = 250_000
+
 
 class HandlerStream(StreamJob):
     """The alert handler on envelopes as they arrive. It has no state and sends nothing."""
@@ -31,15 +33,14 @@ class HandlerStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as records:
-            outputs = outputs_of(records, self.on_chat)
+            # Counting fills the cache on all cores, from which few tasks then write few files.
+            writers = records.count() // _RECORDS_PER_FILE + 1
+            outputs = outputs_of(records.coalesce(writers), self.on_chat)
 
             def write(name: str) -> None:
                 self.table(name).write(outputs[name], batch_id)
 
-            # The first write fills the cache that the others read.
-            first, *others = outputs
-            write(first)
-            side_by_side(batch.sparkSession, write, others)
+            side_by_side(batch.sparkSession, write, outputs)
 
     def table(self, name: str) -> BatchTable:
         """One of ``audit``, ``points``, ``notices`` and ``rejects``."""
@@ -58,7 +59,7 @@ class FirstDeliveryStream(StreamJob):
     """
 
     state = State.LARGE
-    needs_order = True
+    arrival = "received_at"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)

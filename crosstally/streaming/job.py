@@ -37,8 +37,8 @@ class StreamJob(ABC):
     # A job with a state is an aggregation, of which each batch holds the changed rows.
     state = State.NONE
 
-    # Whether no row may come in an earlier batch than one that arrived before it.
-    needs_order = False
+    # The column of the arrival time, if no row may come in a batch before an earlier arrival's.
+    arrival: str | None = None
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
@@ -56,6 +56,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def finish(self) -> None:
+        """Settle what was waiting for further input, once the stream has ended."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or until no input is waiting."""
         writer = (
@@ -68,9 +71,9 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, self._state_settings()):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process the input that is waiting, then stop."""
-        query = self.start(stream)
+    def catch_up(self, stream: DataFrame, every: str | None = None) -> None:
+        """Process the input that is waiting, then stop; with an interval, keep doing so."""
+        query = self.start(stream, every)
         try:
             query.awaitTermination()
         finally:

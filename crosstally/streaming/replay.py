@@ -4,58 +4,41 @@ The table is cut into deliveries of about equal size, in order of arrival. After
 landed the job is started from its checkpoint, processes it and is stopped again.
 """
 
-import sys
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.sources.raw import RawFeed, as_file_lines
-from crosstally.sources.tables import BATCH_BYTES, stream_reader
+from crosstally.streaming.arrivals import follow, landings, numbered
 from crosstally.streaming.job import StreamJob
-from crosstally.support import files
 from crosstally.support.scratch import scratch_folder
 
 DELIVERIES = 3
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> None:
-    """Stream ``rows`` as Parquet files. Rows equal in the number ``arrival`` come together."""
+    """Stream ``rows`` as Parquet files in the order of the whole number ``arrival``, and finish.
+
+    Rows that are equal in it come together only for a job that needs their order.
+    """
     spark = job.spark
     staged, inbox = scratch_folder(spark, "staged"), scratch_folder(spark, "inbox")
-    _numbered(rows, arrival, deliveries).write.partitionBy("delivery").parquet(staged)
-    # The files of a delivery are in no order, so a job that needs one takes them as one batch.
-    batch_bytes = sys.maxsize if job.needs_order else BATCH_BYTES
-    reader = stream_reader(spark, rows.schema, batch_bytes).option("recursiveFileLookup", True)
-    for _ in _landings(spark, staged, inbox):
-        job.catch_up(reader.parquet(inbox))
+    order = arrival if job.arrival else _with_ties_broken(arrival)
+    numbered(rows, order, deliveries).write.partitionBy("delivery").parquet(staged)
+    for _ in landings(spark, staged, inbox):
+        follow(job, f"{inbox}/*", rows.schema)
+    job.finish()
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Stream a table of raw lines as JSON Lines files in day folders."""
+    """Stream a table of raw lines as JSON Lines files in day folders, and finish."""
     spark = job.spark
     staged, inbox = scratch_folder(spark, "staged"), scratch_folder(spark, "inbox")
-    numbered = _numbered(lines, day_by_day("file_name", "line_no"), deliveries)
-    as_file_lines(numbered, "delivery").write.partitionBy("delivery", "event_date").text(staged)
-    for _ in _landings(spark, staged, inbox):
+    cut = numbered(lines, _with_ties_broken(F.unix_date("execution_date")), deliveries)
+    as_file_lines(cut, "delivery").write.partitionBy("delivery", "event_date").text(staged)
+    for _ in landings(spark, staged, inbox):
         job.catch_up(RawFeed(spark, inbox).stream_lines())
+    job.finish()
 
 
-def day_by_day(*identity: str) -> Column:
-    """An order of arrival for rows that only know their run; a delivery may end within a day."""
-    return F.unix_date("execution_date") + F.hash(*identity) / 2**32
-
-
-def _numbered(rows: DataFrame, arrival: Column, deliveries: int) -> DataFrame:
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    number = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return rows.withColumn("delivery", F.zeroifnull(number))
-
-
-def _landings(spark: SparkSession, staged: str, inbox: str) -> Iterator[int]:
-    """Move the staged deliveries into the inbox one by one, pausing after each."""
-    numbers = (int(path.rpartition("=")[2]) for path in files.find(spark, staged, "delivery=*"))
-    for number in sorted(numbers):
-        files.move(spark, f"{staged}/delivery={number}", f"{inbox}/delivery={number}")
-        yield number
+def _with_ties_broken(arrival: Column) -> Column:
+    return arrival + F.hash("*") / 2**32

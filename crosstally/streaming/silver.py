@@ -1,61 +1,48 @@
 """Keeping silver current as raw lines land."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crosstally.operators import cleaning, lines
-from crosstally.sources import parquet
+from crosstally.operators import lines
+from crosstally.plans.upsert import AmendedRuns
 from crosstally.sources.raw import QUARANTINE
 from crosstally.sources.silver import RunStore
 from crosstally.streaming.job import StreamJob
 from crosstally.streaming.tables import BatchTable
-from crosstally.support import files
-from crosstally.support.frames import cached, distinct_dates
-
-_VERSIONS = """
-    event_id string, source_system string, metric_value double, event_ts timestamp,
-    execution_date date, batch_id bigint
-"""
-_PARTITIONS = ("execution_date", "batch_id")
+from crosstally.support.frames import cached
 
 
 class SilverStream(StreamJob):
     """Merges each batch of lines into a silver store of the kind that the daily job writes.
 
-    A batch's newest versions are stored first, with the raw source that breaks ties. They are
-    merged with the earlier ones of the same days, and the winners replace those days in silver.
-    Silver is never its own input, so a failure in the middle of a write loses nothing. Other days
-    are not even listed, but a touched day is rewritten, so choose a long trigger interval.
+    A batch writes only its own newest versions. They are folded into the store's folders whenever
+    they have about doubled their days, so a day costs a few rewrites however many batches bring it.
+    :meth:`read` always includes them; the folders alone are complete after :meth:`finish`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, silver_path: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        silver_path: str | None = None,
+        *,
+        epoch_times: bool = False,
+    ) -> None:
         super().__init__(spark, root)
-        self.silver = RunStore(spark, silver_path or f"{root}/silver")
+        self.epoch_times = epoch_times
+        self.silver = AmendedRuns(RunStore(spark, silver_path or f"{root}/silver"))
         self.quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return lines.parse_lines(stream)
+        return lines.parse_lines(stream, epoch_times=self.epoch_times)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
-            self.quarantine.write(lines.rejected_lines(parsed), batch_id)
-            reports = lines.accepted_reports(parsed)
-            self._add_versions(cleaning.keep_latest(cleaning.cast_types(reports)), batch_id)
-            days = distinct_dates(reports)
-        if days:
-            self.silver.replace_runs(cleaning.clean(self._versions_of(days)), days)
+        with cached(lines.latest_lines(batch)) as latest:
+            self.quarantine.write(lines.rejected_lines(latest).hint("rebalance"), batch_id)
+            self.silver.add(lines.silver_rows(latest))
+
+    def finish(self) -> None:
+        """Fold the versions that are still pending into the store's folders."""
+        self.silver.fold()
 
     def read(self) -> DataFrame:
         return self.silver.read()
-
-    def _add_versions(self, versions: DataFrame, batch_id: int) -> None:
-        rows = parquet.by_folder(versions.withColumn("batch_id", F.lit(batch_id)), _PARTITIONS)
-        parquet.overwrite_partitions(rows, f"{self.root}/versions", _PARTITIONS)
-
-    def _versions_of(self, days: Sequence[date]) -> DataFrame:
-        root = f"{self.root}/versions"
-        folders = [files.partition_folder(root, {"execution_date": day}) for day in days]
-        return parquet.read_folders(self.spark, _VERSIONS, root, folders).drop("batch_id")

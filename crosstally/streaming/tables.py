@@ -12,34 +12,61 @@ from crosstally.support import files
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table. A repeated batch replaces its own folder, and so adds nothing."""
+    """An append-only table. A repeated batch replaces its own folder, and so adds nothing.
+
+    Batches lie in ``span=<n>/batch_id=<id>``, ``span`` of them together. If the table ``compacts``,
+    a finished span is copied into few files. Readers then take those without listing its batches,
+    whose folders can be expired.
+    """
 
     spark: SparkSession
     root: str
     schema: str
+    span: int = 100
+    compacts: bool = True
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, and mark them as complete."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_id), mode="overwrite")
-
-    def batch_ids(self) -> list[int]:
-        """The batches that were written completely, in order."""
-        markers = files.find(self.spark, self.root, "batch_id=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+        if self.compacts and batch_id > 0 and batch_id % self.span == 0:
+            finished = batch_id // self.span - 1
+            whole = self.read_batches(self._batch_ids_in(finished)).drop("batch_id")
+            parquet.overwrite_folder(whole.hint("rebalance"), self._compacted(finished))
+        parquet.overwrite_folder(rows, self._folder(batch_id))
+
+    def latest_batch_ids(self, before: int | None = None) -> list[int]:
+        """The complete batches of the last span that has any, or any before a batch, in order."""
+        for span in reversed(self._numbers("span=*")):
+            if found := [n for n in self._batch_ids_in(span) if before is None or n < before]:
+                return found
+        return []
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their ``batch_id``."""
         folders = [self._folder(batch_id) for batch_id in batch_ids]
-        schema = f"{self.schema}, batch_id bigint"
-        return parquet.read_folders(self.spark, schema, self.root, folders)
+        schema = f"{self.schema}, span bigint, batch_id bigint"
+        return parquet.read_folders(self.spark, schema, self.root, folders).drop("span")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_batches(self.batch_ids()).drop("batch_id")
+        compacted = self._numbers("compacted=*/_SUCCESS")
+        others = sorted({*self._numbers("span=*")} - {*compacted})
+        recent = self.read_batches([n for span in others for n in self._batch_ids_in(span)])
+        folders = [self._compacted(span) for span in compacted]
+        earlier = parquet.read_folders(self.spark, self.schema, self.root, folders)
+        return earlier.drop("compacted").unionByName(recent.drop("batch_id"))
+
+    def _batch_ids_in(self, span: int) -> list[int]:
+        return self._numbers(f"span={span}/batch_id=*/_SUCCESS")
+
+    def _numbers(self, pattern: str) -> list[int]:
+        paths = files.find(self.spark, self.root, pattern)
+        return sorted(int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in paths)
+
+    def _compacted(self, span: int) -> str:
+        return f"{self.root}/compacted={span}"
 
     def _folder(self, batch_id: int) -> str:
-        return files.partition_folder(self.root, {"batch_id": batch_id})
+        return f"{self.root}/span={batch_id // self.span}/batch_id={batch_id}"
 
 
 @dataclass(frozen=True)
@@ -60,7 +87,7 @@ class KeyedTable:
     def update(self, changes: DataFrame, batch_id: int, withdrawn: Column | None = None) -> None:
         """Store one batch's changed rows, one per key; where ``withdrawn`` holds, the key goes."""
         rows = changes.withColumn("withdrawn", F.lit(False) if withdrawn is None else withdrawn)
-        if batch_id > 0 and self._is_snapshot(batch_id):
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
             history = self._history(before=batch_id)
             history = history.unionByName(rows.withColumn("batch_id", F.lit(batch_id)))
             rows = self._newest(history).withColumn("withdrawn", F.lit(False))
@@ -71,9 +98,7 @@ class KeyedTable:
         return self._newest(self._history(before))
 
     def _history(self, before: int | None) -> DataFrame:
-        batch_ids = [n for n in self._batches().batch_ids() if before is None or n < before]
-        snapshot = max(filter(self._is_snapshot, batch_ids), default=0)
-        return self._batches().read_batches([n for n in batch_ids if n >= snapshot])
+        return self._batches().read_batches(self._batches().latest_batch_ids(before))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         columns = history.drop("batch_id", "withdrawn").columns
@@ -86,8 +111,6 @@ class KeyedTable:
             .select(*columns)
         )
 
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id % self.snapshot_every == 0
-
     def _batches(self) -> BatchTable:
-        return BatchTable(self.spark, self.root, f"{self.schema}, withdrawn boolean")
+        schema = f"{self.schema}, withdrawn boolean"
+        return BatchTable(self.spark, self.root, schema, self.snapshot_every, compacts=False)

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,12 +50,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def data_files(spark: SparkSession, folders: Sequence[str]) -> set[str]:
-    """The files that a reader would find anywhere below these folders, which need not exist."""
-    if not (present := existing(spark, folders)):
-        return set()
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return {unquote(uri) for uri in listing.load([*map(literal, present)]).inputFiles()}
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """Any one file that a reader would find in a folder."""
+    file_system, location = resolve(spark, folder)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        if not (name := listing.next().getPath().getName()).startswith(("_", ".")):
+            return f"{folder}/{name}"
+    return None
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:

@@ -17,11 +17,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text_columns(names: Sequence[str]) -> list[str]:
-    """DDL declarations of string columns."""
-    return [f"{quoted(name)} string" for name in names]
-
-
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return spark.range(0).limit(0).select().to(StructType.fromDDL(schema))

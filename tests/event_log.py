@@ -20,10 +20,11 @@ _PATIENCE_SECONDS = 120
 
 @dataclass
 class Activity:
-    """The plan nodes of some queries, their failed tasks, and the shuffled rows of each task."""
+    """The plan nodes of some queries, their failed tasks and written rows, and rows per task."""
 
     nodes: list[str] = field(default_factory=list)
     failed_tasks: int = 0
+    rows_written: int = 0
     rows_by_stage: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def note(self, event: dict) -> None:
@@ -33,6 +34,7 @@ class Activity:
             if event["Task End Reason"]["Reason"] == "Success":
                 shuffled = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 self.rows_by_stage[event["Stage ID"]].append(shuffled)
+                self.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
             else:
                 self.failed_tasks += 1
 

@@ -36,7 +36,8 @@ def test_a_published_message_comes_back_unchanged_from_its_envelope(spark):
     assert json.loads(body) == dict(zip(schemas.ALERT_FIELDS, alert))
     assert str(2**40) in subject and "2025-05-01" in subject
 
-    received = envelopes.parse(envelopes.wrap(outgoing, "prod", F.lit(at("02:00"))))
+    stamped = outgoing.withColumns({"run_id": F.lit(1), "started_at": F.lit(at("02:00"))})
+    received = envelopes.parse(envelopes.wrap(stamped, "prod"))
     assert_rows(envelopes.accepted(received).select(*schemas.ALERT_FIELDS), [alert])
 
 

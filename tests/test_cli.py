@@ -8,11 +8,13 @@ from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.quality_gate import QualityGate
 from crosstally.plans.upsert import MergedSilver
 from crosstally.sources.silver import SilverStore
-from crosstally.streaming.alarms import AlarmWindowStream
+from crosstally.streaming.alarms import AlarmWindowStream, LiveAlarm
+from crosstally.streaming.alerts import FirstDeliveryStream
 from crosstally.streaming.silver import SilverStream
 from tests.compare import assert_rows
 from tests.lake import FIRST_DAY, Lake, line
-from tests.rows import day, point, points, silver, stored, table
+from tests.messages import envelope, envelopes_of, message, record
+from tests.rows import at, day, point, points, silver, stored, table
 
 FOLDERS = "--raw @/raw --silver @/silver --alerts @/alerts"
 
@@ -35,7 +37,7 @@ def run(spark, root):
     lake.deliver(1, *FIRST_DAY)
     lake.deliver(2, line("d", "crm", 60, **{"tax.rate": 19}))
     run_command(f"daily {FOLDERS} --date 2025-05-01")
-    run_command(f"backfill {FOLDERS} --first 2025-05-02 --all-fields")
+    run_command(f"backfill {FOLDERS} --first 2025-05-02")
     return run_command
 
 
@@ -45,9 +47,36 @@ def test_a_registered_table_shows_the_runs_that_were_synced(spark, run):
         assert spark.table("from_command_line.silver_metrics").count() == visible
 
 
-def test_further_fields_reach_silver_on_request(spark, run, root):
-    second_run = spark.read.parquet(f"{root}/silver/execution_date=2025-05-02")
-    assert_rows(second_run.select("`tax.rate`"), [("19",)])
+def test_further_fields_reach_every_table_and_the_rules(spark, run, root):
+    catalog = [("TAX", "team", "WARNING", "further_fields['tax.rate']::int = 19", "taxed")]
+    table(spark, schemas.VALIDATION_RULES, catalog).write.parquet(f"{root}/tax/rules")
+    run("merge --silver @/silver --into @/tax/merged --fold")
+    run("publish --silver @/silver --rules @/tax/rules --into @/tax/gate")
+    run("stream silver --input @/raw --state @/tax/live --finish")
+    run("register --silver @/silver --database with_tax")
+    for rows in (
+        MergedSilver(spark, f"{root}/tax/merged").read().where("event_id = 'd'"),
+        QualityGate(spark, f"{root}/tax/gate").held(),
+        spark.read.parquet(f"{root}/tax/live/silver").where("event_id = 'd'"),
+        spark.table("with_tax.silver_metrics").where("event_id = 'd'"),
+    ):
+        assert_rows(rows.selectExpr("to_json(further_fields)"), [('{"tax.rate":19}',)])
+
+
+def test_requests_replays_and_compactions_have_commands(spark, run, root):
+    lake, folders = Lake(spark, root / "more"), FOLDERS.replace("@", "@/more")
+    lake.deliver(1, line("a", time=1746093600), f"[{line('b', time=1746180000)}]")
+    requests = [(1, at("02:00"), "2025-05-01", "all"), (2, at("01:00"), "never", "all")]
+    table(spark, schemas.RUN_REQUESTS, requests).write.parquet(f"{root}/requests")
+    with pytest.raises(FileNotFoundError, match=r"\[2\]"):
+        run(f"run-requests {folders} --epoch-times --requests @/requests")
+    run(f"replay-quarantine {folders} --epoch-times")
+    assert_rows(lake.job.silver.read().select("event_date"), zip([day(1), day(2)]))
+
+    store = SilverStore(spark, f"{root}/loads")
+    store.append_loads(silver(spark, stored(), stored(processed="2025-05-21")))
+    run("compact --silver @/loads")
+    assert len(store.read().inputFiles()) == 1
 
 
 def test_reports_are_exported(spark, run, root):
@@ -120,10 +149,29 @@ def test_a_stream_works_off_its_backlog_in_batches_of_the_given_size(spark, run,
     run("stream silver --input @/raw --state @/live --batch-bytes 1")
     job = SilverStream(spark, f"{root}/live")
     assert job.read().count() == 5
-    assert job.quarantine.batch_ids() == [0, 1]
+    assert job.quarantine.latest_batch_ids() == [0, 1]
 
 
 def test_a_stream_takes_the_options_of_its_alarm(spark, run, root):
     points(spark, point("10:00", 5.0)).write.parquet(f"{root}/points")
     run("stream alarm-windows --input @/points --state @/windows --threshold 4")
     assert_rows(AlarmWindowStream(spark, f"{root}/windows").read().select("breached"), [(True,)])
+
+
+@pytest.mark.parametrize("size, batches", [(1, 2), (10**9, 1)])
+def test_files_that_overlap_in_time_give_the_same_rows_at_any_batch_size(
+    spark, run, tmp_path, size, batches
+):
+    for number, (early, late) in enumerate([("10:02", "11:00"), ("10:01", "10:30")]):
+        measured = points(spark, point(early, 300.0), point(late, 1.0))
+        measured.coalesce(1).write.parquet(f"{tmp_path}/alarm", "append")
+        copy = envelopes_of(spark, envelope(number, record(message(), "same"), time=early))
+        copy.coalesce(1).write.parquet(f"{tmp_path}/first-deliveries", "append")
+    for name in ("alarm", "first-deliveries"):
+        folders = f"--input {tmp_path}/{name} --state {tmp_path}/job/{name}"
+        run(f"stream {name} {folders} --batch-bytes {size}")
+    alarm = LiveAlarm(spark, f"{tmp_path}/job/alarm")
+    assert len(alarm.periods.latest_batch_ids()) == batches
+    assert_rows(alarm.read().select("issues_sum"), [(600.0,)])
+    firsts = FirstDeliveryStream(spark, f"{tmp_path}/job/first-deliveries").read()
+    assert_rows(firsts.select("envelope_id"), [(1,)])

@@ -4,13 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from crosstally import schemas
+from crosstally.operators import envelopes, lines
+from crosstally.operators.rules import Rule
 from crosstally.plans import backfill, drills
 from crosstally.plans.daily import RunReport, run_daily
+from crosstally.plans.handler import AlertHandler
+from crosstally.plans.recovery import replay_quarantine
+from crosstally.plans.requests import run_requests
 from crosstally.sources.raw import MissingDayError
 from crosstally.sources.silver import SilverStore
 from tests.compare import assert_rows
 from tests.lake import FIRST_DAY, Lake, line
-from tests.rows import day
+from tests.rows import at, day, table
 
 
 @pytest.fixture
@@ -18,6 +24,13 @@ def lake(spark, tmp_path):
     return Lake(spark, tmp_path)
 
 
+def handled(lake):
+    """Deliver the whole outbox, and return the audit table."""
+    handler = AlertHandler(lake.spark, str(lake.root / "handled"))
+    handler.handle(envelopes.wrap(lake.job.outbox.read_all(), "prod"))
+    return handler.table("audit").read()
+
+
 def test_a_run_stores_rows_rejects_and_an_alert_and_reads_no_other_day(spark, lake):
     lake.deliver(1, *FIRST_DAY)
     lake.deliver(2, line("other day"), "broken")
@@ -56,10 +69,74 @@ def test_a_run_for_one_system_selects_before_it_cleans(lake):
 
 def test_options_keep_other_spellings_further_fields_and_rows_without_an_id(lake):
     lake.deliver(1, *FIRST_DAY, line(None, " Crm"), line(None, "crm"))
-    job = lake.job_with(any_spelling=True, keep_null_ids=True, extra_fields=["currency"])
+    job = lake.job_with(any_spelling=True, keep_null_ids=True)
     assert job.run(day(1), "crm").issues_by_rule == {"VAL_002": 2}
     expected = [("a", "EUR"), ("b", None), (None, None), (None, None)]
-    assert_rows(job.silver.read().select("event_id", "currency"), expected)
+    found = job.silver.read().selectExpr("event_id", "further_fields.currency::string")
+    assert_rows(found, expected)
+
+
+def test_a_rerun_for_one_spelling_leaves_the_rows_of_the_others(lake):
+    others = [line("upper", "CRM"), line("padded", " crm", time="2025-05-09")]
+    lake.deliver(1, line("gone", time="2025-05-02"), *others)
+    lake.job.run(day(1))
+    lake.deliver(1, line("new"), *others)
+    lake.job.run(day(1), "crm")
+    assert_rows(lake.rows().select("event_id"), zip(["new", "upper", "padded"]))
+
+
+def test_nothing_is_cut_from_long_sources_many_keys_or_many_rules(lake):
+    source, keys = "S" * 300, {f"key{number}": number for number in range(1500)}
+    rules = [Rule(f"R{n}", "WARNING", f"further_fields.key{n}::int < 7", "") for n in range(1500)]
+    lake.deliver(1, line("a", source, **keys), '{"event_id": 1.10}', '{"event_id": 1.1}')
+    assert lake.job_with(rules=rules).run(day(1)).issues_count == 7
+    stored = [("a", source.lower()), ("1.10", None), ("1.1", None)]
+    assert_rows(lake.rows().drop("execution_date"), stored)
+    values = lines.further_values(lake.job.silver.read())
+    assert_rows(values.selectExpr("field_name", "int(number_value)"), keys.items())
+    lake.deliver(1, "")
+    lake.job.run(day(1), source)
+    assert_rows(lake.rows().drop("execution_date"), stored[1:])
+
+
+def test_every_run_alerts_even_with_an_earlier_result_but_a_retry_does_not(lake):
+    for issues in (600, 7, 600):
+        lake.deliver(1, *(line(number, value=-1) for number in range(issues)))
+        last = lake.job.run(day(1))
+    assert_rows(handled(lake).select("issues_count"), zip([600, 7, 600]))
+    lake.job.run(day(1), run_id=last.run_id, started_at=last.started_at)
+    assert handled(lake).count() == 3
+    assert_rows(lake.alerts(), [("2025-05-01", "all", 600)])
+
+
+def test_requests_run_in_order_and_a_failed_one_stops_no_other(spark, lake):
+    lake.deliver(1, line("a", value=-1), line("a", "erp", time="2025-05-02"), line(None, "erp"))
+    lake.deliver(2, line("b"))
+    arguments = [("2025-05-01", "all"), ("2025-5-1", "all"), ("2025-05-02", "crm")]
+    rows = [(number, at("09:00"), *pair) for number, pair in enumerate(arguments)]
+    rows += [(8, at("08:00"), "2025-05-01", "crm"), (9, at("08:00"), "2025-05-01", "crm")]
+    _, failed = run_requests(lake.job, table(spark, schemas.RUN_REQUESTS, rows))
+    assert failed == [1]
+    assert_rows(lake.rows(), [(day(1), "a", "erp"), (day(1), None, "erp"), (day(2), "b", "crm")])
+    expected = [("crm", at("08:00")), ("crm", at("08:00")), ("all", at("09:00"))]
+    assert_rows(handled(lake).select("source_system", "handled_at"), expected)
+
+
+def test_a_replay_recovers_arrays_of_objects_once_and_touches_no_other_day(lake):
+    wrapped = [line("moved", "erp", time="2025-05-02"), line("tied", "a"), '{"event_id": 1.10}']
+    unusable = ["[]", '[{}, "{}"]', "[{}, null]", "[{}] [{}]", "[{}", "[[{}]]", "text"]
+    lake.deliver(1, line("moved"), line("tied", "Z"), f" [{', '.join(wrapped)}] ", *unusable)
+    lake.deliver(2, line("other day"), "[1]")
+    days = lake.job.feed.days()
+    backfill.run_backfill(lake.job, days)
+    untouched = set(lake.job.silver.read_runs([day(2)]).inputFiles())
+
+    assert replay_quarantine(lake.job, days) == [day(1)]
+    assert replay_quarantine(lake.job, days) == []
+    expected = [("moved", "erp"), ("tied", "z"), ("1.10", None), ("other day", "crm")]
+    assert_rows(lake.rows().drop("execution_date"), expected)
+    assert_rows(lake.job.feed.read_quarantine().select("line_text"), zip([*unusable, "[1]"]))
+    assert untouched <= set(lake.job.silver.read().inputFiles())
 
 
 def test_a_failed_run_raises_and_sends_no_alert(lake):
@@ -82,6 +159,7 @@ def test_a_backfill_resumes_between_silver_and_the_alert(lake):
         backfill.run_backfill(failing, days, progress_path=progress, days_per_pass=2)
     assert lake.rows().count() == 3
     assert_rows(lake.alerts(), [("2025-05-02", "all", 1)])
+    assert handled(lake).count() == 1
     written = set(lake.job.silver.read().inputFiles())
 
     assert backfill.run_backfill(lake.job, days, progress_path=progress) == [
@@ -91,14 +169,17 @@ def test_a_backfill_resumes_between_silver_and_the_alert(lake):
     ]
     assert set(lake.job.silver.read().inputFiles()) == written
     assert_rows(lake.alerts(), [("2025-05-02", "all", 1), ("2025-05-04", "all", 2)])
+    assert handled(lake).count() == 2
 
 
-def test_in_the_shared_layout_a_late_row_replaces_its_whole_partition(lake):
+def test_a_backfill_refuses_the_shared_layout_in_which_days_erase_each_other(lake):
     lake.deliver(1, line("a"), line("b"), line("c", "erp"))
     lake.deliver(2, line("late"))
     job = lake.job_with(layout=SilverStore)
-    backfill.run_backfill(job, job.feed.days(), days_per_pass=1)
-    assert_rows(job.silver.read().select("event_id"), zip(["late", "c"]))
+    job.run(day(1))
+    with pytest.raises(ValueError, match="per-run layout"):
+        backfill.run_backfill(job, job.feed.days())
+    assert_rows(job.silver.read().select("event_id"), zip("abc"))
     assert (lake.root / "silver" / "source_system=crm" / "event_date=2025-05-01").is_dir()
 
 

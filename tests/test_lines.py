@@ -2,9 +2,9 @@
 
 import pytest
 
-from crosstally.operators import lines, profiling
+from crosstally.operators import cleaning, lines, profiling
 from tests.compare import assert_rows
-from tests.rows import day, raw_lines, report, reports
+from tests.rows import INF, at, day, raw_lines, report, reports
 
 
 def test_each_line_is_skipped_accepted_or_rejected(spark):
@@ -30,21 +30,48 @@ def test_fields_are_top_level_exact_and_text_whatever_their_json_type(spark):
     )
 
 
-def test_extra_fields_are_kept_on_request(spark):
-    parsed = lines.parse_lines(raw_lines(spark, 1, '{"currency": "EUR", "x": 1}'), ["currency"])
-    assert_rows(lines.accepted_reports(parsed), [(day(1), None, None, None, None, "EUR")])
-    with pytest.raises(ValueError, match="Event_Date"):
-        lines.parse_lines(raw_lines(spark, 1), ["Event_Date"])
+def test_numbers_keep_the_spelling_of_their_line(spark):
+    tokens = ["1.10", "1e3", "12345678.5", "-0", "1E400", '[1.10,{"a":2e0,"b":"3.0\\""}]']
+    long = "\\n1.0" * 50_000
+    texts = [f'{{"x": "{long}", "event_id": {t}, "source_system" :{t}}}' for t in tokens]
+    texts.append('{"event_id": "1.50", "source_system": "\\"2\\"", "metric_value": -1e400}')
+    found = lines.accepted_reports(lines.parse_lines(raw_lines(spark, 1, *texts)))
+    assert_rows(
+        cleaning.cast_types(found).select("event_id", "source_system", "metric_value"),
+        [*((token, token, None) for token in tokens), ("1.50", '"2"', -INF)],
+    )
 
 
-def test_further_keys_are_found_unless_they_would_clash_as_columns(spark, monkeypatch):
-    texts = ['{"event_id": 1, "Tax": 1}', '{"tax": 1, "a.b`": {"c": 1}}', '{"tax": null}']
-    clashing = '{"Event_ID": 1, "processed_at": 1, "": 1, "_unreadable": 1}'
-    rows = raw_lines(spark, 1, *texts, clashing, '{"cut": 1')
-    assert lines.extra_field_names(rows) == ["a.b`", "tax"]
-    monkeypatch.setattr(lines, "MAX_EXTRA_FIELDS", 1)
-    with pytest.raises(ValueError, match="name the ones to keep"):
-        lines.extra_field_names(rows)
+def test_numeric_times_are_epoch_seconds_on_request(spark):
+    times = {
+        "1746093600": at("10:00"),
+        "1746093600.1234569999999999999999999999": at("10:00:00.123456"),
+        "17460936005e-1": at("10:00:00.5"),
+        "-0.0000019": at("1969-12-31 23:59:59.999999"),
+        "1e-999999999": at("1970-01-01"),
+        "-62135596800": at("0001-01-01"),
+        "253402300799.999999": at("9999-12-31 23:59:59.999999"),
+        '"2025-05-01T12:00:00+02:00"': at("10:00"),
+        **dict.fromkeys(["-62135596801", "1746093600000", "1e400", '"1746093600"', "[1]", "null"]),
+    }
+    texts = [f'{{"event_id": {number}, "event_ts": {time}}}' for number, time in enumerate(times)]
+    parsed = lines.parse_lines(raw_lines(spark, 1, *texts), epoch_times=True)
+    found = cleaning.cast_types(parsed).selectExpr("int(event_id)", "event_ts")
+    assert_rows(found, enumerate(times.values()))
+
+
+def test_the_winning_line_brings_all_its_further_fields_with_their_types(spark):
+    winner = '{"Tax": "1", "tax": 9, "tax": 1.5, "": true, "event_date": [1,{"a":null}],"n":null}'
+    parsed = lines.parse_lines(raw_lines(spark, 1, '{"superseded": 1}', winner, '{"cut": 1'))
+    assert_rows(
+        lines.further_values(lines.silver_rows(lines.latest_lines(parsed))),
+        [
+            (day(1), None, "Tax", "string", "1", None, None, None),
+            (day(1), None, "tax", "number", None, 1.5, None, None),
+            (day(1), None, "", "boolean", None, None, True, None),
+            (day(1), None, "event_date", "array", None, None, None, '[1,{"a":null}]'),
+        ],
+    )
 
 
 def test_schema_drift_marks_a_key_that_is_new_or_changes_its_type(spark):

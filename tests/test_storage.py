@@ -11,7 +11,10 @@ from crosstally.operators import cleaning, health, overwrites
 from crosstally.plans.health_refresh import StoredHealthReport
 from crosstally.plans.quality_gate import QualityGate
 from crosstally.plans.upsert import MergedSilver
+from crosstally.schemas import DETAIL_COLUMNS
 from crosstally.session import temporary_settings
+from crosstally.sources import parquet
+from crosstally.sources.append_once import AppendOnceTable
 from crosstally.sources.catalog import scratch_table
 from crosstally.sources.exports import export_report
 from crosstally.sources.silver import RunStore, SilverStore
@@ -20,6 +23,7 @@ from tests.compare import assert_rows
 from tests.rows import INF, NAN, at, day, report, reports, silver, stored, table
 
 AWKWARD_NAMES = ["a/b=c", "tab\there", "two words", "expedição", "50%2F", "*[x]{y}", "007", ".."]
+AWKWARD_NAMES += ["x" * 300, "x" * 301, "/" * 80, "/" * 81, "nul\0", "__HIVE_DEFAULT_PARTITION__"]
 
 
 @pytest.fixture
@@ -32,6 +36,18 @@ def cleaned(spark, *rows):
     return cleaning.clean(reports(spark, *rows), now=at("2025-05-20 02:00"))
 
 
+def plain(rows):
+    """The seven columns that every silver row has."""
+    return rows.drop(*DETAIL_COLUMNS)
+
+
+def crash_in_the_commit(rows, root, partition_by):
+    """Stands in for an overwrite that has retired the old files, but not yet moved in the new."""
+    for folder in {file.parent for file in Path(root).glob("*=*/**/*.parquet")}:
+        parquet.overwrite_folder(rows.sparkSession.range(0), str(folder))
+    raise ConnectionError("made-up crash")
+
+
 def data_files(root):
     return set(Path(root).rglob("*.parquet"))
 
@@ -43,7 +59,7 @@ def test_rows_come_back_unchanged_whatever_their_source_is_called(spark, root):
     store.overwrite_partitions(silver(spark, *rows, stored("", 2), *other_days))
 
     one_day = store.read_day(day(2))
-    assert_rows(one_day, [*rows, stored(None, 2)])
+    assert_rows(plain(one_day), [*rows, stored(None, 2)])
     assert all("event_date=2025-05-02" in path for path in one_day.inputFiles())
     assert store.read_day(day(9)).dtypes == one_day.dtypes and store.read_day(day(9)).isEmpty()
     (file,) = Path(root, "source_system=a", "event_date=2025-05-03").glob("*.parquet")
@@ -56,7 +72,7 @@ def test_an_overwrite_replaces_only_its_partitions_even_in_a_static_session(spar
     untouched = data_files(f"{root}/source_system=a/event_date=2025-05-02")
     with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         store.overwrite_partitions(silver(spark, stored("a", 1, 9.0), stored("b", 1)))
-    assert_rows(store.read(), [stored("a", 1, 9.0), stored("a", 2), stored("b", 1)])
+    assert_rows(plain(store.read()), [stored("a", 1, 9.0), stored("a", 2), stored("b", 1)])
     assert untouched <= data_files(root)
 
 
@@ -91,12 +107,13 @@ def test_a_table_shows_partitions_once_they_are_added_or_synced(spark, tmp_path)
 
         registered.add_partition(source_system="a/b=c", event_date=day(1))
         registered.add_partition(source_system=None, event_date=None)
-        assert_rows(registered.read(), [rows[0], rows[-1]])
+        registered.add_partition(source_system="x" * 300, event_date=day(1))
+        assert_rows(plain(registered.read()), [rows[0], rows[8], rows[-1]])
 
         for _ in range(2):
             registered.register()
             registered.sync_partitions()
-        assert_rows(spark.sql(f"SELECT * FROM {registered.name}"), rows)
+        assert_rows(plain(store.restored(spark.sql(f"SELECT * FROM {registered.name}"))), rows)
     assert not spark.catalog.databaseExists(registered.database)
     assert store.read().count() == len(rows)
 
@@ -106,7 +123,7 @@ def test_a_table_finds_a_store_that_is_named_by_a_relative_path(spark, tmp_path)
     store.overwrite_partitions(silver(spark, stored()))
     with scratch_table(store) as registered:
         registered.sync_partitions()
-        assert_rows(registered.read(), [stored()])
+        assert_rows(plain(registered.read()), [stored()])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -142,11 +159,79 @@ def test_merging_runs_in_any_order_and_again_gives_the_same_rows(spark, tmp_path
             merged.merge(rows)
         columns = ["event_id", "source_system", "event_date", "execution_date"]
         assert_rows(merged.read().select(*columns), expected)
+        merged.fold()
+        assert_rows(spark.read.parquet(f"{merged.root}/events").select(*columns), expected)
         assert_rows(merged.read_without_id().select("source_system"), zip(["old", "z"]))
     with pytest.raises(ValueError, match="already been merged"):
         merged.start(silver(spark, *history))
 
 
+def test_only_a_week_with_a_new_winner_is_rewritten(spark, root):
+    merged = MergedSilver(spark, root)
+    merged.start(silver(spark, stored(on=9, event_id="stays"), stored(on=20, event_id="moves")))
+    before = data_files(f"{root}/events")
+    merged.merge(cleaned(spark, report("stays"), report("moves")))
+    merged.fold()
+    assert data_files(f"{root}/events") == before
+
+    merged.merge(cleaned(spark, report("stays"), report("moves", time="2025-06-01")))
+    merged.fold()
+    assert {file.parent.name for file in before - data_files(root)} == {"home_week=2025-05-19"}
+
+
+def test_a_merge_that_fails_in_its_commit_loses_nothing(spark, root, monkeypatch):
+    merged, expected = MergedSilver(spark, root), [("bystander", 1.0), ("e1", 2.0)]
+    merged.start(silver(spark, stored(event_id="bystander"), stored()))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        merged.pending.add(cleaned(spark, report(value="2")))
+        patch.setattr(parquet, "overwrite_partitions", crash_in_the_commit)
+        merged.fold()
+    assert_rows(merged.read().select("event_id", "metric_value"), expected)
+    merged.fold()
+    assert merged.pending.read() is None
+    assert_rows(merged.read().select("event_id", "metric_value"), expected)
+
+
+def test_compaction_merges_files_down_to_the_target_and_leaves_single_ones(spark, root):
+    loads = [f"2025-05-{20 + number} 02:00" for number in range(4)]
+    crowded = [("007", 1), (None, None)]
+    rows = [stored(*partition, NAN, processed=load) for partition in crowded for load in loads]
+    rows += [rows[0], stored("single"), stored("x" * 300), stored("x" * 300, processed=loads[1])]
+    store = SilverStore(spark, root)
+    store.append_loads(silver(spark, *rows))
+    single = data_files(f"{root}/source_system=single")
+    half = sum(file.stat().st_size for file in data_files(f"{root}/source_system=007")) * 0.6
+
+    assert_rows(store.compaction.run(int(half)).select("files"), zip([4, 4, 1, 2]))
+    assert store.compaction.run().where("files > 2").isEmpty()
+    assert_rows(store.compaction.file_counts().select("files"), zip([1] * 4))
+    assert_rows(plain(store.read()), rows)
+    assert single <= data_files(root)
+
+
+def test_an_interrupted_compaction_is_finished_by_the_next_writer(spark, root, monkeypatch):
+    rows = [stored(processed=f"2025-05-{20 + number} 02:00") for number in range(3)]
+    store = SilverStore(spark, root)
+    store.append_loads(silver(spark, *rows[:2]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(parquet, "overwrite_partitions", crash_in_the_commit)
+        store.compaction.run()
+    store.append_loads(silver(spark, rows[2]))
+    store.compaction.run()
+    assert_rows(plain(store.read()), rows)
+
+
+def test_an_append_opens_only_the_days_of_its_own_rows(spark, root):
+    schema = "id bigint, time timestamp"
+    log = AppendOnceTable(spark, root, schema, ["id"], "time")
+    first, second = (1, at("2025-05-02")), (9, at("2025-05-02"))
+    log.append(table(spark, schema, [first]))
+    Path(root, "day=2025-05-01").mkdir()
+    Path(root, "day=2025-05-01", "part.parquet").write_text("made up, to fail whoever opens it")
+    log.append(table(spark, schema, [first, second]))
+    assert_rows(parquet.read_stored(spark, schema, f"{root}/day=2025-05-02"), [first, second])
+
+
 def test_a_stored_health_report_follows_repeated_and_corrected_runs(spark, root):
     history = silver(spark, stored("crm", 1, 3.0), stored("erp", 1), stored("erp", 2))
     stored_report = StoredHealthReport(spark, root)

@@ -17,9 +17,16 @@ from crosstally.sources.raw import RawFeed
 from crosstally.streaming.alarms import AlarmWindowStream, LiveAlarm
 from crosstally.streaming.alerts import FirstDeliveryStream, HandlerStream
 from crosstally.streaming.job import StreamJob
-from crosstally.streaming.reports import DivergenceStream, HealthStream, ReconciliationStream
+from crosstally.streaming.replay import replay
+from crosstally.streaming.reports import (
+    DivergenceStream,
+    HealthStream,
+    IssueCountStream,
+    ReconciliationStream,
+)
 from crosstally.streaming.silver import SilverStream
-from crosstally.streaming.tables import KeyedTable
+from crosstally.streaming.tables import BatchTable, KeyedTable
+from tests import event_log
 from tests.compare import assert_rows
 from tests.messages import envelope, envelopes_of, message, record
 from tests.rows import (
@@ -126,6 +133,9 @@ def test_the_live_alarm_notifies_once_when_a_period_has_closed(spark, inbox_of):
     inbox.job.finish()
     assert_rows(inbox.job.read().drop("metric_namespace"), [first, (at("10:30"), 700.0)])
 
+    notified(point("10:03", 5.0))
+    assert_rows(inbox.job.late_points.read().select("point_value"), zip([9.0, 900.0, 5.0]))
+
 
 def test_the_live_alarm_remembers_the_breaches_that_a_patient_alarm_needs(spark, inbox_of):
     inbox = inbox_of(LiveAlarm, Alarm(threshold=0.0, evaluation_periods=3, grace_seconds=0))
@@ -193,3 +203,51 @@ def test_a_keyed_table_is_read_from_its_last_snapshot(spark, tmp_path):
     assert_rows(keyed.read(before=2), [(None, 1), ("c", 1)])
     folders = {Path(file).parent.name for file in keyed.read().inputFiles()}
     assert folders == {"batch_id=2", "batch_id=3"}
+
+
+def test_finished_spans_of_batches_are_read_from_one_file(spark, tmp_path):
+    log = BatchTable(spark, str(tmp_path), "id bigint", span=3)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        log.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_rows(log.read(), zip(range(5)))
+    folders = sorted(Path(file).parent.name for file in log.read().inputFiles())
+    assert folders == ["batch_id=3", "batch_id=4", "compacted=0"]
+
+
+def test_a_batch_of_lines_writes_its_own_rows_and_seldom_its_day(spark, tmp_path):
+    job, written = SilverStream(spark, str(tmp_path)), []
+    text = F.to_json(F.struct(F.sha2(F.col("id").cast("string"), 256).alias("event_id")))
+    for batch_id in range(20):
+        numbers = spark.range(500 * batch_id, 500 * batch_id + 500, numPartitions=1)
+        lines = numbers.select(F.lit(day(1)).alias("execution_date"), text.alias("line_text"))
+        with event_log.recorded(spark) as activity:
+            job.store(job.plan(lines), batch_id)
+        written.append(activity.rows_written)
+    assert written.count(500) >= 14 and sum(written) < 5 * 10_000
+    assert job.read().count() == 10_000
+    job.finish()
+    assert job.silver.store.read().count() == 10_000
+
+
+def test_issues_are_counted_before_deduplication_and_summed_over_batches(spark, inbox_of):
+    inbox = inbox_of(IssueCountStream)
+    inbox.deliver(reports(spark, *[report(value="-1")] * 100, report(None, " ", "NaN", "?")))
+    found = inbox.deliver(reports(spark, report(source=" CRM", time=None), report(source="erp")))
+    assert_rows(
+        found.drop("execution_date"),
+        [
+            ("crm", 101, 100, 0, 0, 0, 1, 101, "CRITICAL"),
+            (None, 1, 0, 1, 1, 1, 1, 4, "WARNING"),
+            ("erp", 1, 0, 0, 0, 0, 0, 0, None),
+        ],
+    )
+
+
+def test_a_replay_restarts_even_if_all_rows_arrived_at_once(spark, tmp_path, monkeypatch):
+    job, starts = HealthStream(spark, str(tmp_path)), []
+    start = job.start
+    monkeypatch.setattr(job, "start", lambda *args: starts.append(args) or start(*args))
+    rows = silver(spark, *(stored(event_id=str(number)) for number in range(30)))
+    replay(job, rows, F.unix_seconds("processed_at"))
+    assert len(starts) == len([*tmp_path.glob("checkpoint/commits/[0-9]")]) == 3
+    assert_rows(job.read().select("record_count"), [(30,)])
