@@ -18,6 +18,7 @@ from crosstally.llm.support.batches import map_texts
 from crosstally.llm.support.documents import KEY, KEY_SCHEMA, keys_at
 from crosstally.llm.support.words import Words, alphanumeric
 from crosstally.support.scratch import materialize, workspace
+from crosstally.support.sizing import broadcast_if_small
 
 SHARD_BYTES = 4 * 1024 * 1024
 
@@ -63,7 +64,7 @@ def decontaminate(
             for name in ("spans", "item_ids")
         ]
         found = materialize(reduce(DataFrame.union, matches).groupBy(*KEY).agg(*merged), "leaks")
-    cleaned = documents.remove_spans(docs, found, alphanumeric)
+    cleaned = documents.remove_spans(docs, broadcast_if_small(found), alphanumeric)
     return cleaned.withColumn("item_ids", F.coalesce("item_ids", F.array()))
 
 

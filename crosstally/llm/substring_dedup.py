@@ -7,11 +7,14 @@ as one span instead of window by window.
 1. **Sieve.** A window's *anchor* is the smallest hash of the short phrases in it. Equal windows
    have equal anchors and neighbours mostly share theirs, so counting anchors rules out unique text
    at a seventh of the cost of counting windows, and never rules out a repeat.
-2. **Graph.** The remaining windows are counted by hash, with the edge that follows them.
+2. **Graph.** The windows of the remaining *excerpts* are counted by hash, each with the edge that
+   follows it.
 3. **Compaction.** A self-join finds where non-branching paths begin and end. Joining those ends to
    the windows' coordinates gives each occurrence of each path.
 4. **Verification.** The words at those coordinates are read again and digested. A path whose
    occurrences differ holds a hash collision, and is settled window by window.
+
+Every table here grows with the corpus, so none is broadcast and the plan is the same at any size.
 """
 
 from functools import partial
@@ -25,13 +28,17 @@ from pyspark.sql import functions as F
 from crosstally.llm.support import documents
 from crosstally.llm.support.arrays import GOLDEN, covered, owners, ranges, run_bounds
 from crosstally.llm.support.batches import map_texts
-from crosstally.llm.support.documents import KEY, KEY_SCHEMA, keys_at, texts_with, word_ranges
+from crosstally.llm.support.documents import KEY, KEY_SCHEMA, keys_at, word_ranges
 from crosstally.llm.support.words import Words
 from crosstally.support.scratch import Keep, materialize, workspace
-from crosstally.support.sizing import broadcast_if_small, for_skewed_join
+from crosstally.support.sizing import for_skewed_join
 
 _DIGEST_BYTES = 16
 
+# An excerpt is named by its document and the number of its first word there.
+_EXCERPT = [*KEY, "offset"]
+_EXCERPT_SCHEMA = f"{KEY_SCHEMA}, offset int"
+
 
 def remove_repeats(docs: DataFrame, *, window: int = 20, hash_bits: int = 63) -> DataFrame:
     """Remove each word in a run of ``window`` words whose sequence also starts earlier.
@@ -51,32 +58,31 @@ def remove_repeats(docs: DataFrame, *, window: int = 20, hash_bits: int = 63) ->
     spark = docs.sparkSession
     with workspace(spark, "repeats") as keep:
         with workspace(spark, "sieve") as briefly:
-            candidates = keep(_sieve(docs, window, briefly))
+            excerpts = keep(_sieve(docs, window, briefly))
         with workspace(spark, "graph") as briefly:
-            edges = briefly(_edges(docs, candidates, window, hash_bits))
-            paths = keep(_compact(edges, window, briefly))
-        repeats = _later_copies(_verify(docs, paths, window, keep))
-        found = materialize(_by_document(repeats), "repeats")
+            paths = keep(_compact(briefly(_edges(excerpts, window, hash_bits)), window, briefly))
+        repeats = _later_copies(_verify(excerpts, paths, window, keep))
+        found = materialize(_listed(repeats, KEY), "repeats")
     return documents.remove_spans(docs, found)
 
 
 def _sieve(docs: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """Per document, the ranges in which windows with a repeated anchor start."""
+    """The stretches of text that are covered by windows with a repeated anchor."""
     texts = docs.select(*documents.key(), documents.text())
     schema = f"{KEY_SCHEMA}, start int, stop int, anchor bigint"
     anchors = keep(map_texts(texts, partial(_anchors_of, window=window), schema))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    return _by_document(anchors.join(broadcast_if_small(keep(repeated)), "anchor", "semi"))
+    candidates = keep(_listed(anchors.join(for_skewed_join(repeated), "anchor", "semi"), KEY))
+    return map_texts(texts.join(candidates, KEY), _excerpts_of, f"{_EXCERPT_SCHEMA}, text string")
 
 
-def _edges(docs: DataFrame, candidates: DataFrame, window: int, hash_bits: int) -> DataFrame:
-    edges_of = partial(_edges_of, window=window, hash_bits=hash_bits)
-    schema = f"{KEY_SCHEMA}, start int, edge bigint, following bigint"
-    return map_texts(texts_with(docs, candidates), edges_of, schema)
+def _edges(excerpts: DataFrame, window: int, hash_bits: int) -> DataFrame:
+    schema = f"{_EXCERPT_SCHEMA}, start int, edge bigint, following bigint"
+    return map_texts(excerpts, partial(_edges_of, window=window, hash_bits=hash_bits), schema)
 
 
 def _compact(edges: DataFrame, window: int, keep: Keep) -> DataFrame:
-    """Per document, its spans along repeated non-branching paths, each named by its first edge."""
+    """Per excerpt, its spans along repeated non-branching paths, each named by its first edge."""
     # Edges are never negative, so a branch or a dead end leads to a value that joins nothing.
     goes_on = (F.min("following") == F.max("following")) & (F.min("following") >= 0)
     onward = F.when(goes_on, F.min("following")).otherwise(F.bitwise_not("edge"))
@@ -96,42 +102,42 @@ def _compact(edges: DataFrame, window: int, keep: Keep) -> DataFrame:
     stop = F.when(~F.col("begins"), F.col("start") + window)
     firsts, stops = (F.sort_array(F.collect_set(end)) for end in (first, stop))
     spans = F.zip_with(firsts, stops, lambda span, stop: span.withField("stop", stop))
-    marks = edges.join(broadcast_if_small(keep(ends)), "edge")
-    return marks.groupBy(*KEY).agg(spans.alias("spans"))
+    return edges.join(keep(ends), "edge").groupBy(*_EXCERPT).agg(spans.alias("spans"))
 
 
-def _verify(docs: DataFrame, paths: DataFrame, window: int, keep: Keep) -> DataFrame:
+def _verify(excerpts: DataFrame, paths: DataFrame, window: int, keep: Keep) -> DataFrame:
     """Spans with the digest of their words, such that equal windows lie in equal spans."""
 
     def digested(spans: DataFrame) -> DataFrame:
-        schema = f"{KEY_SCHEMA}, start int, stop int, path bigint, digest binary"
-        return keep(map_texts(texts_with(docs, spans), _digests_of, schema))
+        schema = f"{_EXCERPT_SCHEMA}, start int, stop int, path bigint, digest binary"
+        return keep(map_texts(excerpts.join(spans, _EXCERPT), _digests_of, schema))
 
     spans = digested(paths)
     readings = spans.groupBy("path").agg(F.count_distinct("digest").alias("readings"))
     collided = keep(readings.where("readings > 1").select("path"))
     if collided.isEmpty():
         return spans
-    collided = broadcast_if_small(collided)
     windows = (
         spans.join(collided, "path", "semi")
         .withColumn("start", F.explode(F.sequence("start", F.col("stop") - window)))
         .withColumn("stop", F.col("start") + window)
     )
-    singly = digested(keep(_by_document(windows, "path")))
+    singly = digested(_listed(windows, _EXCERPT, "path"))
     return spans.join(collided, "path", "anti").unionByName(singly)
 
 
 def _later_copies(spans: DataFrame) -> DataFrame:
+    """All spans but the first with each digest, with words numbered through their documents."""
+    spans = spans.withColumns({end: F.col("offset") + F.col(end) for end in ("start", "stop")})
     place = F.struct(*KEY, "start")
     sources = spans.groupBy("digest").agg(F.min(place).alias("source"))
     return spans.join(for_skewed_join(sources), "digest").where(place > F.col("source"))
 
 
-def _by_document(spans: DataFrame, *details: str) -> DataFrame:
-    """A document has fewer distinct spans than words, so the list is bounded by its text."""
+def _listed(spans: DataFrame, owner: list[str], *details: str) -> DataFrame:
+    """A text has fewer distinct spans than words, so its list is bounded by its length."""
     ordered = F.sort_array(F.collect_set(F.struct("start", "stop", *details)))
-    return spans.groupBy(*KEY).agg(ordered.alias("spans"))
+    return spans.groupBy(*owner).agg(ordered.alias("spans"))
 
 
 def _anchors_of(batch: pa.RecordBatch, window: int) -> dict:
@@ -151,21 +157,33 @@ def _anchors_of(batch: pa.RecordBatch, window: int) -> dict:
     return {
         **keys_at(batch, rows[firsts]),
         "start": starts[firsts],
-        "stop": starts[firsts] + np.diff(runs),
+        "stop": starts[runs[1:] - 1] + window,
         "anchor": anchors[firsts],
     }
 
 
-def _edges_of(batch: pa.RecordBatch, window: int, hash_bits: int) -> dict:
+def _excerpts_of(batch: pa.RecordBatch) -> dict:
     words = Words.of(batch["text"])
     _, starts, stops = word_ranges(words, batch["spans"])
-    places = np.flatnonzero(covered(len(words), starts, stops))
-    rows = owners(words.counts)[places]
-    edges = (_phrase_hashes(words.hashes(), window)[places] >> (64 - hash_bits)).view(np.int64)
+    rows, is_covered = owners(words.counts), covered(len(words), starts, stops)
+    runs = run_bounds(rows, is_covered)
+    firsts, stops = (ends[is_covered[runs[:-1]]] for ends in (runs[:-1], runs[1:]))
+    return {
+        **keys_at(batch, rows[firsts]),
+        "offset": firsts - words.bounds[rows[firsts]],
+        "text": pa.array(words.phrases(firsts, stops), pa.binary()).view(pa.string()),
+    }
+
+
+def _edges_of(batch: pa.RecordBatch, window: int, hash_bits: int) -> dict:
+    words = Words.of(batch["text"])
+    windows = words.counts - window + 1
+    rows, starts = owners(windows), ranges(0, windows)
+    hashes = _phrase_hashes(words.hashes(), window)[words.bounds[rows] + starts]
+    edges = (hashes >> (64 - hash_bits)).view(np.int64)
     following = np.roll(edges, -1)
-    following[run_bounds(rows, places - np.arange(len(places)))[1:] - 1] = -1
-    starts = places - words.bounds[rows]
-    return {**keys_at(batch, rows), "start": starts, "edge": edges, "following": following}
+    following[np.cumsum(windows) - 1] = -1
+    return keys_at(batch, rows, _EXCERPT) | {"start": starts, "edge": edges, "following": following}
 
 
 def _digests_of(batch: pa.RecordBatch) -> dict:
@@ -174,7 +192,7 @@ def _digests_of(batch: pa.RecordBatch) -> dict:
     phrases = words.phrases(starts, stops)
     digests = [blake2b(phrase, digest_size=_DIGEST_BYTES).digest() for phrase in phrases]
     fields = {name: spans.field(name) for name in ("start", "stop", "path")}
-    return {**keys_at(batch, rows), **fields, "digest": pa.array(digests, pa.binary())}
+    return keys_at(batch, rows, _EXCERPT) | fields | {"digest": pa.array(digests, pa.binary())}
 
 
 def _phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Tables of documents: telling rows apart, adding results to them, and cutting words out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,6 @@ from crosstally.llm.support.arrays import covered, owners, row_sums
 from crosstally.llm.support.batches import ragged, structs, text_function
 from crosstally.llm.support.words import Words, not_blank
 from crosstally.support.frames import quoted
-from crosstally.support.sizing import broadcast_if_small
 
 KEY = ["id", "version"]
 KEY_SCHEMA = "id bigint, version int"
@@ -34,9 +33,9 @@ def key() -> list[Column]:
     return [number.alias("id"), F.hash(text()).alias("version")]
 
 
-def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+def keys_at(batch: pa.RecordBatch, rows: np.ndarray, names: Sequence[str] = KEY) -> dict:
     """The key columns of these rows of a batch."""
-    return {name: batch[name].take(rows) for name in KEY}
+    return {name: batch[name].take(rows) for name in names}
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -66,11 +65,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*(quoted(c) for c in rows.columns if c.lower() not in replaced), fields)
 
 
-def texts_with(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the texts to a stored table with a row per document key."""
-    return docs.select(*key(), text()).join(broadcast_if_small(stored), KEY)
-
-
 def word_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and stop of every span, with words numbered through the whole batch."""
     flat, bounds = ragged(spans)
@@ -84,8 +78,8 @@ def remove_spans(
 ) -> DataFrame:
     """Cut words out of ``text``, and add ``n_words``, ``n_removed`` and the columns of ``found``.
 
-    ``found`` is a stored table with a row per affected document key. Its ``spans`` hold the
-    ``start`` and ``stop`` of ranges of word numbers. Other texts stay as they are, null included.
+    ``found`` has a row per affected document key. Its ``spans`` hold the ``start`` and ``stop``
+    of ranges of word numbers. Other texts stay as they are, null included.
     """
 
     def cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -100,7 +94,7 @@ def remove_spans(
 
     unused_name = "_" * max(map(len, docs.columns)) + "found"
     finding = F.col(unused_name)
-    packed = broadcast_if_small(found).select(F.struct("*").alias(unused_name))
+    packed = found.select(F.struct("*").alias(unused_name))
     joined = docs.join(packed, [part == finding[name] for part, name in zip(key(), KEY)], "left")
     result = text_function(cut, "text string, n_words bigint, n_removed bigint")
     shortened = with_fields(joined, result(text(), finding["spans"]))
