@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, *, window: int = 20, hash_bits: int = 63) ->
         with workspace(spark, "sieve") as briefly:
             excerpts = keep(_sieve(docs, window, briefly))
         with workspace(spark, "graph") as briefly:
-            paths = keep(_compact(briefly(_edges(excerpts, window, hash_bits)), window, briefly))
+            paths = keep(_compact(_edges(excerpts, window, hash_bits), window, briefly))
         repeats = _later_copies(_verify(excerpts, paths, window, keep))
         found = materialize(_listed(repeats, KEY), "repeats")
     return documents.remove_spans(docs, found)
@@ -77,6 +77,7 @@ def _sieve(docs: DataFrame, window: int, keep: Keep) -> DataFrame:
 
 
 def _edges(excerpts: DataFrame, window: int, hash_bits: int) -> DataFrame:
+    """Every window of the excerpts. Hashing them for each reader is cheaper than storing them."""
     schema = f"{_EXCERPT_SCHEMA}, start int, edge bigint, following bigint"
     return map_texts(excerpts, partial(_edges_of, window=window, hash_bits=hash_bits), schema)
 
