@@ -49,7 +49,7 @@ def train(
     features: int,
     *,
     steps: int = 300,
-    rate: float = 0.1,
+    rate: float = 0.2,
     sparsity: float = 5e-5,
 ) -> np.ndarray:
     """Weights that minimise the non-negative risk under the sigmoid loss.

@@ -1,7 +1,8 @@
 """Scoring texts for toxicity when only some toxic ones have been confirmed, and no clean ones.
 
 A text's features are the words that it holds and their first few bytes, which let one stem stand
-for its inflections. Only presence counts, so a long text cannot dilute an insult.
+for its inflections. Each counts as present, and again if it recurs. They are not divided by the
+text's length, so a long text cannot dilute an insult.
 """
 
 from dataclasses import dataclass
@@ -119,7 +120,10 @@ def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stems = ~hash_slices(words.data, words.starts[longer], np.full(len(longer), size))
         entries.append(rows[longer] | (stems >> spare))
     ordered = np.sort(np.concatenate(entries))
-    distinct = ordered[run_bounds(ordered)[:-1]]
+    runs = run_bounds(ordered)
+    present = ordered[runs[:-1]]
+    recurring = present[np.diff(runs) > 1] ^ 1
+    distinct = np.sort(np.concatenate([present, recurring]))
     bounds = np.searchsorted(distinct >> _FEATURE_BITS, np.arange(len(texts) + 1, dtype=np.uint64))
     return (distinct & (2**_FEATURE_BITS - 1)).view(np.int64), bounds
 
