@@ -109,6 +109,8 @@ def allocate(
     of zero. What a node cannot supply goes to its siblings by their weights, and only what all of
     them cannot goes to the parent's siblings. A budget beyond the whole tree's supply is cut to
     that.
+
+    The children of one node meet in one task, as a row of totals each.
     """
     nodes = leaves.select("path", "tokens", (F.col("tokens") * max_epochs).alias("supply"))
     tiers = []

@@ -31,6 +31,11 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(read_documents(spark, data_dir), held_out=in_fold(0, 10))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one text in the chat template, with the spans that carry the loss."""
+    return format_logs(read(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format chat logs, and digest the turns and the loss-masked text that read back from them."""
     formatted = chat_template.with_loss_text(computed_once(format_logs(turns), "text"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
+from crosstally.llm import __main__ as command_line
 from crosstally.llm import queries, queries_sql, recipe, simhash
 from crosstally.llm.substring_dedup import remove_repeats
 from crosstally.llm.tables import read
@@ -130,3 +131,10 @@ def test_tasks_that_fail_midway_change_no_result(spark, data_dir, operator):
         shaken = tuples(operator(flaky))
     assert activity.failed_tasks >= 3
     assert_rows(shaken, operator(docs))
+
+
+def test_the_command_line_exports_a_query(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["document_languages", "--data", data_dir, "--output", f"{tmp_path}/out"])
+    exported = spark.read.parquet(f"{tmp_path}/out")
+    assert exported.count() == read(spark, data_dir, "documents").count()
