@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crosstally.sources import parquet
 from crosstally.support import files
 from crosstally.support.frames import empty_frame, join_null_safe
-from crosstally.support.scratch import materialize
+from crosstally.support.scratch import journal_folder, materialize
 from crosstally.support.sizing import broadcast_if_small
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -19,9 +19,8 @@ TARGET_BYTES = 128 * 1024 * 1024
 class Compaction:
     """Rewrites the partitions that have more files than their size calls for. One writer at a time.
 
-    Replacing a partition is not atomic, so its rows go to a journal in ``<root>/_compaction``
-    first. A flag is raised while the journal is whole and due. It can then be applied any number of
-    times.
+    Replacing a partition is not atomic, so its rows go to a journal below ``<root>/_compaction``
+    first. A complete journal can be applied any number of times, until it is marked as applied.
     """
 
     spark: SparkSession
@@ -47,33 +46,31 @@ class Compaction:
             rows = self._stored().select("*", origin.alias("origin")).drop("_metadata")
             rows = join_null_safe(rows, broadcast_if_small(crowded), self.partition_by)
             dealt = rows.withColumn("file_no", F.pmod("origin", "wanted")).drop("origin", "wanted")
-            parquet.overwrite_folder(dealt, self._journal)
-            parquet.overwrite_folder(self.spark.range(1, numPartitions=1), self._flag)
-            self.resume()
+            with journal_folder(self.spark, f"{self.root}/_compaction") as journal:
+                parquet.overwrite_folder(dealt, journal)
+                self._apply(journal)
         return before
 
     def resume(self) -> None:
-        """Apply the journal if it is due. Every writer must do this before it writes."""
-        if files.exists(self.spark, self._flag) and self._is_due():
-            rows = parquet.read_stored(self.spark, f"{self.schema}, file_no bigint", self._journal)
-            gathered = rows.repartition(*self.partition_by, "file_no").drop("file_no")
-            parquet.overwrite_partitions(gathered, self.root, self.partition_by)
-            for table in (self._flag, self._journal):
-                parquet.overwrite_folder(self.spark.range(0), table)
+        """Finish an interrupted compaction. Every writer must do this before it writes."""
+        for marker in files.find(self.spark, self.root, "_compaction/*/_SUCCESS"):
+            journal = marker.removesuffix("/_SUCCESS")
+            if not files.exists(self.spark, _applied_mark(journal)):
+                self._apply(journal)
 
-    def _is_due(self) -> bool:
-        return not parquet.read_stored(self.spark, "id bigint", self._flag).isEmpty()
-
-    @property
-    def _journal(self) -> str:
-        return f"{self.root}/_compaction/journal"
-
-    @property
-    def _flag(self) -> str:
-        return f"{self.root}/_compaction/due"
+    def _apply(self, journal: str) -> None:
+        rows = parquet.read_stored(self.spark, f"{self.schema}, file_no bigint", journal)
+        gathered = rows.repartition(*self.partition_by, "file_no").drop("file_no")
+        parquet.overwrite_partitions(gathered, self.root, self.partition_by)
+        self.spark.range(0).write.parquet(_applied_mark(journal))
 
     def _stored(self) -> DataFrame:
         if files.exists(self.spark, self.root):
             return parquet.read_stored(self.spark, self.schema, self.root)
         metadata = "_metadata struct<file_path: string, file_size: bigint>"
         return empty_frame(self.spark, f"{self.schema}, {metadata}")
+
+
+def _applied_mark(journal: str) -> str:
+    parent, _, name = journal.rpartition("/")
+    return f"{parent}/applied/{name}"

@@ -19,6 +19,8 @@ class PendingVersions:
 
     The newest version of an event wins however often it is offered. Repeating an addition or a fold
     therefore changes nothing, and that is all the recovery that a failure needs.
+
+    A fold begins a new ``generation=<n>`` folder. The earlier ones can then be expired.
     """
 
     spark: SparkSession
@@ -27,8 +29,8 @@ class PendingVersions:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Store some versions, and return them as stored."""
-        folder = f"{self.root}/added-{uuid4().hex}"
-        parquet.overwrite_folder(rows, folder)
+        folder = f"{self.root}/generation={self._generation()}/added-{uuid4().hex}"
+        rows.write.parquet(folder)
         return parquet.read_stored(self.spark, self.schema, folder)
 
     def read(self) -> DataFrame | None:
@@ -52,7 +54,12 @@ class PendingVersions:
         The winners stay pending until that has succeeded, so a failure in its commit loses nothing.
         """
         store(self.add(winners))
-        parquet.overwrite_folder(empty_frame(self.spark, self.schema), self.root)
+        following = f"{self.root}/generation={self._generation() + 1}"
+        empty_frame(self.spark, self.schema).write.parquet(f"{following}/begun")
+
+    def _generation(self) -> int:
+        folders = files.find(self.spark, self.root, "generation=*")
+        return max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
 
     def _folders(self) -> list[str]:
-        return files.find(self.spark, self.root, "added-*")
+        return files.find(self.spark, self.root, f"generation={self._generation()}/added-*")

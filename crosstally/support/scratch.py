@@ -53,8 +53,20 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
     try:
         yield keep
     finally:
-        file_system, location = files.resolve(spark, folder)
-        file_system.delete(location, True)
+        _remove_own(spark, folder)
+
+
+@contextmanager
+def journal_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new path below ``parent``. It stays if the block fails, and else is removed again."""
+    folder = f"{parent}/{uuid4().hex}"
+    yield folder
+    _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)
 
 
 def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

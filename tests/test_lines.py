@@ -1,7 +1,5 @@
 """Parsing JSON Lines, and profiling the raw feed. All corrupted lines are made up for the tests."""
 
-import pytest
-
 from crosstally.operators import cleaning, lines, profiling
 from tests.compare import assert_rows
 from tests.rows import INF, at, day, raw_lines, report, reports
