@@ -145,9 +145,10 @@ def test_cleaning_and_any_number_of_rules_take_one_scan_and_one_shuffle(spark, d
     assert (nodes["Scan parquet "], nodes["Exchange"]) == (1, 1)
 
 
-def test_a_line_is_parsed_once(spark, data_dir, capsys):
+def test_a_line_is_parsed_once_unless_its_numbers_need_a_second_look(spark, data_dir, capsys):
     lines.accepted_reports(lines.parse_lines(read_table(spark, data_dir, "raw_lines"))).explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    plan = capsys.readouterr().out
+    assert (plan.count("from_json"), plan.count("THEN from_json")) == (2, 1)
 
 
 def test_a_report_for_one_day_reads_only_its_rows_and_columns(spark, data_dir, capsys):
