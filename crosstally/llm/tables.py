@@ -2,13 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.session import configure
+from crosstally.session import configure, left_unset
 from crosstally.support.sizing import spread
 
+# Executors hold each batch several times outside their heap, and tasks work on far smaller pieces.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Configure a session for the corpus operators. Tuning by its owner is left alone."""
+    for key, value in left_unset(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+    return configure(spark)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with whatever columns it has."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
