@@ -1,8 +1,8 @@
 """Scoring texts for toxicity when only some toxic ones have been confirmed, and no clean ones.
 
 A text's features are the words that it holds and their first few bytes, which let one stem stand
-for its inflections. Each counts as present, and again if it recurs. They are not divided by the
-text's length, so a long text cannot dilute an insult.
+for its inflections. Each counts once per use, up to three, and its recurring is a feature too.
+Counts are not divided by the text's length, so a long text cannot dilute an insult.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,9 @@ from crosstally.support.scratch import workspace
 
 _STEM_BYTES = range(4, 9)
 
+# Counts level off here, or a faintly telling word would condemn every long text.
+_SATURATING_USES = 3
+
 # A feature is a hash of this many bits. While repeats are removed, its row is in the others.
 _FEATURE_BITS = 44
 
@@ -110,8 +113,8 @@ def _telling_features(frequencies: DataFrame, rate: float, limit: int) -> pd.Ind
     return pd.Index([row.key for row in best], dtype="int64")
 
 
-def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, as a ragged array."""
+def _features_of(texts: pa.Array, most_uses: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each text, each up to ``most_uses`` times, as a ragged array."""
     words = Words.of(pc.ascii_lower(texts), alphanumeric)
     rows, spare = owners(words.counts).view(np.uint64) << _FEATURE_BITS, 64 - _FEATURE_BITS
     entries = [rows | (words.hashes() >> spare)]
@@ -121,15 +124,15 @@ def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         entries.append(rows[longer] | (stems >> spare))
     ordered = np.sort(np.concatenate(entries))
     runs = run_bounds(ordered)
-    present = ordered[runs[:-1]]
-    recurring = present[np.diff(runs) > 1] ^ 1
-    distinct = np.sort(np.concatenate([present, recurring]))
-    bounds = np.searchsorted(distinct >> _FEATURE_BITS, np.arange(len(texts) + 1, dtype=np.uint64))
-    return (distinct & (2**_FEATURE_BITS - 1)).view(np.int64), bounds
+    present, uses = ordered[runs[:-1]], np.diff(runs)
+    counted, recurring = np.repeat(present, np.minimum(uses, most_uses)), present[uses > 1] ^ 1
+    features = np.sort(np.concatenate([counted, recurring]))
+    bounds = np.searchsorted(features >> _FEATURE_BITS, np.arange(len(texts) + 1, dtype=np.uint64))
+    return (features & (2**_FEATURE_BITS - 1)).view(np.int64), bounds
 
 
 def _examples(texts: pa.Array, chosen: pd.Index) -> Examples:
-    features, bounds = _features_of(texts)
+    features, bounds = _features_of(texts, _SATURATING_USES)
     numbers = chosen.get_indexer(features)
     found = np.flatnonzero(numbers >= 0)
     return Examples(numbers[found], np.searchsorted(found, bounds))

@@ -42,6 +42,14 @@ def test_unconfirmed_and_unseen_insults_are_caught_wherever_they_stand(spark):
     assert_rows(scored.select("text", F.col("score") >= 0.5), fresh)
 
 
+def test_repeating_an_insult_raises_the_score_until_it_levels_off(spark):
+    texts = [f"{prose(number, 20)} {'' if number % 5 else 'zorq'}" for number in range(300)]
+    model = toxicity.fit(numbered(spark, texts), F.col("doc_id") % 10 == 0, 0.2)
+    scored = toxicity.score(numbered(spark, ["zorq " * uses for uses in (0, 1, 2, 3, 500)]), model)
+    never, once, twice, thrice, often = (row.score for row in scored.orderBy("doc_id").collect())
+    assert never < 0.5 < once < twice < thrice == often
+
+
 def test_without_a_confirmed_text_every_score_is_the_prior(spark):
     rows = numbered(spark, ODD_TEXTS)
     scored = toxicity.score(rows, toxicity.fit(rows, F.lit(False), 0.25))
