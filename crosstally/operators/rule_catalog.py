@@ -36,9 +36,9 @@ logger = logging.getLogger(__name__)
 RULE_INPUTS = """
     event_id string, source_system string, metric_value double, event_ts timestamp, event_date date
 """
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _RULES = "rule_id string, severity string, condition string, description string, rule_set string"
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 def load_rules(
@@ -70,7 +70,7 @@ def condition_errors(spark: SparkSession, rules: Sequence[Rule], inputs: str) ->
                 result_types = [kind for _, kind in unknown.selectExpr(rule.condition).dtypes]
                 # Only a filter refuses aliases, aggregates, windows and generators.
                 unknown.where(f"({rule.condition}\n)")
-            except _SPARK_ERRORS as error:
+            except SPARK_ERRORS as error:
                 errors[rule.condition] = _summary(error)
             else:
                 if result_types == ["boolean"]:
@@ -94,6 +94,29 @@ def apply_rules(
     return flagged.join(labels, "condition").select(*identity, *RULE_LABELS, detected_at)
 
 
+def with_working_rules[Result](
+    compute: Callable[[Sequence[Rule]], Result], rows: DataFrame, rules: Sequence[Rule]
+) -> tuple[Result, Sequence[Rule]]:
+    """What ``compute`` makes of the rules that raise no error on the cached rows, and those rules.
+
+    The others are logged. They are only looked for once an attempt with all rules has failed.
+    """
+
+    def evaluate(some: Sequence[Rule]) -> None:
+        check(rows, some).write.format("noop").mode("overwrite").save()
+
+    try:
+        return compute(rules), rules
+    except SPARK_ERRORS:
+        # If the rows themselves cannot be computed, this raises and no rule is blamed.
+        evaluate([])
+        if not (errors := _isolating(evaluate, _distinct(rules))[1]):
+            raise
+    _report(rules, errors, "failed on a row")
+    working = [rule for rule in rules if rule.condition not in errors]
+    return compute(working), working
+
+
 def dry_run(silver: DataFrame, catalog: DataFrame, inputs: str = RULE_INPUTS) -> DataFrame:
     """For each catalog row: is it valid, and which stored rows would it flag?
 
@@ -141,7 +164,7 @@ def _flag(
     if len(distinct) <= MOST_COMPILED_RULES:
         try:
             return apply(rows, distinct), {}
-        except _SPARK_ERRORS as error:
+        except SPARK_ERRORS as error:
             logger.warning("applying the rules apart after: %s", _summary(error))
     with workspace(rows.sparkSession, "rule-inputs") as keep:
         # If the rows themselves cannot be computed, this raises and no rule is blamed.
@@ -160,7 +183,7 @@ def _isolating[Result](
         some = waiting.pop()
         try:
             results.append(attempt(some))
-        except _SPARK_ERRORS as error:
+        except SPARK_ERRORS as error:
             if len(some) == 1:
                 errors[some[0].condition] = _summary(error)
             else:

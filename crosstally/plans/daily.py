@@ -3,15 +3,16 @@
 import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators import alerts, cleaning, issues, lines
+from crosstally.operators import alerts, cleaning, issues, lines, rule_catalog
 from crosstally.operators.rules import BUILT_IN_RULES, Rule
 from crosstally.runs import Run, run_source
 from crosstally.schemas import ALL_SOURCES
@@ -99,13 +100,15 @@ class DailyJob:
         return reports
 
     def store_silver(self, runs: Sequence[Run]) -> list[RunReport]:
-        """The first step: quarantine, clean, check and store."""
+        """The first step: quarantine, clean, check and store.
+
+        A rule that raises an error on a row is logged, and flags nothing in that row's run.
+        """
         with self.ingest(runs) as (cleaned, rejected_lines):
-            per_day = issues.totals(cleaned, ["execution_date"], self.rules).collect()
+            findings = self._findings(cleaned, [run.execution_date for run in runs])
             self.silver.replace(cleaned, runs, any_spelling=self.any_spelling)
-        totals = {row.execution_date: row for row in per_day}
         return [
-            self._report(run, rejected_lines[run.execution_date], totals.get(run.execution_date))
+            _report(run, rejected_lines[run.execution_date], *findings[run.execution_date])
             for run in runs
         ]
 
@@ -142,16 +145,37 @@ class DailyJob:
             raise ValueError(f"{purpose} needs the per-run layout, or days would erase each other")
         return self.silver
 
-    def _report(self, run: Run, rejected_lines: int, totals: Row | None) -> RunReport:
-        report = RunReport(**asdict(run), rejected_lines=rejected_lines)
-        if totals is None:
-            return report
-        broken = Counter()
-        for rule, count in zip(self.rules, totals.per_rule, strict=True):
-            if count:
-                broken[rule.rule_id] += count
-        counts = {"rows_read": totals.rows_read, "silver_rows": totals.silver_rows}
-        return replace(report, **counts, issues_by_rule=dict(broken))
+    def _findings(
+        self, cleaned: DataFrame, days: Sequence[date]
+    ) -> dict[date, tuple[Row | None, Sequence[Rule]]]:
+        """Each day's totals, and the rules behind them. A rule that fails costs no other day."""
+        if len(days) > 1:
+            with suppress(*rule_catalog.SPARK_ERRORS):
+                totals = _totals(cleaned, self.rules)
+                return {day: (totals.get(day), self.rules) for day in days}
+        findings = {}
+        for day in days:
+            own = cleaned.where(F.col("execution_date") == day)
+            totals, rules = rule_catalog.with_working_rules(partial(_totals, own), own, self.rules)
+            findings[day] = totals.get(day), rules
+        return findings
+
+
+def _totals(cleaned: DataFrame, rules: Sequence[Rule]) -> dict[date, Row]:
+    per_day = issues.totals(cleaned, ["execution_date"], rules).collect()
+    return {row.execution_date: row for row in per_day}
+
+
+def _report(run: Run, rejected_lines: int, totals: Row | None, rules: Sequence[Rule]) -> RunReport:
+    report = RunReport(**asdict(run), rejected_lines=rejected_lines)
+    if totals is None:
+        return report
+    broken = Counter()
+    for rule, count in zip(rules, totals.per_rule, strict=True):
+        if count:
+            broken[rule.rule_id] += count
+    counts = {"rows_read": totals.rows_read, "silver_rows": totals.silver_rows}
+    return replace(report, **counts, issues_by_rule=dict(broken))
 
 
 def run_daily(

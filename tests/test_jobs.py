@@ -1,5 +1,6 @@
 """The daily job and the backfill, on folders of made-up JSON Lines files."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,21 @@ def test_a_run_stores_rows_rejects_and_an_alert_and_reads_no_other_day(spark, la
     assert lake.job.feed.read_quarantine().count() == 1
 
 
+@pytest.mark.parametrize("days_per_pass", [1, 2])
+def test_a_rule_that_fails_on_a_row_costs_no_other_rule_or_day(lake, caplog, days_per_pass):
+    lake.deliver(1, line("700"))
+    lake.deliver(2, line("700"), line("seven"))
+    rules = [
+        Rule("raises", schemas.WARNING, "to_number(event_id, '999') > 5", "A high id"),
+        Rule("good", schemas.WARNING, "event_id = '700'", "A reserved id"),
+    ]
+    job = replace(lake.job, rules=rules)
+    reports = backfill.run_backfill(job, [day(1), day(2)], days_per_pass=days_per_pass)
+    assert [report.issues_by_rule for report in reports] == [{"raises": 1, "good": 1}, {"good": 1}]
+    assert [report.silver_rows for report in reports] == [1, 2]
+    assert "rule raises in None failed on a row" in caplog.text
+
+
 def test_a_corrected_rerun_leaves_no_stale_row_reject_or_alert(lake):
     lake.deliver(1, *FIRST_DAY)
     lake.deliver(2, line("late", value=-1), "broken")

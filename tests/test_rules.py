@@ -124,6 +124,8 @@ def test_rows_that_cannot_be_read_are_not_blamed_on_a_rule(spark):
     unreadable = silver(spark, stored()).withColumn("event_id", outage)
     with pytest.raises(Exception, match="made-up outage"):
         rule_catalog.apply_rules(unreadable, BUILT_IN_RULES)
+    with pytest.raises(Exception, match="made-up outage"):
+        rule_catalog.with_working_rules(lambda _: unreadable.collect(), unreadable, BUILT_IN_RULES)
 
 
 def test_a_dry_run_gives_one_row_per_catalog_row(spark):
