@@ -2,16 +2,17 @@
 
 Equal vectors are indexed once, with their number as a weight. Each is a *resident* of its nearest
 cell and a *guest* in the near cells with higher numbers, so that no pair meets twice. A cell
-compares its residents with everyone present, and passes on counts and a spanning forest.
+compares its residents with everyone present, and passes on counts and a spanning forest. A
+vector's cells lie in few rows of the grid, so it is shuffled once per such *strip*, not per cell.
 
 A crowded cell is usually crowded by near copies. Its *core*, the vectors within half the linking
 angle of one resident, are all linked by the triangle inequality and need no comparison with each
-other. The remaining comparisons are cut into tiles of a bounded size.
+other. The remaining comparisons of its strip are cut into tiles of a bounded size.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from math import ceil, sqrt
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.multi_index import MultiIndex
-from crosstally.llm.support.batches import lists, map_groups, ragged
+from crosstally.llm.support.batches import lists, map_gathered_groups, map_groups, ragged
 from crosstally.llm.support.components import connected_components, merge_roots
 from crosstally.llm.support.documents import bounded_sample
 from crosstally.support.frames import empty_frame
@@ -35,6 +36,9 @@ _ROWS_AT_ONCE = 256
 _ROUNDING_MARGIN = 1e-9
 _FINDING_SCHEMA = "node bigint, root bigint, n_links bigint"
 
+# The kinds of chunks in a crowded cell: whether they are of its core, and whether they reside.
+_KINDS = list(product((False, True), repeat=2))
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -66,11 +70,14 @@ def near_duplicate_vectors(
             findings = empty_frame(vectors.sparkSession, _FINDING_SCHEMA)
         else:
             index = _fit_index(distinct, min_cosine, target_recall, sample_rows)
-            findings = _search(keep(_with_cells(distinct, index)), min_cosine, tile_rows, keep)
+            strips = _strips(keep(_with_cells(distinct, index)), index.columns)
+            findings = _search(strips, min_cosine, tile_rows, keep)
         roots = connected_components(findings.where("node != root"), keep)
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        outcomes = distinct.join(counts, "node", "left").join(roots, "node", "left")
-        linked = usable.join(for_skewed_join(outcomes), ["label", "embedding"]).select(
+        nodes = distinct.select("node", "weight", _digest())
+        outcomes = for_skewed_join(nodes.join(counts, "node", "left").join(roots, "node", "left"))
+        linked = usable.select("vec_id", _digest()).join(outcomes, "digest")
+        linked = linked.select(
             "vec_id",
             (F.zeroifnull("n_links") + F.col("weight") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("root"),
@@ -123,6 +130,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and vector in joins."""
+    halves = (F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))
+    return F.array(*halves).alias("digest")
+
+
 def _fit_index(distinct: DataFrame, min_cosine: float, recall: float, limit: int) -> MultiIndex:
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
     codewords = np.clip(ceil(sqrt(largest_label / _RESIDENTS_PER_CELL)), *_CODEWORD_LIMITS)
@@ -147,51 +160,102 @@ def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     return distinct.withColumn("cells", near_cells("embedding")).withColumn("cells", onward)
 
 
-def _search(indexed: DataFrame, min_cosine: float, tile_rows: int, keep: Keep) -> DataFrame:
+def _strips(indexed: DataFrame, columns: int) -> DataFrame:
+    """Each vector once per ``strip`` that it visits, with its ``cells`` there and its ``home``."""
+    rows = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / columns)))
+    return indexed.withColumn("row", F.explode(rows)).select(
+        F.concat_ws("/", F.size("embedding"), "row", F.col("label").cast("string")).alias("strip"),
+        F.filter("cells", lambda cell: F.floor(cell / columns) == F.col("row")).alias("cells"),
+        F.col("cells")[0].alias("home"),
+        "node",
+        "weight",
+        "embedding",
+    )
+
+
+def _visits(strips: DataFrame) -> DataFrame:
+    """Each vector once per ``cell`` that it visits, and whether it ``resides`` there."""
+    return strips.withColumn("number", F.explode("cells")).select(
+        "strip",
+        F.concat_ws("/", "number", "strip").alias("cell"),
+        (F.col("number") == F.col("home")).alias("resides"),
+        "node",
+        "weight",
+        "embedding",
+    )
+
+
+def _search(strips: DataFrame, min_cosine: float, tile_rows: int, keep: Keep) -> DataFrame:
     """Rows that each count some of a ``node``'s links and name a ``root`` that it reaches."""
-    cell = F.concat_ws("/", F.size("embedding"), "number", F.col("label").cast("string"))
-    visits = indexed.select("*", F.posexplode("cells").alias("order", "number")).select(
-        cell.alias("cell"), (F.col("order") == 0).alias("resides"), "node", "weight", "embedding"
+    compare = partial(_compare_tiles, min_cosine=min_cosine)
+    crowded = keep(_crowded_cells(_visits(strips), tile_rows))
+    busy = broadcast_if_small(crowded.select("strip").distinct())
+    calm = _visits(strips.join(busy, "strip", "anti").repartition("strip"))
+    whole_cells = calm.drop("strip").withColumn("side", F.lit(0))
+    findings = map_gathered_groups(whole_cells, "cell", compare, _FINDING_SCHEMA)
+    if crowded.isEmpty():
+        return keep(findings)
+
+    visits = _visits(strips.join(busy, "strip", "semi"))
+    visits = _with_crowds(_with_cores(visits, crowded, min_cosine, keep), tile_rows, keep)
+    others = F.col("in_core") - F.col("weight")
+    met = F.when(F.col("resides"), others).otherwise(F.col("residing_in_core"))
+    within_cores = visits.where("is_core AND root IS NOT NULL").select("node", "root", met)
+    tiled = map_groups(_tiles(visits), "tile", compare, _FINDING_SCHEMA)
+    return keep(findings.union(tiled).union(within_cores))
+
+
+def _crowded_cells(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """With each, a pseudo-random resident ``node``, if it has any: likely one of the crowd."""
+    resident = F.min_by("node", F.when(F.col("resides"), F.xxhash64("node"))).alias("node")
+    cells = visits.groupBy("strip", "cell").agg(resident, F.count("*").alias("present"))
+    return cells.where(F.col("present") > tile_rows)
+
+
+def _with_cores(visits: DataFrame, crowded: DataFrame, min_cosine: float, keep: Keep) -> DataFrame:
+    """Add a crowded cell's ``pivot``, and ``is_core``. Guests who would find nobody home go."""
+    residents = visits.where("resides").select("node", F.col("embedding").alias("pivot"))
+    pivots = keep(crowded.join(residents, "node").select("cell", "pivot"))
+    is_near = _cosine("embedding", "pivot") >= sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    return (
+        visits.join(broadcast_if_small(crowded.where("node IS NULL")), "cell", "anti")
+        .join(broadcast_if_small(pivots), "cell", "left")
+        .withColumn("is_core", F.isnotnull("pivot") & is_near.eqNullSafe(True))
     )
-    is_core = _cosine("embedding", "pivot") >= sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
-    visits = visits.join(broadcast_if_small(keep(_pivots(visits, tile_rows))), "cell", "left")
-    visits = visits.withColumn("is_core", F.isnotnull("pivot") & is_core.eqNullSafe(True))
 
+
+def _with_crowds(visits: DataFrame, tile_rows: int, keep: Keep) -> DataFrame:
+    """Add a crowded cell's number of ``chunks`` of each kind, and the totals of its core."""
     is_core, resides = F.col("is_core"), F.col("resides")
+    chunks = (F.ceil(F.count_if(_is_kind(*kind)) / tile_rows) for kind in _KINDS)
     crowds = visits.where("pivot IS NOT NULL").groupBy("cell")
     crowds = crowds.agg(
-        F.ceil(F.count_if(~is_core) / tile_rows).alias("loose_chunks"),
-        F.ceil(F.count_if(is_core) / tile_rows).alias("core_chunks"),
+        F.array(*chunks).alias("chunks"),
         F.sum(F.when(is_core, F.col("weight"))).alias("in_core"),
         F.sum(F.when(is_core & resides, F.col("weight"))).alias("residing_in_core"),
         F.min(F.when(is_core & resides, F.col("node"))).alias("root"),
     )
-    visits = visits.join(broadcast_if_small(keep(crowds)), "cell", "left")
-    met = F.when(resides, F.col("in_core") - F.col("weight")).otherwise(F.col("residing_in_core"))
-    within_cores = visits.where("is_core AND root IS NOT NULL").select("node", "root", met)
-    compare = partial(_compare_tiles, min_cosine=min_cosine)
-    return keep(map_groups(_tiles(visits), "tile", compare, _FINDING_SCHEMA).union(within_cores))
+    return visits.join(broadcast_if_small(keep(crowds)), "cell", "left")
 
 
-def _pivots(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """A pseudo-random resident of each crowded cell, which is likely to be one of the crowd."""
-    resident = F.min_by("node", F.when(F.col("resides"), F.xxhash64("node"))).alias("node")
-    cells = visits.groupBy("cell").agg(resident, F.count("*").alias("present"))
-    crowded = cells.where(F.col("present") > tile_rows)
-    residents = visits.where("resides").select("node", F.col("embedding").alias("pivot"))
-    return crowded.join(residents, "node").select("cell", "pivot")
+def _is_kind(in_core: bool, at_home: bool) -> Column:
+    return (F.col("is_core") == in_core) & (F.col("resides") == at_home)
 
 
 def _tiles(visits: DataFrame) -> DataFrame:
-    """Let every two chunks of a cell meet, unless both are of its core."""
-    loose, core = F.coalesce("loose_chunks", F.lit(1)), F.zeroifnull("core_chunks")
-    is_core, draw = F.col("is_core"), F.xxhash64("node")
-    chunk = F.when(is_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
-    partners = loose + F.when(is_core, 0).otherwise(core)
+    """Let every two chunks of a cell meet, unless both are of its core or both are guests."""
+    first, own, partners = F.lit(0), [], []
+    for number, (in_core, at_home) in enumerate(_KINDS):
+        count = F.col("chunks")[number]
+        own.append(F.when(_is_kind(in_core, at_home), first + F.pmod(F.xxhash64("node"), count)))
+        meets = (count > 0) & (F.col("resides") | at_home) & ~(F.col("is_core") & in_core)
+        partners.append(F.when(meets, F.sequence(first, first + count - 1)).otherwise(F.array()))
+        first += count
+    others = F.when(F.isnull("chunks"), F.array(F.lit(0))).otherwise(F.concat(*partners))
     pair = F.least("chunk", "other"), F.greatest("chunk", "other")
     return (
-        visits.withColumn("chunk", chunk)
-        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+        visits.withColumn("chunk", F.coalesce(*own, F.lit(0)))
+        .withColumn("other", F.explode(others))
         .select(
             F.concat_ws("/", *pair, "cell").alias("tile"),
             F.signum(F.col("chunk") - F.col("other")).cast("byte").alias("side"),

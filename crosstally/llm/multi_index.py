@@ -46,6 +46,11 @@ class MultiIndex:
         )
         return replace(index, slack=float(np.quantile(detours, recall)))
 
+    @property
+    def columns(self) -> int:
+        """The cells in a row of the grid, which have consecutive numbers."""
+        return len(self.codebooks[1])
+
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cells within the slack of each vector, nearest first, as a ragged array.
 
@@ -64,7 +69,7 @@ class MultiIndex:
             active, row = active[is_near], row[is_near]
             column = columns[active, row]
             visitors.append(active)
-            cells.append(orders[0][active, row] * orders[1].shape[1] + orders[1][active, column])
+            cells.append(orders[0][active, row] * self.columns + orders[1][active, column])
             columns[active, row] += 1
             frontier[active, row] = first[active, row] + second[active, column + 1]
         visitors = np.concatenate(visitors)

@@ -55,13 +55,20 @@ def map_groups(
 
     Many small groups share one call. The caller must have bounded the size of a group.
     """
+    return map_gathered_groups(rows.repartition(key), key, function, returns)
+
+
+def map_gathered_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch, np.ndarray], dict], returns: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for rows of which each group already lies in one partition."""
     schema = to_arrow_schema(DataType.fromDDL(returns))
 
     def by_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_groups(batches, key):
             yield pa.record_batch(function(batch, bounds)).select(schema.names).cast(schema)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(by_groups, returns)
+    return rows.sortWithinPartitions(key).mapInArrow(by_groups, returns)
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:

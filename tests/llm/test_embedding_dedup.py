@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm.embedding_dedup import measure_recall, near_duplicate_vectors
 from crosstally.llm.multi_index import MultiIndex
+from tests import event_log
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import components
 from tests.rows import INF, NAN, table
@@ -64,6 +65,23 @@ def test_crowds_chains_and_copies_are_counted_exactly(spark, tile_rows):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("hosts", [0, 1])
+def test_a_crowd_of_guests_is_not_paired_with_itself(spark, monkeypatch, hosts):
+    two_cells = MultiIndex((np.eye(2), np.zeros((1, 2))), slack=9.0)
+    monkeypatch.setattr(MultiIndex, "fit", lambda *_: two_cells)
+    crowd = turned(np.repeat(np.eye(4)[:1], 400, axis=0), 0.999, np.random.default_rng(3))
+    vectors = vectors_of(spark, np.vstack([crowd, np.eye(4)[1 : 1 + hosts]]))
+    with event_log.recorded(spark) as activity:
+        found = near_duplicate_vectors(vectors, tile_rows=8)
+    assert found.where("n_links = 399 AND component_id = 0").count() == len(crowd)
+    assert max(map(sum, activity.rows_by_stage.values())) < 4 * len(crowd)
+
+
+def test_copies_that_differ_in_the_sign_of_a_zero_are_all_linked(spark):
+    found = near_duplicate_vectors(vectors_of(spark, [[1.0, -0.0], [1.0, 0.0], [1.0, -0.0]]))
+    assert_rows(found, [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False)])
+
+
 def test_unusable_vectors_and_other_labels_or_lengths_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 2.0], None)] * 2
