@@ -1,16 +1,21 @@
 """Turning trees of replies into training conversations, with DataFrame functions alone.
 
 Paths are found by pointer doubling: each self-join lets every message see twice as far towards its
-root, so a thread of n messages takes about log2(n) joins. They carry ids only. No task holds a
-whole tree; only the texts of a chosen path meet, to become that path's row.
+root, so a thread of n messages takes about log2(n) joins. They carry ids only, and a tree leaves
+them once it is finished. Texts are shuffled once, by conversation. A large tree is first cut down
+to its chosen paths, so that no task holds it whole.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm import chat_template
 from crosstally.support.scratch import Keep, materialize, workspace
-from crosstally.support.sizing import for_skewed_join
+from crosstally.support.sizing import broadcast_if_small, for_skewed_join
+
+TREE_ROWS = 1024
 
 _LAST_TURN = 2**63 - 1
 
@@ -55,11 +60,13 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
         F.when(F.count("parent_id") > 0, parent).alias("above"),
         F.lit(1).cast("bigint").alias("length"),
         F.max(score).alias("total"),
+        F.lit(True).alias("is_new"),
     )
     with workspace(messages.sparkSession, "reply-trees") as keep:
         views = _look_up_to_roots(keep(nodes), keep)
         parents = for_skewed_join(views[0].select(F.col("above").alias("node")).distinct())
-        leaves = views[-1].where("above IS NULL").join(parents, "node", "anti")
+        rooted = reduce(DataFrame.union, views).where("above IS NULL AND is_new")
+        leaves = rooted.join(parents, "node", "anti")
         mean = F.col("total") / F.col("length")
         ranking = Window.partitionBy("node.conv_id").orderBy(mean.desc(), F.desc("length"), "node")
         paths = leaves.select(
@@ -73,17 +80,19 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
         return materialize(paths.select("node.*", "position", "branch", "branch_score"), "paths")
 
 
-def format_paths(paths: DataFrame, messages: DataFrame, loss_role: str) -> DataFrame:
+def format_paths(
+    paths: DataFrame, messages: DataFrame, loss_role: str, tree_rows: int = TREE_ROWS
+) -> DataFrame:
     """One row per path: ``conv_id``, ``branch``, ``branch_score``, ``text`` and ``loss_spans``.
 
     The spans give the ``start`` and ``stop``, in code points from 0, of each text of ``loss_role``.
     Null roles and texts are empty. Every row of a message becomes a turn, repeats included, in
-    order of role and text. No messages give no rows.
+    order of role and text. No messages give no rows. A tree of more than ``tree_rows`` rows counts
+    as large, which never changes the result.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turns = messages.select(_node(), role.alias("role"), text.alias("text")).join(
-        paths.withColumn("node", _node()), "node"
-    )
+    texts = messages.select("conv_id", "message_id", role.alias("role"), text.alias("text"))
+    turns = _placed(_prune_large_trees(texts, paths, tree_rows), paths)
     path = ["conv_id", "branch", "branch_score"]
     in_order = Window.partitionBy(*path).orderBy("position", "role", "text")
     opening, closing = chat_template.opening(F.col("role")), chat_template.closing()
@@ -108,24 +117,59 @@ def _node() -> Column:
     return F.struct("conv_id", "message_id").alias("node")
 
 
+def _prune_large_trees(texts: DataFrame, paths: DataFrame, tree_rows: int) -> DataFrame:
+    """Leave out the messages of large trees that lie on no chosen path."""
+    keyed = texts.select("*", _node(), F.struct("conv_id").alias("tree"))
+    sizes = keyed.groupBy("tree").count()
+    large = materialize(sizes.where(F.col("count") > tree_rows), "large-trees")
+    if large.isEmpty():
+        return texts
+    large = broadcast_if_small(large)
+    chosen = keyed.join(large, "tree", "semi").join(paths.select(_node()), "node", "semi")
+    return keyed.join(large, "tree", "anti").unionByName(chosen).select(*texts.columns)
+
+
+def _placed(texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each text once per place that it has on a path, partitioned by conversation.
+
+    A join would shuffle the texts by message, and they would have to move again to meet by path.
+    """
+    place = F.struct("branch", "branch_score", "position").alias("place")
+    places = F.collect_list("place").over(Window.partitionBy("conv_id", "message_id"))
+    return (
+        texts.unionByName(paths.select("conv_id", "message_id", place), allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("places", places)
+        .where("place IS NULL")
+        .select("conv_id", "role", "text", F.inline("places"))
+    )
+
+
 def _look_up_to_roots(nodes: DataFrame, keep: Keep) -> list[DataFrame]:
-    """Table k has each node's 2**k-th ancestor, if any, and the length and score up to it."""
+    """Table k has each node's 2**k-th ancestor, if any, and the length and score up to it.
+
+    A node that has reached its root is carried on, no longer ``is_new``, only by those that looked
+    it up: with nobody at this distance below it, there is nobody at twice that. One deep thread
+    thus costs the shallow ones no further joins.
+    """
+    extended = F.expr("""
+        struct(node, further AS above, length + zeroifnull(more_length) AS length,
+               total + zeroifnull(more_total) AS total, true AS is_new)""")
+    looked_up = F.expr("""
+        struct(above AS node, further AS above, more_length AS length,
+               more_total AS total, false AS is_new)""")
     views, unfinished = [nodes], None
     # While a path is still open, each doubling closes at least one. Cycles never close.
     while unfinished != (unfinished := views[-1].where("above IS NOT NULL").count()) > 0:
-        view = views[-1]
-        ancestors = view.toDF("above", "further", "more_length", "more_total")
-        extended = (
-            view.where("above IS NOT NULL")
+        ancestors = nodes.drop("is_new").toDF("above", "further", "more_length", "more_total")
+        view = (
+            views[-1]
+            .where("above IS NOT NULL")
             .join(ancestors, "above", "left")
-            .select(
-                "node",
-                "further",
-                F.col("length") + F.zeroifnull("more_length"),
-                F.col("total") + F.zeroifnull("more_total"),
-            )
+            .select(F.inline(F.array(extended, looked_up)))
         )
-        views.append(keep(view.where("above IS NULL").union(extended)))
+        views.append(keep(view.where("is_new OR above IS NULL AND length IS NOT NULL")))
+        nodes = views[-1].distinct()
     return views
 
 

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from crosstally.llm import chat_template
-from crosstally.llm.reply_trees import format_logs, format_reply_trees
+from crosstally.llm.reply_trees import best_paths, format_logs, format_paths, format_reply_trees
 from tests import event_log
 from tests.compare import assert_rows
 from tests.rows import NAN, evaluate, table
@@ -51,6 +51,26 @@ def test_orphans_are_roots_and_cycles_are_on_no_path(spark):
     assert_rows(texts_of(found), [(None, 1, ["1", "2"]), (None, 2, ["None"])])
 
 
+def test_pruning_large_trees_first_changes_no_conversation(spark):
+    def tree(conversation, size):
+        return [(conversation, m, m // 2 or None, m % 3, "user", str(m)) for m in range(1, size)]
+
+    messages = table(spark, MESSAGES, [*tree(None, 12) * 2, *tree(1, 20), *tree(2, 4)])
+    paths = best_paths(messages, 2)
+    pruned = format_paths(paths, messages, "user", tree_rows=5)
+    assert pruned.count() == 6
+    assert_rows(pruned, format_paths(paths, messages, "user"))
+
+
+def test_one_deep_thread_does_not_keep_the_shallow_ones_in_the_joins(spark):
+    shallow = [(c, m, m - 1 if m else None, 0, "user", "a") for c in range(2000) for m in (0, 1)]
+    deep = [(-1, m, m - 1 if m else None, 0, "user", "a") for m in range(70)]
+    messages = table(spark, MESSAGES, shallow + deep)
+    with event_log.recorded(spark) as activity:
+        assert best_paths(messages, 1).count() == len(shallow) + len(deep)
+    assert activity.rows_written < 4 * len(shallow)
+
+
 def test_a_log_keeps_all_its_rows_and_masks_only_the_assistant(spark):
     turns = [(None, "assistant", "😀</turn>"), (5, "user", None), (5, None, "x"), (-1, "user", "hi")]
     rows = table(spark, TURNS, [(1, *turn) for turn in [*turns, turns[0]]])
