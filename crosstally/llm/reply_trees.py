@@ -66,7 +66,9 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
         views = _look_up_to_roots(keep(nodes), keep)
         parents = for_skewed_join(views[0].select(F.col("above").alias("node")).distinct())
         rooted = reduce(DataFrame.union, views).where("above IS NULL AND is_new")
-        leaves = rooted.join(parents, "node", "anti")
+        # An anti join would be pushed into each part of the union, and read all parents for each.
+        marked = rooted.join(parents.withColumn("has_reply", F.lit(True)), "node", "left")
+        leaves = marked.where("has_reply IS NULL")
         mean = F.col("total") / F.col("length")
         ranking = Window.partitionBy("node.conv_id").orderBy(mean.desc(), F.desc("length"), "node")
         paths = leaves.select(
