@@ -63,20 +63,19 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < target_recall <= 1):
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")
     with workspace(vectors.sparkSession, "embeddings") as keep:
-        usable = keep(_usable(vectors))
-        weighted = F.min("vec_id").alias("node"), F.count("*").alias("weight")
-        distinct = keep(usable.groupBy("label", "embedding").agg(*weighted))
-        if distinct.isEmpty():
-            findings = empty_frame(vectors.sparkSession, _FINDING_SCHEMA)
-        else:
+        with workspace(vectors.sparkSession, "indexing") as briefly:
+            members, distinct = _collapse_copies(vectors, keep, briefly)
             index = _fit_index(distinct, min_cosine, target_recall, sample_rows)
-            strips = _strips(keep(_with_cells(distinct, index)), index.columns)
-            findings = _search(strips, min_cosine, tile_rows, keep)
+            indexed = keep(_with_cells(distinct, index) if index else distinct)
+        if index:
+            findings = _search(_strips(indexed, index.columns), min_cosine, tile_rows, keep)
+        else:
+            findings = empty_frame(vectors.sparkSession, _FINDING_SCHEMA)
         roots = connected_components(findings.where("node != root"), keep)
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        nodes = distinct.select("node", "weight", _digest())
+        nodes = indexed.select("node", "weight", _digest())
         outcomes = for_skewed_join(nodes.join(counts, "node", "left").join(roots, "node", "left"))
-        linked = usable.select("vec_id", _digest()).join(outcomes, "digest")
+        linked = members.join(outcomes, "digest")
         linked = linked.select(
             "vec_id",
             (F.zeroifnull("n_links") + F.col("weight") - 1).alias("n_links"),
@@ -136,8 +135,22 @@ def _digest() -> Column:
     return F.array(*halves).alias("digest")
 
 
-def _fit_index(distinct: DataFrame, min_cosine: float, recall: float, limit: int) -> MultiIndex:
+def _collapse_copies(vectors: DataFrame, keep: Keep, briefly: Keep) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` of each usable id, and the distinct vectors as weighted nodes."""
+    weighted = F.min("vec_id").alias("node"), F.count("*").alias("weight")
+    with workspace(vectors.sparkSession, "vectors") as meanwhile:
+        usable = meanwhile(_usable(vectors))
+        distinct = usable.groupBy("label", "embedding").agg(*weighted)
+        return keep(usable.select("vec_id", _digest())), briefly(distinct)
+
+
+def _fit_index(
+    distinct: DataFrame, min_cosine: float, recall: float, limit: int
+) -> MultiIndex | None:
+    """None if there is no vector to fit it on."""
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    if not largest_label:
+        return None
     codewords = np.clip(ceil(sqrt(largest_label / _RESIDENTS_PER_CELL)), *_CODEWORD_LIMITS)
     sample = bounded_sample(distinct, "node", limit).toArrow()["embedding"].combine_chunks()
     commonest = max((units for _, units in _unit_vectors(sample)), key=len)
