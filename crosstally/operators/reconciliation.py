@@ -124,13 +124,13 @@ def pair_agreement(latest: DataFrame) -> DataFrame:
 
     No event is expanded into pairs. Events whose systems line up in the same order of amounts
     are summed first, gap by gap. Two systems of such a lineup are then apart by the gaps between
-    their places, so pairs are formed once per lineup, however many events follow it.
+    their places, so pairs are formed once per lineup, however many events follow it. The places of
+    a long lineup, such as a placeholder id's, are dealt out to all tasks.
     """
-    lineups = materialize(_summed_lineups(latest), "lineups")
-    rank, other_rank = F.expr("ranks[place]"), F.expr("ranks[lower_place]")
+    numbered = _summed_lineups(latest).withColumn("lineup", F.monotonically_increasing_id())
+    lineups = materialize(numbered, "lineups")
+    rank, other_rank, distance = map(F.col, ("rank", "other_rank", "distance"))
     compared = rank.isNotNull() & other_rank.isNotNull()
-    gaps_between = F.expr("slice(gaps, lower_place + 2, place - lower_place)")
-    distance = F.aggregate(gaps_between, F.lit(0.0), lambda total, gap: total + gap)
 
     def events_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("events")).otherwise(0))
@@ -140,8 +140,7 @@ def pair_agreement(latest: DataFrame) -> DataFrame:
         return systems.groupBy(f"system_{side}").agg(F.sum("events").alias(f"events_{side}"))
 
     return (
-        lineups.select("*", F.posexplode("systems").alias("place", "system"))
-        .select("*", F.posexplode(F.slice("systems", 1, "place")).alias("lower_place", "other"))
+        _pairs_of_places(lineups)
         .groupBy(
             F.least("system", "other").alias("system_a"),
             F.greatest("system", "other").alias("system_b"),
@@ -204,6 +203,28 @@ def _versions(identified: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_of_places(lineups: DataFrame) -> DataFrame:
+    """Each ``system`` of a lineup with each ``other`` below it, their ranks and ``distance``.
+
+    Gaps are summed from the upper place down, as a difference of running totals would lose small
+    gaps to one large amount elsewhere in the lineup.
+    """
+    below = F.expr("""
+        transform(slice(systems, 1, place), (other, lower_place) ->
+            struct(other AS other, lower_place AS lower_place,
+                   ranks[lower_place] AS other_rank, gaps[lower_place + 1] AS gap))""")
+    own = ["lineup", "place", "system", "events"]
+    downwards = Window.partitionBy("lineup", "place").orderBy(F.desc("lower_place"))
+    so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        lineups.select("*", F.posexplode("systems").alias("place", "system"))
+        .select(*own, F.expr("ranks[place] AS rank"), below.alias("below"))
+        .repartition("lineup", "place")
+        .select(*own, "rank", F.inline("below"))
+        .withColumn("distance", F.sum("gap").over(so_far))
+    )
+
+
 def _summed_lineups(latest: DataFrame) -> DataFrame:
     """Count events by lineup: their ``systems`` from the lowest amount up, and their ``ranks``.
 

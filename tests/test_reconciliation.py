@@ -99,6 +99,13 @@ def test_pair_agreement_equals_comparing_every_pair_of_every_event(spark):
     assert_rows(reconciliation.pair_agreement(latest(spark, *rows)), expected)
 
 
+def test_an_id_that_every_system_uses_keeps_small_gaps_beside_a_huge_one(spark):
+    rows = [report("unknown", str(number), str(number / 4)) for number in range(600)]
+    pairs = reconciliation.pair_agreement(latest(spark, *rows, report("unknown", "far", "-1e300")))
+    is_exact = "mean_abs_diff = abs(try_cast(system_a AS int) - try_cast(system_b AS int)) / 4"
+    assert pairs.where(is_exact).count() == math.comb(len(rows), 2)
+
+
 @pytest.mark.parametrize("stretch_rows", [ordered.STRETCH_ROWS, 1])
 def test_versions_cover_time_without_gaps_and_keep_null_amounts(spark, stretch_rows):
     versions = [("10:00", "1"), ("10:00", "2"), ("10:01", None), ("2025-05-09 10:00", "2")]
