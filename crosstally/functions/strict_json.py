@@ -19,6 +19,15 @@ _STRICT_OPTIONS = {
 # All text up to the next number that lies outside a string, and that number.
 _UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
+# The parser refuses a number with more digits than this.
+_LONGEST_NUMBER = 1000
+
+# All text up to the next longer number, and that number if it is valid and stands as a value.
+_UP_TO_A_LONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|[\d.eE+-]{{1,{_LONGEST_NUMBER}}}+(?![\d.eE+-]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Read the top-level keys declared in ``fields`` (DDL) into a struct.
@@ -69,6 +78,16 @@ def unmark_numbers(value: Column, text: Column) -> Column:
     return F.regexp_replace(value, pattern, F.lit("$1"))
 
 
+def quote_long_numbers(text: Column) -> Column:
+    """JSON with each number that is too long for the parser made a string. No error is mended."""
+    return _replace_long_numbers(text, '"$2"')
+
+
+def zero_long_numbers(text: Column) -> Column:
+    """Like :func:`quote_long_numbers`, but keeping the numbers' type instead of their digits."""
+    return _replace_long_numbers(text, " 0")
+
+
 def fields_of(text: Column) -> Column:
     """The top-level keys of a JSON object, each with its last value as a variant."""
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
@@ -104,3 +123,8 @@ def json_type(variant_schema: Column) -> Column:
         .when(variant_schema.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+
+
+def _replace_long_numbers(text: Column, replacement: str) -> Column:
+    replaced = F.regexp_replace(text, _UP_TO_A_LONG_NUMBER, f"$1{replacement}")
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, replaced).otherwise(text)

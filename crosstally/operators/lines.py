@@ -48,8 +48,9 @@ def parse_lines(lines: DataFrame, *, epoch_times: bool = False) -> DataFrame:
     again = strict_json.parse_object(strict_json.mark_numbers(text), _REPORT)
     return (
         lines.where(text.startswith("{") | ~text.rlike(_BLANK_LINE))
-        .withColumn("parsed", strict_json.parse_object(text, _REPORT))
-        .withColumn("accepted", strict_json.is_object(text, parsed))
+        .withColumn("readable", strict_json.quote_long_numbers(text))
+        .withColumn("parsed", strict_json.parse_object(F.col("readable"), _REPORT))
+        .withColumn("accepted", strict_json.is_object(F.col("readable"), parsed))
         .withColumn("marked", F.when(accepted & spelling_matters, again))
         .transform(computed_once, "parsed", "accepted", "marked")
         .select("execution_date", *fields, text, accepted)
@@ -75,8 +76,11 @@ def latest_lines(parsed_lines: DataFrame, keep_null_ids: bool = False) -> DataFr
 
 
 def silver_rows(latest: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The accepted :func:`latest_lines`, with their ``raw_source`` and ``further_fields``."""
-    fields = strict_json.fields_of(F.col("line_text"))
+    """The accepted :func:`latest_lines`, with their ``raw_source`` and ``further_fields``.
+
+    A further field's number of over a thousand characters fits no type, and is kept as text.
+    """
+    fields = strict_json.fields_of(strict_json.quote_long_numbers(F.col("line_text")))
     further = F.map_filter(fields, lambda name, _: ~name.isin(*REPORT_FIELDS))
     return (
         latest.where("accepted")
@@ -151,7 +155,7 @@ def quarantine_losses(parsed_lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Count each day's top-level keys by JSON type, and mark those that are new on that day."""
-    text, day = F.col("line_text"), F.col("execution_date")
+    text, day = strict_json.zero_long_numbers(F.col("line_text")), F.col("execution_date")
     fields = strict_json.fields_of(text)
     counts = (
         lines.where(strict_json.ends_after_object(text))

@@ -40,6 +40,24 @@ def test_numbers_keep_the_spelling_of_their_line(spark):
     )
 
 
+def test_a_number_too_long_for_the_parser_is_kept_and_mends_no_broken_line(spark):
+    digits = "7" * 1200
+    ids = [digits[:1000], digits[:1001], f"-0.{digits}e+2", f'[1.10,{digits},"{digits}"]']
+    valid = [f'{{"event_id": {token}, "metric_value": 2.5{"0" * 1200} }}' for token in ids]
+    valid.append(f'{{"event_id": "a", "ok": true, "serial": {digits}}}')
+    values = [f"0{digits}", f"{digits}.", f"+{digits}", f"{digits} 1", f"[{digits}"]
+    broken = [*(f'{{"event_id": {value}}}' for value in values), f"{{{digits}: 1}}"]
+    raw = raw_lines(spark, 1, *valid, *broken)
+    latest = lines.latest_lines(lines.parse_lines(raw))
+    assert_rows(lines.rejected_lines(latest).select("line_text"), zip(broken))
+    silver = lines.silver_rows(latest)
+    assert_rows(silver.select("event_id", "metric_value"), [*zip(ids, [2.5] * 4), ("a", None)])
+    further = lines.further_values(silver).select("field_name", "text_value")
+    assert_rows(further, [("ok", None), ("serial", digits)])
+    drift = lines.schema_drift(raw).where("field_name = 'serial'")
+    assert_rows(drift.select("json_type"), [("number",)])
+
+
 def test_numeric_times_are_epoch_seconds_on_request(spark):
     times = {
         "1746093600": at("10:00"),
