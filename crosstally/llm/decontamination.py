@@ -1,6 +1,6 @@
 """Removing passages of test items from training texts, so that evaluations stay honest."""
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from crosstally.llm.suffix_automaton import SuffixAutomaton
 from crosstally.llm.support import documents
 from crosstally.llm.support.arrays import bounds_of, owners, ranges, run_bounds
-from crosstally.llm.support.batches import map_texts
-from crosstally.llm.support.documents import KEY, KEY_SCHEMA, keys_at
+from crosstally.llm.support.batches import lists, map_texts, ragged, structs
+from crosstally.llm.support.documents import EXCERPT_SCHEMA, KEY, KEY_SCHEMA, keys_at
 from crosstally.llm.support.words import Words, alphanumeric
+from crosstally.llm.window_sieve import WindowSieve, WindowsOf
 from crosstally.support.scratch import materialize, workspace
 from crosstally.support.sizing import broadcast_if_small
 
 SHARD_BYTES = 4 * 1024 * 1024
 
-_MATCH_SCHEMA = f"{KEY_SCHEMA}, spans array<struct<start: int, stop: int>>, item_ids array<string>"
+_ITEM_BYTES_PER_BLOCK = 8
+
+_SPANS = "array<struct<start: int, stop: int>>"
+_MATCH_SCHEMA = f"{KEY_SCHEMA}, spans {_SPANS}, item_ids array<string>"
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
 
@@ -38,60 +42,77 @@ def decontaminate(
 
     ``items`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and characters
     beyond ASCII, with A-Z lowered, so punctuation and case hide nothing. The items are dealt into
-    suffix automata of about ``shard_bytes`` of text, and the corpus is read once for each.
+    suffix automata of about ``shard_bytes`` of text. If it takes several, one pass through a sieve
+    first cuts the corpus down to the excerpts that they need to read, which changes no result.
 
     Returns every row with ``text`` shortened, the ``n_words`` that it had, ``n_removed``, the
     removed ``spans`` of word numbers (null if none) and the sorted, distinct ``item_ids`` as text.
-    Columns with those names are replaced and others kept. Null and empty texts stay as they are,
-    and such items match nothing. An item without an id is removed but not listed. Repeated rows
-    and null document ids are judged by their text like any other. No items leave all texts alone,
-    and no documents give no rows.
+    Passages that overlap or touch are one span. Columns with those names are replaced and others
+    kept. Null and empty texts stay as they are, and such items match nothing. An item without an id
+    is removed but not listed. Repeated rows and null document ids are judged by their text like any
+    other. No items leave all texts alone, and no documents give no rows.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    texts = docs.select(*documents.key(), documents.text())
+    texts = docs.select(*documents.key(), F.lit(0).alias("offset"), documents.text())
     items = items.select(F.col("item_id").cast("string"), documents.text())
+    windows_of = partial(_windows_of, min_words=min_words, min_coverage=min_coverage)
     with workspace(docs.sparkSession, "decontamination") as keep:
         items = keep(items.where(F.col("text") != "").distinct())
-        shards = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+        item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        if (shards := ceil(item_bytes / shard_bytes)) > 1:
+            sieve = WindowSieve.of(items, windows_of, ceil(item_bytes / _ITEM_BYTES_PER_BLOCK))
+            texts = keep(_suspect_excerpts(texts, sieve))
         shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
         matches = []
         for shard in range(shards):
-            finder = _Finder(items.where(shard_of_item == shard).toArrow(), min_words, min_coverage)
+            finder = _Finder(items.where(shard_of_item == shard).toArrow(), windows_of)
             matches.append(keep(map_texts(texts, finder.matches, _MATCH_SCHEMA)))
         merged = [
             F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
             for name in ("spans", "item_ids")
         ]
-        found = materialize(reduce(DataFrame.union, matches).groupBy(*KEY).agg(*merged), "leaks")
+        found = reduce(DataFrame.union, matches).groupBy(*KEY).agg(*merged)
+        united = F.arrow_udf(_united, _SPANS)("spans")
+        found = materialize(found.withColumn("spans", united), "leaks")
     cleaned = documents.remove_spans(docs, broadcast_if_small(found), alphanumeric)
     return cleaned.withColumn("item_ids", F.coalesce("item_ids", F.array()))
 
 
+def _suspect_excerpts(texts: DataFrame, sieve: WindowSieve) -> DataFrame:
+    """The stretches of text that are covered by windows which the sieve cannot rule out."""
+
+    def excerpts_of(batch: pa.RecordBatch) -> dict:
+        words = _normalised(batch["text"])
+        return documents.excerpts(batch, words, *sieve.passing(words))
+
+    return map_texts(texts, excerpts_of, f"{EXCERPT_SCHEMA}, text string")
+
+
 class _Finder:
     """The automaton of some items, and the numbering of their words."""
 
-    def __init__(self, items: pa.Table, min_words: int, min_coverage: float) -> None:
-        words = _normalised(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, windows_of: WindowsOf) -> None:
+        words, widths = windows_of(items["text"].combine_chunks())
         self._numbers: dict[bytes, int] = {}
         tokens = [self._numbers.setdefault(word, len(self._numbers)) for word in words.spellings()]
-        widths = np.clip(np.ceil(words.counts * min_coverage), 1, min_words).astype(int)
         sequences = [tokens[start:stop] for start, stop in pairwise(words.bounds)]
         self._automaton = SuffixAutomaton(sequences, widths.tolist())
         self._item_ids = items["item_id"].to_pylist()
         self._hashes = pd.Index(np.unique(words.hashes()))
-        self._narrowest = widths[words.counts > 0].min(initial=min_words)
+        self._narrowest = min(widths[words.counts > 0], default=1)
 
     def matches(self, batch: pa.RecordBatch) -> dict:
         """A row for each run of a text's words that holds windows of items."""
         words = _normalised(batch["text"])
         rows, firsts, sizes = self._known_runs(words)
         tokens = [self._numbers.get(word, -1) for word in words.spellings(ranges(firsts, sizes))]
+        offsets = batch["offset"].to_numpy()[rows] + firsts - words.bounds[rows]
         hit, spans, item_ids = [], [], []
         for run, (start, stop) in enumerate(pairwise(bounds_of(sizes).tolist())):
             covered, items = self._automaton.find(tokens[start:stop])
             if covered:
-                offset = firsts[run] - words.bounds[rows[run]]
+                offset = offsets[run]
                 hit.append(run)
                 spans.append([(offset + first, offset + last) for first, last in covered])
                 item_ids.append([*{self._item_ids[item] for item in items} - {None}])
@@ -113,5 +134,21 @@ class _Finder:
         return rows[firsts[is_wanted]], firsts[is_wanted], sizes[is_wanted]
 
 
+def _united(spans: pa.Array) -> pa.Array:
+    """Each sorted list of spans, with those that overlap or touch made one."""
+    flat, bounds = ragged(spans)
+    shift = owners(np.diff(bounds)) << 32
+    starts, stops = (flat.field(end).to_numpy() for end in ("start", "stop"))
+    reached = np.maximum.accumulate(shift + stops)
+    runs = run_bounds(np.cumsum(shift + starts > np.append(-1, reached[:-1])))
+    united = structs(start=starts[runs[:-1]], stop=(reached - shift)[runs[1:] - 1])
+    return lists(united, np.searchsorted(runs, bounds)).cast(_SPANS_TYPE)
+
+
+def _windows_of(items: pa.Array, min_words: int, min_coverage: float) -> tuple[Words, np.ndarray]:
+    words = _normalised(items)
+    return words, np.clip(np.ceil(words.counts * min_coverage), 1, min_words).astype(int)
+
+
 def _normalised(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), alphanumeric)

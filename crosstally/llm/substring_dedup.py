@@ -26,19 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.support import documents
-from crosstally.llm.support.arrays import GOLDEN, covered, owners, ranges, run_bounds
+from crosstally.llm.support.arrays import owners, ranges, run_bounds
 from crosstally.llm.support.batches import map_texts
-from crosstally.llm.support.documents import KEY, KEY_SCHEMA, keys_at, word_ranges
-from crosstally.llm.support.words import Words
+from crosstally.llm.support.documents import (
+    EXCERPT,
+    EXCERPT_SCHEMA,
+    KEY,
+    KEY_SCHEMA,
+    keys_at,
+    word_ranges,
+)
+from crosstally.llm.support.words import Words, phrase_hashes
 from crosstally.support.scratch import Keep, materialize, workspace
 from crosstally.support.sizing import for_skewed_join
 
 _DIGEST_BYTES = 16
 
-# An excerpt is named by its document and the number of its first word there.
-_EXCERPT = [*KEY, "offset"]
-_EXCERPT_SCHEMA = f"{KEY_SCHEMA}, offset int"
-
 
 def remove_repeats(docs: DataFrame, *, window: int = 20, hash_bits: int = 63) -> DataFrame:
     """Remove each word in a run of ``window`` words whose sequence also starts earlier.
@@ -73,12 +76,12 @@ def _sieve(docs: DataFrame, window: int, keep: Keep) -> DataFrame:
     anchors = keep(map_texts(texts, partial(_anchors_of, window=window), schema))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     candidates = keep(_listed(anchors.join(for_skewed_join(repeated), "anchor", "semi"), KEY))
-    return map_texts(texts.join(candidates, KEY), _excerpts_of, f"{_EXCERPT_SCHEMA}, text string")
+    return map_texts(texts.join(candidates, KEY), _excerpts_of, f"{EXCERPT_SCHEMA}, text string")
 
 
 def _edges(excerpts: DataFrame, window: int, hash_bits: int) -> DataFrame:
     """Every window of the excerpts. Hashing them for each reader is cheaper than storing them."""
-    schema = f"{_EXCERPT_SCHEMA}, start int, edge bigint, following bigint"
+    schema = f"{EXCERPT_SCHEMA}, start int, edge bigint, following bigint"
     return map_texts(excerpts, partial(_edges_of, window=window, hash_bits=hash_bits), schema)
 
 
@@ -103,15 +106,15 @@ def _compact(edges: DataFrame, window: int, keep: Keep) -> DataFrame:
     stop = F.when(~F.col("begins"), F.col("start") + window)
     firsts, stops = (F.sort_array(F.collect_set(end)) for end in (first, stop))
     spans = F.zip_with(firsts, stops, lambda span, stop: span.withField("stop", stop))
-    return edges.join(keep(ends), "edge").groupBy(*_EXCERPT).agg(spans.alias("spans"))
+    return edges.join(keep(ends), "edge").groupBy(*EXCERPT).agg(spans.alias("spans"))
 
 
 def _verify(excerpts: DataFrame, paths: DataFrame, window: int, keep: Keep) -> DataFrame:
     """Spans with the digest of their words, such that equal windows lie in equal spans."""
 
     def digested(spans: DataFrame) -> DataFrame:
-        schema = f"{_EXCERPT_SCHEMA}, start int, stop int, path bigint, digest binary"
-        return keep(map_texts(excerpts.join(spans, _EXCERPT), _digests_of, schema))
+        schema = f"{EXCERPT_SCHEMA}, start int, stop int, path bigint, digest binary"
+        return keep(map_texts(excerpts.join(spans, EXCERPT), _digests_of, schema))
 
     spans = digested(paths)
     readings = spans.groupBy("path").agg(F.count_distinct("digest").alias("readings"))
@@ -123,7 +126,7 @@ def _verify(excerpts: DataFrame, paths: DataFrame, window: int, keep: Keep) -> D
         .withColumn("start", F.explode(F.sequence("start", F.col("stop") - window)))
         .withColumn("stop", F.col("start") + window)
     )
-    singly = digested(_listed(windows, _EXCERPT, "path"))
+    singly = digested(_listed(windows, EXCERPT, "path"))
     return spans.join(collided, "path", "anti").unionByName(singly)
 
 
@@ -146,7 +149,7 @@ def _anchors_of(batch: pa.RecordBatch, window: int) -> dict:
     windows = np.maximum(words.counts - window + 1, 0)
     rows, starts = owners(windows), ranges(0, windows)
     length = max(1, window * 2 // 5)
-    lowest = phrases = _phrase_hashes(words.hashes(), length).view(np.int64)
+    lowest = phrases = phrase_hashes(words.hashes(), length).view(np.int64)
     for _ in range(window - length):
         lowest = np.minimum(lowest[:-1], lowest[1:])
     places = words.bounds[rows] + starts
@@ -166,25 +169,18 @@ def _anchors_of(batch: pa.RecordBatch, window: int) -> dict:
 def _excerpts_of(batch: pa.RecordBatch) -> dict:
     words = Words.of(batch["text"])
     _, starts, stops = word_ranges(words, batch["spans"])
-    rows, is_covered = owners(words.counts), covered(len(words), starts, stops)
-    runs = run_bounds(rows, is_covered)
-    firsts, stops = (ends[is_covered[runs[:-1]]] for ends in (runs[:-1], runs[1:]))
-    return {
-        **keys_at(batch, rows[firsts]),
-        "offset": firsts - words.bounds[rows[firsts]],
-        "text": pa.array(words.phrases(firsts, stops), pa.binary()).view(pa.string()),
-    }
+    return documents.excerpts(batch, words, starts, stops)
 
 
 def _edges_of(batch: pa.RecordBatch, window: int, hash_bits: int) -> dict:
     words = Words.of(batch["text"])
     windows = words.counts - window + 1
     rows, starts = owners(windows), ranges(0, windows)
-    hashes = _phrase_hashes(words.hashes(), window)[words.bounds[rows] + starts]
+    hashes = phrase_hashes(words.hashes(), window)[words.bounds[rows] + starts]
     edges = (hashes >> (64 - hash_bits)).view(np.int64)
     following = np.roll(edges, -1)
     following[np.cumsum(windows) - 1] = -1
-    return keys_at(batch, rows, _EXCERPT) | {"start": starts, "edge": edges, "following": following}
+    return keys_at(batch, rows, EXCERPT) | {"start": starts, "edge": edges, "following": following}
 
 
 def _digests_of(batch: pa.RecordBatch) -> dict:
@@ -193,13 +189,4 @@ def _digests_of(batch: pa.RecordBatch) -> dict:
     phrases = words.phrases(starts, stops)
     digests = [blake2b(phrase, digest_size=_DIGEST_BYTES).digest() for phrase in phrases]
     fields = {name: spans.field(name) for name in ("start", "stop", "path")}
-    return keys_at(batch, rows, _EXCERPT) | fields | {"digest": pa.array(digests, pa.binary())}
-
-
-def _phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` words from each position on."""
-    phrases = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
-    for offset in range(length):
-        phrases ^= hashes[offset : offset + len(phrases)]
-        phrases *= GOLDEN
-    return phrases
+    return keys_at(batch, rows, EXCERPT) | fields | {"digest": pa.array(digests, pa.binary())}

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.support.arrays import covered, owners, row_sums
+from crosstally.llm.support.arrays import covered, owners, row_sums, run_bounds
 from crosstally.llm.support.batches import ragged, structs, text_function
 from crosstally.llm.support.words import Words, not_blank
 from crosstally.support.frames import quoted
@@ -16,6 +16,10 @@ from crosstally.support.frames import quoted
 KEY = ["id", "version"]
 KEY_SCHEMA = "id bigint, version int"
 
+# An excerpt is named by its document and the number of its first word there.
+EXCERPT = [*KEY, "offset"]
+EXCERPT_SCHEMA = f"{KEY_SCHEMA}, offset int"
+
 LAST_ID = 2**63 - 1
 
 
@@ -73,6 +77,18 @@ def word_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarr
     return rows, starts, stops
 
 
+def excerpts(batch: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray) -> dict:
+    """The ``EXCERPT`` columns and ``text`` of each stretch that these ranges of words cover."""
+    rows, is_covered = owners(words.counts), covered(len(words), starts, stops)
+    runs = run_bounds(rows, is_covered)
+    firsts, stops = (ends[is_covered[runs[:-1]]] for ends in (runs[:-1], runs[1:]))
+    return {
+        **keys_at(batch, rows[firsts]),
+        "offset": firsts - words.bounds[rows[firsts]],
+        "text": pa.array(words.phrases(firsts, stops), pa.binary()).view(pa.string()),
+    }
+
+
 def remove_spans(
     docs: DataFrame, found: DataFrame, in_word: Callable[[np.ndarray], np.ndarray] = not_blank
 ) -> DataFrame:

@@ -46,6 +46,15 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return scramble(np.diff(totals, prepend=np.uint64(0)))
 
 
+def phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """From the hashes of words, one of the ``length`` words from each position on."""
+    phrases = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for offset in range(length):
+        phrases ^= hashes[offset : offset + len(phrases)]
+        phrases *= GOLDEN
+    return phrases
+
+
 @dataclass(frozen=True)
 class Words:
     """Words as slices of ``data``. Texts own its bytes by ``offsets``, and words by ``bounds``."""

@@ -4,8 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crosstally.llm import window_sieve
 from crosstally.llm.decontamination import decontaminate
 from crosstally.llm.suffix_automaton import SuffixAutomaton
+from tests import event_log
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, document, documents, numbered, prose
 from tests.rows import table
@@ -66,3 +68,33 @@ def test_a_passage_also_goes_if_it_covers_enough_of_its_item(spark):
 def test_without_items_every_text_stays_as_it_is(spark):
     found = decontaminate(numbered(spark, ODD_TEXTS), items_of(spark))
     assert_rows(found.select("text", "n_removed"), [(text, 0) for text in ODD_TEXTS])
+
+
+@pytest.mark.parametrize("most_blocks", [1, window_sieve.MOST_BLOCKS])
+def test_the_sieve_changes_no_result_even_when_it_is_full(spark, monkeypatch, most_blocks):
+    def sequence(seed, length):
+        return " ".join(word[0] for word in prose(seed, length, "abc").split())
+
+    monkeypatch.setattr(window_sieve, "MOST_BLOCKS", most_blocks)
+    items = items_of(spark, *((length, sequence(-length, length)) for length in range(4, 16)))
+    docs = numbered(spark, [*(sequence(seed, seed) for seed in range(80)), *ODD_TEXTS])
+    whole, sieved = (decontaminate(docs, items, min_words=6, shard_bytes=n) for n in (999, 99))
+    assert 10 < whole.where("n_removed > 0").count() < 80
+    assert sorted(sieved.collect()) == sorted(whole.collect())
+
+
+def test_several_automata_share_one_pass_over_the_corpus(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = items_of(spark, *((number, prose(number, 20)) for number in range(395, 425)))
+    docs = numbered(spark, [prose(number, 30) for number in range(400)])
+    with event_log.recorded(spark) as activity:
+        found = decontaminate(docs.mapInArrow(counted, docs.schema), items, shard_bytes=1100)
+    assert rows_read.value == 400 and activity.rows_written < 100
+    hits = found.where("n_removed > 0").select("doc_id", "n_removed")
+    assert_rows(hits, [(number, 20) for number in range(395, 400)])
