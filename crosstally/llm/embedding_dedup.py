@@ -10,7 +10,6 @@ angle of one resident, are all linked by the triangle inequality and need no com
 other. The remaining comparisons of its strip are cut into tiles of a bounded size.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, product
 from math import ceil, sqrt
@@ -21,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.multi_index import MultiIndex
-from crosstally.llm.support.batches import lists, map_gathered_groups, map_groups, ragged
+from crosstally.llm.support.batches import lists, map_gathered_groups, map_groups
 from crosstally.llm.support.components import connected_components, merge_roots
 from crosstally.llm.support.documents import bounded_sample
+from crosstally.llm.support.vectors import unit_vectors, usable_vectors
 from crosstally.support.frames import empty_frame
 from crosstally.support.scratch import Keep, materialize, workspace
 from crosstally.support.sizing import broadcast_if_small, for_skewed_join
@@ -92,43 +92,6 @@ def near_duplicate_vectors(
         return materialize(result, "vector-groups")
 
 
-def measure_recall(
-    vectors: DataFrame,
-    result: DataFrame,
-    is_query: Column,
-    *,
-    min_cosine: float = MIN_COSINE,
-    block_rows: int = 4096,
-) -> float:
-    """The share of the queries' true links that ``result`` counts; 1 if they have none.
-
-    ``is_query`` is a condition on ``vec_id``. Queries are compared with all vectors by brute force,
-    about ``block_rows`` of them per scan.
-    """
-    with workspace(vectors.sparkSession, "recall") as keep:
-        usable = keep(_usable(vectors))
-        queries = usable.where(is_query)
-        blocks, true_links = ceil(queries.count() / block_rows), 0
-        for number in range(blocks):
-            block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
-            count = partial(_count_links, queries=block, min_cosine=min_cosine)
-            true_links += usable.mapInArrow(count, "links bigint").agg(F.sum("links")).first()[0]
-    found = result.where(is_query).distinct().agg(F.sum("n_links")).first()[0]
-    return found / true_links if true_links else 1.0
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    components = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(components, lambda value: F.abs(value) < float("inf"))
-    has_direction = F.exists(components, lambda value: value != 0)
-    return (
-        vectors.where(F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & has_direction)
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.struct("label", "embedding")).alias("vector"))
-        .select("vec_id", "vector.*")
-    )
-
-
 def _digest() -> Column:
     """128 bits that stand for a label and vector in joins."""
     halves = (F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))
@@ -139,7 +102,7 @@ def _collapse_copies(vectors: DataFrame, keep: Keep, briefly: Keep) -> tuple[Dat
     """The ``digest`` of each usable id, and the distinct vectors as weighted nodes."""
     weighted = F.min("vec_id").alias("node"), F.count("*").alias("weight")
     with workspace(vectors.sparkSession, "vectors") as meanwhile:
-        usable = meanwhile(_usable(vectors))
+        usable = meanwhile(usable_vectors(vectors))
         distinct = usable.groupBy("label", "embedding").agg(*weighted)
         return keep(usable.select("vec_id", _digest())), briefly(distinct)
 
@@ -153,7 +116,7 @@ def _fit_index(
         return None
     codewords = np.clip(ceil(sqrt(largest_label / _RESIDENTS_PER_CELL)), *_CODEWORD_LIMITS)
     sample = bounded_sample(distinct, "node", limit).toArrow()["embedding"].combine_chunks()
-    commonest = max((units for _, units in _unit_vectors(sample)), key=len)
+    commonest = max((units for _, units in unit_vectors(sample)), key=len)
     return MultiIndex.fit(commonest, codewords, min_cosine, recall)
 
 
@@ -163,7 +126,7 @@ def _with_cells(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def near_cells(embeddings: pa.Array) -> pa.Array:
         places, visits = [], []
-        for rows, units in _unit_vectors(embeddings):
+        for rows, units in unit_vectors(embeddings):
             places.append(rows)
             for part in np.array_split(units, ceil(len(units) / _ROWS_AT_ONCE)):
                 visits.append(lists(*index.visits(part)))
@@ -291,16 +254,6 @@ def _cosine(left: str, right: str) -> Column:
     return F.when(squares.between(1e-200, 1e200), dot(left, right) / F.sqrt(squares))
 
 
-def _unit_vectors(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of each length, and their vectors scaled to a length of one."""
-    sizes = np.diff(ragged(embeddings)[1])
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        matrix = embeddings.take(rows).flatten().to_numpy().astype(float).reshape(-1, size)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _compare_tiles(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> dict:
     tiles = (batch[start:stop] for start, stop in pairwise(bounds))
     roots, links = map(np.concatenate, zip(*(_compare(tile, min_cosine) for tile in tiles)))
@@ -312,7 +265,7 @@ def _compare(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.nd
     """Each row's root and links in one tile. Its two sides meet each other; side 0 meets itself."""
     names = "node", "weight", "resides", "side"
     nodes, weights, resides, side = (tile[name].to_numpy(zero_copy_only=False) for name in names)
-    ((everyone, units),) = _unit_vectors(tile["embedding"])
+    ((everyone, units),) = unit_vectors(tile["embedding"])
     roots, links, residents = everyone.copy(), np.zeros_like(weights), everyone[resides]
     for start in range(0, len(residents), _ROWS_AT_ONCE):
         some = residents[start : start + _ROWS_AT_ONCE]
@@ -324,24 +277,3 @@ def _compare(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.nd
         np.add.at(links, right, weights[left])
         roots = merge_roots(roots, left, right)
     return nodes[roots], links
-
-
-def _count_links(
-    batches: Iterable[pa.RecordBatch], queries: pa.Table, min_cosine: float
-) -> Iterator[pa.RecordBatch]:
-    by_length = {
-        units.shape[1]: (queries.take(rows), units)
-        for rows, units in _unit_vectors(queries["embedding"].combine_chunks())
-    }
-    links = 0
-    for batch in batches:
-        for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
-            for rows, units in _unit_vectors(part["embedding"]):
-                if units.shape[1] in by_length:
-                    asking, directions = by_length[units.shape[1]]
-                    same_label, same_id = (
-                        np.equal.outer(np.array(part[name])[rows], np.array(asking[name]))
-                        for name in ("label", "vec_id")
-                    )
-                    links += np.sum((units @ directions.T >= min_cosine) & same_label & ~same_id)
-    yield pa.record_batch({"links": [links]})

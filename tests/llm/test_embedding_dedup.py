@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.llm.embedding_dedup import measure_recall, near_duplicate_vectors
+from crosstally.llm.embedding_dedup import near_duplicate_vectors
+from crosstally.llm.embedding_recall import measure_recall
 from crosstally.llm.multi_index import MultiIndex
 from tests import event_log
 from tests.compare import assert_rows, tuples
