@@ -95,9 +95,10 @@ def fields_of(text: Column) -> Column:
 
 def objects_in_array(text: Column) -> Column:
     """The texts of the elements of one valid, non-empty array of objects only; else null."""
-    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    readable = zero_long_numbers(text)
+    elements = F.try_variant_get(F.try_parse_json(readable), "$", "array<variant>")
     only_objects = F.forall(elements, lambda value: F.schema_of_variant(value).like("OBJECT%"))
-    is_alone = text.rlike(r"\]\s*$") & ends_after_object(text)
+    is_alone = text.rlike(r"\]\s*$") & ends_after_object(readable)
     texts = F.from_json(mark_numbers(text), "array<string>")
     exact = F.transform(texts, lambda value: unmark_numbers(value, text))
     return F.when((F.size(elements) > 0) & only_objects & is_alone, exact)

@@ -1,5 +1,6 @@
 """Parsing JSON Lines, and profiling the raw feed. All corrupted lines are made up for the tests."""
 
+from crosstally.functions import strict_json
 from crosstally.operators import cleaning, lines, profiling
 from tests.compare import assert_rows
 from tests.rows import INF, at, day, raw_lines, report, reports
@@ -58,6 +59,12 @@ def test_a_number_too_long_for_the_parser_is_kept_and_mends_no_broken_line(spark
     assert_rows(drift.select("json_type"), [("number",)])
 
 
+def test_an_array_gives_up_its_objects_however_long_their_numbers(spark):
+    objects = [f'{{"event_id":{"7" * 1200}}}', '{"event_id":1.10}']
+    raw = raw_lines(spark, 1, f"[{', '.join(objects)}]")
+    assert raw.select(strict_json.objects_in_array(raw.line_text)).first()[0] == objects
+
+
 def test_numeric_times_are_epoch_seconds_on_request(spark):
     times = {
         "1746093600": at("10:00"),
