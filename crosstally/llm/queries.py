@@ -13,7 +13,7 @@ from crosstally.llm.embedding_dedup import near_duplicate_vectors
 from crosstally.llm.reply_trees import format_logs
 from crosstally.llm.scoring import score_texts
 from crosstally.llm.substring_dedup import remove_repeats
-from crosstally.llm.support.documents import in_fold
+from crosstally.llm.support.documents import in_fold, text
 from crosstally.llm.tables import read, read_documents
 from crosstally.support.frames import computed_once, literal_frame
 from crosstally.support.sizing import broadcast_if_small
@@ -88,12 +88,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. A fifth is held out of training.
 
     The other documents that are labelled toxic are the confirmed examples. Those labelled clean
-    only serve to estimate the share of toxic documents.
+    only serve to estimate the share of toxic texts, in which copies count once, as in training.
     """
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(0, 5)
-    labels = read(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("toxic") + 2)).first()[0]
-    confirmed = broadcast_if_small(labels.where("toxic = 1").select("doc_id", "toxic").distinct())
+    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct()
+    hashed = docs.select("doc_id", F.xxhash64(text()).alias("identity"))
+    labelled = hashed.join(broadcast_if_small(labels), "doc_id")
+    texts = labelled.groupBy("identity").agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    prior = texts.agg((F.count_if("toxic") + 0.5) / (F.count("toxic") + 2)).first()[0]
+    confirmed = broadcast_if_small(labels.where("toxic = 1"))
     training = docs.where(~held_out).join(confirmed, "doc_id", "left")
     scored = toxicity.score(docs, toxicity.fit(training, F.col("toxic") == 1, prior))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

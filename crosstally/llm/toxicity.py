@@ -20,7 +20,8 @@ from crosstally.llm.support.arrays import owners, run_bounds
 from crosstally.llm.support.batches import lists, ragged, structs, text_function
 from crosstally.llm.support.tallies import count_keys
 from crosstally.llm.support.words import Words, alphanumeric, hash_slices
-from crosstally.support.scratch import workspace
+from crosstally.support.scratch import Keep, workspace
+from crosstally.support.sizing import broadcast_if_small, fits_broadcast
 
 _STEM_BYTES = range(4, 9)
 
@@ -37,53 +38,50 @@ _MIN_EVIDENCE = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen features, and their weights followed by the intercept."""
+    """The features whose weight is not zero, and their weights followed by the intercept."""
 
     features: pd.Index
     weights: np.ndarray
 
 
 def fit(
-    docs: DataFrame,
-    is_confirmed: Column,
-    prior: float,
-    *,
-    max_features: int = 2048,
-    sample_rows: int = 50_000,
+    docs: DataFrame, is_confirmed: Column, prior: float, *, sample_rows: int = 50_000
 ) -> ToxicityModel:
     """Learn from the texts that are confirmed toxic, against all texts as unlabelled data.
 
-    ``prior`` is the share of all texts that is toxic, confirmed or not. Document frequencies over
-    the whole corpus choose the ``max_features`` that mark confirmed texts most clearly. Their
-    weights are fitted by :mod:`pu_learning` on at most ``sample_rows`` confirmed texts and as many
-    unlabelled ones, drawn by a hash of ``doc_id`` and text.
+    Each distinct text counts once, and is confirmed if any of its copies is. ``prior`` is the share
+    of distinct texts that is toxic, confirmed or not. Document frequencies over the whole corpus
+    find the features that mark confirmed texts, however many there are. Their weights are fitted by
+    :mod:`pu_learning` on at most ``sample_rows`` confirmed texts and as many unlabelled ones, drawn
+    by a hash of the text.
 
-    A null ``is_confirmed`` is false, a null text has no features, and repeated rows count again.
-    Without a confirmed text, as in an empty table, every score is the prior.
+    A null ``is_confirmed`` is false, and a null text has no features. Without a confirmed text, as
+    in an empty table, every score is the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1")
-    confirmed, identity = F.col("confirmed"), F.xxhash64(*documents.key()).alias("identity")
+    confirmed, identity = F.col("confirmed"), F.xxhash64(documents.text()).alias("identity")
     rows = docs.select(identity, documents.text(), is_confirmed.eqNullSafe(True).alias("confirmed"))
-    rate = rows.agg(F.avg(confirmed.cast("int"))).first()[0]
-    if not rate:
-        return ToxicityModel(pd.Index([], dtype="int64"), np.log([prior / (1 - prior)]))
-    features = _telling_features(count_keys(rows, _features_of, confirmed), rate, max_features)
-
-    def present(texts: pa.Array) -> pa.ListArray:
-        examples = _examples(texts, features)
-        return lists(examples.features, examples.bounds)
-
-    def sampled(described: DataFrame) -> Examples:
-        sample = documents.bounded_sample(described, "identity", sample_rows).toArrow()
-        numbers, bounds = ragged(sample["features"].combine_chunks())
-        return Examples(numbers.to_numpy(), bounds)
-
     with workspace(docs.sparkSession, "toxicity") as keep:
-        numbers = text_function(present, "array<int>")("text").alias("features")
-        described = keep(rows.select("identity", confirmed, numbers))
-        positive, unlabelled = sampled(described.where(confirmed)), sampled(described)
-    return ToxicityModel(features, train(positive, unlabelled, prior, len(features)))
+        totals = F.max(confirmed).alias("confirmed"), F.count("*").alias("copies")
+        groups = keep(rows.groupBy("identity").agg(*totals))
+        rate = groups.agg(F.avg(confirmed.cast("int"))).first()[0]
+        if not rate:
+            return ToxicityModel(pd.Index([], dtype="int64"), np.log([prior / (1 - prior)]))
+        texts = _distinct_texts(rows, groups, keep)
+        samples = [
+            keep(documents.bounded_sample(pool.select("identity"), "identity", sample_rows))
+            for pool in (groups.where(confirmed), groups)
+        ]
+        drawn = texts.join(broadcast_if_small(samples[0].union(samples[1])), "identity", "semi")
+        telling = keep(_telling_features(count_keys(texts, _features_of, confirmed), rate))
+        if not fits_broadcast(telling):
+            # A feature of no drawn text keeps a weight of zero, so this changes no score.
+            telling = telling.join(count_keys(drawn, _features_of, confirmed), "key", "semi")
+        features = pd.Index(np.sort(telling.toArrow()["key"].to_numpy()))
+        weights = train(*_sampled(drawn, samples, features, keep), prior, len(features))
+    weighted = np.flatnonzero(weights[:-1])
+    return ToxicityModel(features[weighted], np.append(weights[weighted], weights[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,8 +97,35 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.with_fields(docs, text_function(predict, "score double")(documents.text()))
 
 
-def _telling_features(frequencies: DataFrame, rate: float, limit: int) -> pd.Index:
-    """Rank by the log-likelihood ratio of a feature's own rate of confirmation against ``rate``."""
+def _distinct_texts(rows: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
+    """One row per text. Only the texts that have copies are gathered and stored for this."""
+    repeated = broadcast_if_small(keep(groups.where("copies > 1").select("identity")))
+    copies = rows.join(repeated, "identity", "semi").groupBy("identity", "text")
+    merged = keep(copies.agg(F.max("confirmed").alias("confirmed")))
+    return rows.join(repeated, "identity", "anti").unionByName(merged)
+
+
+def _sampled(
+    texts: DataFrame, samples: list[DataFrame], features: pd.Index, keep: Keep
+) -> list[Examples]:
+    """The examples of each sample of identities, in an order that no partitioning affects."""
+
+    def present(piece: pa.Array) -> pa.ListArray:
+        examples = _examples(piece, features)
+        return lists(examples.features, examples.bounds)
+
+    def examples_of(sample: DataFrame) -> Examples:
+        rows = described.join(sample, "identity", "semi").toArrow().sort_by("identity")
+        numbers, bounds = ragged(rows["features"].combine_chunks())
+        return Examples(numbers.to_numpy(), bounds)
+
+    held = text_function(present, "array<int>")("text").alias("features")
+    described = keep(texts.select("identity", held))
+    return [examples_of(sample) for sample in samples]
+
+
+def _telling_features(frequencies: DataFrame, rate: float) -> DataFrame:
+    """Test the log-likelihood ratio of each ``key``'s own rate of confirmation against ``rate``."""
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.zeroifnull(observed * F.log(F.try_divide(observed, expected)))
@@ -108,9 +133,7 @@ def _telling_features(frequencies: DataFrame, rate: float, limit: int) -> pd.Ind
     seen, marked = F.col("seen"), F.col("marked")
     evidence = surprise(marked, seen * rate) + surprise(seen - marked, seen * (1 - rate))
     is_telling = (marked > 1) & (marked * (1 - rate) >= _MIN_LIFT * (seen - marked) * rate)
-    candidates = frequencies.where(is_telling & (evidence > _MIN_EVIDENCE))
-    best = candidates.orderBy(evidence.desc(), "key").take(limit)
-    return pd.Index([row.key for row in best], dtype="int64")
+    return frequencies.where(is_telling & (evidence > _MIN_EVIDENCE)).select("key")
 
 
 def _features_of(texts: pa.Array, most_uses: int = 1) -> tuple[np.ndarray, np.ndarray]:

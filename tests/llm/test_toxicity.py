@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm import pu_learning, toxicity
 from crosstally.llm.support.arrays import bounds_of
+from crosstally.support import sizing
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, document, documents, numbered, prose
 
@@ -50,6 +51,43 @@ def test_repeating_an_insult_raises_the_score_until_it_levels_off(spark):
     assert never < 0.5 < once < twice < thrice == often
 
 
+def fitted_beside(spark, *long_texts, **options):
+    """A model of short texts and these long ones. Every other toxic text is confirmed."""
+    texts = [f"{prose(number, 20)} {'' if number % 5 else 'zorq'}" for number in range(300)]
+    confirmed = F.col("doc_id") % F.when(F.col("doc_id") < 300, 10).otherwise(2) == 0
+    return toxicity.fit(numbered(spark, [*texts, *long_texts]), confirmed, 0.2, **options)
+
+
+def assert_same_model(one, other):
+    assert one.features.equals(other.features) and np.array_equal(one.weights, other.weights)
+
+
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    harmless = prose("long", 2000)
+    once, often = (fitted_beside(spark, *[f"{harmless} zorq"] * copies) for copies in (1, 300))
+    scored = toxicity.score(numbered(spark, ["zorq", harmless]), often)
+    assert_rows(scored.select("doc_id", F.col("score") >= 0.5), [(0, True), (1, False)])
+    assert_same_model(once, often)
+
+
+def test_each_of_thousands_of_insults_raises_the_score(spark):
+    insults = [f"{number:04d}" for number in range(3000)]
+    toxic = [" ".join([*insults[number % 100 :: 100], f"x{number}"]) for number in range(500)]
+    training = numbered(spark, [*toxic, *(prose(number, 20) for number in range(2000))])
+    model = toxicity.fit(training, F.col("doc_id") < 500, 0.2)
+    scored = toxicity.score(numbered(spark, ["", *insults]), model).orderBy("doc_id")
+    empty, *scores = (row.score for row in scored.collect())
+    assert min(scores) > empty
+
+
+def test_features_that_are_too_many_to_broadcast_give_the_same_model(spark, monkeypatch):
+    long_texts = [f"{prose(-(number // 6), 50)} zorq {number}" for number in range(60)] * 2
+    sent = fitted_beside(spark, *long_texts, sample_rows=15)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+    assert len(sent.features) > 0
+    assert_same_model(sent, fitted_beside(spark, *long_texts, sample_rows=15))
+
+
 def test_without_a_confirmed_text_every_score_is_the_prior(spark):
     rows = numbered(spark, ODD_TEXTS)
     scored = toxicity.score(rows, toxicity.fit(rows, F.lit(False), 0.25))
