@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.models.iteration import iterate
-from crosstally.support.scratch import workspace
-from crosstally.support.sizing import for_skewed_join
+from crosstally.support.scratch import materialize, workspace
+from crosstally.support.sizing import broadcast_if_small, for_skewed_join
 
 _KINDS = ("trust", "distrust")
 
@@ -46,6 +46,42 @@ def propagate(
         return iterate(restarts, step, steps)
 
 
+def blamed(
+    links: DataFrame,
+    seeds: DataFrame,
+    ranks: DataFrame,
+    threshold: float,
+    *,
+    damping: float = 0.85,
+    steps: int = 20,
+) -> DataFrame:
+    """Each ``host`` whose ``blame`` exceeds its trust in ``ranks`` by more than ``threshold``.
+
+    Blame starts and fades like distrust, but is not divided: a host answers in full for its worst
+    link, however many others link there too. Only seeds and blamed hosts pass it on, so a trusted
+    host shields those that link to it. ``ranks`` is the result of :func:`propagate`.
+    """
+    with workspace(links.sparkSession, "link-blame") as keep:
+        edges = links.where("source != target").select(F.col("source").alias("host"), "target")
+        risen = seeds.where("distrust > 0").select("host", (1 - damping) * F.col("distrust"))
+        found = risen.toDF("host", "blame").limit(0)
+        for _ in range(steps):
+            risen = keep(
+                edges.join(broadcast_if_small(risen.toDF("target", "blame")), "target")
+                .groupBy("host")
+                .agg((damping * F.max("blame")).alias("blame"))
+                .join(ranks, "host")
+                .where(F.col("blame") - F.col("trust") > threshold)
+                .join(found.toDF("host", "earlier"), "host", "left")
+                .where("earlier IS NULL OR blame > earlier")
+                .select("host", "blame")
+            )
+            if risen.isEmpty():
+                break
+            found = keep(found.join(risen, "host", "anti").union(risen))
+        return materialize(found, "blamed-hosts")
+
+
 def _shares(edges: DataFrame, kind: str) -> DataFrame:
     """A host divides what it passes on evenly among its receivers."""
     shares = edges.groupBy("host").agg((1 / F.count("*")).alias(f"{kind}_share"))

@@ -36,7 +36,9 @@ def judge_pages(
 
     The shares of a host's pages that rules allow and block are its seeds in
     :func:`link_graph.propagate`, over the edges of :func:`host_links`. Its other pages are blocked
-    if its distrust exceeds its trust by more than ``threshold``.
+    if its distrust or its blame exceeds its trust by more than ``threshold``. Blame is not shared
+    among the hosts that link to a blocked one (:func:`link_graph.blamed`). It follows anchors only,
+    as a host does not choose its siblings.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``trust``
     and ``distrust``. Each row gives one row, also if it is repeated or its id is null. A URL that
@@ -50,9 +52,13 @@ def judge_pages(
             (F.count_if(F.col("verdict") == ALLOW) / F.count("*")).alias("trust"),
             (F.count_if(F.col("verdict") == BLOCK) / F.count("*")).alias("distrust"),
         )
-        links = host_links(pages, link_domains)
-        hosts = link_graph.propagate(links, seeds, damping=damping, steps=steps)
-        by_host = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
+        anchors = keep(host_links(pages, link_domains=False).distinct())
+        links = anchors.union(_domain_links(ruled)) if link_domains else anchors
+        ranks = link_graph.propagate(links, seeds, damping=damping, steps=steps)
+        blamed = link_graph.blamed(anchors, seeds, ranks, threshold, damping=damping, steps=steps)
+        hosts = keep(ranks.join(blamed, "host", "left"))
+        excess = F.greatest("distrust", "blame") - F.col("trust")
+        by_host = F.when(excess > threshold, BLOCK).otherwise(ALLOW)
         verdict = F.coalesce("verdict", by_host).alias("verdict")
         judged = ruled.join(broadcast_if_small(hosts), "host")
         columns = "page_id", "host", "path", "rule", verdict, "trust", "distrust"
@@ -77,12 +83,16 @@ def host_links(pages: DataFrame, link_domains: bool = True) -> DataFrame:
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = named.select("source", F.explode(targets).alias("target"))
     links = links.withColumn("target", _lowered(F.col("target")))
-    if not link_domains:
-        return links
+    return links.union(_domain_links(pages.select(host))) if link_domains else links
+
+
+def _domain_links(hosts: DataFrame) -> DataFrame:
+    """A link from each ``host`` to the domain above it, and one back."""
+    named = hosts.select(F.col("host").alias("source"))
     parent = F.nullif(F.regexp_extract("source", _PARENT_DOMAIN, 1), F.lit(""))
     both_ways = F.array(F.array("source", parent), F.array(parent, "source"))
     ends = named.select(F.explode(both_ways).alias("ends"))
-    return links.union(ends.select(F.col("ends")[0], F.col("ends")[1]))
+    return ends.select(F.col("ends")[0], F.col("ends")[1])
 
 
 def _with_rules(urls: DataFrame, rules: DataFrame, keep: Keep) -> DataFrame:

@@ -44,10 +44,26 @@ def test_linking_to_a_blocked_host_blocks_unless_a_trusted_one_vouches(spark):
     }
     pages = [(1, f"http://{name}.test/", html) for name, html in links.items()]
     rules = [("spam.test", None, "block"), ("GOOD.test", "/", "allow")]
-    found = judged(spark, pages, rules, steps=3, threshold=0.05)
+    found = judged(spark, pages, rules)
     assert_rows(found.where("verdict = 'block'").select("host"), zip(["spam.test", "farm.test"]))
 
 
+def test_a_link_to_a_blocked_host_blocks_however_many_others_link_there(spark):
+    farms = [*(f"farm{number}.test" for number in range(500)), "www.farm.test"]
+    links = {
+        **dict.fromkeys([*farms, "vouched.test"], "spam.blogs.test"),
+        **dict.fromkeys(["spam.blogs.test", "sibling.blogs.test"], ""),
+        "feeder.test": "farm0.test",
+        "remote.test": "feeder.test",
+        "good.test": "vouched.test",
+        "reader.test": "vouched.test",
+    }
+    pages = [(1, f"http://{host}/", f'<a href="//{target}">') for host, target in links.items()]
+    found = judged(spark, pages, [("spam.blogs.test", "/", "block"), ("good.test", "/", "allow")])
+    blocked = ["spam.blogs.test", *farms, "feeder.test"]
+    assert_rows(found.where("verdict = 'block'").select("host"), zip(blocked))
+
+
 def test_a_host_is_linked_with_its_domain_but_not_with_a_top_level_one(spark):
     pages = [(1, f"http://{host}/", "") for host in ("a.site.test", "site.test", "10.0.0.1")]
     links = url_filter.host_links(table(spark, PAGES, pages)).dropna()
