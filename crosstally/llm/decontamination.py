@@ -1,6 +1,7 @@
 """Removing passages of test items from training texts, so that evaluations stay honest."""
 
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
@@ -8,25 +9,39 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from crosstally.llm.suffix_automaton import SuffixAutomaton
 from crosstally.llm.support import documents
 from crosstally.llm.support.arrays import bounds_of, owners, ranges, run_bounds
-from crosstally.llm.support.batches import lists, map_texts, ragged, structs
-from crosstally.llm.support.documents import EXCERPT_SCHEMA, KEY, KEY_SCHEMA, keys_at
+from crosstally.llm.support.batches import (
+    lists,
+    map_gathered_groups,
+    map_texts,
+    pieces,
+    ragged,
+    structs,
+)
+from crosstally.llm.support.documents import EXCERPT, EXCERPT_SCHEMA, KEY, KEY_SCHEMA, keys_at
 from crosstally.llm.support.words import Words, alphanumeric
-from crosstally.llm.window_sieve import WindowSieve, WindowsOf
-from crosstally.support.scratch import materialize, workspace
-from crosstally.support.sizing import broadcast_if_small
+from crosstally.llm.window_sieve import WindowSieve, WindowsOf, item_windows
+from crosstally.support.scratch import Keep, materialize, workspace
+from crosstally.support.sizing import broadcast_if_small, for_skewed_join
 
 SHARD_BYTES = 4 * 1024 * 1024
 
+# A shard's excerpts are read in parts of about this size, each with a copy of its automaton.
+PART_BYTES = 16 * 1024 * 1024
+
 _ITEM_BYTES_PER_BLOCK = 8
 
 _SPANS = "array<struct<start: int, stop: int>>"
 _MATCH_SCHEMA = f"{KEY_SCHEMA}, spans {_SPANS}, item_ids array<string>"
+_FINDER_SCHEMA = "shard bigint, parts bigint, finder binary"
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
 
@@ -42,8 +57,9 @@ def decontaminate(
 
     ``items`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and characters
     beyond ASCII, with A-Z lowered, so punctuation and case hide nothing. The items are dealt into
-    suffix automata of about ``shard_bytes`` of text. If it takes several, one pass through a sieve
-    first cuts the corpus down to the excerpts that they need to read, which changes no result.
+    suffix automata of about ``shard_bytes`` of text. If it takes several, tasks build them, and one
+    pass through a sieve cuts the corpus down to excerpts. Each automaton then reads only those that
+    hold one of its windows, which changes no result.
 
     Returns every row with ``text`` shortened, the ``n_words`` that it had, ``n_removed``, the
     removed ``spans`` of word numbers (null if none) and the sorted, distinct ``item_ids`` as text.
@@ -62,17 +78,18 @@ def decontaminate(
         item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         if (shards := ceil(item_bytes / shard_bytes)) > 1:
             sieve = WindowSieve.of(items, windows_of, ceil(item_bytes / _ITEM_BYTES_PER_BLOCK))
-            texts = keep(_suspect_excerpts(texts, sieve))
-        shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-        matches = []
-        for shard in range(shards):
-            finder = _Finder(items.where(shard_of_item == shard).toArrow(), windows_of)
-            matches.append(keep(map_texts(texts, finder.matches, _MATCH_SCHEMA)))
+            excerpts = keep(_suspect_excerpts(texts, sieve))
+            items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+            routed = keep(_routed(excerpts, items, sieve, windows_of))
+            matches = _matches_by_shard(routed, items, windows_of, keep)
+        else:
+            finder = _Finder(items.toArrow(), windows_of)
+            matches = keep(map_texts(texts, finder.matches, _MATCH_SCHEMA))
         merged = [
             F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
             for name in ("spans", "item_ids")
         ]
-        found = reduce(DataFrame.union, matches).groupBy(*KEY).agg(*merged)
+        found = matches.groupBy(*KEY).agg(*merged)
         united = F.arrow_udf(_united, _SPANS)("spans")
         found = materialize(found.withColumn("spans", united), "leaks")
     cleaned = documents.remove_spans(docs, broadcast_if_small(found), alphanumeric)
@@ -81,14 +98,74 @@ def decontaminate(
 
 def _suspect_excerpts(texts: DataFrame, sieve: WindowSieve) -> DataFrame:
     """The stretches of text that are covered by windows which the sieve cannot rule out."""
+    # Naming the module within the task would send it whole, with imports that executors may lack.
+    cut = documents.excerpts
 
     def excerpts_of(batch: pa.RecordBatch) -> dict:
         words = _normalised(batch["text"])
-        return documents.excerpts(batch, words, *sieve.passing(words))
+        return cut(batch, words, *sieve.passing(words))
 
     return map_texts(texts, excerpts_of, f"{EXCERPT_SCHEMA}, text string")
 
 
+def _routed(
+    excerpts: DataFrame, items: DataFrame, sieve: WindowSieve, windows_of: WindowsOf
+) -> DataFrame:
+    """Each excerpt, once for each ``shard`` with which it shares the hash of a window."""
+
+    def of_items(batch: pa.RecordBatch) -> dict:
+        rows, hashes, _ = item_windows(*windows_of(batch["text"]))
+        return {"shard": batch["shard"].take(rows), "window": hashes.view(np.int64)}
+
+    def of_excerpts(batch: pa.RecordBatch) -> dict:
+        words = _normalised(batch["text"])
+        _, starts, hashes = zip(*sieve.passing_by_width(words))
+        rows = owners(words.counts)[np.concatenate(starts)]
+        return {**keys_at(batch, rows, EXCERPT), "window": np.concatenate(hashes).view(np.int64)}
+
+    owned = map_texts(items, of_items, "shard bigint, window bigint").distinct()
+    held = map_texts(excerpts, of_excerpts, f"{EXCERPT_SCHEMA}, window bigint")
+    routes = held.join(for_skewed_join(owned), "window").select(*EXCERPT, "shard").distinct()
+    return excerpts.distinct().join(routes, EXCERPT)
+
+
+def _matches_by_shard(
+    routed: DataFrame, items: DataFrame, windows_of: WindowsOf, keep: Keep
+) -> DataFrame:
+    """Build each needed automaton once, and shuffle it to the head of each part of its excerpts."""
+    schema = to_arrow_schema(DataType.fromDDL(_MATCH_SCHEMA))
+
+    def build(batch: pa.RecordBatch, bounds: np.ndarray) -> dict:
+        groups = (pa.table(batch[start:stop]) for start, stop in pairwise(bounds))
+        packed = [cloudpickle.dumps(_Finder(group, windows_of)) for group in groups]
+        return {**keys_at(batch, bounds[:-1], ["shard", "parts"]), "finder": pa.array(packed)}
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = None
+        for batch in batches:
+            heads = np.cumsum(batch["finder"].is_valid().to_numpy(zero_copy_only=False))
+            for run in (batch[start:stop] for start, stop in pairwise(run_bounds(heads))):
+                if run["finder"][0].is_valid:
+                    finder, run = cloudpickle.loads(run["finder"][0].as_py()), run[1:]
+                for piece in pieces(run["text"]):
+                    yield pa.record_batch(finder.matches(run[piece])).cast(schema)
+
+    size = F.sum(F.octet_length("text"))
+    loads = keep(routed.groupBy("shard").agg(F.ceil(size / PART_BYTES).alias("parts")))
+    shards, parts = (count or 1 for count in loads.agg(F.count("*"), F.sum("parts")).first())
+    loads = broadcast_if_small(loads)
+    needed = items.join(loads, "shard").repartition(shards, "shard")
+    finders = map_gathered_groups(needed, "shard", build, _FINDER_SCHEMA)
+    dealt = routed.join(loads, "shard").withColumn("part", F.pmod(F.xxhash64(*EXCERPT), "parts"))
+    return (
+        finders.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .unionByName(dealt, allowMissingColumns=True)
+        .repartition(parts, "shard", "part")
+        .sortWithinPartitions("shard", "part", F.isnull("finder"))
+        .mapInArrow(search, _MATCH_SCHEMA)
+    )
+
+
 class _Finder:
     """The automaton of some items, and the numbering of their words."""
 

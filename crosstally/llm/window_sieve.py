@@ -4,7 +4,7 @@ Each window sets four bits of one 64-bit block (Putze et al., 2007). A window th
 passes. The filter's size is bounded, so ever more windows only let more of the other text through.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.support.arrays import ranges, scramble
+from crosstally.llm.support.arrays import owners, ranges, scramble
 from crosstally.llm.support.batches import map_texts
 from crosstally.llm.support.words import Words, phrase_hashes
 
@@ -38,14 +38,9 @@ class WindowSieve:
         size = min(blocks, MOST_BLOCKS)
 
         def marks(batch: pa.RecordBatch) -> dict:
-            words, widths = windows_of(batch["text"])
-            hashes, used = words.hashes(), np.unique(widths)
-            windows = [
-                phrase_hashes(hashes, width)[_starts(words, width, widths == width)]
-                for width in used
-            ]
-            block, bits = _places(np.concatenate(windows), size)
-            return {"block": block, "bits": bits, "width": np.repeat(used, [*map(len, windows)])}
+            _, hashes, widths = item_windows(*windows_of(batch["text"]))
+            block, bits = _places(hashes, size)
+            return {"block": block, "bits": bits, "width": widths}
 
         marked = map_texts(items, marks, "block int, bits bigint, width int")
         filled = marked.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
@@ -55,14 +50,31 @@ class WindowSieve:
 
     def passing(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The start and stop of each window of these texts that may have been put in."""
-        hashes, longest = words.hashes(), np.zeros(len(words), int)
-        for width in sorted(self.widths):
-            starts = _starts(words, width)
-            block, bits = _places(phrase_hashes(hashes, width)[starts], len(self.blocks))
-            longest[starts[(self.blocks[block] & bits) == bits]] = width
+        longest = np.zeros(len(words), int)
+        for width, starts, _ in self.passing_by_width(words):
+            longest[starts] = width
         starts = np.flatnonzero(longest)
         return starts, starts + longest[starts]
 
+    def passing_by_width(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each width from the narrowest on, with the starts and hashes of its passing windows."""
+        hashes = words.hashes()
+        for width in sorted(self.widths):
+            starts = _starts(words, width)
+            windows = phrase_hashes(hashes, width)[starts]
+            block, bits = _places(windows, len(self.blocks))
+            passes = (self.blocks[block] & bits) == bits
+            yield width, starts[passes], windows[passes]
+
+
+def item_windows(words: Words, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hash and width of every window of some texts, each of which has its own width."""
+    hashes = words.hashes()
+    starts = {width: _starts(words, width, widths == width) for width in np.unique(widths)}
+    windows = [phrase_hashes(hashes, width)[firsts] for width, firsts in starts.items()]
+    rows = owners(words.counts)[np.concatenate([*starts.values()])]
+    return rows, np.concatenate(windows), widths[rows]
+
 
 def _starts(words: Words, width: int, is_chosen: np.ndarray | bool = True) -> np.ndarray:
     """The first word of each window of the chosen texts."""

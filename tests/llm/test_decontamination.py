@@ -3,8 +3,9 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from crosstally.llm import window_sieve
+from crosstally.llm import decontamination, window_sieve
 from crosstally.llm.decontamination import decontaminate
 from crosstally.llm.suffix_automaton import SuffixAutomaton
 from tests import event_log
@@ -98,3 +99,28 @@ def test_several_automata_share_one_pass_over_the_corpus(spark):
     assert rows_read.value == 400 and activity.rows_written < 100
     hits = found.where("n_removed > 0").select("doc_id", "n_removed")
     assert_rows(hits, [(number, 20) for number in range(395, 400)])
+
+
+def test_several_automata_are_built_in_tasks_and_only_where_needed(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    def in_a_task(items, widths):
+        built.add(1)
+        return SuffixAutomaton(items, widths) if TaskContext.get() else pytest.fail("not in a task")
+
+    monkeypatch.setattr(decontamination, "SuffixAutomaton", in_a_task)
+    items = items_of(spark, *((number, prose(number, 20)) for number in range(100)))
+    docs = numbered(spark, [prose(number, 30) for number in range(97, 110)])
+    hits = decontaminate(docs, items, shard_bytes=500).where("n_removed > 0")
+    assert_rows(hits.select("n_removed", "item_ids"), [(20, [str(n)]) for n in (97, 98, 99)])
+    assert 1 <= built.value <= 3
+    untouched = decontaminate(numbered(spark, ODD_TEXTS), items, shard_bytes=500)
+    assert_rows(untouched.select("text"), zip(ODD_TEXTS))
+
+
+def test_a_common_passage_is_found_in_every_part_of_its_shard(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PART_BYTES", 2000)
+    items = items_of(spark, *((number, prose(number, 12)) for number in range(20)))
+    docs = numbered(spark, [f"{number} {prose(7, 12)}" for number in range(200)])
+    found = decontaminate(docs, items, shard_bytes=500).select("text", "item_ids")
+    assert_rows(found, [(f"{number} ", ["7"]) for number in range(200)])
