@@ -25,13 +25,18 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return _fits(stored, BROADCAST_LIMIT_BYTES) and _decoded_bytes(stored) <= DECODED_LIMIT_BYTES
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, *, else_merge: bool = False) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; it may be filtered or aggregated.
 
     The other side of the join is then not shuffled, however hot its keys are. A larger table is
-    prepared by :func:`for_skewed_join` instead.
+    prepared by :func:`for_skewed_join` instead, and Spark may still broadcast it by its estimate.
+
+    :param else_merge: give a larger table a sort-merge join, whatever that estimate. Use this for a
+        few columns of a table with variants, which Spark takes for a hundredth of their files.
     """
-    return F.broadcast(stored) if fits_broadcast(stored) else for_skewed_join(stored)
+    if fits_broadcast(stored):
+        return F.broadcast(stored)
+    return stored.hint("merge") if else_merge else for_skewed_join(stored)
 
 
 def for_skewed_join(lookup: DataFrame) -> DataFrame:

@@ -1,21 +1,24 @@
 """The work is divided evenly although a third of the rows are copies and a third share a key."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from crosstally.operators import cleaning, health, lines, rules
+from crosstally.plans.upsert import AmendedRuns, MergedSilver
 from crosstally.queries import all_queries
 from crosstally.session import configure
+from crosstally.sources import parquet
 from crosstally.sources.silver import RunStore
 from crosstally.sources.tables import read_table
 from crosstally.support import sizing
 from crosstally.support.scratch import materialize
 from tests import event_log
 from tests.compare import assert_rows
-from tests.rows import at, day
+from tests.rows import at, day, report, reports
 
 THIRD = 100_000
 
@@ -130,6 +133,52 @@ def test_small_files_that_unpack_into_much_are_not_broadcast(spark):
     assert not any(sizing.fits_broadcast(materialize(rows, "packed")) for rows in (many, long))
 
 
+@pytest.mark.parametrize("limit", [sizing.DECODED_LIMIT_BYTES, 0])
+def test_the_ids_of_pending_versions_are_broadcast_only_if_small(
+    spark, tmp_path, monkeypatch, limit
+):
+    monkeypatch.setattr(sizing, "DECODED_LIMIT_BYTES", limit)
+    first = [report(name) for name in ("bystander", "updated", "newer")]
+    second = [report(name, value="2", time="2025-05-20") for name in ("updated", "new")]
+    second.append(report("newer", value="2", time="2025-04-01"))
+    first, second = (cleaning.clean(reports(spark, *rows)) for rows in (first, second))
+    expected = [("bystander", 1.0), ("updated", 2.0), ("newer", 1.0), ("new", 2.0)]
+    merged = MergedSilver(spark, str(tmp_path / "merged"))
+    amended = AmendedRuns(RunStore(spark, str(tmp_path / "runs")))
+    merged.merge(first)
+    amended.add(first)
+    for target in (merged, amended):
+        for _ in range(2):
+            target.pending.add(second)
+        with event_log.recorded(spark) as activity:
+            assert_rows(target.read().select("event_id", "metric_value"), expected)
+            target.fold()
+        assert_rows(target.read().select("event_id", "metric_value"), expected)
+        joins = {node for node in activity.nodes if "Join" in node}
+        assert joins == {"BroadcastHashJoin" if limit else "SortMergeJoin"}
+
+
+@pytest.mark.parametrize("weeks", [3, 60])
+def test_merged_weeks_get_one_file_each_without_a_sort_of_all_rows(
+    spark, tmp_path, monkeypatch, weeks
+):
+    overwrite, nodes = parquet.overwrite_partitions, []
+
+    def recorded_overwrite(*arguments):
+        with event_log.recorded(spark) as activity:
+            overwrite(*arguments)
+        nodes.extend(activity.nodes)
+
+    monkeypatch.setattr(parquet, "overwrite_partitions", recorded_overwrite)
+    days = {f"e{number}": day(1) + timedelta(weeks=number % weeks) for number in range(120)}
+    rows = reports(spark, *(report(name, time=str(on)) for name, on in days.items()))
+    merged = MergedSilver(spark, str(tmp_path))
+    merged.merge(cleaning.clean(rows))
+    assert "WriteFiles" in nodes and "Sort" not in nodes
+    assert len(merged.read().inputFiles()) == weeks
+    assert_rows(merged.read().select("event_id", "event_date"), days.items())
+
+
 def test_only_a_table_with_few_files_is_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for count in (1, cores):
