@@ -19,7 +19,7 @@ def quoted(name: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
-    return spark.range(0).limit(0).select().to(StructType.fromDDL(schema))
+    return spark.range(0).where(F.lit(False)).select().to(StructType.fromDDL(schema))
 
 
 def literal_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
